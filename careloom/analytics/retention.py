@@ -151,7 +151,7 @@ def treatment_interruptions(
             f"{INTERRUPTION_OUTCOME} AS outcome",
         )
     )
-    outreach = distinct_visits(summary.where(f"encounter_type = {OUTREACH}"), [])
+    outreach = distinct_visits(summary.where(f"encounter_type = {OUTREACH}"))
     traced = events_within(
         gaps, "encounter_id", "due_date", "gap_end", outreach, "encounter_datetime", hot
     )

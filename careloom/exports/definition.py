@@ -12,7 +12,7 @@ from careloom.extracts.definition import Inputs
 from careloom.extracts.patients import patient_roster
 from careloom.operators.shaping import conform, no_rows
 from careloom.operators.sites import scope_to_sites
-from careloom.operators.skew import salted_join
+from careloom.operators.skew import HotKeys, salted_join
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
 from careloom.storage.table import Table
@@ -50,10 +50,10 @@ class Upload:
     batches: Collection[int] | None = None
     variants: Variants = Variants()
 
-    def at_current_site(self, rows: DataFrame) -> DataFrame:
+    def at_current_site(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """The rows whose site is still the patient's site in the master table."""
         current = self.patients().selectExpr("PatientPK", "SiteCode AS current_site")
-        return salted_join(rows, current, "PatientPK").where("SiteCode = current_site")
+        return salted_join(rows, current, "PatientPK", hot).where("SiteCode = current_site")
 
 
 class Exportable(Protocol):

@@ -14,6 +14,7 @@ from careloom.functions.dates import clean_unknown_day
 from careloom.functions.literals import sql
 from careloom.operators.reduce import one_row_per_key
 from careloom.operators.shaping import names, unpivot_metrics
+from careloom.operators.skew import HotKeys
 from careloom.reports import indicators
 from careloom.settings import Settings, midnight
 from careloom.sources.catalog import Sources
@@ -49,7 +50,7 @@ def _visits(rows: DataFrame, upload: Upload) -> DataFrame:
 
 def _treatment(rows: DataFrame, upload: Upload) -> DataFrame:
     return (
-        upload.at_current_site(rows.where("LastVisit >= StartARTDate"))
+        upload.at_current_site(rows.where("LastVisit >= StartARTDate"), HotKeys())
         .fillna(TREATMENT_DEFAULTS)
         .withColumn("ExpectedReturn", impute_appointment("ExpectedReturn", "LastVisit"))
     )

@@ -8,15 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.literals import literal
+from careloom.operators.cohorts import restrict_to_cohort
 from careloom.operators.observations import filter_by_obs, of_type, with_answers
 from careloom.operators.shaping import conform, names
 from careloom.operators.sites import attach_site
-from careloom.operators.skew import salted_join
+from careloom.operators.skew import HotKeys, salted_join
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
 from careloom.storage.table import Table
 from careloom.storage.warehouse import Warehouse
 
+WAREHOUSE_NAMES = {
+    "person_id": "PatientPK",
+    "encounter_id": "VisitID",
+    "encounter_datetime": "VisitDate",
+}
 VISIT_HEADER = names("PatientPK, SiteCode, PatientID, FacilityName, VisitID, VisitDate")
 
 
@@ -46,9 +52,7 @@ class Inputs:
         known = self.patients.selectExpr("PatientPK AS person_id", "PatientID")
         hot = self.sources.hot(source)
         joined = salted_join(visits, known, "person_id", hot, spread_by=["encounter_id"])
-        return joined.withColumnsRenamed(
-            {"person_id": "PatientPK", "encounter_id": "VisitID", "encounter_datetime": "VisitDate"}
-        )
+        return joined.withColumnsRenamed(WAREHOUSE_NAMES)
 
 
 @dataclass(frozen=True)
@@ -101,8 +105,7 @@ class Extract:
         if persons is not None:
             sources = sources.for_persons(persons, keep_whole=self.linked)
             if patients is not None:
-                cohort = persons.selectExpr("person_id AS PatientPK")
-                patients = patients.join(cohort, "PatientPK", "left_semi")
+                patients = restrict_to_cohort(patients, persons, "PatientPK", HotKeys())
         if patients is None and self.derive_patients:
             patients = self.derive_patients(Inputs(sources, settings))
         provenance = {

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from careloom import codebooks, codes
 from careloom.extracts import layouts
-from careloom.extracts.definition import VISIT_HEADER, Extract, ExtractOptions, Inputs, run_extract
+from careloom.extracts.definition import (
+    VISIT_HEADER,
+    WAREHOUSE_NAMES,
+    Extract,
+    ExtractOptions,
+    Inputs,
+    run_extract,
+)
 from careloom.extracts.patients import PROVIDER, patient_roster
 from careloom.functions import packed
 from careloom.functions.clinical import impute_appointment, impute_last_period
@@ -15,14 +22,27 @@ from careloom.functions.decode import decode_codes
 from careloom.functions.literals import sql, sql_list
 from careloom.functions.numbers import rounded
 from careloom.functions.text import pseudonym
-from careloom.operators.observations import attach_answers, collect_labels, obs_to_columns
-from careloom.operators.reduce import distinct_visits
+from careloom.operators.observations import (
+    FORM_TEXT,
+    attach_answers,
+    collect_labels,
+    obs_to_columns,
+    with_answers,
+)
+from careloom.operators.reduce import VISIT_ORDER, distinct_visits, visit_columns
 from careloom.operators.shaping import names
 from careloom.operators.sites import attach_site
 from careloom.operators.timelines import Timelines, ever_flag
 from careloom.records.findings import compose_tb_findings, family_planning_label
 from careloom.records.regimens import with_regimen_names
 
+# The summary columns that the visit table and the TB table read.
+VISIT_INPUTS = names("""
+    location_id, encounter_type, visit_type, scheduled_visit, height, weight, cur_who_stage, edd,
+    is_pregnant, is_mother_breastfeeding, cur_arv_adherence, cur_arv_meds, rtc_date
+""")
+TB_INPUTS = names("location_id, on_ipt, on_tb_tx, tb_tx_start_date, ipt_stop_date, date_created")
+
 # Questions and answers of the visit forms.
 VITAL_SIGNS = {
     "Temp": 5088,
@@ -52,30 +72,20 @@ WHO_ATTENDED = f"""
 """
 
 
-def _sited_visits(inputs: Inputs, condition: str, columns: str) -> DataFrame:
-    """The distinct summary encounters that meet a condition and took place at a site."""
-    summary = inputs.sources["hiv_summary"].where(condition)
-    visits = distinct_visits(summary, ["location_id", *names(columns)])
-    return attach_site(visits, inputs.sources["site_location"])
-
-
 def _visits(inputs: Inputs) -> DataFrame:
     sources = inputs.sources
-    visits = _sited_visits(
-        inputs,
-        f"encounter_type <> {codes.OUTREACH}",
-        """encounter_type, visit_type, scheduled_visit, height, weight, cur_who_stage, edd,
-        is_pregnant, is_mother_breastfeeding, cur_arv_adherence, cur_arv_meds, rtc_date""",
-    )
-    examined = obs_to_columns(
-        attach_answers(visits, sources["flat_obs"]),
+    summary = sources["hiv_summary"].where(f"encounter_type <> {codes.OUTREACH}")
+    # Removing the copies by encounter leaves the rows partitioned for the next two joins.
+    visits = visit_columns(summary, VISIT_INPUTS).dropDuplicates(["encounter_id"])
+    answered = obs_to_columns(
+        with_answers(sources["flat_obs"].select(*FORM_TEXT)),
         {
             **{name: packed.integer(concept) for name, concept in VITAL_SIGNS.items()},
             "BP": F.concat(packed.text(SYSTOLIC), F.lit("/"), packed.text(DIASTOLIC)),
             "Menopausal": F.when(packed.has_answer(MENSTRUATION, MENOPAUSE), 1),
             "FamilyPlanningMethod": family_planning_label(),
-            "OIDate": F.when(packed.has(codes.PROBLEM_ADDED), F.col("encounter_datetime")),
             "ClinicalNotes": packed.text(CLINICAL_NOTES),
+            "has_problem": packed.has(codes.PROBLEM_ADDED),
         },
     )
     infections = collect_labels(
@@ -84,8 +94,8 @@ def _visits(inputs: Inputs) -> DataFrame:
         ["encounter_id"],
         {"OI": f"concept_id = {codes.PROBLEM_ADDED}"},
     )
-    diagnosed = examined.join(infections, "encounter_id", "left")
-    registered = inputs.attach_patient(diagnosed, "hiv_summary")
+    examined = attach_answers(visits, answered).join(infections, "encounter_id", "left")
+    registered = attach_site(inputs.attach_patient(examined, "hiv_summary"), sources["site_location"])
     return (
         with_regimen_names(registered, sources, {"CurrentRegimen": "cur_arv_meds"})
         .withColumns(
@@ -104,6 +114,7 @@ def _visits(inputs: Inputs) -> DataFrame:
             "cur_who_stage AS WHOStage",
             "is_pregnant AS Pregnant",
             "is_mother_breastfeeding AS Breastfeeding",
+            "if(has_problem, VisitDate, NULL) AS OIDate",
             "cur_arv_adherence AS Adherence",
             "cur_arv_adherence AS AdherenceCategory",
         )
@@ -111,9 +122,11 @@ def _visits(inputs: Inputs) -> DataFrame:
 
 
 def _dispensings(inputs: Inputs) -> DataFrame:
-    visits = _sited_visits(inputs, "cur_arv_meds IS NOT NULL", "cur_arv_meds, rtc_date")
-    registered = inputs.attach_patient(visits, "hiv_summary")
-    return with_regimen_names(registered, inputs.sources, {"Drug": "cur_arv_meds"}).selectExpr(
+    sources = inputs.sources
+    summary = sources["hiv_summary"].where("cur_arv_meds IS NOT NULL")
+    visits = distinct_visits(summary, ["location_id", "cur_arv_meds", "rtc_date"])
+    registered = attach_site(inputs.attach_patient(visits, "hiv_summary"), sources["site_location"])
+    return with_regimen_names(registered, sources, {"Drug": "cur_arv_meds"}).selectExpr(
         "*",
         "VisitDate AS DispenseDate",
         "rtc_date AS ExpectedReturn",
@@ -125,13 +138,13 @@ def _dispensings(inputs: Inputs) -> DataFrame:
 
 def _tb_prevention(inputs: Inputs) -> DataFrame:
     sources = inputs.sources
-    visits = _sited_visits(
-        inputs,
-        "is_clinical_encounter = 1",
-        "on_ipt, on_tb_tx, tb_tx_start_date, ipt_stop_date, date_created",
+    summary = sources["hiv_summary"].where("is_clinical_encounter = 1")
+    visits = attach_site(distinct_visits(summary, TB_INPUTS), sources["site_location"])
+    followed = Timelines.of(visits, sources.hot("hiv_summary")).running(
+        VISIT_ORDER, EverOnIPT=ever_flag(F.col("on_ipt"))
     )
-    screened = obs_to_columns(
-        compose_tb_findings(attach_answers(visits, sources["flat_obs"])),
+    answered = obs_to_columns(
+        compose_tb_findings(with_answers(sources["flat_obs"].select(*FORM_TEXT))),
         {
             **{
                 name: F.when(packed.has_answer(TB_SYMPTOM, symptom), 1)
@@ -140,15 +153,13 @@ def _tb_prevention(inputs: Inputs) -> DataFrame:
             "TBScreening": packed.label(TB_SCREENING, codebooks.TB_SCREENING_RESULTS),
             "EvaluatedForIPT": packed.has_answer(EVALUATED_FOR_PREVENTION, codes.YES).cast("int"),
         },
-    )
+    ).withColumnsRenamed(WAREHOUSE_NAMES)
     this_month = sql(inputs.settings.month_start)
     began_this_month = f"trunc(CAST(tb_tx_start_date AS DATE), 'month') = {this_month}"
     return (
-        Timelines.of(
-            inputs.attach_patient(screened, "hiv_summary"), sources.hot("hiv_summary"), "PatientPK"
-        )
-        .running(["VisitDate", "VisitID"], EverOnIPT=ever_flag(F.col("on_ipt")))
-        .rows()
+        inputs.attach_patient(followed.rows(), "hiv_summary")
+        .join(answered, ["VisitID", "PatientPK"], "left")
+        .fillna({"ICFActionTaken": "", "TestResult": "", "EvaluatedForIPT": 0})
         .withColumns({f"{name}Hash": pseudonym(F.col(name)) for name in ("PatientPK", "PatientID")})
         .selectExpr(
             "*",

@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+from careloom.functions.literals import literal
+
+PLAIN_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 
 
 def parse_number(text: Column) -> Column:
     """The value of a plain decimal: no spaces, plus sign, exponent or unit."""
-    return F.regexp_substr(text, F.lit(PLAIN_DECIMAL)).try_cast("double")
+    return F.regexp_substr(text, F.lit(rf"\A{PLAIN_DECIMAL}\z")).try_cast("double")
 
 
 def leading_integer(text: Column) -> Column:
@@ -30,19 +32,17 @@ def percent(part: Column, whole: Column) -> Column:
 def plain_decimal(number: Column) -> Column:
     """The shortest decimal that reads back as the same double, without exponent or ``.0``."""
     text = number.cast("string")
-    return F.when(text.contains("E"), _without_exponent(_shortest_scientific(number))).otherwise(
-        F.regexp_replace(text, r"\.0\z", "")
+    # Older JVMs print some doubles with more digits than needed, but never one as short as this.
+    is_ready = text.rlike(r"\A[^E]{1,16}\z")
+    return F.when(is_ready, F.regexp_replace(text, r"\.0\z", "")).when(
+        number.isNotNull(), _without_exponent(_shortest_scientific(number))
     )
 
 
 def _shortest_scientific(number: Column) -> Column:
-    """Older JVMs print some large doubles with too many digits, so try 15, 16 and then 17."""
-    short, longer, full = (F.format_string(f"%.{places}e", number) for places in (14, 15, 16))
-    return (
-        F.when(short.cast("double") == number, short)
-        .when(longer.cast("double") == number, longer)
-        .otherwise(full)
-    )
+    formats = literal([f"%.{places}e" for places in range(17)])
+    texts = F.transform(formats, lambda form: F.printf(form, number))
+    return F.get(F.filter(texts, lambda text: text.cast("double") == number), 0)
 
 
 def _without_exponent(scientific: Column) -> Column:

@@ -19,11 +19,13 @@ from careloom.codes import NO, YES
 from careloom.functions.dates import parse_day
 from careloom.functions.decode import decode_codes, tristate_flag
 from careloom.functions.literals import literal
-from careloom.functions.numbers import parse_number, rounded
+from careloom.functions.numbers import PLAIN_DECIMAL, rounded
 
 ANSWERS = "answers"
 SEPARATOR = " ## "
-ENTRY = r"(?s)!!([1-9][0-9]{0,8}=.*?)!!"
+# Anything up to the next "!!". The quantifiers never backtrack, so long notes take linear time.
+VALUE = "[^!]*+(?:![^!]++)*+"
+ENTRY = "!!([1-9][0-9]{0,8}+=" + VALUE + ")!!"
 
 
 def entry(concept: Column, value: Column) -> Column:
@@ -41,9 +43,16 @@ def tidy(packed: Column | str) -> Column:
     return F.concat_ws("!!", F.lit(""), entries(packed), F.lit(""))
 
 
-def has(*concepts: int, within: str = ANSWERS) -> Column:
+def mentions(packed: str, *concepts: int) -> Column:
+    """A cheap test of a raw packed text: true if it has any of the concepts, and rarely if not."""
+    return F.expr(" OR ".join(f"contains({packed}, '!!{concept}=')" for concept in concepts))
+
+
+def has(*concepts: int) -> Column:
     """Whether any of the concepts has an entry, whatever its value."""
-    return F.regexp_like(within, F.lit(f"!!{_any_of(*concepts)}="))
+    if len(concepts) == 1:
+        return mentions(ANSWERS, *concepts)
+    return F.regexp_like(ANSWERS, F.lit(f"!!{_any_of(*concepts)}="))
 
 
 def has_answer(concept: int, answer: int) -> Column:
@@ -59,12 +68,13 @@ def first(concept: int) -> Column:
 def text(concept: int) -> Column:
     """All the concept's values in their order, joined by the separator; null if it has none."""
     values = F.regexp_extract_all(ANSWERS, F.lit(_value_of(concept)))
-    return F.when(F.contains(ANSWERS, F.lit(f"!!{concept}=")), F.array_join(values, SEPARATOR))
+    return F.when(has(concept), F.array_join(values, SEPARATOR))
 
 
 def number(concept: int) -> Column:
     """The concept's first value, if that is a plain decimal."""
-    return parse_number(first(concept))
+    digits = F.regexp_extract(ANSWERS, f"!!{concept}=(?:({PLAIN_DECIMAL})!!)?", 1)
+    return F.nullif(digits, F.lit("")).cast("double")
 
 
 def integer(concept: int) -> Column:
@@ -100,4 +110,4 @@ def _any_of(*concepts: int) -> str:
 
 
 def _value_of(concept: int) -> str:
-    return f"(?s)!!{concept}=(.*?)(?=!!)"
+    return f"!!{concept}=({VALUE})"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.codes import TEST_PATIENT
-from careloom.operators.skew import HotKeys, salted_join
+from careloom.operators.skew import HotKeys, rows_with_key
 
 
 def union_all(*parts: DataFrame) -> DataFrame:
@@ -30,10 +30,7 @@ def restrict_to_cohort(
     rows: DataFrame, cohort: DataFrame, person: str = "person_id", hot: HotKeys | None = None
 ) -> DataFrame:
     """The rows whose column ``person`` is in the cohort."""
-    members = cohort.select(F.col("person_id").alias(person))
-    # Ids and the entry time tell a person's rows apart; hashing everything would prevent pruning.
-    row_ids = [name for name, kind in rows.dtypes if kind == "bigint" or name == "date_created"]
-    return salted_join(rows, members, person, hot, "left_semi", row_ids).select(*rows.columns)
+    return rows_with_key(rows, cohort.selectExpr(f"person_id AS {person}"), hot)
 
 
 def exclude_test_patients(rows: DataFrame, person: DataFrame, key: str = "person_id") -> DataFrame:

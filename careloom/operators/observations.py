@@ -12,6 +12,8 @@ from careloom.functions.numbers import parse_number, plain_decimal
 from careloom.operators.sizing import broadcast_if_small
 
 NAME_SEPARATOR = " | "
+# The columns of ``flat_obs`` from which ``attach_answers`` is fed.
+FORM_TEXT = ("encounter_id", "person_id", "obs")
 
 
 def live(rows: DataFrame) -> DataFrame:
@@ -35,16 +37,20 @@ def names_by_code(concept_name: DataFrame) -> DataFrame:
     return by_code.agg(F.min("name").alias("name"))
 
 
-def with_answers(rows: DataFrame) -> DataFrame:
-    """Make the packed column ``obs`` readable for the functions in ``functions.packed``."""
-    return rows.withColumn(packed.ANSWERS, packed.tidy("obs")).drop("obs")
+def with_answers(rows: DataFrame, only_for: Collection[int] = ()) -> DataFrame:
+    """Make the packed column ``obs`` readable for the functions in ``functions.packed``.
+
+    With ``only_for``, texts that mention none of those concepts are not parsed and read as null.
+    """
+    answers = packed.tidy("obs")
+    if only_for:
+        answers = F.when(packed.mentions("obs", *only_for), answers)
+    return rows.withColumn(packed.ANSWERS, answers).drop("obs")
 
 
 def filter_by_obs(rows: DataFrame, concepts: Collection[int]) -> DataFrame:
     """Like ``with_answers``, for only the rows that have an entry for any of the concepts."""
-    # Searching the raw text finds too much but is cheap, and spares most rows the parsing.
-    likely = rows.where(packed.has(*concepts, within="obs"))
-    return with_answers(likely).where(packed.has(*concepts))
+    return with_answers(rows.where(packed.mentions("obs", *concepts))).where(packed.has(*concepts))
 
 
 def obs_to_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -52,17 +58,20 @@ def obs_to_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns(dict(columns)).drop(packed.ANSWERS)
 
 
-def attach_answers(visits: DataFrame, flat_obs: DataFrame) -> DataFrame:
-    """Give each visit the answers packed for its encounter and person; ``is_packed`` if any were.
+def attach_answers(visits: DataFrame, answered: DataFrame) -> DataFrame:
+    """Add the columns read from each visit's packed form, and whether it ``is_packed`` at all.
 
-    The join is on the encounter alone, which is how de-duplicated visits are already partitioned.
+    The form must be of the same encounter and person. The join is on the encounter alone, which is
+    how the visits are already partitioned, and the person is compared afterwards.
     """
-    forms = flat_obs.selectExpr("encounter_id", "person_id AS packed_for", "obs")
+    forms = answered.withColumnRenamed("person_id", "packed_for")
     own = "packed_for <=> person_id"
-    joined = visits.join(forms, "encounter_id", "left").withColumns(
-        {"is_packed": F.expr(own), "obs": F.expr(f"if({own}, obs, NULL)")}
+    answers = [name for name in forms.columns if name not in ("encounter_id", "packed_for")]
+    return visits.join(forms, "encounter_id", "left").selectExpr(
+        *visits.columns,
+        f"{own} AS is_packed",
+        *(f"if({own}, {name}, NULL) AS {name}" for name in answers),
     )
-    return with_answers(joined.drop("packed_for"))
 
 
 def unpack(flat_obs: DataFrame) -> DataFrame:

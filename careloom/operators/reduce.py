@@ -36,10 +36,14 @@ def one_row_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
     )
 
 
+def visit_columns(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A summary's person, time and id, and the given columns."""
+    return summary.select(*dict.fromkeys(["person_id", *VISIT_ORDER, *columns]))
+
+
 def latest_visit(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each person's last summary row, with its person, time, id and ``columns``."""
-    narrow = summary.select(*dict.fromkeys(["person_id", *VISIT_ORDER, *columns]))
-    return one_row_per_key(narrow, ["person_id"], VISIT_ORDER)
+    """Each person's last summary row."""
+    return one_row_per_key(visit_columns(summary, columns), ["person_id"], VISIT_ORDER)
 
 
 def latest_clinical_visit(
@@ -56,10 +60,6 @@ def latest_clinical_visit(
     return latest_visit(candidates, columns)
 
 
-def distinct_visits(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each encounter of a summary once, with its person, time, id and ``columns``.
-
-    Upstream repeats rows, but rows with the same encounter id are exact copies.
-    """
-    narrow = summary.select(*dict.fromkeys(["person_id", *VISIT_ORDER, *columns]))
-    return narrow.dropDuplicates(["encounter_id"])
+def distinct_visits(summary: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Each encounter of a summary once. Upstream repeats rows, but only as exact copies."""
+    return visit_columns(summary, columns).distinct()

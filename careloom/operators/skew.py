@@ -79,3 +79,15 @@ def salted_join(
     dealt = rows.withColumn("_piece", F.pmod(F.hash(*(spread_by or rows.columns)), pieces))
     repeated = per_key.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(repeated, [key, "_piece"], how).drop("_piece")
+
+
+def rows_with_key(rows: DataFrame, keys: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The rows that match the one-column ``keys``. If those are few, the rows are not shuffled."""
+    (key,) = keys.columns
+    if is_small(keys):
+        matching = rows.join(F.broadcast(keys), key, "left_semi")
+    else:
+        # Ids and the entry time tell a key's rows apart; hashing everything would prevent pruning.
+        row_ids = [name for name, kind in rows.dtypes if kind == "bigint" or name == "date_created"]
+        matching = salted_join(rows, keys, key, hot, "left_semi", row_ids)
+    return matching.select(*rows.columns)

@@ -113,21 +113,30 @@ class Timelines:
     ordinary: DataFrame
     hot: DataFrame | None = None
     slices: int = 1
+    sliced_by: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, hot: HotKeys | None = None, key: str = "person_id") -> "Timelines":
-        """Group rows by ``key``. The hot keys are counted here unless they are given."""
+    def of(
+        cls, rows: DataFrame, hot: HotKeys | None = None, key: str = "person_id", costly: bool = False
+    ) -> "Timelines":
+        """Group rows by ``key``. The hot keys are counted here unless they are given.
+
+        With hot keys the rows are read more than once, so ``costly`` ones are first written out.
+        """
         hot = find_hot_keys(rows, key) if hot is None else hot
         if not hot:
             return cls(key, rows)
+        rows = stage(rows, "timelines") if costly else rows
         return cls(key, rows.where(~hot.holds(key)), rows.where(hot.holds(key)), hot.pieces)
 
     def rows(self) -> DataFrame:
         """The rows of all timelines."""
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+        if self.hot is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.hot.drop("_slice"))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Timelines":
-        """Apply a step that never mixes the rows of different keys."""
+        """Apply a step that neither mixes different keys nor moves rows along their timeline."""
         hot = None if self.hot is None else step(self.hot)
         return replace(self, ordinary=step(self.ordinary), hot=hot)
 
@@ -142,37 +151,22 @@ class Timelines:
                 inputs[part] = F.col(value) if isinstance(value, str) else value
             results[name] = column.combine(*parts)
 
-        prepared = self.transform(lambda rows: rows.withColumns(inputs))
+        prepared = self._sliced(tuple(order)).transform(lambda rows: rows.withColumns(inputs))
         folded = replace(
             prepared,
             ordinary=_fold_within(prepared.ordinary, [self.key], order, folds),
-            hot=None if self.hot is None else self._fold_sliced(prepared.hot, order, folds),
+            hot=None if self.hot is None else _fold_slices(prepared.hot, self.key, order, folds),
         )
         return folded.transform(lambda rows: rows.withColumns(results).drop(*folds))
 
-    def _fold_sliced(
-        self, rows: DataFrame, order: Sequence[str], folds: dict[str, _Fold]
-    ) -> DataFrame:
+    def _sliced(self, order: tuple[str, ...]) -> "Timelines":
+        """Number the hot rows by ``_slice``, unless an earlier step has done so in this order."""
+        if self.hot is None or (order == self.sliced_by and "_slice" in self.hot.columns):
+            return self
         # The cuts are drawn anew at each evaluation, so the slices are written before their use.
-        cut = rows.repartitionByRange(self.slices, self.key, *order)
+        cut = self.hot.repartitionByRange(self.slices, self.key, *map(F.expr, order))
         sliced = stage(cut.withColumn("_slice", F.spark_partition_id()), "timeline-slices")
-        slice_key = [self.key, "_slice"]
-
-        summaries = sliced.groupBy(*slice_key).agg(
-            *(fold.summary(part, order).alias(part) for part, fold in folds.items())
-        )
-        across = _window([self.key], ["_slice"])
-        inherited, merged = {}, {}
-        for part, fold in folds.items():
-            heritage = f"{part}_inherited"
-            inherited[heritage] = F.expr(fold.inherited.format(value=part, window=across))
-            merged[part] = F.expr(fold.merged.format(own=part, inherited=heritage))
-        per_slice = measured(summaries.withColumns(inherited).drop(*folds), "timeline-summaries")
-
-        own = _fold_within(sliced, slice_key, order, folds).alias("own")
-        same_slice = " AND ".join(f"own.{name} <=> other.{name}" for name in slice_key)
-        joined = own.join(per_slice.alias("other"), F.expr(same_slice)).select("own.*", *inherited)
-        return joined.withColumns(merged).select(*rows.columns)
+        return replace(self, hot=sliced, sliced_by=order)
 
 
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:
@@ -185,3 +179,24 @@ def _fold_within(
     window = _window(partition, order)
     values = {part: fold.within.format(value=part, window=window) for part, fold in folds.items()}
     return rows.withColumns({part: F.expr(value) for part, value in values.items()})
+
+
+def _fold_slices(
+    sliced: DataFrame, key: str, order: Sequence[str], folds: dict[str, _Fold]
+) -> DataFrame:
+    slice_key = [key, "_slice"]
+    across = _window([key], ["_slice"])
+    inherited, merged = {}, {}
+    for part, fold in folds.items():
+        heritage = f"{part}_inherited"
+        inherited[heritage] = F.expr(fold.inherited.format(value=part, window=across))
+        merged[part] = F.expr(fold.merged.format(own=part, inherited=heritage))
+
+    summaries = sliced.groupBy(*slice_key).agg(
+        *(fold.summary(part, order).alias(part) for part, fold in folds.items())
+    )
+    per_slice = measured(summaries.withColumns(inherited).drop(*folds), "timeline-summaries")
+    own = _fold_within(sliced, slice_key, order, folds).alias("own")
+    same_slice = " AND ".join(f"own.{name} <=> other.{name}" for name in slice_key)
+    joined = own.join(per_slice.alias("other"), F.expr(same_slice)).select("own.*", *inherited)
+    return joined.withColumns(merged).select(*sliced.columns)

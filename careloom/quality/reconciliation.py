@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.operators.observations import live, unpack
+from careloom.operators.observations import live, pack, unpack
 from careloom.operators.shaping import names
+from careloom.operators.skew import rows_with_key
 from careloom.sources.catalog import Sources
+from careloom.storage.scratch import stage
 
 VALUE_COLUMNS = names(
     "value_coded, value_numeric, value_datetime, value_text, value_drug, value_modifier"
@@ -59,3 +61,12 @@ def packed_obs_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
         )
         .where("problem IS NOT NULL")
     )
+
+
+def repack_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each live encounter whose packed row is missing or differs, the text it should have."""
+    problems = packed_obs_reconciliation(spark, source_dir).where("problem <> 'not_live'")
+    faulty = stage(problems.select("encounter_id", "person_id", "problem"), "faulty-encounters")
+    answers = rows_with_key(Sources(spark, source_dir)["obs"], faulty.select("encounter_id"))
+    repacked = faulty.join(pack(answers, by="encounter_id"), "encounter_id", "left")
+    return repacked.select(*faulty.columns, "obs", "max_date_created")

@@ -1,4 +1,5 @@
--- Each observation group packed. Numbers that DuckDB prints with an exponent are not covered.
+-- Each observation group packed.
+-- uses: valued_observations
 SELECT
     obs_group_id,
     count(*) AS members,
@@ -11,18 +12,6 @@ SELECT
         ORDER BY concept_id, value_coded NULLS FIRST, obs_id
     ) FILTER (WHERE value IS NOT NULL) AS obs_datetimes,
     max(date_created) AS max_date_created
-FROM (
-    SELECT
-        *,
-        coalesce(
-            value_coded::TEXT,
-            regexp_replace(value_numeric::TEXT, '\.0$', ''),
-            strftime(value_datetime, '%Y-%m-%d'),
-            value_text,
-            value_drug::TEXT,
-            value_modifier
-        ) AS value
-    FROM obs
-    WHERE voided = 0 AND obs_group_id IS NOT NULL
-)
+FROM valued_observations
+WHERE obs_group_id IS NOT NULL
 GROUP BY obs_group_id

@@ -40,6 +40,11 @@ class Feed:
         recent = " OR ".join(f"{time} {since}" for time in self.times)
         return sources[self.table].where(self.condition).where(recent).selectExpr(self._person)
 
+    @property
+    def newest_change(self) -> str:
+        """An aggregate over the table, in SQL: the time of the feed's last change."""
+        return f"max(greatest({', '.join(self.times)}, NULL)) FILTER (WHERE {self.condition})"
+
     @property
     def _person(self) -> str:
         return f"{PERSON_COLUMNS[self.table]} AS person_id"
@@ -63,18 +68,21 @@ TABLE_FEEDS = {
 
 
 class Marks:
-    """The newest change in each of some feeds, read in one job.
+    """The newest change in each of some feeds, read with one scan of each table.
 
     Read them before building anything: what arrives during a build then counts as new next time.
     """
 
     def __init__(self, sources: Sources, feeds: Iterable[Feed]) -> None:
         distinct = list(dict.fromkeys(feeds))
-        newest = (
-            feed.changes(sources).selectExpr(f"{index} AS feed", "max(changed_at) AS mark")
-            for index, feed in enumerate(distinct)
+        per_table: dict[str, list[str]] = {}
+        for index, feed in enumerate(distinct):
+            per_table.setdefault(feed.table, []).append(f"{index}, {feed.newest_change}")
+        scans = (
+            sources[table].selectExpr(f"explode(map({', '.join(marks)}))")
+            for table, marks in per_table.items()
         )
-        self._newest = {distinct[index]: mark for index, mark in union_all(*newest).collect()}
+        self._newest = {distinct[index]: mark for index, mark in union_all(*scans).collect()}
 
     def of(self, feeds: Iterable[Feed]) -> datetime | None:
         """The newest change in any of the feeds; none if they are empty."""

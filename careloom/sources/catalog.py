@@ -3,11 +3,13 @@
 import os
 from collections.abc import Collection, Iterable
 from copy import copy
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from careloom.operators.cohorts import restrict_to_cohort
+from careloom.operators.sizing import is_small
 from careloom.operators.skew import HotKeys, find_hot_keys
 from careloom.sources.schemas import PERSON_COLUMNS, SCHEMAS
 from careloom.storage.folder import Folder
@@ -29,19 +31,21 @@ class Sources:
         self._scanned: dict[str, DataFrame] = {}
         self._supplied: dict[str, DataFrame] = {}
         self._cohorts: dict[str, DataFrame] = {}
-        self._hot_keys: dict[tuple[str, str], HotKeys] = {}
+        self._hot_keys: dict[str, dict[str, HotKeys]] = {name: {} for name in SCHEMAS}
+        self._counting = Lock()
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self._whole(name)
-        if name not in self._cohorts:
+        rows, cohort = self._whole(name), self._cohorts.get(name)
+        if cohort is None:
             return rows
-        return restrict_to_cohort(rows, self._cohorts[name], PERSON_COLUMNS[name], self.hot(name))
+        hot = HotKeys() if is_small(cohort) else self.hot(name)
+        return restrict_to_cohort(rows, cohort, PERSON_COLUMNS[name], hot)
 
     def replacing(self, **tables: DataFrame) -> "Sources":
         """These sources, with some tables supplied by the caller."""
         changed = copy(self)
         changed._supplied = {**self._supplied, **tables}
-        changed._hot_keys = {}
+        changed._hot_keys = {**self._hot_keys, **{name: {} for name in tables}}
         return changed
 
     def for_persons(self, persons: DataFrame, keep_whole: Collection[str] = ()) -> "Sources":
@@ -55,10 +59,11 @@ class Sources:
 
         They are counted once, and the answer serves every job that reads any part of the table.
         """
-        probe = (name, column or PERSON_COLUMNS[name])
-        if probe not in self._hot_keys:
-            self._hot_keys[probe] = find_hot_keys(self._whole(name), probe[1])
-        return self._hot_keys[probe]
+        column, counted = column or PERSON_COLUMNS[name], self._hot_keys[name]
+        with self._counting:
+            if column not in counted:
+                counted[column] = find_hot_keys(self._whole(name), column)
+        return counted[column]
 
     def check(self, names: Iterable[str]) -> None:
         """Fail with a list of every missing table, missing column and wrong type."""

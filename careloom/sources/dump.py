@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.codes import PROGRAMME_START
-from careloom.functions.literals import sql
+from careloom.functions.literals import sql, sql_list
 from careloom.operators.shaping import layout
 from careloom.settings import midnight
 from careloom.sources.schemas import SCHEMAS
@@ -59,13 +59,15 @@ def read_dump(spark: SparkSession, dump_dir: str, columns: dict[str, str]) -> Da
     lines = spark.read.options(**DIALECT).csv(
         dump_dir, as_text, enforceSchema=False, columnNameOfCorruptRecord="ragged_line"
     )
-    texts = {name: _field_text(name, kind) for name, kind in columns.items()}
-    typed = {name: f"try_cast(`{name}` AS {kind})" for name, kind in columns.items()}
-    mistyped = " OR ".join(f"`{name}` IS NOT NULL AND {cast} IS NULL" for name, cast in typed.items())
-    line = F.array_join(F.array(*columns), DIALECT["sep"], null_replacement="")
-    return lines.withColumns({**texts, "line": line}).selectExpr(
-        *(f"{cast} AS `{name}`" for name, cast in typed.items()),
-        f"coalesce(ragged_line, if({mistyped}, line, NULL)) AS unreadable_line",
+    typed = lines.withColumns({f"{name}_typed": _parse(name, kind) for name, kind in columns.items()})
+    mistyped = " OR ".join(
+        f"{name}_typed IS NULL AND ({name} IN {sql_list(_nulls(kind))}) IS NOT TRUE"
+        for name, kind in columns.items()
+    )
+    line = f"array_join(array({', '.join(columns)}), '\\t', '')"
+    return typed.selectExpr(
+        *(f"{name}_typed AS {name}" for name in columns),
+        f"coalesce(ragged_line, if({mistyped}, {line}, NULL)) AS unreadable_line",
     )
 
 
@@ -94,11 +96,14 @@ def load_obs_dump(spark: SparkSession, dump_dir: str, warehouse: Warehouse) -> t
     return loaded, quarantine
 
 
-def _field_text(name: str, kind: str) -> Column:
-    """A field's value as text. The CSV reader gives null for an empty field, which is empty text."""
-    field = F.coalesce(name, F.lit(""))
-    nulls = (NULL, ZERO_TIME, ZERO_DAY) if kind in ("timestamp_ntz", "date") else (NULL,)
-    return F.when(~field.isin(*nulls), _unescape(field) if kind == "string" else field)
+def _nulls(kind: str) -> tuple[str, ...]:
+    return (NULL, ZERO_TIME, ZERO_DAY) if kind in ("timestamp_ntz", "date") else (NULL,)
+
+
+def _parse(name: str, kind: str) -> Column:
+    """A field's value. The CSV reader gives null for an empty field, which here is empty text."""
+    text = F.expr(f"if({name} IN {sql_list(_nulls(kind))}, NULL, coalesce({name}, ''))")
+    return _unescape(text) if kind == "string" else text.try_cast(kind)
 
 
 def _escape(text: Column) -> Column:

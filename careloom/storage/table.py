@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from careloom.operators.skew import rows_with_key
 from careloom.storage.folder import Folder
 
 NOTE = "_published.json"
@@ -96,7 +97,7 @@ class Table:
         return self._patch(rows, None, tag)
 
     def replace(self, groups: DataFrame, rows: DataFrame, tag: str | None = None) -> None:
-        """Remove all stored rows that match a row of ``groups`` in its columns, and add ``rows``.
+        """Remove all stored rows that match the one-column ``groups``, and add ``rows``.
 
         With a DataFrame of patients as ``groups``, a patient without new rows disappears.
         """
@@ -127,7 +128,7 @@ class Table:
             return self.publish(rows, tag)
         stored, removed = _current_rows(versions), None
         if groups is not None:
-            removed = stored.join(groups, groups.columns, "left_semi").select(*self.key)
+            removed = rows_with_key(stored, groups).select(*self.key)
         if dict(rows.dtypes) != dict(stored.dtypes):
             raise ValueError(f"The new rows do not have the columns of {self.folder.path}")
         patch = self._write(rows, is_patch=True, tag=tag, removed=removed)

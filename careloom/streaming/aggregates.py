@@ -61,21 +61,24 @@ def follow_care_status(
         .select("person_id", "FirstVisit", "latest.*")
     )
 
+    def statuses(visits: DataFrame) -> DataFrame:
+        return classify(visits, site_location, settings).select(*STATUS_COLUMNS, "FirstVisit")
+
     def apply(batch: DataFrame) -> None:
         # The batch is needed twice, and evaluating it again would load the state again.
         touched = stage(batch, "current-visits")
-        statuses = classify(touched, site_location, settings).select(*STATUS_COLUMNS, "FirstVisit")
-        table.replace(touched.selectExpr("person_id AS PatientPK"), statuses)
+        table.replace(touched.selectExpr("person_id AS PatientPK"), statuses(touched))
 
-    return keep_current(current_visits, table, apply, trigger)
+    columns = dict(statuses(current_visits).dtypes)
+    return keep_current(current_visits, table, columns, apply, trigger)
 
 
 def follow_obs_groups(
     obs: DataFrame, warehouse: Warehouse, trigger: Mapping = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep each observation group packed, however far apart its members arrive."""
-    table = obs_group_table(warehouse)
-    return keep_current(pack(obs), table, table.upsert, trigger)
+    table, groups = obs_group_table(warehouse), pack(obs)
+    return keep_current(groups, table, dict(groups.dtypes), table.upsert, trigger)
 
 
 def follow_covid_changes(
@@ -100,4 +103,4 @@ def follow_covid_changes(
     def apply(batch: DataFrame) -> None:
         table.upsert(exclude_test_patients(batch, sources["person"]))
 
-    return keep_current(daily, table, apply, trigger)
+    return keep_current(daily, table, dict(daily.dtypes), apply, trigger)

@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from careloom.extracts.definition import Extract
 from careloom.extracts.visits import VISITS
-from careloom.operators.cohorts import restrict_to_cohort
+from careloom.functions.literals import sql
+from careloom.operators.sizing import measured
+from careloom.operators.skew import HotKeys, rows_with_key
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
 from careloom.storage.scratch import stage
@@ -31,17 +33,15 @@ def follow_visits(
     table = VISITS.table(warehouse)
 
     def apply(batch: DataFrame) -> None:
-        fresh = VISITS.rows(sources.replacing(hiv_summary=batch), settings, patients)
-        if not table.exists():
-            table.publish(fresh)
-            return
-        affected = batch.select("person_id").distinct()
-        arrived = batch.selectExpr("encounter_id AS VisitID").distinct()
-        stored = restrict_to_cohort(table.read(), affected, "PatientPK")
-        earlier = stored.join(arrived, "VisitID", "left_anti")
-        table.replace(affected.toDF("PatientPK"), fresh.unionByName(earlier))
+        affected = measured(batch.selectExpr("person_id AS PatientPK").distinct(), "persons")
+        arrived = measured(batch.select("encounter_id").distinct(), "encounters")
+        nearby = _about_encounters(sources, arrived).replacing(hiv_summary=batch)
+        fresh = VISITS.rows(nearby, settings, rows_with_key(patients, affected, HotKeys()))
+        stored = rows_with_key(table.read(), affected)
+        earlier = stored.join(arrived.toDF("VisitID"), "VisitID", "left_anti")
+        table.replace(affected, fresh.unionByName(earlier))
 
-    return keep_current(hiv_summary, table, apply, trigger)
+    return keep_current(hiv_summary, table, VISITS.layout, apply, trigger)
 
 
 def follow_changes(
@@ -59,9 +59,25 @@ def follow_changes(
     """
     spark = changes.sparkSession
     table = extract.table(warehouse)
+    if not table.exists():
+        extract.publish(Sources(spark, source_dir), warehouse, settings)
 
     def apply(batch: DataFrame) -> None:
-        persons = stage(batch.select("person_id").distinct(), "due") if table.exists() else None
+        persons = stage(batch.select("person_id").distinct(), "due")
         extract.publish(Sources(spark, source_dir), warehouse, settings, persons=persons)
 
-    return keep_current(changes, table, apply, trigger)
+    return keep_current(changes, table, extract.layout, apply, trigger)
+
+
+def _about_encounters(sources: Sources, encounters: DataFrame) -> Sources:
+    """Narrow the observations to some encounters.
+
+    New encounters have neighbouring ids, so their range lets Parquet skip most of both tables.
+    """
+    first, last = encounters.selectExpr("min(encounter_id)", "max(encounter_id)").first()
+    in_range = f"encounter_id BETWEEN {sql(first)} AND {sql(last)}"
+    narrowed = {
+        name: rows_with_key(sources[name].where(in_range), encounters, HotKeys())
+        for name in ("obs", "flat_obs")
+    }
+    return sources.replacing(**narrowed)

@@ -24,6 +24,7 @@ def stream_table(
 def keep_current(
     stream: DataFrame,
     table: Table,
+    columns: Mapping[str, str],
     apply: Callable[[DataFrame], object],
     trigger: Mapping = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
@@ -31,10 +32,10 @@ def keep_current(
 
     Progress is recorded beside the table, so a new query resumes where the last one stopped. Spark
     may replay the last batch; ``apply`` must therefore change the table in a single write that is
-    safe to repeat. A table that does not exist yet is started from an empty batch.
+    safe to repeat. A table that does not exist yet starts empty, with the given ``columns``.
     """
     if not table.exists():
-        apply(no_rows(stream.sparkSession, dict(stream.dtypes)))
+        table.publish(no_rows(stream.sparkSession, columns))
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (table.folder / "stream_progress").path)
