@@ -129,16 +129,18 @@ def treatment_interruptions(
     hot = sources.hot("hiv_summary")
     cutoff = midnight(settings.as_of)
     summary = sources["hiv_summary"].where(f"encounter_datetime <= {sql(cutoff)}")
+    clinical_time = F.expr("if(is_clinical_encounter = 1, encounter_datetime, NULL)")
     gaps = (
         Timelines.of(distinct_visits(summary, ["is_clinical_encounter", *STATUS_INPUTS]), hot)
         .running(
             VISIT_ORDER,
-            returned_at=next_value(F.expr("if(is_clinical_encounter = 1, encounter_datetime, NULL)")),
+            returned_at=next_value(clinical_time),
             death_so_far=carry_forward("death_date"),
             death_later=next_value("death_date"),
         )
         .rows()
-        .withColumns({"due_date": due_date(), "gap_end": F.coalesce("returned_at", literal(cutoff))})
+        .withColumn("due_date", due_date())
+        .withColumn("gap_end", F.coalesce("returned_at", literal(cutoff)))
         .withColumn("days_late", complete_days(F.col("due_date"), F.col("gap_end")))
         .where(f"is_clinical_encounter = 1 AND days_late > {GRACE_DAYS}")
         .selectExpr(

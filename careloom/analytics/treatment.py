@@ -18,7 +18,7 @@ from careloom.sources.catalog import Sources
 
 # A viral load counts as the repeat test from this many days after a high one.
 REPEAT_AFTER_DAYS = 90
-# A mother's viral load describes the pregnancy if it is at most this many days older than the birth.
+# A mother's viral load describes the pregnancy if it precedes the birth by at most this many days.
 PREGNANCY_LOOKBACK_DAYS = 365
 
 KIND_OF_CHANGE = """
@@ -54,7 +54,7 @@ def regimen_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     dispensings = (
         distinct_visits(sources["hiv_summary"], ["cur_arv_meds", "cur_arv_line"])
-        .withColumn("drugs", F.sort_array(F.array_except(drugs("cur_arv_meds"), F.array(F.lit("")))))
+        .withColumn("drugs", F.sort_array(F.array_except(drugs("cur_arv_meds"), F.lit([""]))))
         .where("size(drugs) > 0")
     )
 
@@ -91,7 +91,7 @@ def regimen_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def viral_load_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each patient's first high viral load, the days of counselling after it, and the repeat test."""
+    """Each patient's first high viral load, the counselling days after it and the repeat test."""
     sources = Sources(spark, source_dir)
     loads = result_series(sources["flat_lab_obs"], "viral_load")
     first_high = (
@@ -133,7 +133,7 @@ def viral_load_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
 def infant_outcomes(
     spark: SparkSession, source_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Per site, how many exposed infants tested positive, by the mother's viral load before birth."""
+    """Per site, how many exposed infants tested positive, by the mother's load before the birth."""
     sources = Sources(spark, source_dir)
     results = f"({', '.join(VIRUS_TESTS)})"
     births = sources["person"].selectExpr("person_id AS PatientPK", "birthdate")

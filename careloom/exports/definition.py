@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol, TypedDict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.exports.layouts import PLACEHOLDERS
@@ -29,13 +29,17 @@ class Variants:
 
     Attributes:
         one_lab_result_per_visit: Keep only the last result of each visit.
+        one_contact_per_visit: Keep only the last contact listed at each visit.
         dispensed_at_current_site: Keep only the dispensings at the patient's current site.
         undecoded_covid: Leave the vaccine and status codes as numbers.
+        with_audit_columns: Add the columns that only an audit asks for, such as hashed ids.
     """
 
     one_lab_result_per_visit: bool = False
+    one_contact_per_visit: bool = False
     dispensed_at_current_site: bool = False
     undecoded_covid: bool = False
+    with_audit_columns: bool = False
 
 
 @dataclass(frozen=True)
@@ -83,6 +87,7 @@ class Export:
         requires_id: Whether a missing ``PatientID`` is filled in with the ``PatientPK``.
         enabled: Whether the warehouse takes this export at present.
         order: The sort order of an export of all sites.
+        audit_columns: Further columns of the source that are exported on request.
     """
 
     name: str
@@ -95,6 +100,7 @@ class Export:
     requires_id: bool = False
     enabled: bool = True
     order: tuple[str, ...] = ()
+    audit_columns: tuple[str, ...] = ()
 
     def table(self, warehouse: Warehouse, batch: int | None) -> Table:
         """Where the export of one batch, or of all sites, is published."""
@@ -116,7 +122,8 @@ class Export:
             filled["PatientID"] = "coalesce(PatientID, CAST(PatientPK AS STRING))"
         rows = rows.withColumns({name: F.expr(value) for name, value in filled.items()})
         types = {name.lower(): kind for name, kind in [*PLACEHOLDERS.items(), *rows.dtypes]}
-        rows = conform(rows, {name: types[name.lower()] for name in (*self.columns, BATCH)})
+        audit = self.audit_columns if upload.variants.with_audit_columns else ()
+        rows = conform(rows, {name: types[name.lower()] for name in (*self.columns, *audit, BATCH)})
         return rows.orderBy(*self.order) if self.order and upload.batches is None else rows
 
 

@@ -87,6 +87,10 @@ TB_PREVENTION = Export(
     """),
     prepare=_tb_prevention,
     enabled=False,
+    audit_columns=names("""
+        PatientPKHash, PatientIDHash, Emr, Project, TPTDiscontinuation, DateCreated,
+        DateOfDiscontinuation, Date_Last_Modified
+    """),
 )
 
 COVID = Export(

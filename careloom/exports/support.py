@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from careloom import codebooks
 from careloom.exports import layouts
-from careloom.exports.definition import AUDIT_TIMES, Export, ExportOptions, Upload, write_export
+from careloom.exports.definition import (
+    AUDIT_TIMES,
+    BATCH,
+    Export,
+    ExportOptions,
+    Upload,
+    write_export,
+)
 from careloom.extracts import support
 from careloom.extracts.definition import VISIT_HEADER
 from careloom.functions.decode import band_scores, decode_codes, flag_label
@@ -66,6 +73,8 @@ def _adherence(rows: DataFrame, upload: Upload) -> DataFrame:
 
 
 def _contacts(rows: DataFrame, upload: Upload) -> DataFrame:
+    if upload.variants.one_contact_per_visit:
+        rows = one_row_per_key(rows, [BATCH, "VisitID"], ["ObsGroupID"])
     return rows.fillna({"PartnerPersonID": ""}).withColumns(
         {
             **{name: decode_codes(name, codebook) for name, codebook in CONTACT_CODEBOOKS.items()},

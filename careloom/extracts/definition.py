@@ -28,7 +28,7 @@ VISIT_HEADER = names("PatientPK, SiteCode, PatientID, FacilityName, VisitID, Vis
 
 @dataclass(frozen=True)
 class Inputs:
-    """What an extract is built from. ``patients`` is the master table that it depends on, if any."""
+    """What an extract is built from. ``patients`` is its master table, if it depends on one."""
 
     sources: Sources
     settings: Settings

@@ -95,7 +95,8 @@ def _visits(inputs: Inputs) -> DataFrame:
         {"OI": f"concept_id = {codes.PROBLEM_ADDED}"},
     )
     examined = attach_answers(visits, answered).join(infections, "encounter_id", "left")
-    registered = attach_site(inputs.attach_patient(examined, "hiv_summary"), sources["site_location"])
+    sited = attach_site(examined, sources["site_location"])
+    registered = inputs.attach_patient(sited, "hiv_summary")
     return (
         with_regimen_names(registered, sources, {"CurrentRegimen": "cur_arv_meds"})
         .withColumns(

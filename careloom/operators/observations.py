@@ -10,10 +10,13 @@ from careloom.functions.dates import parse_day
 from careloom.functions.literals import sql_list
 from careloom.functions.numbers import parse_number, plain_decimal
 from careloom.operators.sizing import broadcast_if_small
+from careloom.operators.skew import HotKeys, find_hot_keys
 
 NAME_SEPARATOR = " | "
 # The columns of ``flat_obs`` from which ``attach_answers`` is fed.
 FORM_TEXT = ("encounter_id", "person_id", "obs")
+# Observation ids are unique, so a range of this many bounds a piece of a hot group.
+IDS_PER_PIECE = 100_000
 
 
 def live(rows: DataFrame) -> DataFrame:
@@ -94,8 +97,8 @@ def pack(obs: DataFrame, by: str = "obs_group_id") -> DataFrame:
     """Pack the live observations of each group, or of each encounter, into one row.
 
     ``obs`` holds their values and ``obs_datetimes`` their days, ordered by concept, coded value
-    and id. The input may be a stream. A group's text is a single value of the result, so this is
-    the one operator whose memory grows with its largest group.
+    and id. A hot group is sorted and packed in pieces, so that one task only has to join the
+    pieces into the single text that the result consists of. The input may be a stream.
     """
     value = F.coalesce(
         F.expr("CAST(value_coded AS STRING)"),
@@ -105,27 +108,25 @@ def pack(obs: DataFrame, by: str = "obs_group_id") -> DataFrame:
         F.expr("CAST(value_drug AS STRING)"),
         "value_modifier",
     )
-    member = "struct(concept_id, value_coded, obs_id, value, CAST(obs_datetime AS DATE) AS day)"
-    groups = (
-        live(obs)
-        .where(f"{by} IS NOT NULL")
-        .withColumn("value", value)
-        .groupBy(by)
-        .agg(
-            F.count("*").alias("members"),
-            F.expr(f"sort_array(collect_list(if(value IS NULL, NULL, {member}))) AS valued"),
-            F.max("date_created").alias("max_date_created"),
-        )
+    day = F.expr("if(value IS NULL, NULL, CAST(CAST(obs_datetime AS DATE) AS STRING))")
+    valued = live(obs).where(f"{by} IS NOT NULL").withColumn("value", value)
+    members = valued.withColumns(
+        {
+            "members": F.lit(1),
+            "obs": packed.entry(F.col("concept_id"), F.col("value")),
+            "obs_datetimes": packed.entry(F.col("concept_id"), day),
+            "max_date_created": F.col("date_created"),
+        }
     )
+    order = ["concept_id", "value_coded", "obs_id"]
+    hot = HotKeys() if obs.isStreaming else find_hot_keys(members, by)
+    if not hot:
+        return _join_texts(members, [by], order)
 
-    def joined(field: str) -> Column:
-        entries = F.transform(
-            "valued", lambda row: packed.entry(row["concept_id"], row[field].cast("string"))
-        )
-        return F.when(F.expr("size(valued) > 0"), F.array_join(entries, packed.SEPARATOR))
-
-    texts = groups.withColumns({"obs": joined("value"), "obs_datetimes": joined("day")})
-    return texts.select(by, "members", "obs", "obs_datetimes", "max_date_created")
+    piece = ["concept_id", "value_coded", "id_range"]
+    cut = members.where(hot.holds(by)).selectExpr("*", f"obs_id DIV {IDS_PER_PIECE} AS id_range")
+    large = _join_texts(_join_texts(cut, [by, *piece], order), [by], piece)
+    return _join_texts(members.where(~hot.holds(by)), [by], order).unionByName(large)
 
 
 def collect_labels(
@@ -150,7 +151,7 @@ def collect_labels(
 
 
 def smallest_value(concept: int, column: str = "value_coded") -> Column:
-    """An aggregate over observations: the concept's smallest value, in case it was entered twice."""
+    """An aggregate over observations: the concept's value, or the smallest if it has several."""
     return F.expr(f"min({column}) FILTER (WHERE concept_id = {concept})")
 
 
@@ -176,3 +177,18 @@ def join_obs_groups(
     )
     heads = live(obs).where(f"concept_id IN {sql_list(parents)}")
     return heads.select("obs_id", "encounter_id", "concept_id").join(values, "obs_id")
+
+
+def _join_texts(parts: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Merge packed rows, which may be single members or earlier results, into one per key."""
+    part = f"if(obs IS NULL, NULL, struct({', '.join(order)}, obs, obs_datetimes))"
+    merged = parts.groupBy(*key).agg(
+        F.sum("members").alias("members"),
+        F.expr(f"sort_array(collect_list({part})) AS parts"),
+        F.max("max_date_created").alias("max_date_created"),
+    )
+    texts = (
+        f"if(size(parts) = 0, NULL, array_join(parts.{text}, '{packed.SEPARATOR}')) AS {text}"
+        for text in ("obs", "obs_datetimes")
+    )
+    return merged.selectExpr(*key, "members", *texts, "max_date_created")

@@ -19,7 +19,10 @@ def attach_site(rows: DataFrame, site_location: DataFrame, how: str = "inner") -
     Rows at a location without a site drop out, or get nulls if ``how`` is ``left``.
     """
     mapped = site_location.where("mfl_code IS NOT NULL").selectExpr(
-        "location_id", "mfl_code AS SiteCode", "facility AS FacilityName", "state_province AS Region"
+        "location_id",
+        "mfl_code AS SiteCode",
+        "facility AS FacilityName",
+        "state_province AS Region",
     )
     return rows.join(broadcast_if_small(mapped), "location_id", how)
 

@@ -117,7 +117,11 @@ class Timelines:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, hot: HotKeys | None = None, key: str = "person_id", costly: bool = False
+        cls,
+        rows: DataFrame,
+        hot: HotKeys | None = None,
+        key: str = "person_id",
+        costly: bool = False,
     ) -> "Timelines":
         """Group rows by ``key``. The hot keys are counted here unless they are given.
 

@@ -1,4 +1,4 @@
-"""Preparing an upload: every export for every batch of sites, and a manifest of what was written."""
+"""Preparing an upload: every export for every batch of sites, and a manifest of them."""
 
 from collections.abc import Collection, Mapping
 from dataclasses import replace

@@ -33,6 +33,7 @@ SELECT
     check_name,
     count(DISTINCT encounter_id) FILTER (fails) AS encounters,
     count(DISTINCT person_id) FILTER (fails) AS patients
-FROM judged
+-- The blank row makes every check appear even if the summary is empty.
+FROM (FROM judged UNION ALL BY NAME SELECT NULL AS encounter_id)
 UNPIVOT INCLUDE NULLS (fails FOR check_name IN (COLUMNS(* EXCLUDE (encounter_id, person_id))))
 GROUP BY check_name

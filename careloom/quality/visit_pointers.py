@@ -1,7 +1,6 @@
 """Checking the upstream pointer to the next clinical visit, which decides the current visit."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from careloom.operators.reduce import VISIT_ORDER, distinct_visits
 from careloom.operators.timelines import Timelines, next_value

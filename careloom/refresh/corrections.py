@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from careloom.codes import CLINIC_NUMBER
 from careloom.extracts.definition import Extract
-from careloom.operators.skew import find_hot_keys, salted_join
+from careloom.operators.sizing import is_small
+from careloom.operators.skew import salted_join
 from careloom.records.demographics import with_identifiers
 from careloom.refresh.changes import TABLE_FEEDS, Feed, changed_patients
 from careloom.settings import Settings
@@ -51,23 +52,29 @@ def merge_actions(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> Da
     return kept.unionByName(arrived).select(*stored.columns, "Action")
 
 
-def update_clinic_numbers(table: Table, sources: Sources, since: datetime) -> DataFrame:
-    """Overwrite the ``PatientID`` in all rows of those whose clinic numbers changed since a time.
+def update_from(table: Table, corrections: DataFrame, on: str) -> DataFrame:
+    """Overwrite some columns of all stored rows that match a correction, and keep the others.
 
-    The new number may be null or the same as before. Returns the updated table, with each row's
-    ``PreviousPatientID`` and whether it was ``Updated``.
+    ``corrections`` has one row per value of ``on``; its other columns hold the new values, which
+    may be null. Returns the updated table with each ``Previous<column>`` and the flag ``Updated``.
     """
-    changed = changed_patients(sources, [CLINIC_NUMBERS], since)
-    current = with_identifiers(changed.toDF("PatientPK"), sources.for_persons(changed))
-    corrections = stage(
-        current.selectExpr("PatientPK", "PatientID AS corrected", "true AS Updated"), "numbers"
-    )
+    columns = [name for name in corrections.columns if name != on]
+    renamed = (f"{name} AS Corrected{name}" for name in columns)
+    staged = stage(corrections.selectExpr(on, *renamed, "true AS Updated"), "corrections")
     stored = table.read()
-    hot = find_hot_keys(stored, "PatientPK")
-    updated = (
-        salted_join(stored, corrections, "PatientPK", hot, "left", spread_by=table.key)
-        .selectExpr("*", "PatientID AS PreviousPatientID")
-        .withColumn("PatientID", F.expr("if(Updated, corrected, PatientID)"))
-    )
+    if is_small(staged):
+        matched = stored.join(F.broadcast(staged), on, "left")
+    else:
+        matched = salted_join(stored, staged, on, how="left", spread_by=table.key)
+    previous = {f"Previous{name}": F.col(name) for name in columns}
+    current = {name: F.expr(f"if(Updated, Corrected{name}, {name})") for name in columns}
+    updated = matched.withColumns(previous).withColumns(current)
     table.upsert(updated.where("Updated").select(*stored.columns))
-    return updated.select(*stored.columns, "PreviousPatientID", "Updated").fillna({"Updated": False})
+    return updated.select(*stored.columns, *previous, "Updated").fillna({"Updated": False})
+
+
+def update_clinic_numbers(table: Table, sources: Sources, since: datetime) -> DataFrame:
+    """Carry the clinic numbers issued or withdrawn since a time into a table's ``PatientID``."""
+    changed = changed_patients(sources, [CLINIC_NUMBERS], since)
+    current = with_identifiers(changed.toDF("PatientPK"), sources.for_persons(changed))
+    return update_from(table, current.select("PatientPK", "PatientID"), on="PatientPK")

@@ -1,5 +1,5 @@
--- The indicators of April 2023, provided that the snapshot has any row for that month.
--- uses: indicator_history
+-- The indicators of April 2023.
+-- uses: monthly_indicators
 SELECT * EXCLUDE (end_date), end_date AS LAST_ENCOUNTER_CREATE_DATE
-FROM indicator_history
+FROM monthly_indicators
 WHERE end_date = '2023-04-30'

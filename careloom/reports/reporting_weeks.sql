@@ -6,7 +6,7 @@ SELECT
     count(encounter_id) AS encounters,
     count(DISTINCT patient_id) AS patients
 FROM (
-    SELECT unnest(generate_series(DATE '2021-01-01', DATE '2023-04-30', INTERVAL 1 DAY))::DATE AS day
+    SELECT range::DATE AS day FROM range(DATE '2021-01-01', DATE '2023-05-01', INTERVAL 1 DAY)
 )
 LEFT JOIN (FROM encounter WHERE voided = 0) ON encounter_datetime::DATE = day
 GROUP BY week

@@ -55,7 +55,8 @@ CODED_SOCIAL_QUESTIONS = {
 
 
 def _within(rows: DataFrame, period: Period, time: str = "encounter_datetime") -> DataFrame:
-    return rows.where(f"{time} BETWEEN {sql(midnight(period.start))} AND {sql(midnight(period.end))}")
+    start, end = sql(midnight(period.start)), sql(midnight(period.end))
+    return rows.where(f"{time} BETWEEN {start} AND {end}")
 
 
 def _latest_state(summary: DataFrame) -> DataFrame:
@@ -171,7 +172,9 @@ class SnapshotOptions(TypedDict, total=False):
     period: Period
 
 
-def publish_snapshot(name: str, sources: Sources, warehouse: Warehouse, period: Period) -> DataFrame:
+def publish_snapshot(
+    name: str, sources: Sources, warehouse: Warehouse, period: Period
+) -> DataFrame:
     """Replace one snapshot table, whatever period it held, and return it."""
     return warehouse.table(name, ["person_id"]).publish(SNAPSHOTS[name](sources, period))
 

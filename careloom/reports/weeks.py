@@ -46,4 +46,5 @@ def reporting_weeks(
         F.min("day").alias("start_date"), F.max("day").alias("end_date")
     )
     activity = weekly_activity(Sources(spark, source_dir)["encounter"], period)
-    return warehouse.table("reporting_weeks").publish(weeks.join(activity, "week", "left").fillna(0))
+    counted = weeks.join(activity, "week", "left").fillna(0)
+    return warehouse.table("reporting_weeks").publish(counted)

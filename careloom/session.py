@@ -11,6 +11,15 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for each column makes wide plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A docket generates far more than the hundred classes that are cached by default, and with
+    # isolation every stream would compile its own again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The streams keep a state row per patient or group for good, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -49,7 +49,7 @@ class Sources:
         return changed
 
     def for_persons(self, persons: DataFrame, keep_whole: Collection[str] = ()) -> "Sources":
-        """These sources, narrowed to the rows about a cohort, except the tables in ``keep_whole``."""
+        """These sources narrowed to a cohort's rows, except for the tables in ``keep_whole``."""
         narrowed = copy(self)
         narrowed._cohorts = {name: persons for name in PERSON_COLUMNS if name not in keep_whole}
         return narrowed

@@ -41,7 +41,7 @@ OBS_FAULTS = {
 
 
 def write_dump(rows: DataFrame, dump_dir: str, zero_dates: Collection[str] = ()) -> None:
-    """Write a flat table as a dump. In the ``zero_dates`` columns, null is written as a zero date."""
+    """Write a flat table as a dump, with null as a zero date in the ``zero_dates`` columns."""
     fields = {}
     for name, kind in rows.dtypes:
         text = _escape(F.col(name)) if kind == "string" else F.expr(f"CAST(`{name}` AS STRING)")
@@ -59,7 +59,9 @@ def read_dump(spark: SparkSession, dump_dir: str, columns: dict[str, str]) -> Da
     lines = spark.read.options(**DIALECT).csv(
         dump_dir, as_text, enforceSchema=False, columnNameOfCorruptRecord="ragged_line"
     )
-    typed = lines.withColumns({f"{name}_typed": _parse(name, kind) for name, kind in columns.items()})
+    typed = lines.withColumns(
+        {f"{name}_typed": _parse(name, kind) for name, kind in columns.items()}
+    )
     mistyped = " OR ".join(
         f"{name}_typed IS NULL AND ({name} IN {sql_list(_nulls(kind))}) IS NOT TRUE"
         for name, kind in columns.items()

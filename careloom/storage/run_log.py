@@ -26,7 +26,7 @@ class RunLog:
 
     @contextmanager
     def logging(self, table_version: str, mark: datetime | None) -> Iterator[None]:
-        """Time a block and log it once it has succeeded. A failed block leaves the mark as it was."""
+        """Time a block and log it once it has succeeded. A failed one leaves the mark as it was."""
         started, clock = _now(), monotonic()
         yield
         self.record(table_version, mark, started, monotonic() - clock)

@@ -84,7 +84,9 @@ def form(encounter_id: int, person_id: int, kind: int, time: str, *entries: str,
     return visit(encounter_id, person_id, time, **{**own, **more})
 
 
-def observation(obs_id: int, person_id: int, concept: int, time: str = "2023-04-01", **more) -> dict:
+def observation(
+    obs_id: int, person_id: int, concept: int, time: str = "2023-04-01", **more
+) -> dict:
     """A live raw observation."""
     return {
         "obs_id": obs_id,

@@ -24,7 +24,8 @@ def assert_matches_sql(result: DataFrame, statement: str, source_dir: str) -> in
         connection.register("actual", result.toArrow())
         connection.execute(f"CREATE TABLE expected AS {statement}")
         actual, expected = connection.view("actual"), connection.table("expected")
-        assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
+        assert actual.columns == expected.columns
+        assert actual.types == expected.types
         missing = connection.sql("FROM expected EXCEPT ALL FROM actual ORDER BY ALL").fetchall()
         surplus = connection.sql("FROM actual EXCEPT ALL FROM expected ORDER BY ALL").fetchall()
         assert not (missing or surplus), (

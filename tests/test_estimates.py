@@ -37,7 +37,8 @@ def live_at_sites(source_dir, table, columns):
 
 def test_distinct_patients_are_within_five_percent(spark, source_dir):
     seen = defaultdict(list)
-    for site, time, patient in live_at_sites(source_dir, "encounter", "encounter_datetime, patient_id"):
+    encounters = live_at_sites(source_dir, "encounter", "encounter_datetime, patient_id")
+    for site, time, patient in encounters:
         for period in (f"{time:%Y-%m}", f"{time:%Y}", "all"):
             seen[site, period].append(patient)
             seen["all", period].append(patient)
@@ -69,7 +70,8 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, source_dir):
 def test_only_finite_results_have_quantiles(spark, clinic):
     numbers = [0.0, math.inf, -math.inf, math.nan, None]
     obs = [observation(n, 1, 856, value_numeric=number) for n, number in enumerate(numbers)]
-    assert values(approx_lab_percentiles(spark, clinic(obs=obs)), "results", "p95") == [(1, 0.0)] * 2
+    result = approx_lab_percentiles(spark, clinic(obs=obs))
+    assert values(result, "site", "results", "p95") == [("100", 1, 0.0), ("all", 1, 0.0)]
 
 
 def test_missed_appointments_are_labelled_as_by_brute_force(spark, awkward_dir):
@@ -97,7 +99,7 @@ def test_features_do_not_see_the_future(spark, awkward_dir):
     )
 
 
-def test_the_model_ranks_and_is_calibrated_on_later_appointments(spark, large_sample_dir, warehouse):
+def test_the_model_is_accurate_on_later_appointments(spark, large_sample_dir, warehouse):
     scored = missed_appointment_model(spark, large_sample_dir, warehouse.folder.path)
     missed, risk = np.array(values(scored, "missed", "risk")).T
     margins = np.subtract.outer(risk[missed == 1], risk[missed == 0])

@@ -1,5 +1,7 @@
 """The options of the exports. Their standard form is compared with SQL elsewhere."""
 
+from hashlib import md5
+
 import pytest
 
 from careloom.exports import screenings, support, treatment
@@ -34,10 +36,29 @@ def test_one_lab_result_per_visit_is_the_last_reported(spark, clinic):
     assert values(treatment.export_labs(spark, source_dir, variants=variants), "ObsID") == [12]
 
 
+def test_one_contact_per_visit_is_the_last_listed(spark, clinic):
+    source_dir = clinic(
+        hiv_summary=[visit(1, 1)],
+        encounter=[encounter(2, 1, 243, "2023-01-01")],
+        obs=[observation(n, 1, 11729, encounter_id=2, obs_group_id=n * 10) for n in (1, 2)],
+    )
+    variants = Variants(one_contact_per_visit=True)
+    result = support.export_contacts(spark, source_dir, variants=variants)
+    assert values(result, "ObsGroupID") == [20]
+
+
+def test_hashed_ids_are_exported_on_request(spark, clinic, warehouse):
+    options = {"target_dir": warehouse.folder.path, "variants": Variants(with_audit_columns=True)}
+    screenings.export_ipt(spark, clinic(hiv_summary=[visit(1, 1)]), **options)
+    written = screenings.TB_PREVENTION.table(warehouse, 4).read()
+    assert values(written, "PatientPKHash", "PatientIDHash") == [(md5(b"1").hexdigest(), None)]
+
+
 def test_dispensings_can_be_limited_to_the_current_site(spark, clinic):
     moved = [visit(1, 1, cur_arv_meds="1"), visit(2, 1, cur_arv_meds="1", location_id=3)]
     variants = Variants(dispensed_at_current_site=True)
-    result = treatment.export_pharmacy(spark, clinic(hiv_summary=moved), batch=None, variants=variants)
+    source_dir = clinic(hiv_summary=moved)
+    result = treatment.export_pharmacy(spark, source_dir, batch=None, variants=variants)
     assert values(result, "VisitID") == [2]
 
 
@@ -74,7 +95,9 @@ def test_the_adolescent_register_gives_one_row_per_visit(spark, clinic):
         (2, 300, 8, "other batch", None),
         (3, 100, None, "unnumbered", None),
     ]
-    columns = "PatientPK long, SiteCode int, VisitID long, Remarks string, DateCreated timestamp_ntz"
+    columns = """
+        PatientPK long, SiteCode int, VisitID long, Remarks string, DateCreated timestamp_ntz
+    """
     register = frame(spark, entries, columns)
     result = support.export_adolescent_visits(register, clinic())
     assert values(result, "patientPK", "facilityId", "remarks") == [

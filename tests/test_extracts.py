@@ -125,7 +125,9 @@ def test_the_full_visit_row_stays_at_the_visited_site(traveller):
     }
 
 
-@pytest.mark.parametrize("adult_age, category", [(25, "Child SecondLine"), (15, "Adult SecondLine")])
+@pytest.mark.parametrize(
+    "adult_age, category", [(25, "Child SecondLine"), (15, "Adult SecondLine")]
+)
 def test_treatment_never_starts_before_registration(traveller, adult_age, category):
     row = filled(patients.TREATMENT.rows(traveller, Settings(adult_age=adult_age)))
     assert row["StartARTDate"] == row["PreviousARTStartDate"] == at("2020-01-31 08:00")

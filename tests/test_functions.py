@@ -48,7 +48,8 @@ def read(spark):
     """Reads some expressions from one packed text."""
 
     def run(text, *expressions):
-        return tuple(with_answers(frame(spark, [(text,)], "obs string")).select(*expressions).first())
+        form = with_answers(frame(spark, [(text,)], "obs string"))
+        return tuple(form.select(*expressions).first())
 
     return run
 

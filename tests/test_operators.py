@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from careloom.operators import timelines
 from careloom.operators.components import connected_components
 from careloom.operators.intervals import events_within, latest_as_of
+from careloom.operators.observations import IDS_PER_PIECE, pack
 from careloom.operators.sizing import broadcast_if_small, is_small
 from careloom.operators.skew import HotKeys, find_hot_keys, salted_join
 from careloom.sources.catalog import Sources
-from tests.clinic import frame, values
+from tests.clinic import frame, observation, values
 
 HOT = HotKeys(frozenset({1, None}), pieces=7)
 with_and_without_hot_keys = pytest.mark.parametrize("hot", [HotKeys(), HOT], ids=["plain", "split"])
@@ -66,7 +67,8 @@ def test_running_values(spark, hot):
         "later": timelines.next_value(value),
         "zeros": timelines.running_count(value == 0),
     }
-    result = timelines.Timelines.of(skewed_frame(spark, rows), hot).running(["time", "id"], **columns)
+    grouped = timelines.Timelines.of(skewed_frame(spark, rows), hot)
+    result = grouped.running(["time", "id"], **columns)
     assert values(result.rows(), *columns, by="id") == expected
 
 
@@ -108,7 +110,7 @@ def test_latest_as_of(spark, hot):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = skewed_frame(spark, skewed_rows(seed=6))
-    names = frame(spark, [(1, "hot"), (2, "ordinary"), (None, "none")], "person_id long, name string")
+    names = frame(spark, [(1, "hot"), (2, "usual"), (None, "none")], "person_id long, name string")
     salted = salted_join(rows, names, "person_id", HOT, how)
     assert Counter(salted.collect()) == Counter(rows.join(names, "person_id", how).collect())
 
@@ -153,3 +155,11 @@ def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
 
 def test_no_links_give_no_components(spark):
     assert connected_components(frame(spark, [(1, 1), (2, None)], "a long, b long")).isEmpty()
+
+
+def test_a_hot_group_is_packed_in_order_across_its_pieces(spark, clinic, as_if_large):
+    ids = range(-3 * IDS_PER_PIECE, 3 * IDS_PER_PIECE, IDS_PER_PIECE // 5)
+    members = [observation(n, 1, 7, obs_group_id=1, value_text=str(n)) for n in reversed(ids)]
+    blank = observation(1, 1, 5, obs_group_id=1)
+    packed = pack(Sources(spark, clinic(obs=[*members, blank]))["obs"])
+    assert values(packed, "members", "obs") == [(31, " ## ".join(f"!!7={n}!!" for n in ids))]

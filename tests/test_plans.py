@@ -66,8 +66,8 @@ def test_the_pack_reuses_the_published_extracts(summaries, built):
 
 
 def test_every_table_is_logged(summaries, built):
-    complete = built.run_log.entries().where("started IS NOT NULL AND mark IS NOT NULL AND seconds > 0")
-    assert {extract.table_version for extract in CARE.extracts} <= set(values(complete, "table_version"))
+    logged = values(built.run_log.entries().dropna().where("seconds > 0"), "table_version")
+    assert {extract.table_version for extract in CARE.extracts} <= set(logged)
 
 
 def test_the_manifest_leads_to_plain_parquet_even_for_an_empty_batch(
@@ -120,6 +120,7 @@ def test_a_stopped_build_resumes_and_new_sources_are_built_anew(spark, clinic, w
 def test_a_new_period_leaves_nothing_of_the_old_one(spark, clinic, warehouse):
     seen = [visit(1, 1, "2021-06-01", rtc_date=at("2021-07-01")), visit(2, 2, "2022-06-01")]
     source_dir, target_dir = clinic(hiv_summary=seen), warehouse.folder.path
-    period_snapshot_build(spark, source_dir, target_dir, Period(date(2021, 5, 1), date(2022, 4, 30)))
+    year_before = Period(date(2021, 5, 1), date(2022, 4, 30))
+    period_snapshot_build(spark, source_dir, target_dir, year_before)
     assert values(period_snapshot_build(spark, source_dir, target_dir), "person_id") == [2]
     assert warehouse.table("ltfu_details").read().isEmpty()

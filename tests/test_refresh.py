@@ -65,11 +65,20 @@ def test_a_mothers_new_number_reaches_the_infants_row(records, warehouse):
     infants = [visit(1, 1, "2023-01-01", mother_person_id=9), visit(2, 2, "2023-02-01")]
     refresh_docket(docket, records(infant_summary=infants), warehouse, FIRST)
     issued = [identifier(9, 28, "9-9", "2023-04-15")]
-    refresh_docket(docket, records(infant_summary=infants, patient_identifier=issued), warehouse, SECOND)
+    sources = records(infant_summary=infants, patient_identifier=issued)
+    refresh_docket(docket, sources, warehouse, SECOND)
     pairs = MOTHER_BABY_PAIRS.table(warehouse).read()
     assert values(pairs, "BabyPatientPK", "PatientIDCCC") == [(1, "99"), (2, None)]
 
 
+def test_a_docket_last_built_for_another_month_is_not_patched(records, warehouse):
+    docket = Docket("patients", PATIENTS, ())
+    sources = records(hiv_summary=[visit(1, 1, "2023-02-20"), visit(2, 2, "2023-03-15")])
+    for month in (3, 4, 3):
+        refresh_docket(docket, sources, warehouse, Settings(as_of=date(2023, month, 20)))
+    assert values(PATIENTS.table(warehouse).read(), "StatusAtCCC") == ["active", "active"]
+
+
 def test_a_back_dated_visit_is_picked_up_after_a_stopped_run(records, warehouse):
     known = [dispensing(who, who, f"2023-0{who}-01") for who in (1, 2, 3)]
     late = dispensing(4, 1, "2021-01-01", date_created=at("2023-04-15"))
@@ -127,6 +136,11 @@ def test_the_queue_holds_each_person_once_until_the_extract_is_published(
     assert queue_table(warehouse).read().isEmpty()
 
 
+def test_without_a_mark_every_change_is_queued(records, warehouse):
+    sources = records(person=[person(1, date_changed=at("1990-01-01")), person(2)])
+    assert values(fill_queue(sources, warehouse), "person_id", "new_mark") == [(1, None)]
+
+
 def test_merging_a_published_cohort(spark, records, warehouse):
     known = [dispensing(1, 1, "2022-01-01"), dispensing(2, 2, "2022-01-01")]
     PHARMACY.publish(records(hiv_summary=known), warehouse, FIRST)

@@ -44,12 +44,12 @@ def run_with_a_crash(monkeypatch):
     def crashing(write):
         def run(*arguments):
             write(*arguments)
-            raise RuntimeError("stopped")
+            raise RuntimeError("crash")
 
         return run
 
     def run(start):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
             patch.setattr(Table, "upsert", crashing(Table.upsert))
             patch.setattr(Table, "replace", crashing(Table.replace))
             start().awaitTermination()
@@ -89,7 +89,8 @@ def test_care_status(spark, awkward_dir, warehouse, deliver, run_with_a_crash):
     assert Counter(stored.drop("FirstVisit").collect()) == Counter(expected.collect())
     clinical = [row for half in halves for row in half if row["is_clinical_encounter"] == 1]
     for who, first in values(stored, "PatientPK", "FirstVisit"):
-        assert first == min(row["encounter_datetime"] for row in clinical if row["person_id"] == who)
+        own = [row["encounter_datetime"] for row in clinical if row["person_id"] == who]
+        assert first == min(own)
 
 
 def test_changes_are_neither_lost_nor_counted_twice(
@@ -101,7 +102,7 @@ def test_changes_are_neither_lost_nor_counted_twice(
     edited = [encounter(who, who, 208, "2021-01-01", date_changed=noon) for who in (1, 2)]
     streams = {
         "encounter": deliver("encounter", edited),
-        "flat_obs": deliver("flat_obs", [form(1, 1, 208, "2023-04-06"), form(3, 1, 2, "2023-04-06")]),
+        "flat_obs": deliver("flat_obs", [form(kind, 1, kind, "2023-04-06") for kind in (208, 2)]),
         "person": deliver("person", []),
     }
 
@@ -118,11 +119,12 @@ def test_changes_are_neither_lost_nor_counted_twice(
     ]
 
 
-def test_a_change_notice_rebuilds_its_person_from_the_sources_as_they_are(clinic, warehouse, deliver):
+def test_a_change_notice_rebuilds_its_person_from_current_sources(clinic, warehouse, deliver):
     source_dir = clinic(infant_summary=[visit(1, 1), visit(2, 2)])
     follow_changes(deliver("person", []), INFANTS, source_dir, warehouse).awaitTermination()
     tested = [visit(who, who, hiv_dna_pcr_1=664) for who in (1, 2)]
     write_table(Path(source_dir) / "infant_summary.parquet", "infant_summary", tested)
-    follow_changes(deliver("person", [person(1)]), INFANTS, source_dir, warehouse).awaitTermination()
+    notices = deliver("person", [person(1)])
+    follow_changes(notices, INFANTS, source_dir, warehouse).awaitTermination()
     stored = INFANTS.table(warehouse).read()
     assert values(stored, "PatientPK", "1stDNAPCR") == [(1, "664"), (2, None)]
