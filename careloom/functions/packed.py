@@ -50,9 +50,7 @@ def mentions(packed: str, *concepts: int) -> Column:
 
 def has(*concepts: int) -> Column:
     """Whether any of the concepts has an entry, whatever its value."""
-    if len(concepts) == 1:
-        return mentions(ANSWERS, *concepts)
-    return F.regexp_like(ANSWERS, F.lit(f"!!{_any_of(*concepts)}="))
+    return mentions(ANSWERS, *concepts)
 
 
 def has_answer(concept: int, answer: int) -> Column:
@@ -97,7 +95,8 @@ def decode_priority(rules: Mapping[tuple[int, int], str]) -> Column:
     labels = {f"{concept}={answer}": name for (concept, answer), name in rules.items()}
     concepts = dict.fromkeys(concept for concept, _ in rules)
     given = F.regexp_extract_all(ANSWERS, F.lit(f"!!({_any_of(*concepts)}=[0-9]+)(?=!!)"))
-    return decode_codes(F.get(F.array_intersect(literal(list(labels)), given), 0), labels)
+    winner = F.get(F.array_intersect(literal(list(labels)), given), 0)
+    return F.when(mentions(ANSWERS, *concepts), decode_codes(winner, labels))
 
 
 def label(concept: int, codebook: Mapping[int, str]) -> Column:

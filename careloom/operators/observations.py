@@ -45,15 +45,15 @@ def with_answers(rows: DataFrame, only_for: Collection[int] = ()) -> DataFrame:
 
     With ``only_for``, texts that mention none of those concepts are not parsed and read as null.
     """
-    answers = packed.tidy("obs")
-    if only_for:
-        answers = F.when(packed.mentions("obs", *only_for), answers)
-    return rows.withColumn(packed.ANSWERS, answers).drop("obs")
+    if not only_for:
+        return rows.withColumn(packed.ANSWERS, packed.tidy("obs")).drop("obs")
+    return _parse_once(rows, F.when(packed.mentions("obs", *only_for), packed.tidy("obs")))
 
 
 def filter_by_obs(rows: DataFrame, concepts: Collection[int]) -> DataFrame:
     """Like ``with_answers``, for only the rows that have an entry for any of the concepts."""
-    return with_answers(rows.where(packed.mentions("obs", *concepts))).where(packed.has(*concepts))
+    likely = rows.where(packed.mentions("obs", *concepts))
+    return _parse_once(likely, packed.tidy("obs")).where(packed.has(*concepts))
 
 
 def obs_to_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -192,3 +192,8 @@ def _join_texts(parts: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
         for text in ("obs", "obs_datetimes")
     )
     return merged.selectExpr(*key, "members", *texts, "max_date_created")
+
+
+def _parse_once(rows: DataFrame, answers: Column) -> DataFrame:
+    """A filter pushed through a projection would parse again for each use; a generator stops it."""
+    return rows.withColumn(packed.ANSWERS, F.explode_outer(F.array(answers))).drop("obs")

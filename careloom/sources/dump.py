@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.codes import PROGRAMME_START
-from careloom.functions.literals import sql, sql_list
+from careloom.functions.literals import sql
 from careloom.operators.shaping import layout
 from careloom.settings import midnight
 from careloom.sources.schemas import SCHEMAS
@@ -63,8 +63,9 @@ def read_dump(spark: SparkSession, dump_dir: str, columns: dict[str, str]) -> Da
         {f"{name}_typed": _parse(name, kind) for name, kind in columns.items()}
     )
     mistyped = " OR ".join(
-        f"{name}_typed IS NULL AND ({name} IN {sql_list(_nulls(kind))}) IS NOT TRUE"
+        f"{name}_typed IS NULL AND NOT ({_is_null(name, kind)})"
         for name, kind in columns.items()
+        if kind != "string"
     )
     line = f"array_join(array({', '.join(columns)}), '\\t', '')"
     return typed.selectExpr(
@@ -98,14 +99,17 @@ def load_obs_dump(spark: SparkSession, dump_dir: str, warehouse: Warehouse) -> t
     return loaded, quarantine
 
 
-def _nulls(kind: str) -> tuple[str, ...]:
-    return (NULL, ZERO_TIME, ZERO_DAY) if kind in ("timestamp_ntz", "date") else (NULL,)
+def _is_null(name: str, kind: str) -> str:
+    marked = f"{name} <=> {sql(NULL)}"
+    is_time = kind in ("timestamp_ntz", "date")
+    return f"{marked} OR left({name}, 10) <=> {sql(ZERO_DAY)}" if is_time else marked
 
 
 def _parse(name: str, kind: str) -> Column:
-    """A field's value. The CSV reader gives null for an empty field, which here is empty text."""
-    text = F.expr(f"if({name} IN {sql_list(_nulls(kind))}, NULL, coalesce({name}, ''))")
-    return _unescape(text) if kind == "string" else text.try_cast(kind)
+    if kind != "string":
+        return F.expr(f"try_cast(if({_is_null(name, kind)}, NULL, {name}) AS {kind})")
+    # The CSV reader gives null for an empty field, which in a dump is empty text.
+    return _unescape(F.expr(f"if({_is_null(name, kind)}, NULL, coalesce({name}, ''))"))
 
 
 def _escape(text: Column) -> Column:
