@@ -7,6 +7,7 @@ from careloom import codes
 from careloom.functions.text import ascii_upper, bare_identifier
 from careloom.operators.components import connected_components
 from careloom.operators.observations import live, of_type
+from careloom.operators.sizing import stage_if_large
 from careloom.operators.skew import salted_join
 from careloom.records.demographics import patient_match_keys
 from careloom.sources.catalog import Sources
@@ -22,15 +23,13 @@ def duplicate_links(sources: Sources) -> DataFrame:
     phonetic = patient_match_keys(persons).select(
         "person_id", F.concat(F.lit("key:"), ascii_upper("Pkv")).alias("shared")
     )
+    number = F.concat("identifier_type", F.lit(":"), ascii_upper(bare_identifier("identifier")))
     numbers = live(sources["patient_identifier"]).select(
-        F.expr("patient_id AS person_id"),
-        F.concat("identifier_type", F.lit(":"), ascii_upper(bare_identifier("identifier"))).alias(
-            "shared"
-        ),
+        F.expr("patient_id AS person_id"), number.alias("shared")
     )
     hot = sources.hot("patient_identifier")
     issued = salted_join(numbers.distinct(), persons.select("person_id"), "person_id", hot)
-    held = phonetic.unionByName(issued).where("shared IS NOT NULL")
+    held = stage_if_large(phonetic.unionByName(issued).where("shared IS NOT NULL"), "held-keys")
     firsts = (
         held.groupBy("shared")
         .agg(F.min("person_id").alias("first_holder"), F.count("*").alias("holders"))
@@ -52,11 +51,13 @@ def contact_links(sources: Sources) -> DataFrame:
         live(sources["obs"])
         .where(f"concept_id = {codes.CONTACT_CLINIC_NUMBER} AND obs_group_id IS NOT NULL")
         .select("encounter_id", bare_identifier("value_text").alias("number"))
+        .dropna()
         .distinct()
     )
     listings = of_type(live(sources["encounter"]), codes.CONTACT_LISTING)
     listers = listings.selectExpr("encounter_id", "patient_id AS a")
-    return salted_join(mentions, holders, "number").join(listers, "encounter_id").select("a", "b")
+    resolved = salted_join(stage_if_large(mentions, "mentions"), holders, "number")
+    return resolved.join(listers, "encounter_id").select("a", "b")
 
 
 def duplicate_patient_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

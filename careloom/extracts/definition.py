@@ -15,7 +15,7 @@ from careloom.operators.sites import attach_site
 from careloom.operators.skew import HotKeys, salted_join
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
-from careloom.storage.table import Table
+from careloom.storage.table import Table, Tags
 from careloom.storage.warehouse import Warehouse
 
 WAREHOUSE_NAMES = {
@@ -124,14 +124,14 @@ class Extract:
         settings: Settings = Settings(),
         patients: DataFrame | None = None,
         persons: DataFrame | None = None,
-        tag: str | None = None,
+        tags: Tags | None = None,
     ) -> DataFrame:
         """Replace the stored table, or only the rows of ``persons``, and return all of it."""
         table = self.table(warehouse)
         fresh = self.rows(sources, settings, patients, persons)
         if persons is None:
-            return table.publish(fresh, tag)
-        table.replace(persons.selectExpr(f"person_id AS {self.person}"), fresh, tag)
+            return table.publish(fresh, tags)
+        table.replace(persons.selectExpr(f"person_id AS {self.person}"), fresh, tags)
         return table.read()
 
 

@@ -20,7 +20,7 @@ def sql(value: object) -> str:
         case bool() | int():
             return str(value)
         case float():
-            return f"{value!r}D"
+            return f"double('{value!r}')"
         case str():
             return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
         case datetime():

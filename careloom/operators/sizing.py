@@ -21,6 +21,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
+def stage_if_large(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write out rows that are needed several times, unless computing them again is cheaper."""
+    return rows if is_small(rows) else stage(rows, purpose)
+
+
 def measured(lookup: DataFrame, purpose: str) -> DataFrame:
     """Prepare a lookup that is derived from large tables and is probably, but not surely, small.
 
@@ -28,4 +33,4 @@ def measured(lookup: DataFrame, purpose: str) -> DataFrame:
     first settles the size beforehand. If it is large after all, both sides of the join are plain
     shuffles, which adaptive execution can split where they are skewed.
     """
-    return broadcast_if_small(lookup if is_small(lookup) else stage(lookup, purpose))
+    return broadcast_if_small(stage_if_large(lookup, purpose))

@@ -71,12 +71,15 @@ class Sources:
         if faults:
             raise SourceError("; ".join(faults))
 
-    def fingerprint(self, names: Iterable[str]) -> list | None:
-        """A value that changes when any of the tables does; none if some are not files."""
-        names = sorted(set(names))
-        if self._cohorts or self._supplied.keys() & names:
+    def fingerprint(self, name: str) -> tuple | None:
+        """A value that changes when the table's files do; none if it is not simply those files.
+
+        The files are listed anew afterwards, so later reads hold at least what the value describes.
+        """
+        if name in self._supplied or name in self._cohorts:
             return None
-        return [(files.path, files.fingerprint()) for files in map(self._files, names)]
+        self._scanned.pop(name, None)
+        return self._files(name).path, *self._files(name).fingerprint()
 
     def _files(self, name: str) -> Folder:
         return self.folder / f"{name}.parquet"

@@ -3,9 +3,9 @@
 Spark's overwrite mode deletes first and writes second. Here each write goes to a new numbered
 folder, which counts only once a small note has been put into it::
 
-    visit_extract/v000001/rows/...      a whole table
-    visit_extract/v000002/rows/...      a patch: rows that take the place of earlier ones
-    visit_extract/v000002/removed/...   and the keys of rows that are gone
+    visit_extract/v00000001/rows/...      a whole table
+    visit_extract/v00000002/rows/...      a patch: rows that take the place of earlier ones
+    visit_extract/v00000002/removed/...   and the keys of rows that are gone
 
 A patch costs as much as the change, not as much as the table. A table has one writer at a time.
 """
@@ -24,10 +24,13 @@ from careloom.operators.skew import rows_with_key
 from careloom.storage.folder import Folder
 
 NOTE = "_published.json"
-VERSION_NAME = re.compile(r"v([0-9]+)")
+VERSION_NAME = re.compile(r"v([0-9]{8})")
 # Every read applies the patches, so this many are folded into a whole table again.
 MAX_PATCHES = 8
 
+# Whatever a writer wants to recognise its write by later.
+Tags = dict[str, str | None]
+
 
 class BadKeyError(ValueError):
     """Rows were not published because a key is null or repeated."""
@@ -35,23 +38,37 @@ class BadKeyError(ValueError):
 
 @dataclass(frozen=True)
 class Version:
-    """One published write. ``tag`` is whatever the writer gave to recognise it by."""
+    """One write to a table."""
 
     folder: Folder
     schema: StructType
     key: list[str]
     is_patch: bool
-    tag: str | None
+    tags: Tags
 
     @property
     def files(self) -> Folder:
         """The plain Parquet folder with this version's rows."""
         return self.folder / "rows"
 
+    @property
+    def removed(self) -> Folder:
+        """The folder with the keys that a patch removes, if it removes any."""
+        return self.folder / "removed"
+
     def rows(self) -> DataFrame:
         """The rows of this version alone."""
         return self.files.read_parquet(self.schema)
 
+    def commit(self) -> None:
+        """Check the written files, which reads only their key columns, and make them count."""
+        if self.key:
+            faults = " OR ".join(["count > 1", *(f"`{name}` IS NULL" for name in self.key)])
+            if fault := self.rows().groupBy(*self.key).count().where(faults).first():
+                raise BadKeyError(f"Null or repeated key in {self.files.path}: {fault.asDict()}")
+        note = {"key": self.key, "is_patch": self.is_patch, "tags": self.tags}
+        self.folder.write_note(NOTE, {**note, "schema": self.schema.jsonValue()})
+
 
 class Table:
     """A published table. If it has a ``key``, no write can make that null or repeated."""
@@ -59,12 +76,12 @@ class Table:
     def __init__(self, folder: Folder, key: Sequence[str] = ()) -> None:
         self.folder = folder
         self.key = list(key)
+        self._seen = 0
 
     def versions(self) -> list[Version]:
         """What the table consists of: the last whole version and the patches since, in order."""
         versions: list[Version] = []
-        for number in reversed(self._numbers()):
-            folder = self._version_folder(number)
+        for folder in map(self._version_folder, range(self._newest_number(), 0, -1)):
             if note := folder.read_note(NOTE):
                 schema = StructType.fromJson(note.pop("schema"))
                 versions.insert(0, Version(folder, schema, **note))
@@ -76,10 +93,10 @@ class Table:
         """Whether anything has been published."""
         return bool(self.versions())
 
-    def tag(self) -> str | None:
-        """The tag of the last write."""
+    def tags(self) -> Tags:
+        """The tags of the last write."""
         versions = self.versions()
-        return versions[-1].tag if versions else None
+        return versions[-1].tags if versions else {}
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the returned DataFrame."""
@@ -88,25 +105,34 @@ class Table:
             raise FileNotFoundError(f"No table has been published at {self.folder.path}")
         return _current_rows(versions)
 
-    def publish(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def publish(self, rows: DataFrame, tags: Tags | None = None) -> DataFrame:
         """Replace the whole table, and return it as read from the new files."""
-        return self._write(rows, is_patch=False, tag=tag).rows()
+        version = self._next_version(rows.schema, tags)
+        rows.write.parquet(version.files.path)
+        version.commit()
+        return version.rows()
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def adopt(self, files: Folder, schema: StructType) -> None:
+        """Replace the whole table by Parquet files that have just been written, moving them in."""
+        version = self._next_version(schema)
+        files.move_to(version.files)
+        version.commit()
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
         """Merge rows in by key, each replacing a stored row whole, and return them as written."""
-        return self._patch(rows, None, tag)
+        return self._patch(rows)
 
-    def replace(self, groups: DataFrame, rows: DataFrame, tag: str | None = None) -> None:
+    def replace(self, groups: DataFrame, rows: DataFrame, tags: Tags | None = None) -> None:
         """Remove all stored rows that match the one-column ``groups``, and add ``rows``.
 
         With a DataFrame of patients as ``groups``, a patient without new rows disappears.
         """
-        self._patch(rows, groups, tag)
+        self._patch(rows, groups, tags)
 
     def compact(self) -> None:
         """Fold the patches into one whole version."""
         if len(self.versions()) > 1:
-            self.publish(self.read(), self.tag())
+            self.publish(self.read(), self.tags())
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs. Deleting them is left to the table's owner."""
@@ -114,57 +140,48 @@ class Table:
         paths = [self._version_folder(number).path for number in self._numbers()]
         return paths[: paths.index(versions[0].folder.path)] if versions else []
 
-    def adopt(self, files: Folder, schema: StructType) -> None:
-        """Replace the whole table by Parquet files that have just been written, moving them in."""
-        version = Version(self._next_folder(), schema, self.key, is_patch=False, tag=None)
-        files.move_to(version.files)
-        self._commit(version)
-
-    def _patch(self, rows: DataFrame, groups: DataFrame | None, tag: str | None) -> DataFrame:
+    def _patch(
+        self, rows: DataFrame, groups: DataFrame | None = None, tags: Tags | None = None
+    ) -> DataFrame:
         if not self.key:
             raise ValueError(f"The table at {self.folder.path} needs a key to be changed in part")
         versions = self.versions()
         if not versions:
-            return self.publish(rows, tag)
-        stored, removed = _current_rows(versions), None
-        if groups is not None:
-            removed = rows_with_key(stored, groups).select(*self.key)
-        if dict(rows.dtypes) != dict(stored.dtypes):
+            return self.publish(rows, tags)
+        patch = self._next_version(rows.schema, tags, is_patch=True)
+        if _types(patch.schema) != _types(versions[0].schema):
             raise ValueError(f"The new rows do not have the columns of {self.folder.path}")
-        patch = self._write(rows, is_patch=True, tag=tag, removed=removed)
+
+        rows.write.parquet(patch.files.path)
+        if groups is not None:
+            gone = rows_with_key(_current_rows(versions), groups)
+            gone.select(*self.key).write.parquet(patch.removed.path)
+        patch.commit()
         if len(versions) >= MAX_PATCHES:
             self.compact()
         return patch.rows()
 
-    def _write(
-        self, rows: DataFrame, is_patch: bool, tag: str | None, removed: DataFrame | None = None
-    ) -> Version:
-        version = Version(self._next_folder(), rows.schema.toNullable(), self.key, is_patch, tag)
-        rows.write.parquet(version.files.path)
-        if removed is not None:
-            removed.write.parquet((version.folder / "removed").path)
-        self._commit(version)
-        return version
-
-    def _commit(self, version: Version) -> None:
-        """Check the written files, which reads only their key columns, and make them count."""
-        if self.key:
-            faults = " OR ".join(["count > 1", *(f"`{name}` IS NULL" for name in self.key)])
-            if fault := version.rows().groupBy(*self.key).count().where(faults).first():
-                raise BadKeyError(f"Null or repeated key in {self.folder.path}: {fault.asDict()}")
-        note = {"key": version.key, "is_patch": version.is_patch, "tag": version.tag}
-        version.folder.write_note(NOTE, {**note, "schema": version.schema.jsonValue()})
-
     def _numbers(self) -> list[int]:
         matches = map(VERSION_NAME.fullmatch, self.folder.names())
-        return sorted(int(match[1]) for match in matches if match)
+        return [int(match[1]) for match in matches if match]
+
+    def _newest_number(self) -> int:
+        """Count on from the last number seen, so that a stream does not list all its batches."""
+        if not self._version_folder(self._seen).exists():
+            self._seen = max(self._numbers(), default=0)
+        while self._version_folder(self._seen + 1).exists():
+            self._seen += 1
+        return self._seen
 
     def _version_folder(self, number: int) -> Folder:
-        return self.folder / f"v{number:06d}"
+        return self.folder / f"v{number:08d}"
 
-    def _next_folder(self) -> Folder:
+    def _next_version(
+        self, schema: StructType, tags: Tags | None = None, is_patch: bool = False
+    ) -> Version:
         """A stopped write leaves a folder without a note behind; its number is skipped."""
-        return self._version_folder(max(self._numbers(), default=0) + 1)
+        folder = self._version_folder(self._newest_number() + 1)
+        return Version(folder, schema.toNullable(), self.key, is_patch, tags or {})
 
 
 def publish_split(
@@ -185,11 +202,15 @@ def publish_split(
         shape = rows.drop(by).select(*(columns or {}).get(value, ["*"]))
         files = draft / f"{by}={value}"
         if files.exists():
-            table.adopt(files, shape.schema.toNullable())
+            table.adopt(files, shape.schema)
         else:
             table.publish(shape.limit(0))
 
 
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def _current_rows(versions: list[Version]) -> DataFrame:
     """Every row whose key no later version has written or removed, found in one anti-join."""
     if len(versions) == 1:
@@ -199,7 +220,7 @@ def _current_rows(versions: list[Version]) -> DataFrame:
     written, touched = [], []
     for position, version in enumerate(versions):
         written.append(version.rows().withColumn("_written_in", F.lit(position)))
-        for part in (version.files, version.folder / "removed"):
+        for part in (version.files, version.removed):
             if version.is_patch and part.exists():
                 keys = part.read_parquet(key_schema)
                 touched.append(keys.withColumn("_touched_in", F.lit(position)))

@@ -1,5 +1,6 @@
 """Published tables, the run log, scratch space and the check of the sources."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -86,6 +87,16 @@ def test_patches_are_folded_in_and_no_file_is_deleted(table, visits, monkeypatch
     assert [Path(folder).is_dir() for folder in table.superseded()] == [True] * 3
 
 
+def test_a_reader_finds_the_table_after_its_owner_has_tidied_up(warehouse, table, visits):
+    reader = warehouse.table("visits")
+    assert reader.exists()
+    for note in ("first", "second"):
+        table.publish(visits((1, 10, note)))
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    assert contents(reader) == [(1, 10, "second")]
+
+
 def test_a_table_that_gets_no_rows_of_a_split_is_empty(warehouse, visits):
     tables = {patient: warehouse.table(f"patient_{patient}") for patient in (10, 20)}
     publish_split(visits((1, 10, "only")), "patient", tables, warehouse.folder)
