@@ -49,6 +49,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         options["switches"] = dict.fromkeys(args.on, True) | dict.fromkeys(args.off, False)
     if unknown := options.keys() - accepted:
         raise SystemExit(f"{args.job} takes no {' or '.join(sorted(unknown))}")
+    if "period" in accepted and not args.period:
+        raise SystemExit(f"{args.job} needs --period")
     if "settings" in accepted:
         options["settings"] = _settings(args)
     if "target_dir" in accepted:
@@ -78,6 +80,8 @@ def _load_dump(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
+    if not args.as_of:
+        raise SystemExit("Name the reporting month with --as-of")
     given = {field.name: getattr(args, field.name, None) for field in fields(Settings)}
     return Settings(**{name: value for name, value in given.items() if value is not None})
 

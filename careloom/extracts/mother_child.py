@@ -51,6 +51,7 @@ def current_infants(sources: Sources, settings: Settings, columns: Sequence[str]
 
 
 def _patients(inputs: Inputs) -> DataFrame:
+    """The first programme visit and the last clinical visit of any kind, in one aggregate."""
     sources = inputs.sources
     first_and_last = (
         live(sources["encounter"])
@@ -79,6 +80,7 @@ def _patients(inputs: Inputs) -> DataFrame:
 
 
 def _treatment(inputs: Inputs) -> DataFrame:
+    """Those last seen as mothers who have a current HIV visit, wherever that took place."""
     sources = inputs.sources
     mothers_visits = (
         sources["encounter"]
@@ -99,12 +101,14 @@ def _treatment(inputs: Inputs) -> DataFrame:
 
 
 def _infants(inputs: Inputs) -> DataFrame:
+    """The results of the current row as they are; gaps are not filled from earlier rows."""
     tests = {**VIRUS_TESTS, **{f"{test}_date": f"{name}Date" for test, name in VIRUS_TESTS.items()}}
     infants = current_infants(inputs.sources, inputs.settings, list(tests))
     return with_identifiers(infants, inputs.sources).withColumnsRenamed(tests)
 
 
 def _pairs(inputs: Inputs) -> DataFrame:
+    """An infant whose mother is unknown keeps a row, and twins share a mother."""
     sources = inputs.sources
     infants = current_infants(sources, inputs.settings, ["mother_person_id"])
     mothers = resolve_identifiers(sources["patient_identifier"]).selectExpr(

@@ -39,6 +39,11 @@ def patient_roster(inputs: Inputs) -> DataFrame:
 
 
 def _patients(inputs: Inputs) -> DataFrame:
+    """Each patient as of their current visit.
+
+    The records hold no date of diagnosis, so the repaired registration date stands in for it. A
+    missing treatment start falls back to the enrolment, unrepaired.
+    """
     sources = inputs.sources
     current = current_visits(sources, inputs.settings, [*CLASSIFY_INPUTS, *TREATMENT_INPUTS])
     classified = classify(current, sources["site_location"], inputs.settings)
@@ -66,6 +71,7 @@ def _patients(inputs: Inputs) -> DataFrame:
 
 
 def _treatment(inputs: Inputs) -> DataFrame:
+    """The master table restated. A treatment start before the birth takes the age at enrolment."""
     enrolled_aged, started_aged, last_seen_aged = (
         clinical.age_in_years(day, "DOB")
         for day in ("RegistrationDate", "arv_start_date", "LastVisit")
@@ -105,6 +111,7 @@ def _treatment(inputs: Inputs) -> DataFrame:
 
 
 def _exits(inputs: Inputs) -> DataFrame:
+    """An exit takes effect at the death, or else at the missed return, in the frozen month."""
     frozen = (
         inputs.sources["monthly_snapshot"]
         .where(f"end_date = {sql(inputs.settings.snapshot_month)}")
@@ -124,6 +131,7 @@ def _exits(inputs: Inputs) -> DataFrame:
 
 
 def _adverse_events(inputs: Inputs) -> DataFrame:
+    """Only the header; the layout adds the event columns as nulls."""
     return inputs.patients.select("PatientPK", "SiteCode", "PatientID")
 
 

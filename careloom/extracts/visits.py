@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from careloom import codebooks, codes
 from careloom.extracts import layouts
-from careloom.extracts.definition import (
-    VISIT_HEADER,
-    WAREHOUSE_NAMES,
-    Extract,
-    ExtractOptions,
-    Inputs,
-    run_extract,
-)
+from careloom.extracts.definition import VISIT_HEADER, Extract, ExtractOptions, Inputs, run_extract
 from careloom.extracts.patients import PROVIDER, patient_roster
 from careloom.functions import packed
 from careloom.functions.clinical import impute_appointment, impute_last_period
@@ -23,7 +16,6 @@ from careloom.functions.literals import sql, sql_list
 from careloom.functions.numbers import rounded
 from careloom.functions.text import pseudonym
 from careloom.operators.observations import (
-    FORM_TEXT,
     attach_answers,
     collect_labels,
     obs_to_columns,
@@ -73,12 +65,17 @@ WHO_ATTENDED = f"""
 
 
 def _visits(inputs: Inputs) -> DataFrame:
+    """Every summary encounter but outreach, at the site where it took place.
+
+    Vital signs and notes come from the packed form. Infections come from the raw observations,
+    where each of several answers can be given its name.
+    """
     sources = inputs.sources
     summary = sources["hiv_summary"].where(f"encounter_type <> {codes.OUTREACH}")
     # Removing the copies by encounter leaves the rows partitioned for the next two joins.
     visits = visit_columns(summary, VISIT_INPUTS).dropDuplicates(["encounter_id"])
-    answered = obs_to_columns(
-        with_answers(sources["flat_obs"].select(*FORM_TEXT)),
+    examined = obs_to_columns(
+        attach_answers(attach_site(visits, sources["site_location"]), sources["flat_obs"]),
         {
             **{name: packed.integer(concept) for name, concept in VITAL_SIGNS.items()},
             "BP": F.concat(packed.text(SYSTOLIC), F.lit("/"), packed.text(DIASTOLIC)),
@@ -94,9 +91,8 @@ def _visits(inputs: Inputs) -> DataFrame:
         ["encounter_id"],
         {"OI": f"concept_id = {codes.PROBLEM_ADDED}"},
     )
-    examined = attach_answers(visits, answered).join(infections, "encounter_id", "left")
-    sited = attach_site(examined, sources["site_location"])
-    registered = inputs.attach_patient(sited, "hiv_summary")
+    diagnosed = examined.join(infections, "encounter_id", "left")
+    registered = inputs.attach_patient(diagnosed, "hiv_summary")
     return (
         with_regimen_names(registered, sources, {"CurrentRegimen": "cur_arv_meds"})
         .withColumns(
@@ -123,6 +119,7 @@ def _visits(inputs: Inputs) -> DataFrame:
 
 
 def _dispensings(inputs: Inputs) -> DataFrame:
+    """The pharmacies keep no records here, so a regimen on any encounter counts as dispensed."""
     sources = inputs.sources
     summary = sources["hiv_summary"].where("cur_arv_meds IS NOT NULL")
     visits = distinct_visits(summary, ["location_id", "cur_arv_meds", "rtc_date"])
@@ -138,14 +135,23 @@ def _dispensings(inputs: Inputs) -> DataFrame:
 
 
 def _tb_prevention(inputs: Inputs) -> DataFrame:
+    """Every clinical visit at a site.
+
+    The warehouse's "start" and "discontinuation" flags for preventive therapy are, by the
+    programme's convention, read from the columns on TB treatment.
+    """
     sources = inputs.sources
     summary = sources["hiv_summary"].where("is_clinical_encounter = 1")
     visits = attach_site(distinct_visits(summary, TB_INPUTS), sources["site_location"])
     followed = Timelines.of(visits, sources.hot("hiv_summary")).running(
         VISIT_ORDER, EverOnIPT=ever_flag(F.col("on_ipt"))
     )
-    answered = obs_to_columns(
-        compose_tb_findings(with_answers(sources["flat_obs"].select(*FORM_TEXT))),
+    forms = sources["flat_obs"].selectExpr(
+        "encounter_id AS VisitID", "person_id AS PatientPK", "obs"
+    )
+    registered = inputs.attach_patient(followed.rows(), "hiv_summary")
+    screened = obs_to_columns(
+        compose_tb_findings(with_answers(registered.join(forms, ["VisitID", "PatientPK"], "left"))),
         {
             **{
                 name: F.when(packed.has_answer(TB_SYMPTOM, symptom), 1)
@@ -154,25 +160,20 @@ def _tb_prevention(inputs: Inputs) -> DataFrame:
             "TBScreening": packed.label(TB_SCREENING, codebooks.TB_SCREENING_RESULTS),
             "EvaluatedForIPT": packed.has_answer(EVALUATED_FOR_PREVENTION, codes.YES).cast("int"),
         },
-    ).withColumnsRenamed(WAREHOUSE_NAMES)
+    )
     this_month = sql(inputs.settings.month_start)
     began_this_month = f"trunc(CAST(tb_tx_start_date AS DATE), 'month') = {this_month}"
-    return (
-        inputs.attach_patient(followed.rows(), "hiv_summary")
-        .join(answered, ["VisitID", "PatientPK"], "left")
-        .fillna({"ICFActionTaken": "", "TestResult": "", "EvaluatedForIPT": 0})
-        .withColumns({f"{name}Hash": pseudonym(F.col(name)) for name in ("PatientPK", "PatientID")})
-        .selectExpr(
-            "*",
-            "on_ipt AS OnIPT",
-            "on_tb_tx AS OnTBDrugs",
-            "on_tb_tx AS StartAntiTBs",
-            "on_tb_tx AS TPTDiscontinuation",
-            "tb_tx_start_date AS TBRxStartDate",
-            "ipt_stop_date AS DateOfDiscontinuation",
-            "date_created AS Date_Last_Modified",
-            f"if(on_ipt = 0 AND {began_this_month}, 'yes', 'no') AS StartIPT",
-        )
+    hashes = {f"{name}Hash": pseudonym(F.col(name)) for name in ("PatientPK", "PatientID")}
+    return screened.withColumns(hashes).selectExpr(
+        "*",
+        "on_ipt AS OnIPT",
+        "on_tb_tx AS OnTBDrugs",
+        "on_tb_tx AS StartAntiTBs",
+        "on_tb_tx AS TPTDiscontinuation",
+        "tb_tx_start_date AS TBRxStartDate",
+        "ipt_stop_date AS DateOfDiscontinuation",
+        "date_created AS Date_Last_Modified",
+        f"if(on_ipt = 0 AND {began_this_month}, 'yes', 'no') AS StartIPT",
     )
 
 

@@ -13,8 +13,6 @@ from careloom.operators.sizing import broadcast_if_small
 from careloom.operators.skew import HotKeys, find_hot_keys
 
 NAME_SEPARATOR = " | "
-# The columns of ``flat_obs`` from which ``attach_answers`` is fed.
-FORM_TEXT = ("encounter_id", "person_id", "obs")
 # Observation ids are unique, so a range of this many bounds a piece of a hot group.
 IDS_PER_PIECE = 100_000
 
@@ -40,41 +38,41 @@ def names_by_code(concept_name: DataFrame) -> DataFrame:
     return by_code.agg(F.min("name").alias("name"))
 
 
-def with_answers(rows: DataFrame, only_for: Collection[int] = ()) -> DataFrame:
-    """Make the packed column ``obs`` readable for the functions in ``functions.packed``.
-
-    With ``only_for``, texts that mention none of those concepts are not parsed and read as null.
-    """
-    if not only_for:
-        return rows.withColumn(packed.ANSWERS, packed.tidy("obs")).drop("obs")
-    return _parse_once(rows, F.when(packed.mentions("obs", *only_for), packed.tidy("obs")))
+def with_answers(rows: DataFrame) -> DataFrame:
+    """Make the packed column ``obs`` readable for the functions in ``functions.packed``."""
+    return rows.withColumn(packed.ANSWERS, packed.tidy("obs")).drop("obs")
 
 
 def filter_by_obs(rows: DataFrame, concepts: Collection[int]) -> DataFrame:
     """Like ``with_answers``, for only the rows that have an entry for any of the concepts."""
+    # A filter pushed through a projection would parse again for each use; a generator stops it.
+    parsed_once = F.explode_outer(F.array(packed.tidy("obs")))
     likely = rows.where(packed.mentions("obs", *concepts))
-    return _parse_once(likely, packed.tidy("obs")).where(packed.has(*concepts))
+    return likely.withColumn(packed.ANSWERS, parsed_once).drop("obs").where(packed.has(*concepts))
+
+
+def keep_text_about(rows: DataFrame, concepts: Collection[int]) -> DataFrame:
+    """Keep all rows, but blank the packed texts without any of the concepts before a shuffle."""
+    return rows.withColumn("obs", F.when(packed.mentions("obs", *concepts), F.col("obs")))
 
 
 def obs_to_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Replace the answers by typed columns read from them, so that no shuffle carries the text."""
+    """Replace the answers by typed columns read from them, so that the text travels no further."""
     return rows.withColumns(dict(columns)).drop(packed.ANSWERS)
 
 
-def attach_answers(visits: DataFrame, answered: DataFrame) -> DataFrame:
-    """Add the columns read from each visit's packed form, and whether it ``is_packed`` at all.
+def attach_answers(visits: DataFrame, flat_obs: DataFrame) -> DataFrame:
+    """Give each visit the answers packed for its encounter and person, and ``is_packed``.
 
-    The form must be of the same encounter and person. The join is on the encounter alone, which is
-    how the visits are already partitioned, and the person is compared afterwards.
+    Parsing a text costs more than shuffling it, so only the matched ones are parsed. The join is on
+    the encounter alone, to share its partitioning with other joins; the person is compared after.
     """
-    forms = answered.withColumnRenamed("person_id", "packed_for")
+    forms = flat_obs.selectExpr("encounter_id", "person_id AS packed_for", "obs")
     own = "packed_for <=> person_id"
-    answers = [name for name in forms.columns if name not in ("encounter_id", "packed_for")]
-    return visits.join(forms, "encounter_id", "left").selectExpr(
-        *visits.columns,
-        f"{own} AS is_packed",
-        *(f"if({own}, {name}, NULL) AS {name}" for name in answers),
+    joined = visits.join(forms, "encounter_id", "left").selectExpr(
+        *visits.columns, f"{own} AS is_packed", f"if({own}, obs, NULL) AS obs"
     )
+    return with_answers(joined)
 
 
 def unpack(flat_obs: DataFrame) -> DataFrame:
@@ -192,8 +190,3 @@ def _join_texts(parts: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
         for text in ("obs", "obs_datetimes")
     )
     return merged.selectExpr(*key, "members", *texts, "max_date_created")
-
-
-def _parse_once(rows: DataFrame, answers: Column) -> DataFrame:
-    """A filter pushed through a projection would parse again for each use; a generator stops it."""
-    return rows.withColumn(packed.ANSWERS, F.explode_outer(F.array(answers))).drop("obs")

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.storage.scratch import stage
-
-SMALL_BYTES_SETTING = "spark.careloom.smallTableBytes"
-SMALL_BYTES = 10 * 1024 * 1024
+from careloom.tuning import SMALL_TABLE_BYTES
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all that ``rows`` are computed from is small. An input of unknown size is not."""
-    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
+    limit = SMALL_TABLE_BYTES.of(rows.sparkSession)
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
 

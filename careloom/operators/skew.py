@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.operators.sizing import is_small
+from careloom.tuning import HOT_KEY_ROWS
 
-HOT_ROWS_SETTING = "spark.careloom.hotKeyRows"
-HOT_ROWS = 50_000
 # A key outside the heaviest thousand has under a thousandth of the rows and takes the usual path.
 MAX_HOT_KEYS = 1000
 # More pieces than tasks even out the collisions when pieces are hashed to tasks.
@@ -46,11 +45,11 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Count the rows per key, reading that column only. Small inputs are not worth the job."""
     if is_small(rows):
         return HotKeys()
-    conf = rows.sparkSession.conf
-    limit = int(conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+    limit = HOT_KEY_ROWS.of(rows.sparkSession)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(key).count().where(f"count > {limit}")
     heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
-    tasks = min(ceil(sum(heaviest.values()) / limit), int(conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(ceil(sum(heaviest.values()) / limit), partitions)
     return HotKeys(frozenset(heaviest), max(1, tasks * PIECES_PER_TASK))
 
 

@@ -22,11 +22,10 @@ from pyspark.sql.types import StructType
 
 from careloom.operators.skew import rows_with_key
 from careloom.storage.folder import Folder
+from careloom.tuning import MAX_PATCHES
 
 NOTE = "_published.json"
 VERSION_NAME = re.compile(r"v([0-9]{8})")
-# Every read applies the patches, so this many are folded into a whole table again.
-MAX_PATCHES = 8
 
 # Whatever a writer wants to recognise its write by later.
 Tags = dict[str, str | None]
@@ -157,7 +156,7 @@ class Table:
             gone = rows_with_key(_current_rows(versions), groups)
             gone.select(*self.key).write.parquet(patch.removed.path)
         patch.commit()
-        if len(versions) >= MAX_PATCHES:
+        if len(versions) >= MAX_PATCHES.of(self.folder.spark):
             self.compact()
         return patch.rows()
 

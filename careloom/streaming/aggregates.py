@@ -48,7 +48,8 @@ def follow_care_status(
     """Keep each patient's site, status and first visit current from a stream of summary rows.
 
     The current visit is the latest clinical one seen, in whatever order they arrive. A patient
-    whose new current visit cannot be placed at a site loses their row.
+    whose new current visit cannot be placed at a site loses their row. Only the patients in a
+    batch are judged again, so start each reporting month in a warehouse folder of its own.
     """
     table = care_status_table(warehouse)
     current_visits = (

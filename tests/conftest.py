@@ -9,10 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from careloom.crosscheck import SqlLibrary
-from careloom.operators.sizing import SMALL_BYTES_SETTING
-from careloom.operators.skew import HOT_ROWS_SETTING
 from careloom.session import create_session
 from careloom.storage.warehouse import Warehouse
+from careloom.tuning import HOT_KEY_ROWS, SMALL_TABLE_BYTES, Limit
 from tests.awkward import awkward_tables
 from tests.clinic import write_tables
 
@@ -65,10 +64,21 @@ def warehouse(spark, target_dir) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
+def tune(spark) -> Iterator[Callable[[Limit, int], None]]:
+    """Overrides limits for the length of a test."""
+    changed = []
+
+    def override(limit: Limit, value: int) -> None:
+        changed.append(limit.setting)
+        spark.conf.set(limit.setting, value)
+
+    yield override
+    for setting in changed:
+        spark.conf.unset(setting)
+
+
+@pytest.fixture
+def as_if_large(tune) -> None:
     """Treat no table as small, and any key with more than eight rows as hot."""
-    spark.conf.set(SMALL_BYTES_SETTING, "0")
-    spark.conf.set(HOT_ROWS_SETTING, "8")
-    yield
-    spark.conf.unset(SMALL_BYTES_SETTING)
-    spark.conf.unset(HOT_ROWS_SETTING)
+    tune(SMALL_TABLE_BYTES, 0)
+    tune(HOT_KEY_ROWS, 8)

@@ -24,10 +24,16 @@ def test_a_report_is_published_under_its_name(run, warehouse, capsys):
 
 
 def test_settings_reach_a_refresh(run, warehouse):
-    run("refresh", "infant_extract", "--emr", "Records")
+    run("refresh", "infant_extract", "--as-of", "2023-04-30", "--emr", "Records")
     assert values(warehouse.table("infant_extract").read(), "Emr") == ["Records"]
 
 
 def test_an_option_that_the_job_would_ignore_is_refused(run):
     with pytest.raises(SystemExit, match="takes no batch"):
         run("run", "infant_extract", "--batch", "2")
+
+
+@pytest.mark.parametrize("job, needed", [("lab_extract", "--as-of"), ("second_visit", "--period")])
+def test_no_reporting_date_is_assumed(run, job, needed):
+    with pytest.raises(SystemExit, match=needed):
+        run("run", job)

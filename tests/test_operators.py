@@ -13,6 +13,7 @@ from careloom.operators.observations import IDS_PER_PIECE, pack
 from careloom.operators.sizing import broadcast_if_small, is_small
 from careloom.operators.skew import HotKeys, find_hot_keys, salted_join
 from careloom.sources.catalog import Sources
+from careloom.tuning import SMALL_TABLE_BYTES
 from tests.clinic import frame, observation, values
 
 HOT = HotKeys(frozenset({1, None}), pieces=7)
@@ -120,11 +121,11 @@ def test_hot_keys_are_those_over_the_limit(spark, as_if_large):
     assert find_hot_keys(rows, "key").values == {1, None}
 
 
-def test_only_lookups_of_a_known_small_size_are_broadcast(spark, clinic, request):
+def test_only_lookups_of_a_known_small_size_are_broadcast(spark, clinic, tune):
     sites = Sources(spark, clinic())["site_location"]
     assert is_small(sites)
     assert not is_small(spark.createDataFrame([], "unknown_size int"))
-    request.getfixturevalue("as_if_large")
+    tune(SMALL_TABLE_BYTES, 100)
     assert broadcast_if_small(sites) is sites
 
 

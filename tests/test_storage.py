@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from careloom.sources.catalog import SourceError, Sources
-from careloom.storage import table as table_module
 from careloom.storage.scratch import scratch_folder
 from careloom.storage.table import BadKeyError, publish_split
+from careloom.tuning import MAX_PATCHES
 from tests.clinic import at, frame, values
 
 
@@ -78,8 +78,8 @@ def test_a_patch_with_other_columns_is_refused(table, visits):
         table.upsert(visits((1, 10, "new")).drop("note"))
 
 
-def test_patches_are_folded_in_and_no_file_is_deleted(table, visits, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
+def test_patches_are_folded_in_and_no_file_is_deleted(table, visits, tune):
+    tune(MAX_PATCHES, 2)
     table.upsert(visits((1, 10, "first")))
     table.upsert(visits((1, 10, "second")))
     assert len(table.versions()) == 1
