@@ -85,7 +85,7 @@ class Export:
         prepare: Filters and decodes the selected sites' rows.
         renamed: The source column of each upload column that has another name there.
         requires_id: Whether a missing ``PatientID`` is filled in with the ``PatientPK``.
-        enabled: Whether the warehouse takes this export at present.
+        enabled: Whether the standard pack fills this export or leaves it empty.
         order: The sort order of an export of all sites.
         audit_columns: Further columns of the source that are exported on request.
     """

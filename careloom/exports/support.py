@@ -34,7 +34,7 @@ CONTACT_CODEBOOKS = {
 
 
 class _AdolescentVisits:
-    """The visits of the adolescent programme (OTZ), which keeps its own register."""
+    """The visits of the adolescent programme (OTZ), which no source table records."""
 
     name = "adolescent_visits"
     required = ("PatientPK", "SiteCode", "VisitID")

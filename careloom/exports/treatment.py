@@ -19,7 +19,7 @@ from careloom.reports import indicators
 from careloom.settings import Settings, midnight
 from careloom.sources.catalog import Sources
 
-# The warehouse rejects earlier visits as mistyped.
+# A visit dated before the programme began has a mistyped year.
 EARLIEST_VISIT = sql(midnight(PROGRAMME_START))
 TREATMENT_DEFAULTS = {
     "StartRegimenLineCategory": "unknown",

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.literals import literal
-from careloom.operators.cohorts import restrict_to_cohort
+from careloom.operators.cohorts import restrict_to_cohort, union_keys
 from careloom.operators.observations import filter_by_obs, of_type, with_answers
 from careloom.operators.shaping import conform, names
 from careloom.operators.sites import attach_site
 from careloom.operators.skew import HotKeys, salted_join
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
+from careloom.storage.scratch import stage
 from careloom.storage.table import Table, Tags
 from careloom.storage.warehouse import Warehouse
 
@@ -158,4 +159,6 @@ def run_extract(
         persons: A cohort. Only its rows are rebuilt, and everyone else's stay as they are stored.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
+    if persons is not None:
+        persons = stage(union_keys(persons), "cohort")
     return extract.publish(sources, warehouse, settings, persons=persons).select(*extract.core)

@@ -41,7 +41,7 @@ def patient_roster(inputs: Inputs) -> DataFrame:
 def _patients(inputs: Inputs) -> DataFrame:
     """Each patient as of their current visit.
 
-    The records hold no date of diagnosis, so the repaired registration date stands in for it. A
+    The summary holds no date of diagnosis, so the repaired registration date stands in for it. A
     missing treatment start falls back to the enrolment, unrepaired.
     """
     sources = inputs.sources
@@ -76,7 +76,7 @@ def _treatment(inputs: Inputs) -> DataFrame:
         clinical.age_in_years(day, "DOB")
         for day in ("RegistrationDate", "arv_start_date", "LastVisit")
     )
-    # The warehouse rejects a start before the registration, so the start is derived from that.
+    # The reported start is derived from the registration, so that it never precedes it.
     registered = F.col("RegistrationDate")
     recorded_start = clean_unknown_day(at_midnight(F.col("arv_start_date")))
     start = F.when(registered <= recorded_start, registered).when(

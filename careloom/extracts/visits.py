@@ -119,7 +119,7 @@ def _visits(inputs: Inputs) -> DataFrame:
 
 
 def _dispensings(inputs: Inputs) -> DataFrame:
-    """The pharmacies keep no records here, so a regimen on any encounter counts as dispensed."""
+    """No source records dispensing as such, so a regimen on any encounter counts as one."""
     sources = inputs.sources
     summary = sources["hiv_summary"].where("cur_arv_meds IS NOT NULL")
     visits = distinct_visits(summary, ["location_id", "cur_arv_meds", "rtc_date"])
@@ -137,8 +137,8 @@ def _dispensings(inputs: Inputs) -> DataFrame:
 def _tb_prevention(inputs: Inputs) -> DataFrame:
     """Every clinical visit at a site.
 
-    The warehouse's "start" and "discontinuation" flags for preventive therapy are, by the
-    programme's convention, read from the columns on TB treatment.
+    The warehouse's "start" and "discontinuation" flags for preventive therapy are read from the
+    columns on TB treatment.
     """
     sources = inputs.sources
     summary = sources["hiv_summary"].where("is_clinical_encounter = 1")

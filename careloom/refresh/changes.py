@@ -4,7 +4,7 @@ Changes are found by when a record was entered, edited or voided, not by the dat
 a form that is entered months late is picked up like any other.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -35,10 +35,17 @@ class Feed:
         )
 
     def changed_since(self, sources: Sources, mark: datetime, inclusive: bool = True) -> DataFrame:
-        """The ``person_id`` of each row that changed since the mark. The test reaches the scan."""
+        """The ``person_id`` of each row that has changed since the mark."""
+        return sources[self.table].where(self.is_recent(mark, inclusive)).selectExpr(self._person)
+
+    def is_recent(self, mark: datetime, inclusive: bool = True) -> str:
+        """The condition for such a row, in SQL. It compares bare columns, so it reaches the scan.
+
+        The mark itself usually counts, as more rows may have been entered in the same instant.
+        """
         since = f"{'>=' if inclusive else '>'} {sql(mark)}"
         recent = " OR ".join(f"{time} {since}" for time in self.times)
-        return sources[self.table].where(self.condition).where(recent).selectExpr(self._person)
+        return f"({self.condition}) AND ({recent})"
 
     @property
     def newest_change(self) -> str:
@@ -71,33 +78,43 @@ class Marks:
     """The newest change in each of some feeds, read with one scan of each table.
 
     Read them before building anything: what arrives during a build then counts as new next time.
+    ``since`` gives the last mark of some tables, whose older rows need not be looked at.
     """
 
-    def __init__(self, sources: Sources, feeds: Iterable[Feed]) -> None:
+    def __init__(
+        self, sources: Sources, feeds: Iterable[Feed], since: Mapping[str, datetime | None]
+    ) -> None:
         distinct = list(dict.fromkeys(feeds))
-        per_table: dict[str, list[str]] = {}
-        for index, feed in enumerate(distinct):
-            per_table.setdefault(feed.table, []).append(f"{index}, {feed.newest_change}")
-        scans = (
-            sources[table].selectExpr(f"explode(map({', '.join(marks)}))")
-            for table, marks in per_table.items()
-        )
-        self._newest = {distinct[index]: mark for index, mark in union_all(*scans).collect()}
+        scans = []
+        for table in dict.fromkeys(feed.table for feed in distinct):
+            own = {index: feed for index, feed in enumerate(distinct) if feed.table == table}
+            rows = sources[table]
+            if last_mark := since.get(table):
+                rows = rows.where(" OR ".join(feed.is_recent(last_mark) for feed in own.values()))
+            newest = ", ".join(f"{index}, {feed.newest_change}" for index, feed in own.items())
+            scans.append(rows.selectExpr(f"explode(map({newest}))"))
+        self._newest = {
+            distinct[index]: mark or since.get(distinct[index].table)
+            for index, mark in union_all(*scans).collect()
+        }
 
     def of(self, feeds: Iterable[Feed]) -> datetime | None:
         """The newest change in any of the feeds; none if they are empty."""
         return max(filter(None, (self._newest[feed] for feed in feeds)), default=None)
 
 
-def changed_patients(sources: Sources, feeds: Iterable[Feed], mark: datetime) -> DataFrame:
-    """The cohort with a change at or after the mark.
+def changed_patients(sources: Sources, marks: Mapping[Feed, datetime | None]) -> DataFrame:
+    """The cohort with a change in any feed since that feed's mark, or at all if it has none."""
+    return union_keys(
+        *(feed.changed_since(sources, mark or datetime.min) for feed, mark in marks.items())
+    )
 
-    The mark itself counts, because more rows may have been entered in the same instant.
-    """
-    return union_keys(*(feed.changed_since(sources, mark) for feed in feeds))
+
+def is_stale(settings: Settings) -> str:
+    """The condition for a stored row that dates from before the reporting month, in SQL."""
+    return f"DateCreated < {sql(midnight(settings.month_start))}"
 
 
 def stale_patients(stored: DataFrame, settings: Settings) -> DataFrame:
-    """Those whose stored rows date from an earlier month: a status ages without any new record."""
-    stale = stored.where(f"DateCreated < {sql(midnight(settings.month_start))}")
-    return stale.selectExpr("PatientPK AS person_id")
+    """The persons with such rows: a status ages without any new record."""
+    return stored.where(is_stale(settings)).selectExpr("PatientPK AS person_id")

@@ -18,8 +18,8 @@ from careloom.sources.schemas import PERSON_COLUMNS
 from careloom.storage.warehouse import Warehouse
 
 COHORT_TABLE = "rebuild_cohorts"
-# Enrolments at this location are not reported.
-UNREPORTED_LOCATION = 195
+# An enrolment at this location puts no one into the cohort.
+EXCLUDED_LOCATION = 195
 LIVE = "voided = 0"
 
 
@@ -94,7 +94,7 @@ STANDING_COHORTS = {
         (
             LIVE,
             f"program_id = {codes.OVC_PROGRAMME}",
-            f"location_id <> {UNREPORTED_LOCATION}",
+            f"location_id <> {EXCLUDED_LOCATION}",
             _entered(date(2021, 4, 1)),
         ),
     ),

@@ -75,6 +75,6 @@ def update_from(table: Table, corrections: DataFrame, on: str) -> DataFrame:
 
 def update_clinic_numbers(table: Table, sources: Sources, since: datetime) -> DataFrame:
     """Carry the clinic numbers issued or withdrawn since a time into a table's ``PatientID``."""
-    changed = changed_patients(sources, [CLINIC_NUMBERS], since)
+    changed = changed_patients(sources, {CLINIC_NUMBERS: since})
     current = with_identifiers(changed.toDF("PatientPK"), sources.for_persons(changed))
     return update_from(table, current.select("PatientPK", "PatientID"), on="PatientPK")

@@ -45,7 +45,7 @@ def fill_queue(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """
     queue = queue_table(warehouse)
     last_mark = warehouse.run_log.last_mark(QUEUE_VERSION) or datetime.min
-    new_mark = Marks(sources, PACKING).of(PACKING)
+    new_mark = Marks(sources, PACKING, since={}).of(PACKING)
     changes = union_all(
         *(
             feed.changed_since(sources, last_mark, inclusive=False).withColumn(reason, F.lit(True))

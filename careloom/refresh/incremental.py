@@ -14,8 +14,16 @@ from careloom.codebooks import LAB_TESTS
 from careloom.extracts.definition import Extract
 from careloom.functions.literals import sql, sql_list
 from careloom.operators.cohorts import union_keys
+from careloom.operators.sizing import stage_if_large
 from careloom.records.care_status import current_visits
-from careloom.refresh.changes import TABLE_FEEDS, Feed, Marks, changed_patients, stale_patients
+from careloom.refresh.changes import (
+    TABLE_FEEDS,
+    Feed,
+    Marks,
+    changed_patients,
+    is_stale,
+    stale_patients,
+)
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
 from careloom.storage.scratch import stage
@@ -30,11 +38,13 @@ class Watch:
         feeds: The changes that count.
         current_visit_only: Only a new current visit counts, not a late entry of an older one.
         monthly: The rows depend on the reporting month, so those of an earlier month are due too.
+        always_whole: Persons enter the table by the mere passing of time, which no feed shows.
     """
 
     feeds: tuple[Feed, ...]
     current_visit_only: bool = False
     monthly: bool = False
+    always_whole: bool = False
 
 
 def _forms(table: str, *types: int) -> Feed:
@@ -52,7 +62,7 @@ _PACKED_LABS = Feed("flat_lab_obs", ("max_date_created",))
 WATCHES = {
     "patient_extract": _CURRENT_VISIT,
     "art_extract": _CURRENT_VISIT,
-    "status_extract": _CURRENT_VISIT,
+    "status_extract": Watch(_tables("hiv_summary"), always_whole=True),
     "adverse_event_extract": _CURRENT_VISIT,
     "visit_extract": Watch(_tables("hiv_summary")),
     "pharmacy_extract": Watch(_tables("hiv_summary")),
@@ -92,19 +102,24 @@ def refresh_extract(
     feeds = WATCHES[extract.name].feeds
     table = extract.table(warehouse)
     last_mark = warehouse.run_log.last_mark(extract.table_version) if table.exists() else None
-    with warehouse.run_log.logging(extract.table_version, Marks(sources, feeds).of(feeds)):
-        persons = None
-        if last_mark:
-            persons = stage(_due(extract, sources, table.read(), last_mark, settings), "due")
+    marks = Marks(sources, feeds, since={feed.table: last_mark for feed in feeds})
+    with warehouse.run_log.logging(extract.table_version, marks.of(feeds)):
+        persons = _due(extract, sources, table.read(), last_mark, settings) if last_mark else None
         return extract.publish(sources, warehouse, settings, patients, persons)
 
 
 def _due(
     extract: Extract, sources: Sources, stored: DataFrame, mark: datetime, settings: Settings
-) -> DataFrame:
+) -> DataFrame | None:
+    """The cohort to rebuild, or none if everyone is due."""
     watch = WATCHES[extract.name]
-    due = changed_patients(sources, watch.feeds, mark)
+    if watch.always_whole or watch.monthly and stored.where(f"NOT {is_stale(settings)}").isEmpty():
+        return None
+    due = changed_patients(sources, dict.fromkeys(watch.feeds, mark))
     if watch.current_visit_only:
-        current = current_visits(sources.for_persons(due), settings, ["date_created"])
+        changed = sources.for_persons(stage_if_large(due, "changed"))
+        current = current_visits(changed, settings, ["date_created"])
         due = current.where(f"date_created >= {sql(mark)}").select("person_id")
-    return union_keys(due, stale_patients(stored, settings)) if watch.monthly else due
+    if watch.monthly:
+        due = union_keys(due, stale_patients(stored, settings))
+    return stage(due, "due")

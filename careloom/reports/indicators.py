@@ -29,7 +29,7 @@ INDICATORS = names("""
     TX_NEW, TX_CURR, TX_RTT, TX_ML, TX_PVLS, MMD, RETENTION_ON_ART_12_MONTHS,
     RETENTION_ON_ART_VL_1000_12_MONTHS
 """)
-# HIV testing is reported through another system, but the warehouse requires its columns.
+# The snapshot says nothing of HIV testing, so these columns of the layout stay at 0.
 TESTING_COUNTS = names("HTS_TESTED, HTS_TESTED_POS, HTS_LINKED, HTS_INDEX, HTS_INDEX_POS")
 
 INDICATOR_TABLE = "facility_indicators"

@@ -8,7 +8,6 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the following aggregate its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for each column makes wide plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A docket generates far more than the hundred classes that are cached by default, and with
@@ -28,6 +27,11 @@ RECOMMENDED = {
 def create_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    """The active session as it is, or else a new one with the recommended settings and ``config``.
+
+    Without ``master``, ``spark-submit`` decides where it runs.
+    """
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("careloom").config(map={**RECOMMENDED, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()

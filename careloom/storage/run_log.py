@@ -49,8 +49,14 @@ class RunLog:
 
     def last_mark(self, table_version: str) -> datetime | None:
         """The newest mark of one version of a table, if it has ever been built."""
-        folder = self.folder / table_version
-        return _entries(folder).agg(F.max("mark")).first()[0] if folder.exists() else None
+        return self.last_marks(table_version).get(table_version)
+
+    def last_marks(self, name: str) -> dict[str, datetime | None]:
+        """The newest mark of each table version that is ``name`` or starts with ``name/``."""
+        folder = self.folder / name
+        if not folder.exists():
+            return {}
+        return dict(_entries(folder).groupBy("table_version").agg(F.max("mark")).collect())
 
     def entries(self) -> DataFrame:
         """The whole log."""

@@ -9,7 +9,7 @@ import pytest
 from careloom.extracts.covid import COVID
 from careloom.extracts.labs import LABS
 from careloom.extracts.mother_child import INFANTS, MOTHER_BABY_PAIRS
-from careloom.extracts.patients import PATIENTS
+from careloom.extracts.patients import EXITS, PATIENTS
 from careloom.extracts.visits import PHARMACY
 from careloom.functions.literals import sql
 from careloom.plans.dockets import CARE, MOTHER_AND_CHILD, Docket, refresh_docket
@@ -71,6 +71,16 @@ def test_a_mothers_new_number_reaches_the_infants_row(records, warehouse):
     assert values(pairs, "BabyPatientPK", "PatientIDCCC") == [(1, "99"), (2, None)]
 
 
+def test_a_source_that_is_delivered_late_loses_no_changes(records, warehouse):
+    docket = Docket("infants", INFANTS, ())
+    infants = [visit(1, 1, "2023-01-01"), visit(2, 2, "2023-04-09")]
+    numbers = [identifier(2, 38, "b", "2023-02-01"), identifier(1, 38, "a", "2023-03-01")]
+    for delivered, settings in [(numbers[:1], FIRST), (numbers, SECOND)]:
+        sources = records(infant_summary=infants, patient_identifier=delivered)
+        refresh_docket(docket, sources, warehouse, settings)
+    assert values(INFANTS.table(warehouse).read(), "PatientHEI_ID") == ["a", "b"]
+
+
 def test_a_docket_last_built_for_another_month_is_not_patched(records, warehouse):
     docket = Docket("patients", PATIENTS, ())
     sources = records(hiv_summary=[visit(1, 1, "2023-02-20"), visit(2, 2, "2023-03-15")])
@@ -111,6 +121,20 @@ def test_a_status_ages_into_a_new_month_without_new_records(records, warehouse):
     assert values(april, "StatusAtCCC", by="PatientPK") == ["defaulter", "active"]
 
 
+def test_stale_rows_are_rebuilt_beside_rows_of_this_month(spark, records, warehouse):
+    sources = records(hiv_summary=[visit(1, 1, "2023-02-20"), visit(2, 2, "2023-03-15")])
+    refresh_extract(PATIENTS, sources, warehouse, Settings(as_of=date(2023, 3, 20)))
+    PATIENTS.publish(sources, warehouse, FIRST, persons=frame(spark, [(2,)], "person_id long"))
+    april = refresh_extract(PATIENTS, sources, warehouse, SECOND)
+    assert values(april, "StatusAtCCC", by="PatientPK") == ["defaulter", "active"]
+
+
+def test_a_patient_who_is_lost_by_waiting_enters_the_exit_table(records, warehouse):
+    sources = records(hiv_summary=[visit(1, 1, "2022-12-20"), visit(2, 2, "2023-03-15")])
+    assert refresh_extract(EXITS, sources, warehouse, Settings(as_of=date(2023, 3, 20))).isEmpty()
+    assert values(refresh_extract(EXITS, sources, warehouse, FIRST), "PatientPK") == [1]
+
+
 def test_the_queue_holds_each_person_once_until_the_extract_is_published(
     records, warehouse, monkeypatch
 ):
