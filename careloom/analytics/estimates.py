@@ -46,7 +46,11 @@ def approx_patients_seen(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_lab_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The number, estimated quartiles and upper tail of each lab test, per site and overall."""
+    """The number, estimated quartiles and upper tail of each lab test, per site and overall.
+
+    Each estimate is a value that occurs, at the site where the test was recorded. Absurd values and
+    double entries are kept, so that a site with faulty entries stands out.
+    """
     sources = Sources(spark, source_dir)
     results = (
         live(sources["obs"])

@@ -61,14 +61,21 @@ def contact_links(sources: Sources) -> DataFrame:
 
 
 def duplicate_patient_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The person records that probably belong to one human, linked over any number of steps."""
+    """The person records that probably belong to one human, linked over any number of steps.
+
+    A human with two records is counted twice, and may seem lost under one of them. Each cluster is
+    named after its smallest person id; records without a duplicate are left out.
+    """
     return connected_components(duplicate_links(Sources(spark, source_dir))).selectExpr(
         "vertex AS person_id", "component AS cluster_id", "component_size AS cluster_size"
     )
 
 
 def contact_networks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The networks of patients who list one another as contacts, for planning index testing."""
+    """The networks of patients who list one another as contacts, for planning index testing.
+
+    A link has no direction and counts once. Each network is named after its smallest person id.
+    """
     return connected_components(contact_links(Sources(spark, source_dir))).selectExpr(
         "vertex AS person_id",
         "component AS network_id",

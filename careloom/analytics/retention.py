@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.codes import OUTREACH
+from careloom.codes import OUTREACH, TRANSIT_VISITS
 from careloom.functions.clinical import GRACE_DAYS, STATUS_INPUTS, care_status, due_date
 from careloom.functions.dates import complete_days
-from careloom.functions.literals import literal, sql
+from careloom.functions.literals import literal, sql, sql_list
 from careloom.functions.numbers import percent
 from careloom.operators.intervals import events_within
 from careloom.operators.reduce import VISIT_ORDER, distinct_visits, one_row_per_key
@@ -70,7 +70,11 @@ def monthly_statuses(hiv_summary: DataFrame, first_month_end: date, months: int)
 def care_status_history(
     spark: SparkSession, source_dir: str, settings: Settings = Settings(), months: int = 12
 ) -> DataFrame:
-    """How many patients of each site moved from which status to which, in each recent month."""
+    """How many patients of each site moved from which status to which, in each recent month.
+
+    The master table only knows today's status; this replays it from the visits. A patient counts at
+    the site of their last clinical visit by each month end, and comes from ``none`` at first.
+    """
     sources = Sources(spark, source_dir)
     statuses = monthly_statuses(sources["hiv_summary"], month_end(settings.as_of, -months), months)
     previous = "lag(status, 1, 'none') OVER (PARTITION BY person_id ORDER BY month)"
@@ -124,7 +128,11 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def treatment_interruptions(
     spark: SparkSession, source_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Every appointment missed by over 28 days, the outreach that followed, and how it ended."""
+    """Every appointment missed by over 28 days, the outreach that followed, and how it ended.
+
+    A gap runs from the due date to the next clinical visit, or to midnight of ``as_of``. Comparing
+    the outcomes of gaps with and without outreach shows what tracing achieves.
+    """
     sources = Sources(spark, source_dir)
     hot = sources.hot("hiv_summary")
     cutoff = midnight(settings.as_of)
@@ -167,3 +175,28 @@ def treatment_interruptions(
         "first_event_at AS first_outreach_at",
         "outcome",
     )
+
+
+def site_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often patients moved from one site to another, and how many moves were documented.
+
+    A move is a clinical visit at another site than the one before; visits in transit are ignored.
+    Without a transfer on the last visit there, the old site will trace a patient who is in care.
+    """
+    sources = Sources(spark, source_dir)
+    settled = sources["hiv_summary"].where(
+        f"is_clinical_encounter = 1 AND (visit_type IN {sql_list(TRANSIT_VISITS)}) IS NOT TRUE"
+    )
+    visits = distinct_visits(settled, ["location_id", "transfer_out_date"])
+    return (
+        Timelines.of(attach_site(visits, sources["site_location"]), sources.hot("hiv_summary"))
+        .running(VISIT_ORDER, to_site=next_value("SiteCode"))
+        .rows()
+        .where("to_site <> SiteCode")
+        .groupBy(F.expr("SiteCode AS from_site"), "to_site")
+        .agg(
+            F.count("*").alias("moves"),
+            F.count("transfer_out_date").alias("documented"),
+            F.count_distinct("person_id").alias("patients"),
+        )
+    )

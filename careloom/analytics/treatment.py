@@ -91,7 +91,11 @@ def regimen_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def viral_load_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each patient's first high viral load, the counselling days after it and the repeat test."""
+    """Each patient's first high viral load, the counselling days after it and the repeat test.
+
+    A high result calls for counselling and another test at least 90 days later. This shows at which
+    step patients drop out. Without a repeat test, all later counselling days count.
+    """
     sources = Sources(spark, source_dir)
     loads = result_series(sources["flat_lab_obs"], "viral_load")
     first_high = (
@@ -133,7 +137,11 @@ def viral_load_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
 def infant_outcomes(
     spark: SparkSession, source_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Per site, how many exposed infants tested positive, by the mother's load before the birth."""
+    """Per site, how many exposed infants tested positive, by the mother's load before the birth.
+
+    The mother's load is her last one in the year up to the birth. An infant counts as tested with
+    any clear result, and as positive with any positive one.
+    """
     sources = Sources(spark, source_dir)
     results = f"({', '.join(VIRUS_TESTS)})"
     births = sources["person"].selectExpr("person_id AS PatientPK", "birthdate")

@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     if args.command == "jobs":
         for name, job in all_jobs().items():
-            print(f"{name:28}{job.__doc__.splitlines()[0]}")
+            print(f"{name:30}{job.__doc__.splitlines()[0]}")
         return
     result = args.action(create_session(args.master), args)
     if args.show:

@@ -43,7 +43,10 @@ def answer_differences(obs: DataFrame, flat_obs: DataFrame) -> DataFrame:
 
 
 def packed_obs_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The encounters that are packed but not live, live but not packed, or packed differently."""
+    """The encounters that are packed but not live, live but not packed, or packed differently.
+
+    Only the number of answers per concept is compared, not their values.
+    """
     sources = Sources(spark, source_dir)
     packed = sources["flat_obs"].selectExpr("encounter_id", "person_id AS packed_for")
     differences = answer_differences(sources["obs"], sources["flat_obs"])

@@ -68,7 +68,10 @@ def failing_encounters(sources: Sources) -> DataFrame:
 def source_quality_report(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Publish the failing encounters for correction, and return how many fail each check."""
+    """Publish the failing encounters for correction, and return how many fail each check.
+
+    An encounter can fail several checks, and its copies count once. ``CHECKS`` states them all.
+    """
     table = Warehouse(spark, target_dir).table("summary_faults")
     counts = (
         table.publish(failing_encounters(Sources(spark, source_dir)))

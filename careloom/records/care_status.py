@@ -42,7 +42,11 @@ def current_visits(sources: Sources, settings: Settings, columns: Sequence[str])
 def patient_care_status(
     spark: SparkSession, source_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """One row per patient: current visit, home site, days overdue and status at month end."""
+    """One row per patient: current visit, home site, days overdue and status at month end.
+
+    A patient is active up to 28 days after they were due, a defaulter up to 90, and then lost.
+    Those whose current visit has no site, or no known home clinic, are left out.
+    """
     sources = Sources(spark, source_dir)
     current = current_visits(sources, settings, CLASSIFY_INPUTS)
     return classify(current, sources["site_location"], settings).select(*STATUS_COLUMNS)

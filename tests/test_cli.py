@@ -14,7 +14,7 @@ def run(spark, clinic, target_dir):
 
 def test_the_jobs_are_listed_with_what_they_do(capsys):
     main(["jobs"])
-    assert "care_docket_build           Publish the eighteen extracts" in capsys.readouterr().out
+    assert "care_docket_build             Publish the eighteen extracts" in capsys.readouterr().out
 
 
 def test_a_report_is_published_under_its_name(run, warehouse, capsys):

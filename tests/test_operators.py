@@ -116,6 +116,11 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert Counter(salted.collect()) == Counter(rows.join(names, "person_id", how).collect())
 
 
+def test_missing_keys_alone_can_be_hot(spark):
+    rows, hot = frame(spark, [(1,), (None,)], "key long"), HotKeys(frozenset({None}))
+    assert values(rows.withColumn("is_hot", hot.holds("key")), "is_hot", by="key") == [True, False]
+
+
 def test_hot_keys_are_those_over_the_limit(spark, as_if_large):
     rows = frame(spark, [(1,)] * 9 + [(None,)] * 9 + [(2,)] * 8, "key long")
     assert find_hot_keys(rows, "key").values == {1, None}
