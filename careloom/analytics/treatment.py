@@ -139,7 +139,7 @@ def infant_outcomes(
 ) -> DataFrame:
     """Per site, how many exposed infants tested positive, by the mother's load before the birth.
 
-    The mother's load is her last one in the year up to the birth. An infant counts as tested with
+    The mother's load is the last one in the year up to the birth. An infant counts as tested with
     any clear result, and as positive with any positive one.
     """
     sources = Sources(spark, source_dir)
