@@ -7,11 +7,15 @@ from careloom.storage.scratch import stage
 from careloom.tuning import SMALL_TABLE_BYTES
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` are computed from is small. An input of unknown size is not."""
-    limit = SMALL_TABLE_BYTES.of(rows.sparkSession)
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are computed from. An input of unknown size counts as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
+    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are computed from is small."""
+    return input_bytes(rows) <= SMALL_TABLE_BYTES.of(rows.sparkSession)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
