@@ -5,16 +5,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from careloom.sources.schemas import SCHEMAS
-
 
 def open_tables(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with a view for each source table."""
+    """An in-process DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(source_dir) / f"{name}.parquet"
+    for path in Path(source_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
