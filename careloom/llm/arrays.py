@@ -1,4 +1,4 @@
-"""Helpers for the ragged arrays and hashes that tasks work with."""
+"""NumPy helpers for ragged arrays, hashes and probabilities."""
 
 import numpy as np
 import pyarrow as pa
@@ -35,3 +35,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * MIXERS[0]
     values = (values ^ (values >> 27)) * MIXERS[1]
     return values ^ (values >> 31)
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probability for some log-odds."""
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
+def logit(probability: np.ndarray) -> np.ndarray:
+    """The log-odds of a probability."""
+    return np.log(probability / (1 - probability))

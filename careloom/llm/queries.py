@@ -5,21 +5,29 @@ The folder holds ``documents`` (doc_id, text, source), ``benchmark`` (item_id, t
 that two runs can be compared cheaply.
 """
 
+from collections.abc import Iterable
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.llm import bpe, packing
+from careloom.llm import bpe, packing, toxicity
 from careloom.llm.decontamination import find_contamination
+from careloom.llm.language_model import score_texts
+from careloom.llm.pages.extraction import extract_main_text
+from careloom.llm.pii import find_personal_data
+from careloom.llm.pii_kinds import KINDS
 from careloom.llm.quality_rules import MEASURES, judge_quality
+from careloom.llm.secret_scan import FORMS, find_secrets
 from careloom.llm.simhash import near_duplicate_groups
 from careloom.llm.tables import read_table, read_texts
 from careloom.llm.workers import batch_function
 from careloom.storage.scratch import scratch_folder
 
 SEQUENCE_LENGTH = 2048
+SEVERITY_LEVELS = 3
+N_FOLDS, HELD_OUT_FOLD = 7, 2
 
 
 def packed_sequences(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
@@ -60,13 +68,64 @@ def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the spans of personal data in each document."""
+    kinds = [kind.name for kind in KINDS if kind.base]
+    found = find_personal_data(read_texts(spark, source_dir))
+    return found.select("doc_id", *_span_report(F.col("pii_spans"), kinds))
+
+
+def toxicity_grades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn from the labelled documents, and grade every document from 0 (harmless) to 3."""
+    docs = read_texts(spark, source_dir)
+    examples = toxicity.training_set(docs, read_table(spark, source_dir, "labels"))
+    model = examples.graded_by_markers(SEVERITY_LEVELS).fit()
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).drop("text")
+
+
+def leaked_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the spans of credentials and random keys in each document."""
+    found = find_secrets(read_texts(spark, source_dir))
+    return found.select("doc_id", *_span_report(F.col("secret_spans"), FORMS))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document with a trigram model of all but a held-out seventh of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == HELD_OUT_FOLD
+    return score_texts(read_texts(spark, source_dir), held_out)
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and its group of near-duplicates."""
     groups = near_duplicate_groups(read_texts(spark, source_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract the main text of each web page."""
+    extracted = extract_main_text(read_texts(spark, source_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure each document, and say whether the quality rules keep it."""
     verdict = ("base_failed", "kept", "n_removed_lines", "n_removed_words")
     return judge_quality(read_texts(spark, source_dir)).select("doc_id", *MEASURES, *verdict)
+
+
+def _span_report(spans: Column, base_kinds: Iterable[str]) -> list[Column]:
+    """The number of base spans of each kind, their digest, and all spans as ``kind:start:end``."""
+
+    def listed(chosen: Column) -> Column:
+        parts = F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    base = F.filter(spans, lambda span: span["base"])
+    return [
+        *(count(kind).alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    ]

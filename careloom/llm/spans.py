@@ -86,6 +86,11 @@ def tidy_findings(findings: Column) -> Column:
     return F.transform(let(F.sort_array(findings), outermost), lambda span: span.dropFields("rank"))
 
 
+def kind_in_brackets(span: Column) -> Column:
+    """The usual substitute for a finding, such as ``[EMAIL]``."""
+    return F.format_string("[%s]", F.upper(span["kind"]))
+
+
 def replace_spans(text: Column, spans: Column, substitute: Callable[[Column], Column]) -> Column:
     """Put a substitute in place of each span. They must be sorted; overlapping ones are joined."""
 

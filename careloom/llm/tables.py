@@ -14,8 +14,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:
-    """A whole table of texts. A small one is dealt out to all cores by its first column."""
-    rows = read_table(spark, source_dir, name)
-    if input_bytes(rows) < SPREAD_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, rows[0])
-    return rows
+    """A whole table of texts, ready for all cores to work on."""
+    return spread(read_table(spark, source_dir, name))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores by its first column. A large one stays where it is."""
+    if input_bytes(rows) >= SPREAD_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows[0])
