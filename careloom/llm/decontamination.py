@@ -87,10 +87,11 @@ def find_contamination(
     else:
         rows = rows.withColumns({"known_hits": no_hits, "known_items": F.array()})
     n_hit = F.size("hit_words").cast("long")
+    item_ids = F.array_union("item_ids", F.ifnull("known_items", F.array()))
     found = rows.select("*", scan(windows_of(0), F.coalesce("known_hits", no_hits))).withColumns(
         {
             "n_hit": n_hit,
-            "item_ids": F.sort_array(F.array_union("item_ids", F.ifnull("known_items", F.array()))),
+            "item_ids": F.sort_array(F.array_compact(item_ids)),
             "contaminated": (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words")),
         }
     )
