@@ -22,6 +22,8 @@ from careloom.storage.scratch import stage
 
 SAMPLE_ROWS = 30_000
 MAX_FEATURES = 5_000
+# The G statistic that a feature unrelated to toxicity exceeds once in a hundred times.
+MIN_G = 6.63
 PENALTY = 1.0
 # Besides itself, a word counts as its first four and first six bytes, which its inflections share.
 STEM_BYTES = (4, 6)
@@ -133,7 +135,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
 
 
 def _screen(sample: DataFrame, max_features: int) -> pa.Int64Array:
-    """The features whose share of toxic texts is most surely above the usual, by the G-test."""
+    """The features that at least double the odds of toxicity, the surest first by the G-test."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +153,7 @@ def _screen(sample: DataFrame, max_features: int) -> pa.Int64Array:
     surprise = k * F.log(k / n / usual) + (n - k) * F.zeroifnull(F.log((n - k) / n / (1 - usual)))
     best = (
         counts.agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-        .where((k >= 2) & (k * (1 - usual) > 2 * (n - k) * usual))
+        .where((k >= 2) & (k * (1 - usual) > 2 * (n - k) * usual) & (2 * surprise > MIN_G))
         .orderBy(surprise.desc(), "feature")
         .limit(max_features)
     )
