@@ -48,6 +48,10 @@ DEPRESSION_FORMS = (YOUTH_FIRST, YOUTH_RETURN, COUNSELLING, 129, 140, 163, 191)
 # Visit types of patients who are only passing through a clinic.
 TRANSIT_VISITS = (23, 24, 43, 80, 118, 119, 120, 123, 124, 129)
 
+# Care statuses that outreach records.
+DIED = 159
+TRANSFERRED = 9887
+
 # Programmes.
 OVC_PROGRAMME = 2
 MOTHERS_PROGRAMME = 4

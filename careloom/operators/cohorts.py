@@ -33,8 +33,13 @@ def restrict_to_cohort(
     return rows_with_key(rows, cohort.selectExpr(f"person_id AS {person}"), hot)
 
 
-def exclude_test_patients(rows: DataFrame, person: DataFrame, key: str = "person_id") -> DataFrame:
-    """Drop the rows of persons whose record is marked as made up for training or testing."""
+def made_up_persons(person: DataFrame) -> DataFrame:
+    """The persons whose record is marked as made up for training or testing."""
     marked = f"a.voided = 0 AND a.person_attribute_type_id = {TEST_PATIENT}"
     made_up = person.where(f"exists(attributes, a -> {marked} AND lower(a.value) = 'true')")
-    return rows.join(made_up.selectExpr(f"person_id AS {key}"), key, "left_anti")
+    return made_up.select("person_id")
+
+
+def exclude_test_patients(rows: DataFrame, person: DataFrame, key: str = "person_id") -> DataFrame:
+    """Drop the rows of the ``made_up_persons``."""
+    return rows.join(made_up_persons(person).toDF(key), key, "left_anti")

@@ -10,9 +10,10 @@ from careloom.functions.dates import parse_day
 from careloom.functions.literals import sql_list
 from careloom.functions.numbers import parse_number, plain_decimal
 from careloom.operators.sizing import broadcast_if_small
-from careloom.operators.skew import HotKeys, find_hot_keys
+from careloom.operators.skew import find_hot_keys
 
 NAME_SEPARATOR = " | "
+MEMBER_ORDER = ("concept_id", "value_coded", "obs_id")
 # Observation ids are unique, so a range of this many bounds a piece of a hot group.
 IDS_PER_PIECE = 100_000
 
@@ -91,14 +92,9 @@ def unpack(flat_obs: DataFrame) -> DataFrame:
     return split.withColumns({"value_number": parse_number(value), "value_date": parse_day(value)})
 
 
-def pack(obs: DataFrame, by: str = "obs_group_id") -> DataFrame:
-    """Pack the live observations of each group, or of each encounter, into one row.
-
-    ``obs`` holds their values and ``obs_datetimes`` their days, ordered by concept, coded value
-    and id. A hot group is sorted and packed in pieces, so that one task only has to join the
-    pieces into the single text that the result consists of. The input may be a stream.
-    """
-    value = F.coalesce(
+def packed_value() -> Column:
+    """An observation's value as it is packed: the first of its value columns that is filled."""
+    return F.coalesce(
         F.expr("CAST(value_coded AS STRING)"),
         plain_decimal(F.col("value_numeric")),
         F.expr("CAST(CAST(value_datetime AS DATE) AS STRING)"),
@@ -106,25 +102,43 @@ def pack(obs: DataFrame, by: str = "obs_group_id") -> DataFrame:
         F.expr("CAST(value_drug AS STRING)"),
         "value_modifier",
     )
+
+
+def pack(obs: DataFrame, by: str = "obs_group_id") -> DataFrame:
+    """Pack the live observations of each group, or of each encounter, into one row.
+
+    ``obs`` holds their values and ``obs_datetimes`` their days, ordered by concept, coded value
+    and id. A hot group is sorted and packed in pieces, so that one task only has to join the
+    pieces into the single text that the result consists of.
+    """
+    return pack_members(group_members(obs, by), by)
+
+
+def group_members(obs: DataFrame, by: str = "obs_group_id") -> DataFrame:
+    """Each live observation that has a group, packed by itself. The input may be a stream."""
     day = F.expr("if(value IS NULL, NULL, CAST(CAST(obs_datetime AS DATE) AS STRING))")
-    valued = live(obs).where(f"{by} IS NOT NULL").withColumn("value", value)
-    members = valued.withColumns(
-        {
-            "members": F.lit(1),
-            "obs": packed.entry(F.col("concept_id"), F.col("value")),
-            "obs_datetimes": packed.entry(F.col("concept_id"), day),
-            "max_date_created": F.col("date_created"),
-        }
+    valued = live(obs).where(f"{by} IS NOT NULL").withColumn("value", packed_value())
+    return valued.select(
+        by,
+        *MEMBER_ORDER,
+        F.lit(1).alias("members"),
+        packed.entry(F.col("concept_id"), F.col("value")).alias("obs"),
+        packed.entry(F.col("concept_id"), day).alias("obs_datetimes"),
+        F.col("date_created").alias("max_date_created"),
     )
-    order = ["concept_id", "value_coded", "obs_id"]
-    hot = HotKeys() if obs.isStreaming else find_hot_keys(members, by)
+
+
+def pack_members(members: DataFrame, by: str = "obs_group_id") -> DataFrame:
+    """Merge the rows of ``group_members`` into one for each group."""
+    hot = find_hot_keys(members, by)
     if not hot:
-        return _join_texts(members, [by], order)
+        return _join_texts(members, [by], MEMBER_ORDER)
 
+    ordinary, crowded = hot.split(members, by)
     piece = ["concept_id", "value_coded", "id_range"]
-    cut = members.where(hot.holds(by)).selectExpr("*", f"obs_id DIV {IDS_PER_PIECE} AS id_range")
-    large = _join_texts(_join_texts(cut, [by, *piece], order), [by], piece)
-    return _join_texts(members.where(~hot.holds(by)), [by], order).unionByName(large)
+    cut = crowded.selectExpr("*", f"obs_id DIV {IDS_PER_PIECE} AS id_range")
+    large = _join_texts(_join_texts(cut, [by, *piece], MEMBER_ORDER), [by], piece)
+    return _join_texts(ordinary, [by], MEMBER_ORDER).unionByName(large)
 
 
 def collect_labels(

@@ -7,38 +7,53 @@ Knowing the hot keys only changes where rows are processed, never the result.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.operators.sizing import is_small
+from careloom.storage.scratch import stage
 from careloom.tuning import HOT_KEY_ROWS
 
-# A key outside the heaviest thousand has under a thousandth of the rows and takes the usual path.
-MAX_HOT_KEYS = 1000
+# Hot keys are broadcast. One with under a millionth of all their rows is too light to count, so
+# there are never more than this.
+MAX_HOT_KEYS = 1_000_000
 # More pieces than tasks even out the collisions when pieces are hashed to tasks.
 PIECES_PER_TASK = 4
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class HotKeys:
-    """Key values with very many rows, and into how many pieces to cut those rows."""
+    """Key values with very many rows. A missing key can be hot too.
 
-    values: frozenset = frozenset()
+    Attributes:
+        keys: Each such key, and into how many pieces to cut its rows. None if there are none.
+        pieces: Into how many pieces to cut the rows of all of them together.
+    """
+
+    keys: DataFrame | None = None
     pieces: int = 1
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return self.keys is not None
 
     def __or__(self, other: "HotKeys") -> "HotKeys":
-        return HotKeys(self.values | other.values, max(self.pieces, other.pieces))
+        if not (self and other):
+            return self or other
+        both = self.keys.union(other.keys).toDF("key", "pieces")
+        return HotKeys(both.groupBy("key").max("pieces"), max(self.pieces, other.pieces))
+
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        return self._join(rows, key, "left_anti"), self._join(rows, key, "left_semi")
 
-    def holds(self, key: str) -> Column:
-        """Whether a row's key is hot. A missing key can be hot too; the answer is never null."""
-        column = F.col(key)
-        listed = column.isNotNull() & column.isin(sorted(self.values - {None}))
-        return listed | column.isNull() if None in self.values else listed
+    def with_pieces(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the number of ``_pieces`` of each row's key, which is 1 for an ordinary key."""
+        return self._join(rows, key, "left").drop("_hot_key").fillna({"_pieces": 1})
+
+    def _join(self, rows: DataFrame, key: str, how: str) -> DataFrame:
+        keys = F.broadcast(self.keys.toDF("_hot_key", "_pieces"))
+        return rows.join(keys, F.expr(f"`{key}` <=> _hot_key"), how)
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
@@ -47,10 +62,13 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
         return HotKeys()
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(key).count().where(f"count > {limit}")
-    heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
-    tasks = min(ceil(sum(heaviest.values()) / limit), partitions)
-    return HotKeys(frozenset(heaviest), max(1, tasks * PIECES_PER_TASK))
+    counts = stage(rows.groupBy(key).count().where(f"count > {limit}"), "hot-keys")
+    pieces = f"int(least(ceil({{}} / {limit}), {partitions}) * {PIECES_PER_TASK})".format
+    total, all_pieces = counts.selectExpr("sum(count)", pieces("sum(count)")).first()
+    if not total:
+        return HotKeys()
+    heavy = counts.where(F.col("count") >= total / MAX_HOT_KEYS)
+    return HotKeys(heavy.select(key, F.expr(pieces("count"))), all_pieces)
 
 
 def salted_join(
@@ -74,9 +92,10 @@ def salted_join(
     hot = find_hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(per_key, key, how)
-    pieces = F.when(hot.holds(key), hot.pieces).otherwise(1)
-    dealt = rows.withColumn("_piece", F.pmod(F.hash(*(spread_by or rows.columns)), pieces))
-    repeated = per_key.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    own_piece = F.pmod(F.hash(*(spread_by or rows.columns)), "_pieces")
+    every_piece = F.expr("explode(sequence(0, _pieces - 1))")
+    dealt = hot.with_pieces(rows, key).withColumn("_piece", own_piece).drop("_pieces")
+    repeated = hot.with_pieces(per_key, key).withColumn("_piece", every_piece).drop("_pieces")
     return dealt.join(repeated, [key, "_piece"], how).drop("_piece")
 
 

@@ -131,7 +131,7 @@ class Timelines:
         if not hot:
             return cls(key, rows)
         rows = stage(rows, "timelines") if costly else rows
-        return cls(key, rows.where(~hot.holds(key)), rows.where(hot.holds(key)), hot.pieces)
+        return cls(key, *hot.split(rows, key), hot.pieces)
 
     def rows(self) -> DataFrame:
         """The rows of all timelines."""

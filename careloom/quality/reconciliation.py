@@ -1,17 +1,15 @@
 """Comparing the packed observations with the raw ones, since the extracts read both."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.operators.observations import live, pack, unpack
-from careloom.operators.shaping import names
+from careloom.operators.observations import live, pack, packed_value, unpack
 from careloom.operators.skew import rows_with_key
 from careloom.sources.catalog import Sources
 from careloom.storage.scratch import stage
 
-VALUE_COLUMNS = names(
-    "value_coded, value_numeric, value_datetime, value_text, value_drug, value_modifier"
-)
 PROBLEM = """
     CASE
         WHEN packed_for IS NOT NULL AND NOT voided <=> 0 THEN 'not_live'
@@ -21,17 +19,18 @@ PROBLEM = """
 """
 
 
-def answer_differences(obs: DataFrame, flat_obs: DataFrame) -> DataFrame:
-    """For encounters whose numbers of answers differ: how many the packed row lacks and adds.
+def answer_differences(obs: DataFrame, flat_obs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For encounters whose answers differ: how many the packed row lacks and adds.
 
-    A raw answer counts +1 and a packed one -1, so one aggregate does the work of an outer join.
+    Answers are told apart ``by`` their ``concept_id``, or by that and their ``value``. A raw answer
+    counts +1 and a packed one -1, so one aggregate does the work of an outer join.
     """
-    raw = live(obs).where("encounter_id IS NOT NULL").dropna(how="all", subset=VALUE_COLUMNS)
-    tally = raw.selectExpr("encounter_id", "concept_id", "1 AS weight").unionByName(
-        unpack(flat_obs).selectExpr("encounter_id", "concept_id", "-1 AS weight")
+    raw = live(obs).withColumn("value", packed_value()).dropna(subset=["encounter_id", "value"])
+    tally = raw.selectExpr("encounter_id", *by, "1 AS weight").unionByName(
+        unpack(flat_obs).selectExpr("encounter_id", *by, "-1 AS weight")
     )
     return (
-        tally.groupBy("encounter_id", "concept_id")
+        tally.groupBy("encounter_id", *by)
         .agg(F.sum("weight").alias("balance"))
         .where("balance <> 0")
         .groupBy("encounter_id")
@@ -47,9 +46,25 @@ def packed_obs_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
 
     Only the number of answers per concept is compared, not their values.
     """
+    return _problems(Sources(spark, source_dir), by=["concept_id"])
+
+
+def repack_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each live encounter whose packed row is missing or differs, the text it should have.
+
+    A row differs if it lacks or adds an answer or holds a stale value. Their order does not count.
+    """
     sources = Sources(spark, source_dir)
+    problems = _problems(sources, by=["concept_id", "value"]).where("problem <> 'not_live'")
+    faulty = stage(problems.select("encounter_id", "person_id", "problem"), "faulty-encounters")
+    answers = rows_with_key(sources["obs"], faulty.select("encounter_id"))
+    repacked = faulty.join(pack(answers, by="encounter_id"), "encounter_id", "left")
+    return repacked.select(*faulty.columns, "obs", "max_date_created")
+
+
+def _problems(sources: Sources, by: Sequence[str]) -> DataFrame:
     packed = sources["flat_obs"].selectExpr("encounter_id", "person_id AS packed_for")
-    differences = answer_differences(sources["obs"], sources["flat_obs"])
+    differences = answer_differences(sources["obs"], sources["flat_obs"], by)
     return (
         sources["encounter"]
         .join(packed, "encounter_id", "full")
@@ -64,12 +79,3 @@ def packed_obs_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
         )
         .where("problem IS NOT NULL")
     )
-
-
-def repack_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each live encounter whose packed row is missing or differs, the text it should have."""
-    problems = packed_obs_reconciliation(spark, source_dir).where("problem <> 'not_live'")
-    faulty = stage(problems.select("encounter_id", "person_id", "problem"), "faulty-encounters")
-    answers = rows_with_key(Sources(spark, source_dir)["obs"], faulty.select("encounter_id"))
-    repacked = faulty.join(pack(answers, by="encounter_id"), "encounter_id", "left")
-    return repacked.select(*faulty.columns, "obs", "max_date_created")

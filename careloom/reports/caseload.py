@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.codes import HIGH_VIRAL_LOAD, OUTREACH
+from careloom.codes import DIED, HIGH_VIRAL_LOAD, OUTREACH, TRANSFERRED
 from careloom.functions.literals import sql
 from careloom.functions.numbers import percent
 from careloom.operators import anchors
-from careloom.operators.observations import live, of_type
+from careloom.operators.cohorts import exclude_test_patients
+from careloom.operators.observations import live
+from careloom.operators.reduce import VISIT_ORDER
 from careloom.records.care_status import CLASSIFY_INPUTS, classify, current_visits
 from careloom.records.demographics import with_identifiers
 from careloom.records.labs import result_series
@@ -18,6 +20,9 @@ from careloom.sources.catalog import Sources
 MONTHS_UNTIL_FIRST_TEST = 6
 MONTHS_BETWEEN_TESTS = 12
 
+RECORDS_DEATH = f"death_date IS NOT NULL OR patient_care_status = {DIED}"
+RECORDS_TRANSFER = f"transfer_out_date IS NOT NULL OR patient_care_status = {TRANSFERRED}"
+
 AGE_BAND = """
     CASE
         WHEN age IS NULL OR age < 0 THEN 'unknown'
@@ -98,19 +103,27 @@ def tracing_worklist(
 ) -> DataFrame:
     """The overdue patients whom outreach has not tried to reach since they were due.
 
-    Anyone with a recorded death or transfer is left out, even if it lies in this month.
+    Anyone with a death recorded on any of their summary rows is left out, even if it lies in this
+    month. So is anyone with a recorded transfer that no clinical visit has followed, and so are
+    voided persons and test patients.
     """
     sources = Sources(spark, source_dir)
-    outreach = (
-        of_type(sources["hiv_summary"], OUTREACH)
-        .where(f"date(encounter_datetime) <= {sql(settings.month_end)}")
-        .groupBy(F.expr("person_id AS PatientPK"))
-        .agg(F.max("encounter_datetime").alias("LastOutreach"))
+    by_month_end = f"date(encounter_datetime) <= {sql(settings.month_end)}"
+    traced = f"encounter_type = {OUTREACH} AND {by_month_end}"
+    last_row = f"max(struct({', '.join(VISIT_ORDER)})) FILTER (WHERE {{}})".format
+    has_left = f"{last_row(RECORDS_TRANSFER)} >= {last_row('is_clinical_encounter = 1')}"
+    histories = sources["hiv_summary"].groupBy(F.expr("person_id AS PatientPK")).agg(
+        F.expr(f"max(encounter_datetime) FILTER (WHERE {traced}) AS LastOutreach"),
+        F.expr(f"count_if({RECORDS_DEATH}) > 0 AS has_died"),
+        F.expr(f"{has_left} AS has_left"),
     )
+    voided = sources["person"].where("voided <> 0").selectExpr("person_id AS PatientPK")
+    overdue = _patients(sources, settings).where("DaysLate > 0")
     untraced = (
-        _patients(sources, settings)
-        .where("DaysLate > 0 AND death_date IS NULL AND transfer_out_date IS NULL")
-        .join(outreach, "PatientPK", "left")
+        exclude_test_patients(overdue, sources["person"], "PatientPK")
+        .join(voided, "PatientPK", "left_anti")
+        .join(histories, "PatientPK")
+        .where("NOT has_died AND has_left IS NOT TRUE")
         .where("LastOutreach IS NULL OR LastOutreach <= DueDate")
     )
     return with_identifiers(untraced, sources).select(

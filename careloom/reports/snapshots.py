@@ -38,10 +38,6 @@ CLINICAL_STATE = {
     "encounter_type": "last_encounter_type",
 }
 
-# Care status codes.
-DIED = 159
-TRANSFERRED = 9887
-
 # The social questions: one asks for a number, the others for a coded answer.
 SIBLINGS = 5573
 CODED_SOCIAL_QUESTIONS = {
@@ -127,9 +123,9 @@ def _ltfu_details(sources: Sources, period: Period) -> DataFrame:
             "last_death_date",
             "if(last_death_date < last_encounter_datetime, 'Wrong', '') AS death_status",
             f"""CASE
-                WHEN last_patient_care_status = {DIED} OR last_death_date IS NOT NULL
+                WHEN last_patient_care_status = {codes.DIED} OR last_death_date IS NOT NULL
                     THEN 'DECEASED'
-                WHEN last_patient_care_status = {TRANSFERRED} THEN 'Transfer Out'
+                WHEN last_patient_care_status = {codes.TRANSFERRED} THEN 'Transfer Out'
                 WHEN after_28 < {sql(midnight(period.end))} THEN 'LTFU'
                 ELSE 'Active'
             END AS care_status""",
