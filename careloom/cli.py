@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careloom.jobs import accepted_options, all_jobs
 from careloom.plans.dockets import CARE, MOTHER_AND_CHILD, refresh_docket, table_sizes
+from careloom.plans.uploads import EXPORTS, upload_changes
+from careloom.quality.validation import validate_care_docket
 from careloom.refresh.cohorts import read_cohort
 from careloom.refresh.covid_queue import drain_queue, fill_queue
 from careloom.refresh.incremental import refresh_extract
@@ -73,6 +75,15 @@ def _covid_queue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return drain_queue(sources, warehouse, _settings(args))
 
 
+def _upload_changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    site_location = Sources(spark, args.source)["site_location"]
+    return upload_changes(args.export, args.batch, Warehouse(spark, args.target), site_location)
+
+
+def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return validate_care_docket(Warehouse(spark, args.target))
+
+
 def _load_dump(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     loaded, quarantine = load_obs_dump(spark, args.source, Warehouse(spark, args.target))
     print(f"{quarantine.read().count()} rows quarantined")
@@ -120,6 +131,14 @@ def _parser() -> argparse.ArgumentParser:
     queue.add_argument("step", choices=["fill", "drain"])
     queue.set_defaults(action=_covid_queue)
 
+    upload = commands.add_parser("upload", parents=[shared], help="write an export's changes")
+    upload.add_argument("export", choices=EXPORTS, metavar="EXPORT")
+    upload.add_argument("--batch", type=int, required=True, help="the batch of sites")
+    upload.set_defaults(action=_upload_changes)
+
+    validate = commands.add_parser("validate", parents=[shared], help="check the stored extracts")
+    validate.set_defaults(action=_validate)
+
     load = commands.add_parser("load-dump", parents=[shared], help="load dumped observations")
     load.set_defaults(action=_load_dump)
     return parser

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.exports.layouts import PLACEHOLDERS
-from careloom.extracts.definition import Inputs
-from careloom.extracts.patients import patient_roster
+from careloom.exports.scoping import rows_for_batch
+from careloom.extracts.definition import Extract, Inputs
+from careloom.extracts.patients import PATIENTS, patient_roster
+from careloom.extracts.provenance import Provenance
 from careloom.operators.shaping import conform, no_rows
 from careloom.operators.sites import scope_to_sites
 from careloom.operators.skew import HotKeys, salted_join
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
-from careloom.storage.table import Table
+from careloom.storage.folder import Folder
 from careloom.storage.warehouse import Warehouse
 
 BATCH = "export_batch"
@@ -46,13 +48,15 @@ class Variants:
 class Upload:
     """What exports are prepared for. Without ``batches`` they cover all rows.
 
-    ``patients`` gives the master table when called; few exports need it.
+    ``patients`` gives the master table when called; few exports need it. ``hot_patients`` gives
+    those with very many rows, if they are known without counting the extract's.
     """
 
     site_location: DataFrame
     patients: Callable[[], DataFrame]
     batches: Collection[int] | None = None
     variants: Variants = Variants()
+    hot_patients: Callable[[], HotKeys | None] = lambda: None
 
     def at_current_site(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """The rows whose site is still the patient's site in the master table."""
@@ -81,6 +85,7 @@ class Export:
         source: The table that it is made from.
         columns: All the upload's columns. They match the source's whatever their case.
         core: The columns to show a reader, which leaves out most constants and placeholders.
+        key: The columns that identify a row, if they are not the source's key.
         place: Sets the ``SiteCode`` by which rows are selected, if it is not their own.
         prepare: Filters and decodes the selected sites' rows.
         renamed: The source column of each upload column that has another name there.
@@ -94,6 +99,7 @@ class Export:
     source: Exportable
     columns: tuple[str, ...]
     core: tuple[str, ...]
+    key: tuple[str, ...] = ()
     place: Callable[[DataFrame, Upload], DataFrame] | None = None
     prepare: Callable[[DataFrame, Upload], DataFrame] | None = None
     renamed: Mapping[str, str] = field(default_factory=dict)
@@ -102,10 +108,15 @@ class Export:
     order: tuple[str, ...] = ()
     audit_columns: tuple[str, ...] = ()
 
-    def table(self, warehouse: Warehouse, batch: int | None) -> Table:
-        """Where the export of one batch, or of all sites, is published."""
-        scope = "all_sites" if batch is None else f"batch_{batch}"
-        return warehouse.table(f"exports/{scope}/{self.name}")
+    def folder(self, warehouse: Warehouse, batch: int | None) -> Folder:
+        """The plain Parquet folder with the current export of one batch, or of all sites."""
+        if batch is None:
+            return warehouse.folder / f"exports/all_sites/{self.name}"
+        return self.batches_folder(warehouse) / f"{BATCH}={batch}"
+
+    def batches_folder(self, warehouse: Warehouse) -> Folder:
+        """The folder in which each batch has its own."""
+        return warehouse.folder / f"exports/{self.name}"
 
     def rows(self, extract: DataFrame, upload: Upload) -> DataFrame:
         """The upload's rows and columns, and the ``export_batch`` of each row."""
@@ -123,7 +134,8 @@ class Export:
         rows = rows.withColumns({name: F.expr(value) for name, value in filled.items()})
         types = {name.lower(): kind for name, kind in [*PLACEHOLDERS.items(), *rows.dtypes]}
         audit = self.audit_columns if upload.variants.with_audit_columns else ()
-        rows = conform(rows, {name: types[name.lower()] for name in (*self.columns, *audit, BATCH)})
+        columns = {name: types[name.lower()] for name in (*self.columns, *audit, BATCH)}
+        rows = conform(rows, columns, PLACEHOLDERS)
         return rows.orderBy(*self.order) if self.order and upload.batches is None else rows
 
 
@@ -146,20 +158,39 @@ def write_export(
     enabled: bool = True,
     variants: Variants = Variants(),
 ) -> DataFrame:
-    """Compute one export straight from the sources, publish it, and return its core columns.
+    """Write one export, replacing the earlier one, and return its core columns.
+
+    It is cut from the warehouse's extract if that was published from the same source files.
+    Otherwise the part of the extract that the batch needs is computed from the sources.
 
     Args:
         target_dir: The warehouse folder; new scratch space if not given.
         batch: The batch of sites to export, or None for all sites.
         enabled: If false, the columns are written without rows.
     """
+    source, warehouse = export.source, Warehouse(sources.spark, target_dir)
+    is_extract = isinstance(source, Extract)
+    provenance = Provenance(sources, settings, source.all_reads if is_extract else ())
+
+    def published(extract: Extract) -> DataFrame | None:
+        table = extract.table(warehouse)
+        return table.read() if provenance.is_current(extract, table) else None
+
+    def whole_or_batch() -> DataFrame:
+        if not is_extract or batch is None:
+            return source.rows(sources, settings)
+        return rows_for_batch(source, sources, settings, batch, by_patient=bool(export.place))
+
     upload = Upload(
         sources["site_location"],
-        lambda: patient_roster(Inputs(sources, settings)),
+        lambda: published(PATIENTS) or patient_roster(Inputs(sources, settings)),
         None if batch is None else [batch],
         variants,
+        lambda: sources.hot(source.sited_by),
     )
-    source = export.source
-    extract = source.rows(sources, settings) if enabled else no_rows(sources.spark, source.layout)
-    table = export.table(Warehouse(sources.spark, target_dir), batch)
-    return table.publish(export.rows(extract, upload).drop(BATCH)).select(*export.core)
+    if not enabled:
+        extract = no_rows(sources.spark, source.layout)
+    else:
+        extract = is_extract and published(source) or whole_or_batch()
+    rows = export.rows(extract, upload).drop(BATCH)
+    return warehouse.deliver(rows, export.folder(warehouse, batch)).select(*export.core)

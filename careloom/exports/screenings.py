@@ -38,7 +38,8 @@ def _tb_prevention(rows: DataFrame, upload: Upload) -> DataFrame:
 def _under_patient_site(rows: DataFrame, upload: Upload) -> DataFrame:
     header = ["SiteCode", "FacilityName", "PatientID"]
     patients = upload.patients().select("PatientPK", *header)
-    return salted_join(rows.drop(*header), patients, "PatientPK", spread_by=["VisitID"])
+    hot = upload.hot_patients()
+    return salted_join(rows.drop(*header), patients, "PatientPK", hot, spread_by=["VisitID"])
 
 
 def _covid(rows: DataFrame, upload: Upload) -> DataFrame:

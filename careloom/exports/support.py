@@ -51,7 +51,7 @@ class _AdolescentVisits:
         present = {name.lower() for name in register.columns}
         if missing := [name for name in self.required if name.lower() not in present]:
             raise SourceError(f"The adolescent register lacks {', '.join(missing)}")
-        entries = conform(register, self.layout)
+        entries = conform(register, self.layout, placeholders=self.layout)
         numbered = one_row_per_key(
             entries.where("VisitID IS NOT NULL"), ["VisitID"], ["DateCreated", "VisitDate"]
         )

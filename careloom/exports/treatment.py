@@ -59,7 +59,7 @@ def _treatment(rows: DataFrame, upload: Upload) -> DataFrame:
 def _dispensings(rows: DataFrame, upload: Upload) -> DataFrame:
     rows = rows.where(f"DispenseDate >= {EARLIEST_VISIT}")
     if upload.variants.dispensed_at_current_site:
-        rows = upload.at_current_site(rows)
+        rows = upload.at_current_site(rows, upload.hot_patients())
     return rows.withColumn("ExpectedReturn", impute_appointment("ExpectedReturn", "DispenseDate"))
 
 
@@ -179,6 +179,7 @@ INDICATORS = Export(
     source=_IndicatorTable(),
     columns=layouts.INDICATORS,
     core=layouts.INDICATORS,
+    key=("SiteCode", "INDICATOR"),
     place=lambda rows, upload: rows.withColumnRenamed("MFL_CODE", "SiteCode"),
     prepare=_indicators,
     renamed={"INDICATOR_DATE": "LAST_ENCOUNTER_CREATE_DATE"},

@@ -1,16 +1,17 @@
 """What an extract is, and how one is built and published."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.extracts.provenance import Provenance
 from careloom.functions.literals import literal
 from careloom.operators.cohorts import restrict_to_cohort, union_keys
 from careloom.operators.observations import filter_by_obs, of_type, with_answers
-from careloom.operators.shaping import conform, names
+from careloom.operators.shaping import Layout, conform, names
 from careloom.operators.sites import attach_site
 from careloom.operators.skew import HotKeys, salted_join
 from careloom.settings import Settings
@@ -67,22 +68,28 @@ class Extract:
         key: The columns that identify a row.
         core: The columns to show a reader, which leaves out most constants and placeholders.
         reads: The source tables that ``build`` reads.
-        derive_patients: Computes what ``build`` needs of the master table when that has not been
-            published. None if the extract depends on no master table.
+        master: The master table that the extract depends on, if any.
+        derive_patients: Computes what ``build`` needs of that table when it has not been published.
         linked: Source tables that are reached through an encounter or a mother rather than through
             the person, and so stay whole when only a cohort is rebuilt.
+        sited_by: The source table whose ``location_id`` gives a row its site. None if that is the
+            patient's site.
+        crosses_sites: Whether a row depends on the patient's rows of that table at other sites.
         person: The column that says whose row it is.
         version: Raise it when the rules change, so that the next refresh rebuilds everyone.
     """
 
     name: str
     build: Callable[[Inputs], DataFrame]
-    layout: Mapping[str, str]
+    layout: Layout
     key: tuple[str, ...]
     core: tuple[str, ...]
     reads: tuple[str, ...]
+    master: "Extract | None" = None
     derive_patients: Callable[[Inputs], DataFrame] | None = None
     linked: tuple[str, ...] = ()
+    sited_by: str | None = None
+    crosses_sites: bool = False
     person: str = "PatientPK"
     version: int = 1
 
@@ -91,6 +98,16 @@ class Extract:
         """The name under which the run log keeps this extract's marks."""
         return f"{self.name}_v{self.version}"
 
+    @property
+    def lineage(self) -> tuple["Extract", ...]:
+        """The master table, if there is one, and the extract itself."""
+        return (self.master, self) if self.master else (self,)
+
+    @property
+    def all_reads(self) -> list[str]:
+        """The source tables that the rows depend on, directly or through the master table."""
+        return sorted({table for extract in self.lineage for table in extract.reads})
+
     def table(self, warehouse: Warehouse) -> Table:
         """The extract's table in a warehouse."""
         return warehouse.table(self.name, self.key)
@@ -116,7 +133,7 @@ class Extract:
             "DateCreated": literal(settings.stamp),
         }
         built = self.build(Inputs(sources, settings, patients))
-        return conform(built.withColumns(provenance), self.layout)
+        return conform(built.withColumns(provenance), self.layout, self.layout.placeholders)
 
     def publish(
         self,
@@ -159,6 +176,10 @@ def run_extract(
         persons: A cohort. Only its rows are rebuilt, and everyone else's stay as they are stored.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
+    tags = None
     if persons is not None:
         persons = stage(union_keys(persons), "cohort")
-    return extract.publish(sources, warehouse, settings, persons=persons).select(*extract.core)
+    elif target_dir:
+        tags = Provenance(sources, settings, extract.all_reads).tags(extract)
+    rows = extract.publish(sources, warehouse, settings, persons=persons, tags=tags)
+    return rows.select(*extract.core)

@@ -50,10 +50,9 @@ def current_infants(sources: Sources, settings: Settings, columns: Sequence[str]
     return sited.withColumnRenamed("person_id", "PatientPK")
 
 
-def _patients(inputs: Inputs) -> DataFrame:
-    """The first programme visit and the last clinical visit of any kind, in one aggregate."""
-    sources = inputs.sources
-    first_and_last = (
+def latest_attendance(sources: Sources) -> DataFrame:
+    """Each person's last live clinical encounter of any kind, and first programme visit."""
+    return (
         live(sources["encounter"])
         .where("is_clinical = 1")
         .groupBy("patient_id")
@@ -63,18 +62,26 @@ def _patients(inputs: Inputs) -> DataFrame:
         )
         .select("patient_id", "first_visit", "latest.*")
     )
+
+
+def still_attending(attendance: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
+    """The ``latest_attendance`` of the enrolled persons who were last seen in the programmes."""
     enrolled = live(sources["patient_program"]).where(IN_PROGRAMME).select("patient_id").distinct()
-    attending = (
-        first_and_last.where(IN_PROGRAMME)
-        .where(f"date_created >= {sql(midnight(inputs.settings.mnch_since))}")
+    return (
+        attendance.where(IN_PROGRAMME)
+        .where(f"date_created >= {sql(midnight(settings.mnch_since))}")
         .join(enrolled, "patient_id", "left_semi")
-        .selectExpr(
-            "patient_id AS PatientPK",
-            "encounter_id AS EncounterID",
-            "encounter_datetime AS VisitDate",
-            "first_visit AS FirstEnrollmentAtMNCH",
-            "location_id",
-        )
+    )
+
+
+def _patients(inputs: Inputs) -> DataFrame:
+    sources = inputs.sources
+    attending = still_attending(latest_attendance(sources), sources, inputs.settings).selectExpr(
+        "patient_id AS PatientPK",
+        "encounter_id AS EncounterID",
+        "encounter_datetime AS VisitDate",
+        "first_visit AS FirstEnrollmentAtMNCH",
+        "location_id",
     )
     return with_demographics(attach_site(attending, sources["site_location"]), sources)
 
@@ -152,6 +159,7 @@ MNCH_TREATMENT = Extract(
         DateStartedCurrentRegimen, LastRegimen, LastRegimenLine
     """),
     reads=("patient_identifier", "encounter", "hiv_summary"),
+    master=MNCH_PATIENTS,
     derive_patients=_patients,
 )
 

@@ -159,6 +159,7 @@ TREATMENT = Extract(
         LastRegimen, LastRegimenLine, Duration, ExpectedReturn, LastVisit, ExitReason, ExitDate
     """),
     reads=(),
+    master=PATIENTS,
     derive_patients=_patients,
 )
 
@@ -172,6 +173,7 @@ EXITS = Extract(
         EffectiveDiscontinuationDate
     """),
     reads=("monthly_snapshot",),
+    master=PATIENTS,
     derive_patients=_patients,
 )
 
@@ -186,6 +188,7 @@ ADVERSE_EVENTS = Extract(
         AdverseEventClinicalOutcome, AdverseEventIsPregnant, AdverseEventCause, AdverseEventRegimen
     """),
     reads=(),
+    master=PATIENTS,
     derive_patients=patient_roster,
 )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careloom import codebooks, codes
 from careloom.extracts import layouts
 from careloom.extracts.definition import VISIT_HEADER, Extract, ExtractOptions, Inputs, run_extract
-from careloom.extracts.patients import PROVIDER, patient_roster
+from careloom.extracts.patients import PATIENTS, PROVIDER, patient_roster
 from careloom.functions import packed
 from careloom.functions.clinical import impute_appointment, impute_last_period
 from careloom.functions.decode import decode_codes
@@ -189,8 +189,10 @@ VISITS = Extract(
         NextAppointmentDate, ClinicalNotes
     """),
     reads=("hiv_summary", "flat_obs", "obs", "concept_name", "site_location"),
+    master=PATIENTS,
     derive_patients=patient_roster,
     linked=("obs",),
+    sited_by="hiv_summary",
 )
 
 PHARMACY = Extract(
@@ -203,7 +205,9 @@ PHARMACY = Extract(
         Duration, ExpectedReturn, TreatmentType
     """),
     reads=("hiv_summary", "concept_name", "site_location"),
+    master=PATIENTS,
     derive_patients=patient_roster,
+    sited_by="hiv_summary",
 )
 
 TB_PREVENTION = Extract(
@@ -218,7 +222,10 @@ TB_PREVENTION = Extract(
         TBRxStartDate, TBScreening, StartIPT, DateOfDiscontinuation
     """),
     reads=("hiv_summary", "flat_obs", "site_location"),
+    master=PATIENTS,
     derive_patients=patient_roster,
+    sited_by="hiv_summary",
+    crosses_sites=True,
 )
 
 

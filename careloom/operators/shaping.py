@@ -1,7 +1,7 @@
 """Bringing rows into the shape that a consumer expects."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +14,35 @@ def names(listing: str) -> tuple[str, ...]:
     return tuple(re.split(r",\s+", listing.strip()))
 
 
-def layout(listing: str) -> dict[str, str]:
-    """The columns and types of a listing such as ``PatientPK bigint, Gender string``."""
-    return dict(column.split() for column in names(listing))
+class Layout(dict[str, str]):
+    """The type of each column, and the ``placeholders`` among them, which may have no values."""
 
+    placeholders: frozenset[str] = frozenset()
 
-def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+
+def layout(listing: str) -> Layout:
+    """The columns of a listing such as ``PatientPK bigint, Village string?``.
+
+    A question mark after its type makes a column a placeholder.
+    """
+    declared = dict(column.split() for column in names(listing))
+    columns = Layout((name, kind.rstrip("?")) for name, kind in declared.items())
+    columns.placeholders = frozenset(name for name, kind in declared.items() if kind.endswith("?"))
+    return columns
+
+
+def conform(
+    rows: DataFrame, columns: Mapping[str, str], placeholders: Collection[str] = ()
+) -> DataFrame:
     """Exactly the given columns, in their order, spelling and types.
 
-    Names match whatever their case. A column that the rows lack is null.
+    Names match whatever their case. A placeholder that the rows lack is null, and any other
+    column that they lack is an error, so that a misspelt name is not published empty.
     """
     present = {name.lower(): f"`{name}`" for name in rows.columns}
+    known = present.keys() | {name.lower() for name in placeholders}
+    if missing := [name for name in columns if name.lower() not in known]:
+        raise ValueError(f"No values were computed for {', '.join(missing)}")
     return rows.selectExpr(
         *(
             f"CAST({present.get(name.lower(), 'NULL')} AS {kind}) AS `{name}`"
@@ -35,7 +53,7 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty DataFrame with the given columns."""
-    return conform(spark.range(1).limit(0), columns)
+    return conform(spark.range(1).limit(0), columns, placeholders=columns)
 
 
 def unpivot_metrics(

@@ -16,7 +16,7 @@ from careloom.plans.dockets import CARE, build_docket
 from careloom.reports.indicators import facility_indicators
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
-from careloom.storage.table import Version, publish_split
+from careloom.storage.folder import Folder
 from careloom.storage.warehouse import Warehouse
 
 ALL_BATCHES = (1, 2, 3, 4)
@@ -61,18 +61,18 @@ def write_pack(
 ) -> DataFrame:
     """Write the exports from the warehouse's published tables, then the manifest, and return that.
 
-    Each table is read once, however many batches there are. The manifest names the Parquet
-    ``folder`` of each export, so an upload that follows it sees one complete run.
+    Each table is read once, however many batches there are. The manifest names the plain Parquet
+    ``folder`` of each export, and is written last, so an upload can wait for it.
     """
     spark = site_location.sparkSession
     upload = Upload(site_location, CARE.master.table(warehouse).read, batches, variants)
 
-    def write(export: Export) -> list[tuple[int, Export, Version]]:
+    def write(export: Export) -> list[tuple[int, Export, Folder]]:
         source = warehouse.table(export.source.name)
         extract = source.read() if export.enabled else no_rows(spark, export.source.layout)
-        tables = {batch: export.table(warehouse, batch) for batch in batches}
-        publish_split(export.rows(extract, upload), BATCH, tables, warehouse.folder)
-        return [(batch, export, table.versions()[-1]) for batch, table in tables.items()]
+        rows = export.rows(extract, upload)
+        warehouse.deliver_split(rows, export.batches_folder(warehouse), BATCH, batches)
+        return [(batch, export, export.folder(warehouse, batch)) for batch in batches]
 
     written = [entry for entries in concurrently(spark, write, exports) for entry in entries]
     return warehouse.table(MANIFEST_TABLE).publish(_manifest(spark, written))
@@ -96,23 +96,23 @@ def export_pack(
     exports = switched(switches or {})
     needed = {export.source.name for export in exports if export.enabled}
     extracts = tuple(extract for extract in CARE.others if extract.name in needed)
-    build_docket(replace(CARE, others=extracts), sources, warehouse, settings)
+    build_docket(replace(CARE, others=extracts), sources, warehouse, settings, keep_current=True)
     if treatment.INDICATORS.source.name in needed:
         facility_indicators(spark, source_dir, warehouse.folder.path, settings)
     manifest = write_pack(warehouse, sources["site_location"], exports, batches, variants)
     return manifest.drop("folder")
 
 
-def _manifest(spark: SparkSession, written: list[tuple[int, Export, Version]]) -> DataFrame:
+def _manifest(spark: SparkSession, written: list[tuple[int, Export, Folder]]) -> DataFrame:
     """Count what the files hold, rather than what was meant to be written."""
     listed = checklist(
         spark,
-        [(batch, export.name, export.enabled, part.files.path) for batch, export, part in written],
+        [(batch, export.name, export.enabled, folder.path) for batch, export, folder in written],
         f"{BATCH}, export_name, enabled, folder",
     )
     sites = (
-        part.rows().selectExpr(f"{sql(part.files.path)} AS folder", "SiteCode")
-        for *_, part in written
+        folder.read_parquet("SiteCode int").selectExpr(f"{sql(folder.path)} AS folder", "SiteCode")
+        for *_, folder in written
     )
     counts = union_all(*sites).groupBy("folder").agg(
         F.count("*").alias("row_count"), F.count_distinct("SiteCode").alias("site_count")

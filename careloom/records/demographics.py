@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom import codes
+from careloom.functions.literals import sql_list
 from careloom.operators.observations import live, names_by_code
 from careloom.operators.shaping import names
 from careloom.operators.sizing import broadcast_if_small
@@ -28,7 +29,8 @@ DEMOGRAPHIC_COLUMNS = names("""
 
 def resolve_identifiers(patient_identifier: DataFrame) -> DataFrame:
     """Each person's clinic number (without dashes), infant number and mother-and-child number."""
-    per_type = live(patient_identifier).groupBy("patient_id").agg(
+    reported = f"identifier_type IN {sql_list(IDENTIFIER_TYPES.values())}"
+    per_type = live(patient_identifier).where(reported).groupBy("patient_id").agg(
         *(
             F.expr(f"min(identifier) FILTER (WHERE identifier_type = {kind}) AS {name}")
             for name, kind in IDENTIFIER_TYPES.items()

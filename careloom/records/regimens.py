@@ -34,9 +34,13 @@ def with_regimen_names(rows: DataFrame, sources: Sources, columns: Mapping[str,
 
     A few regimens cover nearly all visits, so each distinct text is translated once.
     """
-    texts = F.explode(F.array(*columns.values())).alias("regimen")
-    in_use = sources["hiv_summary"].select(texts).distinct()
-    dictionary = measured(translate(in_use, sources["concept_name"]), "regimens")
+
+    def translate_all() -> DataFrame:
+        texts = F.explode(F.array("cur_arv_meds", "arv_first_regimen")).alias("regimen")
+        in_use = sources["hiv_summary"].select(texts).distinct()
+        return measured(translate(in_use, sources["concept_name"]), "regimens")
+
+    dictionary = sources.once("regimens", translate_all)
     for name, regimen in columns.items():
         rows = rows.join(dictionary.toDF(regimen, name), regimen, "left")
     return rows

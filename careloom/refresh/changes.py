@@ -4,14 +4,16 @@ Changes are found by when a record was entered, edited or voided, not by the dat
 a form that is entered months late is picked up like any other.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from careloom.functions.literals import sql
-from careloom.operators.cohorts import union_all, union_keys
+from careloom.operators.cohorts import restrict_to_cohort, union_all, union_keys
+from careloom.operators.sizing import stage_if_large
+from careloom.operators.skew import HotKeys, rows_with_key
 from careloom.settings import Settings, midnight
 from careloom.sources.catalog import Sources
 from careloom.sources.schemas import PERSON_COLUMNS
@@ -64,6 +66,7 @@ TABLE_FEEDS = {
         Feed("person", ("date_created", "date_changed", "date_voided")),
         Feed("patient_identifier", ("date_created", "date_voided")),
         Feed("patient_program"),
+        Feed("program_voiding", ("date_voided",)),
         Feed("encounter", ("date_created", "date_changed")),
         Feed("obs", ("date_created", "date_voided")),
         Feed("flat_obs", ("date_created", "max_date_created")),
@@ -73,6 +76,16 @@ TABLE_FEEDS = {
     )
 }
 
+# The tables whose rows are given the answers of an encounter, whoever those are filed under.
+ENCOUNTER_TABLES = ("encounter", "flat_obs", "hiv_summary")
+
+
+def feeds_of(sources: Sources, tables: Collection[str]) -> list[Feed]:
+    """Every timed change of some tables. Withdrawn enrolments count where they are delivered."""
+    withdrawals = "patient_program" in tables and "program_voiding" in sources
+    names = [*tables, *["program_voiding"] * withdrawals]
+    return [TABLE_FEEDS[name] for name in names if name in TABLE_FEEDS]
+
 
 class Marks:
     """The newest change in each of some feeds, read with one scan of each table.
@@ -102,6 +115,11 @@ class Marks:
         """The newest change in any of the feeds; none if they are empty."""
         return max(filter(None, (self._newest[feed] for feed in feeds)), default=None)
 
+    def by_source(self, feeds: Collection[Feed]) -> dict[str, datetime | None]:
+        """The newest change in the feeds of each of their tables."""
+        tables = sorted({feed.table for feed in feeds})
+        return {name: self.of(feed for feed in feeds if feed.table == name) for name in tables}
+
 
 def changed_patients(sources: Sources, marks: Mapping[Feed, datetime | None]) -> DataFrame:
     """The cohort with a change in any feed since that feed's mark, or at all if it has none."""
@@ -110,6 +128,25 @@ def changed_patients(sources: Sources, marks: Mapping[Feed, datetime | None]) ->
     )
 
 
+def affected_patients(sources: Sources, marks: Mapping[Feed, datetime | None]) -> DataFrame:
+    """The ``changed_patients``, and those whose rows show something of theirs.
+
+    An answer shows in the visit of its encounter, and a mother's numbers in her infant's row.
+    """
+    tables = {feed.table: feed for feed in marks}
+    cohorts = [changed_patients(sources, marks)]
+    if "infant_summary" in tables:
+        infants = restrict_to_cohort(sources["infant_summary"], cohorts[0], "mother_person_id")
+        cohorts.append(infants)
+    if answers := tables.get("obs"):
+        changed = sources["obs"].where(answers.is_recent(marks[answers] or datetime.min))
+        encounters = stage_if_large(changed.select("encounter_id").distinct(), "encounters")
+        for name in tables.keys() & ENCOUNTER_TABLES:
+            owners = sources[name].withColumnRenamed(PERSON_COLUMNS[name], "person_id")
+            cohorts.append(rows_with_key(owners, encounters, HotKeys()))
+    return union_keys(*cohorts)
+
+
 def is_stale(settings: Settings) -> str:
     """The condition for a stored row that dates from before the reporting month, in SQL."""
     return f"DateCreated < {sql(midnight(settings.month_start))}"

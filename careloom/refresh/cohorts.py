@@ -1,7 +1,7 @@
 """The standing cohorts: for each extract, the patients whom the operators rebuild."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from careloom import codes
 from careloom.codebooks import LAB_TESTS
+from careloom.extracts.mother_child import latest_attendance, still_attending
+from careloom.extracts.patients import HAS_LEFT_CARE, PATIENTS
+from careloom.extracts.support import CONTACTS
 from careloom.functions.literals import sql, sql_list
 from careloom.operators.cohorts import matching_names, union_all
-from careloom.operators.observations import of_type
-from careloom.settings import midnight
+from careloom.operators.sizing import stage_if_large
+from careloom.plans.dockets import CARE, build_docket
+from careloom.settings import Settings, midnight
 from careloom.sources.catalog import Sources
 from careloom.sources.schemas import PERSON_COLUMNS
 from careloom.storage.warehouse import Warehouse
 
 COHORT_TABLE = "rebuild_cohorts"
+REMAINING_COHORT_TABLE = "remaining_runbook_cohorts"
 # An enrolment at this location puts no one into the cohort.
 EXCLUDED_LOCATION = 195
 LIVE = "voided = 0"
@@ -27,12 +32,12 @@ LIVE = "voided = 0"
 class CohortRule:
     """Everyone with a row in ``table`` that meets all the conditions.
 
-    With ``on_form``, the row must also belong to an encounter of that type.
+    With ``on_form``, the row must also belong to an encounter that meets that condition.
     """
 
     table: str
     conditions: tuple[str, ...]
-    on_form: int | None = None
+    on_form: str | None = None
 
     @property
     def condition(self) -> str:
@@ -77,7 +82,9 @@ STANDING_COHORTS = {
         "obs", (LIVE, _concepts(*codes.DEPRESSION_ITEMS), _entered(date(2022, 1, 1)))
     ),
     "alcohol": CohortRule(
-        "obs", (_concepts(codes.ALCOHOL_USE), _entered(date(2021, 4, 1))), on_form=codes.ADULT_FIRST
+        "obs",
+        (_concepts(codes.ALCOHOL_USE), _entered(date(2021, 4, 1))),
+        on_form=_types(codes.ADULT_FIRST),
     ),
     "covid": CohortRule(
         "encounter", (LIVE, _types(codes.COVID_ASSESSMENT), _entered(date(2022, 4, 4)))
@@ -100,10 +107,22 @@ STANDING_COHORTS = {
     ),
 }
 
+# The questions on allergies, illnesses and examinations that put a patient into their cohort.
+ALLERGY_QUESTIONS = (1120, 1122, 1123, 1124, 1125, 1126, 1129, 2085, 6011, 6042)
+ALLERGY_COHORT = CohortRule(
+    "obs",
+    (_concepts(*ALLERGY_QUESTIONS),),
+    on_form=f"{_types(*codes.ALLERGY_FORMS)} AND {_dated(date(2021, 4, 1))}",
+)
+# Cohorts of the master table's patients.
+MASTER_COHORTS = {"art": "true", "adverse_events": "true", "status": HAS_LEFT_CARE}
+CONTACTS_BUILT_SINCE = date(2021, 4, 1)
+MOTHERS_ENTERED_BEFORE = date(2022, 1, 20)
+
 
 def select_cohorts(sources: Sources, rules: Mapping[str, CohortRule]) -> DataFrame:
     """One row per ``cohort`` and ``person_id``. The rules on one table share a single scan."""
-    scans: dict[tuple[str, int | None], dict[str, str]] = {}
+    scans: dict[tuple[str, str | None], dict[str, str]] = {}
     for name, rule in rules.items():
         scans.setdefault((rule.table, rule.on_form), {})[name] = rule.condition
 
@@ -111,16 +130,40 @@ def select_cohorts(sources: Sources, rules: Mapping[str, CohortRule]) -> DataFra
     for (table, on_form), conditions in scans.items():
         rows = sources[table].where(" OR ".join(conditions.values()))
         if on_form is not None:
-            forms = of_type(sources["encounter"], on_form).select("encounter_id")
+            forms = sources["encounter"].where(on_form).select("encounter_id")
             rows = rows.join(forms, "encounter_id", "left_semi")
         cohort = matching_names(conditions).alias("cohort")
         members.append(rows.select(cohort, F.expr(f"{PERSON_COLUMNS[table]} AS person_id")))
     return union_all(*members).distinct()
 
 
+def select_remaining_cohorts(
+    sources: Sources, warehouse: Warehouse, settings: Settings
+) -> DataFrame:
+    """The cohorts that the standing ones leave out. Four are read from the published extracts."""
+    contacts = CONTACTS.table(warehouse).read()
+    attendance = stage_if_large(latest_attendance(sources), "attendance")
+    last_seen_as_mothers = attendance.where(
+        f"program_id = {codes.MOTHERS_PROGRAMME} AND NOT {_entered(MOTHERS_ENTERED_BEFORE)}"
+    )
+    members = (
+        PATIENTS.table(warehouse).read().select(matching_names(MASTER_COHORTS), "PatientPK"),
+        contacts.where(f"DateCreated >= {sql(midnight(CONTACTS_BUILT_SINCE))}")
+        .select(F.lit("gbv"), "PatientPK")
+        .distinct(),
+        select_cohorts(sources, {"allergies": ALLERGY_COHORT}),
+        still_attending(attendance, sources, settings).select(F.lit("mnch_patients"), "patient_id"),
+        last_seen_as_mothers.select(F.lit("mnch_art"), "patient_id"),
+    )
+    return union_all(*(part.toDF("cohort", "person_id") for part in members))
+
+
 def read_cohort(warehouse: Warehouse, name: str) -> DataFrame:
     """A published cohort, ready to be passed to an extract as ``persons``."""
-    return warehouse.table(COHORT_TABLE).read().where(f"cohort = {sql(name)}").select("person_id")
+    tables = [warehouse.table(table) for table in (COHORT_TABLE, REMAINING_COHORT_TABLE)]
+    published = [table for table in tables if table.exists()] or tables
+    members = union_all(*(table.read() for table in published))
+    return members.where(f"cohort = {sql(name)}").select("person_id")
 
 
 def rebuild_cohorts(
@@ -131,5 +174,20 @@ def rebuild_cohorts(
 ) -> DataFrame:
     """Publish the members of every standing cohort."""
     members = select_cohorts(Sources(spark, source_dir), rules)
-    table = Warehouse(spark, target_dir).table(COHORT_TABLE)
-    return table.publish(members.sortWithinPartitions("cohort"))
+    return Warehouse(spark, target_dir).table(COHORT_TABLE, order=["cohort"]).publish(members)
+
+
+def remaining_runbook_cohorts(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Publish the cohorts of the extracts that have no standing one.
+
+    The master table and the contact listing are published first, unless they are current.
+    """
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, target_dir)
+    build_docket(replace(CARE, others=(CONTACTS,)), sources, warehouse, settings, keep_current=True)
+    members = select_remaining_cohorts(sources, warehouse, settings)
+    return warehouse.table(REMAINING_COHORT_TABLE, order=["cohort"]).publish(members)

@@ -1,31 +1,38 @@
-"""Refreshing a single extract from the source that it mainly follows.
+"""Refreshing a single extract, so that it equals a full build.
 
-This is the quick refresh for between builds. It does not look at everything that an extract reads;
-``plans.dockets.refresh_docket`` does.
+The persons with a change in the sources that the extract mainly follows are rebuilt. Those with any
+other change that could reach it, such as one that brings them into the master table or moves them
+to another site, are built too, but replaced only if their rows come out differently.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from careloom import codes
 from careloom.codebooks import LAB_TESTS
 from careloom.extracts.definition import Extract
+from careloom.extracts.provenance import Provenance
 from careloom.functions.literals import sql, sql_list
-from careloom.operators.cohorts import union_keys
+from careloom.operators.cohorts import restrict_to_cohort, union_all, union_keys
+from careloom.operators.differences import compare_rows
 from careloom.operators.sizing import stage_if_large
 from careloom.records.care_status import current_visits
 from careloom.refresh.changes import (
     TABLE_FEEDS,
     Feed,
     Marks,
+    affected_patients,
     changed_patients,
+    feeds_of,
     is_stale,
     stale_patients,
 )
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
+from careloom.storage.run_log import SourceMarks
 from careloom.storage.scratch import stage
 from careloom.storage.warehouse import Warehouse
 
@@ -94,32 +101,66 @@ def refresh_extract(
     settings: Settings,
     patients: DataFrame | None = None,
 ) -> DataFrame:
-    """Rebuild the persons who are due since the last logged mark, and return the whole table.
+    """Rebuild the persons who are due since the last logged marks, and return the whole table.
 
-    Without a mark everyone is built. The new mark is logged only after the table is published, so
-    a run that stops halfway is simply repeated.
+    Each source has its own mark. Without marks, or after a change to a lookup, everyone is built.
+    The new marks are logged only after the table is published, so a run that stops halfway is
+    simply repeated. ``patients`` saves deriving the master table, and must be current.
     """
-    feeds = WATCHES[extract.name].feeds
-    table = extract.table(warehouse)
-    last_mark = warehouse.run_log.last_mark(extract.table_version) if table.exists() else None
-    marks = Marks(sources, feeds, since={feed.table: last_mark for feed in feeds})
-    with warehouse.run_log.logging(extract.table_version, marks.of(feeds)):
-        persons = _due(extract, sources, table.read(), last_mark, settings) if last_mark else None
-        return extract.publish(sources, warehouse, settings, patients, persons)
-
-
-def _due(
-    extract: Extract, sources: Sources, stored: DataFrame, mark: datetime, settings: Settings
-) -> DataFrame | None:
-    """The cohort to rebuild, or none if everyone is due."""
+    watch, table = WATCHES[extract.name], extract.table(warehouse)
+    feeds = extract_feeds(extract, sources)
+    tags = {"lookups": Provenance(sources, settings, extract.all_reads).lookups(extract)}
+    last = {}
+    if table.exists() and table.tags().get("lookups") in (None, tags["lookups"]):
+        tables = [feed.table for feed in feeds]
+        last = warehouse.run_log.last_source_marks(extract.table_version, tables)
+
+    marks = Marks(sources, feeds, since=last)
+    logged = (extract.table_version, marks.of(watch.feeds), marks.by_source(feeds))
+    with warehouse.run_log.logging(*logged):
+        if not last or _everyone_is_due(watch, table.read(), settings):
+            return extract.publish(sources, warehouse, settings, patients, tags=tags)
+        candidates = stage(_candidates(extract, sources, table.read(), last, settings), "due")
+        fresh = stage(extract.rows(sources, settings, patients, candidates), "fresh")
+        persons = stage(_to_replace(extract, candidates, table.read(), fresh), "replaced")
+        rows = restrict_to_cohort(fresh, persons, extract.person)
+        table.replace(persons.toDF(extract.person), rows, tags)
+        table.compact_if_due()
+        return table.read()
+
+
+def extract_feeds(extract: Extract, sources: Sources) -> list[Feed]:
+    """The changes that the extract watches, and all others that can reach its rows."""
+    return [*WATCHES[extract.name].feeds, *feeds_of(sources, extract.all_reads)]
+
+
+def _everyone_is_due(watch: Watch, stored: DataFrame, settings: Settings) -> bool:
+    of_this_month = stored.where(f"NOT {is_stale(settings)}")
+    return watch.always_whole or (watch.monthly and of_this_month.isEmpty())
+
+
+def _candidates(
+    extract: Extract, sources: Sources, stored: DataFrame, marks: SourceMarks, settings: Settings
+) -> DataFrame:
+    """Everyone whose rows may have changed, and whether they are ``due`` in any case."""
     watch = WATCHES[extract.name]
-    if watch.always_whole or watch.monthly and stored.where(f"NOT {is_stale(settings)}").isEmpty():
-        return None
-    due = changed_patients(sources, dict.fromkeys(watch.feeds, mark))
+    due = changed_patients(sources, {feed: marks[feed.table] for feed in watch.feeds})
     if watch.current_visit_only:
         changed = sources.for_persons(stage_if_large(due, "changed"))
         current = current_visits(changed, settings, ["date_created"])
-        due = current.where(f"date_created >= {sql(mark)}").select("person_id")
+        due = current.where(f"date_created >= {sql(marks['hiv_summary'] or datetime.min)}")
     if watch.monthly:
         due = union_keys(due, stale_patients(stored, settings))
-    return stage(due, "due")
+    others = {feed: marks[feed.table] for feed in feeds_of(sources, extract.all_reads)}
+    both = union_all(due.selectExpr("person_id", "true AS due"), affected_patients(sources, others))
+    return both.groupBy("person_id").agg(F.bool_or("due").alias("due"))
+
+
+def _to_replace(
+    extract: Extract, candidates: DataFrame, stored: DataFrame, fresh: DataFrame
+) -> DataFrame:
+    before = restrict_to_cohort(stored, candidates, extract.person)
+    key = list(dict.fromkeys([extract.person, *extract.key]))
+    compared = [name for name in extract.layout if name != "DateCreated"]
+    differing = compare_rows(before, fresh, key, compared).where("Action IS NOT NULL")
+    return union_keys(candidates.where("due"), differing.select(extract.person).toDF("person_id"))

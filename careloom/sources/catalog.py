@@ -1,28 +1,47 @@
 """Access to the source tables by name."""
 
 import os
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from copy import copy
 from threading import Lock
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from careloom.operators.cohorts import restrict_to_cohort
+from careloom.operators.differences import content_digests
 from careloom.operators.sizing import is_small
 from careloom.operators.skew import HotKeys, find_hot_keys
 from careloom.sources.schemas import PERSON_COLUMNS, SCHEMAS
 from careloom.storage.folder import Folder
 
+Value = TypeVar("Value")
+
 
 class SourceError(ValueError):
     """A source table is missing or does not have the expected columns."""
 
 
+class Once:
+    """Computes each named value once. Jobs that run together wait only for the values they need."""
+
+    def __init__(self) -> None:
+        self._values: dict[str, object] = {}
+        self._locks: dict[str, Lock] = {}
+
+    def __call__(self, name: str, compute: Callable[[], Value]) -> Value:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._values:
+                self._values[name] = compute()
+        return self._values[name]
+
+
 class Sources:
     """The tables of a folder that holds one ``<name>.parquet`` file or folder for each.
 
-    ``replacing`` takes a table from anywhere else, such as a catalog or a JDBC read.
+    ``replacing`` takes a table from anywhere else, such as a catalog or a JDBC read. ``once``
+    shares what is derived from the tables among the jobs that read them.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str | os.PathLike) -> None:
@@ -31,39 +50,54 @@ class Sources:
         self._scanned: dict[str, DataFrame] = {}
         self._supplied: dict[str, DataFrame] = {}
         self._cohorts: dict[str, DataFrame] = {}
-        self._hot_keys: dict[str, dict[str, HotKeys]] = {name: {} for name in SCHEMAS}
-        self._counting = Lock()
+        self._conditions: dict[str, str] = {}
+        self._hot_keys: dict[str, Once] = {name: Once() for name in SCHEMAS}
+        self.once = Once()
 
     def __getitem__(self, name: str) -> DataFrame:
         rows, cohort = self._whole(name), self._cohorts.get(name)
+        if name in self._conditions:
+            rows = rows.where(self._conditions[name])
         if cohort is None:
             return rows
         hot = HotKeys() if is_small(cohort) else self.hot(name)
         return restrict_to_cohort(rows, cohort, PERSON_COLUMNS[name], hot)
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._supplied or self._files(name).exists()
+
     def replacing(self, **tables: DataFrame) -> "Sources":
         """These sources, with some tables supplied by the caller."""
-        changed = copy(self)
+        changed = self._variant()
         changed._supplied = {**self._supplied, **tables}
-        changed._hot_keys = {**self._hot_keys, **{name: {} for name in tables}}
+        changed._hot_keys = {**self._hot_keys, **{name: Once() for name in tables}}
         return changed
 
     def for_persons(self, persons: DataFrame, keep_whole: Collection[str] = ()) -> "Sources":
         """These sources narrowed to a cohort's rows, except for the tables in ``keep_whole``."""
-        narrowed = copy(self)
+        narrowed = self._variant()
         narrowed._cohorts = {name: persons for name in PERSON_COLUMNS if name not in keep_whole}
         return narrowed
 
+    def where(self, **conditions: str) -> "Sources":
+        """These sources, with some tables narrowed by a condition in SQL."""
+        narrowed = self._variant()
+        narrowed._conditions = {**self._conditions, **conditions}
+        return narrowed
+
+    def relisted(self) -> "Sources":
+        """These sources with the files that are there now. The hot keys are not counted again."""
+        fresh = self._variant()
+        fresh._scanned = {}
+        return fresh
+
     def hot(self, name: str, column: str | None = None) -> HotKeys:
         """The persons, or values of another column, with too many rows in a table for one task.
 
         They are counted once, and the answer serves every job that reads any part of the table.
         """
-        column, counted = column or PERSON_COLUMNS[name], self._hot_keys[name]
-        with self._counting:
-            if column not in counted:
-                counted[column] = find_hot_keys(self._whole(name), column)
-        return counted[column]
+        column = column or PERSON_COLUMNS[name]
+        return self._hot_keys[name](column, lambda: find_hot_keys(self._whole(name), column))
 
     def check(self, names: Iterable[str]) -> None:
         """Fail with a list of every missing table, missing column and wrong type."""
@@ -71,15 +105,22 @@ class Sources:
         if faults:
             raise SourceError("; ".join(faults))
 
-    def fingerprint(self, name: str) -> tuple | None:
-        """A value that changes when the table's files do; none if it is not simply those files.
+    def fingerprints(self, names: Collection[str]) -> dict[str, str | None]:
+        """A digest of the path, length and time of each table's files, if it is simply those.
 
-        The files are listed anew afterwards, so later reads hold at least what the value describes.
+        The files are listed anew afterwards, so later reads hold at least what a digest describes.
         """
-        if name in self._supplied or name in self._cohorts:
-            return None
-        self._scanned.pop(name, None)
-        return self._files(name).path, *self._files(name).fingerprint()
+        altered = self._supplied.keys() | self._cohorts.keys() | self._conditions.keys()
+        listings = {name: self._files(name).files() for name in names if name not in altered}
+        digests = content_digests(listings)
+        self._scanned.clear()
+        self.once = Once()
+        return {name: digests.get(name) for name in names}
+
+    def _variant(self) -> "Sources":
+        variant = copy(self)
+        variant.once = Once()
+        return variant
 
     def _files(self, name: str) -> Folder:
         return self.folder / f"{name}.parquet"

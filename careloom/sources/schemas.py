@@ -17,6 +17,10 @@ SCHEMAS = {
         patient_id bigint, program_id int, location_id bigint, date_enrolled timestamp_ntz,
         date_completed timestamp_ntz, voided int, date_created timestamp_ntz
     """,
+    "program_voiding": """
+        patient_id bigint, program_id int, enrolment_created timestamp_ntz,
+        date_voided timestamp_ntz
+    """,
     "encounter": """
         encounter_id bigint, patient_id bigint, visit_id bigint, encounter_type int,
         encounter_datetime timestamp_ntz, location_id bigint, program_id int, is_clinical int,
@@ -75,11 +79,15 @@ SCHEMAS = {
     """,
 }
 
+# The tables that keep no time for their changes.
+UNTIMED = ("monthly_snapshot", "concept_name", "site_location")
+
 # The column that says whom a row is about.
 PERSON_COLUMNS = {
     "person": "person_id",
     "patient_identifier": "patient_id",
     "patient_program": "patient_id",
+    "program_voiding": "patient_id",
     "encounter": "patient_id",
     "obs": "person_id",
     "flat_obs": "person_id",

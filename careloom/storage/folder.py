@@ -30,11 +30,14 @@ class Folder:
         listing = self._file_system.listStatus(self._location)
         return sorted(status.getPath().getName() for status in listing)
 
-    def fingerprint(self) -> tuple[int, int, int]:
-        """Bytes, files and time of change: enough to notice that the content was reloaded."""
-        content = self._file_system.getContentSummary(self._location)
-        changed = self._file_system.getFileStatus(self._location).getModificationTime()
-        return content.getLength(), content.getFileCount(), changed
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
+    def files(self) -> DataFrame:
+        """The path, length and time of change of each data file at or under this path."""
+        found = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return found.select("path", "length", "modificationTime")
 
     def read_parquet(self, schema: StructType | str) -> DataFrame:
         """The Parquet rows at this path. Declaring the schema saves the job that would infer it."""

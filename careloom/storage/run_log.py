@@ -1,6 +1,6 @@
 """The record of finished builds, from which incremental refreshes take their starting point."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from time import monotonic
@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 
 from careloom.storage.folder import Folder
 
-ENTRY_SCHEMA = "table_version string, started timestamp_ntz, mark timestamp_ntz, seconds double"
+ENTRY_SCHEMA = """
+    table_version string, started timestamp_ntz, mark timestamp_ntz,
+    source_marks map<string, timestamp_ntz>, seconds double
+"""
+
+# The newest change that is known of each source table; none where the table was empty.
+SourceMarks = Mapping[str, datetime | None]
 
 
 class RunLog:
     """One entry per finished build or refresh of a table.
 
     An entry's ``mark`` is the newest change in the sources that the table is known to include.
+    ``source_marks`` gives it for each source, so that one which is delivered late loses no changes.
     ``started`` is in UTC. Each entry is a file of its own, so jobs can log at the same time.
     """
 
@@ -25,38 +32,54 @@ class RunLog:
         self.folder = folder
 
     @contextmanager
-    def logging(self, table_version: str, mark: datetime | None) -> Iterator[None]:
-        """Time a block and log it once it has succeeded. A failed one leaves the mark as it was."""
+    def logging(
+        self, table_version: str, mark: datetime | None, source_marks: SourceMarks | None = None
+    ) -> Iterator[None]:
+        """Time a block and log it once it has succeeded. A failed one moves no mark."""
         started, clock = _now(), monotonic()
         yield
-        self.record(table_version, mark, started, monotonic() - clock)
+        self.record(table_version, mark, source_marks, started, monotonic() - clock)
 
     def record(
         self,
         table_version: str,
         mark: datetime | None,
+        source_marks: SourceMarks | None = None,
         started: datetime | None = None,
         seconds: float = 0.0,
     ) -> None:
         """Add an entry, for example to take over a table that was built elsewhere."""
+        by_source = {name: time and time.isoformat() for name, time in (source_marks or {}).items()}
         entry = {
             "table_version": table_version,
             "started": (started or _now()).isoformat(),
             "mark": mark and mark.isoformat(),
+            "source_marks": by_source,
             "seconds": seconds,
         }
         (self.folder / table_version).write_note(f"{uuid4().hex}.json", entry)
 
+    def count(self, table_version: str) -> int:
+        """How many runs have been logged for one version of a table."""
+        return sum(name.endswith(".json") for name in (self.folder / table_version).names())
+
     def last_mark(self, table_version: str) -> datetime | None:
         """The newest mark of one version of a table, if it has ever been built."""
-        return self.last_marks(table_version).get(table_version)
+        if not self.count(table_version):
+            return None
+        return _entries(self.folder / table_version).agg(F.max("mark")).first()[0]
+
+    def last_source_marks(self, table_version: str, sources: Iterable[str]) -> SourceMarks:
+        """The last run's mark of each source; nothing if there was no run, or it had no mark.
 
-    def last_marks(self, name: str) -> dict[str, datetime | None]:
-        """The newest mark of each table version that is ``name`` or starts with ``name/``."""
-        folder = self.folder / name
-        if not folder.exists():
+        An entry without marks of its sources, such as one recorded by hand, has one for them all.
+        """
+        if not self.count(table_version):
             return {}
-        return dict(_entries(folder).groupBy("table_version").agg(F.max("mark")).collect())
+        last = _entries(self.folder / table_version).orderBy(F.desc("started")).first()
+        if last.source_marks:
+            return {name: last.source_marks.get(name) for name in sources}
+        return dict.fromkeys(sources, last.mark) if last.mark else {}
 
     def entries(self) -> DataFrame:
         """The whole log."""

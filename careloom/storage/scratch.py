@@ -1,6 +1,7 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,5 +31,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="careloom-"))
-    return context.getCheckpointDir()
+    return _local_root().name
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder for a session on one machine that names none. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="careloom-", ignore_cleanup_errors=True)

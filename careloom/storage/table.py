@@ -5,27 +5,32 @@ folder, which counts only once a small note has been put into it::
 
     visit_extract/v00000001/rows/...      a whole table
     visit_extract/v00000002/rows/...      a patch: rows that take the place of earlier ones
-    visit_extract/v00000002/removed/...   and the keys of rows that are gone
+    visit_extract/v00000002/removed/...   and the patients whose earlier rows are gone
 
-A patch costs as much as the change, not as much as the table. A table has one writer at a time.
+Writing a patch neither reads nor rewrites the table under it. A table has one writer at a time.
 """
 
+import posixpath
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, fields, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from careloom.operators.skew import rows_with_key
+from careloom.operators.cohorts import union_all
+from careloom.operators.shaping import conform
+from careloom.operators.sizing import broadcast_if_small
 from careloom.storage.folder import Folder
-from careloom.tuning import MAX_PATCHES
+from careloom.tuning import MAX_PATCHES, SMALL_TABLE_BYTES
 
 NOTE = "_published.json"
 VERSION_NAME = re.compile(r"v([0-9]{8})")
+# A table is worth rewriting once its patches have this share of its size.
+COMPACT_SHARE = 0.25
 
 # Whatever a writer wants to recognise its write by later.
 Tags = dict[str, str | None]
@@ -37,55 +42,74 @@ class BadKeyError(ValueError):
 
 @dataclass(frozen=True)
 class Version:
-    """One write to a table."""
+    """One write to a table.
+
+    Attributes:
+        follows: The number of the version that this one patches; 0 for a whole table.
+        removes: The lists of columns by which the rows in ``removed`` match earlier rows.
+        tier: How many times over this patch has been merged from others.
+        location: Where the rows lie, seen from the version's folder.
+    """
 
     folder: Folder
     schema: StructType
+    number: int
     key: list[str]
-    is_patch: bool
     tags: Tags
+    follows: int = 0
+    removes: Sequence[Sequence[str]] = ()
+    tier: int = 0
+    location: str = "rows"
 
     @property
     def files(self) -> Folder:
         """The plain Parquet folder with this version's rows."""
-        return self.folder / "rows"
+        return self.folder / self.location
 
     @property
     def removed(self) -> Folder:
-        """The folder with the keys that a patch removes, if it removes any."""
+        """The folder with what a patch removes, if it removes anything."""
         return self.folder / "removed"
 
     def rows(self) -> DataFrame:
         """The rows of this version alone."""
         return self.files.read_parquet(self.schema)
 
+    def outdated(self) -> list[DataFrame]:
+        """The keys and groups whose earlier rows no longer count after this patch."""
+        schemas = (StructType([self.schema[name] for name in names]) for names in self.removes)
+        return [self.rows().select(*self.key), *map(self.removed.read_parquet, schemas)]
+
     def commit(self) -> None:
         """Check the written files, which reads only their key columns, and make them count."""
         if self.key:
             faults = " OR ".join(["count > 1", *(f"`{name}` IS NULL" for name in self.key)])
             if fault := self.rows().groupBy(*self.key).count().where(faults).first():
                 raise BadKeyError(f"Null or repeated key in {self.files.path}: {fault.asDict()}")
-        note = {"key": self.key, "is_patch": self.is_patch, "tags": self.tags}
+        note = {field.name: getattr(self, field.name) for field in fields(self)[2:]}
         self.folder.write_note(NOTE, {**note, "schema": self.schema.jsonValue()})
 
 
 class Table:
-    """A published table. If it has a ``key``, no write can make that null or repeated."""
+    """A published table. If it has a ``key``, no write can make that null or repeated.
 
-    def __init__(self, folder: Folder, key: Sequence[str] = ()) -> None:
+    The files are sorted by the columns in ``order``, so that a filter on them reads little.
+    """
+
+    def __init__(self, folder: Folder, key: Sequence[str] = (), order: Sequence[str] = ()) -> None:
         self.folder = folder
         self.key = list(key)
+        self.order = list(order)
         self._seen = 0
 
     def versions(self) -> list[Version]:
         """What the table consists of: the last whole version and the patches since, in order."""
-        versions: list[Version] = []
-        for folder in map(self._version_folder, range(self._newest_number(), 0, -1)):
+        versions, number = [], self._newest_number()
+        while number:
+            folder = self._version_folder(number)
             if note := folder.read_note(NOTE):
-                schema = StructType.fromJson(note.pop("schema"))
-                versions.insert(0, Version(folder, schema, **note))
-                if not note["is_patch"]:
-                    break
+                versions.insert(0, Version(folder, StructType.fromJson(note.pop("schema")), **note))
+            number = note["follows"] if note else number - 1
         return versions
 
     def exists(self) -> bool:
@@ -106,16 +130,12 @@ class Table:
 
     def publish(self, rows: DataFrame, tags: Tags | None = None) -> DataFrame:
         """Replace the whole table, and return it as read from the new files."""
-        version = self._next_version(rows.schema, tags)
-        rows.write.parquet(version.files.path)
-        version.commit()
-        return version.rows()
+        return self._write(self._next_version(rows.schema, tags), rows).rows()
 
     def adopt(self, files: Folder, schema: StructType) -> None:
-        """Replace the whole table by Parquet files that have just been written, moving them in."""
+        """Replace the whole table by Parquet files that have just been written, where they lie."""
         version = self._next_version(schema)
-        files.move_to(version.files)
-        version.commit()
+        replace(version, location=posixpath.relpath(files.path, version.folder.path)).commit()
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Merge rows in by key, each replacing a stored row whole, and return them as written."""
@@ -131,13 +151,25 @@ class Table:
     def compact(self) -> None:
         """Fold the patches into one whole version."""
         if len(self.versions()) > 1:
-            self.publish(self.read(), self.tags())
+            self.publish(self._clustered(self.read()), self.tags())
+
+    def compact_if_due(self) -> None:
+        """Compact if the patches have grown large, so that the cost follows what has changed."""
+        base, *patches = self.versions()
+        patched = sum(patch.folder.size() for patch in patches)
+        if patched > SMALL_TABLE_BYTES.of(self.folder.spark):
+            if patched > COMPACT_SHARE * base.files.size():
+                self.compact()
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs. Deleting them is left to the table's owner."""
-        versions = self.versions()
-        paths = [self._version_folder(number).path for number in self._numbers()]
-        return paths[: paths.index(versions[0].folder.path)] if versions else []
+        needed = {version.number for version in self.versions()}
+        numbers = (n for n in self._numbers() if n not in needed and n < max(needed, default=0))
+        paths = []
+        for folder in map(self._version_folder, numbers):
+            location = (folder.read_note(NOTE) or {}).get("location", Version.location)
+            paths += [(folder / location).path] * (location != Version.location) + [folder.path]
+        return paths
 
     def _patch(
         self, rows: DataFrame, groups: DataFrame | None = None, tags: Tags | None = None
@@ -147,19 +179,39 @@ class Table:
         versions = self.versions()
         if not versions:
             return self.publish(rows, tags)
-        patch = self._next_version(rows.schema, tags, is_patch=True)
-        if _types(patch.schema) != _types(versions[0].schema):
+        if _types(rows.schema) != _types(versions[0].schema):
             raise ValueError(f"The new rows do not have the columns of {self.folder.path}")
 
-        rows.write.parquet(patch.files.path)
-        if groups is not None:
-            gone = rows_with_key(_current_rows(versions), groups)
-            gone.select(*self.key).write.parquet(patch.removed.path)
-        patch.commit()
-        if len(versions) >= MAX_PATCHES.of(self.folder.spark):
-            self.compact()
+        patch = self._next_version(rows.schema, tags, follows=versions[-1].number)
+        removals = [] if groups is None else [conform(groups, dict(rows[groups.columns].dtypes))]
+        patch = self._write(patch, rows, removals)
+        self._merge_patches([*versions[1:], patch])
         return patch.rows()
 
+    def _merge_patches(self, patches: list[Version]) -> None:
+        """Merge a full run of patches of one tier, so that a reader never has to apply many."""
+        run = [patch for patch in patches if patch.tier == patches[-1].tier]
+        if len(run) >= max(MAX_PATCHES.of(self.folder.spark), 2):
+            last = run[-1]
+            merged = self._next_version(last.schema, last.tags, run[0].follows, last.tier + 1)
+            removals = [part for patch in run for part in patch.outdated()]
+            merged = self._write(merged, self._clustered(_current_rows(run)), removals)
+            self._merge_patches([*patches[: -len(run)], merged])
+
+    def _write(
+        self, version: Version, rows: DataFrame, removals: Sequence[DataFrame] = ()
+    ) -> Version:
+        ordered = rows.sortWithinPartitions(*self.order) if self.order else rows
+        ordered.write.parquet(version.files.path)
+        if removals:
+            union_all(*removals).write.parquet(version.removed.path)
+            version = replace(version, removes=sorted({tuple(part.columns) for part in removals}))
+        version.commit()
+        return version
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.order) if self.order else rows
+
     def _numbers(self) -> list[int]:
         matches = map(VERSION_NAME.fullmatch, self.folder.names())
         return [int(match[1]) for match in matches if match]
@@ -176,11 +228,12 @@ class Table:
         return self.folder / f"v{number:08d}"
 
     def _next_version(
-        self, schema: StructType, tags: Tags | None = None, is_patch: bool = False
+        self, schema: StructType, tags: Tags | None = None, follows: int = 0, tier: int = 0
     ) -> Version:
         """A stopped write leaves a folder without a note behind; its number is skipped."""
-        folder = self._version_folder(self._newest_number() + 1)
-        return Version(folder, schema.toNullable(), self.key, is_patch, tags or {})
+        number = self._newest_number() + 1
+        folder, schema = self._version_folder(number), schema.toNullable()
+        return Version(folder, schema, number, self.key, tags or {}, follows, tier=tier)
 
 
 def publish_split(
@@ -192,14 +245,14 @@ def publish_split(
 ) -> None:
     """Publish several tables in one pass over ``rows``; the column ``by`` says which go where.
 
-    A table that gets no rows is published empty, with its columns. ``workspace`` must be on the
-    tables' file system. ``columns`` narrows some of the tables.
+    A table that gets no rows is published empty, with its columns. The files stay in
+    ``workspace``, which must be on the tables' file system. ``columns`` narrows some of the tables.
     """
-    draft = workspace / f"drafts/{uuid4().hex}"
-    rows.write.partitionBy(by).parquet(draft.path)
+    written = workspace / f"split_writes/{uuid4().hex}"
+    rows.write.partitionBy(by).parquet(written.path)
     for value, table in tables.items():
         shape = rows.drop(by).select(*(columns or {}).get(value, ["*"]))
-        files = draft / f"{by}={value}"
+        files = written / f"{by}={value}"
         if files.exists():
             table.adopt(files, shape.schema)
         else:
@@ -211,20 +264,17 @@ def _types(schema: StructType) -> dict[str, str]:
 
 
 def _current_rows(versions: list[Version]) -> DataFrame:
-    """Every row whose key no later version has written or removed, found in one anti-join."""
+    """Every row whose key or group no later version has written or removed."""
     if len(versions) == 1:
         return versions[0].rows()
-    key = versions[-1].key
-    key_schema = StructType([versions[0].schema[name] for name in key])
-    written, touched = [], []
-    for position, version in enumerate(versions):
-        written.append(version.rows().withColumn("_written_in", F.lit(position)))
-        for part in (version.files, version.removed):
-            if version.is_patch and part.exists():
-                keys = part.read_parquet(key_schema)
-                touched.append(keys.withColumn("_touched_in", F.lit(position)))
-    rows = reduce(DataFrame.unionByName, written).alias("stored")
-    changes = reduce(DataFrame.unionByName, touched).alias("changed")
-    same_key = [f"stored.`{name}` = changed.`{name}`" for name in key]
-    outdated = F.expr(" AND ".join([*same_key, "_touched_in > _written_in"]))
-    return rows.join(changes, outdated, "left_anti").drop("_written_in")
+    rows = union_all(*(v.rows().withColumn("_written_in", F.lit(v.number)) for v in versions))
+    touched = defaultdict(list)
+    for patch in versions[1:]:
+        for part in patch.outdated():
+            touched[tuple(part.columns)].append(part.withColumn("_touched_in", F.lit(patch.number)))
+    for names, parts in touched.items():
+        same = [f"stored.`{name}` = changed.`{name}`" for name in names]
+        outdated = F.expr(" AND ".join([*same, "_touched_in > _written_in"]))
+        changes = broadcast_if_small(union_all(*parts)).alias("changed")
+        rows = rows.alias("stored").join(changes, outdated, "left_anti")
+    return rows.drop("_written_in")

@@ -1,15 +1,19 @@
 """The target folder of a job."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from careloom.storage.folder import Folder
 from careloom.storage.run_log import RunLog
 from careloom.storage.scratch import scratch_folder
 from careloom.storage.table import Table
 
+# Where Spark keeps the files of a write until it commits them.
+UNCOMMITTED = "_temporary"
+
 
 class Warehouse:
     """Published tables and their run log. Without ``target_dir`` they go to new scratch space."""
@@ -18,6 +22,32 @@ class Warehouse:
         self.folder = Folder(spark, target_dir) if target_dir else scratch_folder(spark, "tables")
         self.run_log = RunLog(self.folder / "run_log")
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str, key: Sequence[str] = (), order: Sequence[str] = ()) -> Table:
         """The table of that name, whether or not it has been published yet."""
-        return Table(self.folder / name, key)
+        return Table(self.folder / name, key, order)
+
+    def deliver(self, rows: DataFrame, folder: Folder) -> DataFrame:
+        """Make a folder plain Parquet with just these rows, for readers outside the library.
+
+        The rows are written in place. An earlier delivery is first moved to ``superseded``.
+        """
+        self._set_aside(folder)
+        rows.write.parquet(folder.path)
+        return folder.read_parquet(rows.schema)
+
+    def deliver_split(
+        self, rows: DataFrame, parent: Folder, by: str, values: Iterable[int]
+    ) -> None:
+        """Like ``deliver``, for a folder ``<by>=<value>`` of each value, in one pass."""
+        folders = [parent / f"{by}={value}" for value in values]
+        for folder in (parent / UNCOMMITTED, *folders):
+            self._set_aside(folder)
+        rows.write.partitionBy(by).parquet(parent.path, mode="append")
+        for folder in folders:
+            if not folder.exists():
+                rows.drop(by).limit(0).write.parquet(folder.path)
+
+    def _set_aside(self, folder: Folder) -> None:
+        if folder.exists():
+            inner_path = folder.path.removeprefix(self.folder.path)
+            folder.move_to(self.folder / f"superseded/{uuid4().hex}{inner_path}")

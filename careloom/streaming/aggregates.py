@@ -1,7 +1,8 @@
 """Tables that follow from a running aggregate of a stream.
 
-Spark combines each batch before the shuffle and keeps one state row per key. It passes on only the
-keys that a batch has touched, and those are patched into the table.
+Where a key's aggregate has a fixed size, Spark combines each batch before the shuffle and keeps one
+state row per key. It passes on only the keys that a batch has touched, and those are patched into
+the table. A packed group has no fixed size, so its members are kept in a table instead.
 """
 
 from collections.abc import Mapping
@@ -10,9 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from careloom.operators.cohorts import exclude_test_patients, union_all
-from careloom.operators.observations import pack
+from careloom.operators.cohorts import made_up_persons, union_all
+from careloom.operators.differences import content_digests
+from careloom.operators.narrowing import in_ranges, key_ranges
+from careloom.operators.observations import group_members, pack_members
 from careloom.operators.reduce import latest_row
+from careloom.operators.shaping import no_rows
+from careloom.operators.sizing import broadcast_if_small, stage_if_large
+from careloom.operators.skew import rows_with_key
 from careloom.records.care_status import CLASSIFY_INPUTS, STATUS_COLUMNS, classify
 from careloom.refresh.covid_queue import REASONS
 from careloom.settings import Settings
@@ -48,10 +54,12 @@ def follow_care_status(
     """Keep each patient's site, status and first visit current from a stream of summary rows.
 
     The current visit is the latest clinical one seen, in whatever order they arrive. A patient
-    whose new current visit cannot be placed at a site loses their row. Only the patients in a
-    batch are judged again, so start each reporting month in a warehouse folder of its own.
+    whose new current visit cannot be placed at a site loses their row. A query that is started
+    with another reporting month or other sites first judges everyone again.
     """
     table = care_status_table(warehouse)
+    visits = warehouse.table("current_clinical_visits", ["person_id"])
+    judged_by = {"month": str(settings.month_end), **content_digests({"sites": site_location})}
     current_visits = (
         hiv_summary.where("is_clinical_encounter = 1")
         .groupBy("person_id")
@@ -62,14 +70,17 @@ def follow_care_status(
         .select("person_id", "FirstVisit", "latest.*")
     )
 
-    def statuses(visits: DataFrame) -> DataFrame:
-        return classify(visits, site_location, settings).select(*STATUS_COLUMNS, "FirstVisit")
+    def statuses(rows: DataFrame) -> DataFrame:
+        return classify(rows, site_location, settings).select(*STATUS_COLUMNS, "FirstVisit")
 
     def apply(batch: DataFrame) -> None:
-        # The batch is needed twice, and evaluating it again would load the state again.
-        touched = stage(batch, "current-visits")
-        table.replace(touched.selectExpr("person_id AS PatientPK"), statuses(touched))
+        touched = visits.upsert(batch)
+        table.replace(touched.selectExpr("person_id AS PatientPK"), statuses(touched), judged_by)
 
+    if visits.exists():
+        visits.compact_if_due()
+        if table.tags() != judged_by:
+            table.publish(statuses(visits.read()), judged_by)
     columns = dict(statuses(current_visits).dtypes)
     return keep_current(current_visits, table, columns, apply, trigger)
 
@@ -77,9 +88,23 @@ def follow_care_status(
 def follow_obs_groups(
     obs: DataFrame, warehouse: Warehouse, trigger: Mapping = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep each observation group packed, however far apart its members arrive."""
-    table, groups = obs_group_table(warehouse), pack(obs)
-    return keep_current(groups, table, dict(groups.dtypes), table.upsert, trigger)
+    """Keep each observation group packed, however far apart its members arrive.
+
+    The members are stored by their id, in order of their group. Each batch reads back only the
+    stretches that hold its groups, and packs those again, a hot one in pieces.
+    """
+    table, arriving = obs_group_table(warehouse), group_members(obs)
+    members = warehouse.table("obs_group_members", ["obs_id"], order=["obs_group_id"])
+
+    def apply(batch: DataFrame) -> None:
+        touched = members.upsert(batch).select("obs_group_id").distinct()
+        nearby = members.read().where(in_ranges("obs_group_id", key_ranges(touched)))
+        table.upsert(pack_members(stage_if_large(rows_with_key(nearby, touched), "members")))
+
+    if members.exists():
+        members.compact_if_due()
+    columns = pack_members(no_rows(obs.sparkSession, dict(arriving.dtypes))).dtypes
+    return keep_current(arriving, table, dict(columns), apply, trigger)
 
 
 def follow_covid_changes(
@@ -100,8 +125,9 @@ def follow_covid_changes(
         .groupBy("person_id", F.expr("CAST(changed_at AS DATE) AS change_date"))
         .agg(F.count("*").alias("changes"), F.max("changed_at").alias("last_change_at"))
     )
+    made_up = broadcast_if_small(stage(made_up_persons(sources["person"]), "test-patients"))
 
     def apply(batch: DataFrame) -> None:
-        table.upsert(exclude_test_patients(batch, sources["person"]))
+        table.upsert(batch.join(made_up, "person_id", "left_anti"))
 
     return keep_current(daily, table, dict(daily.dtypes), apply, trigger)

@@ -1,4 +1,4 @@
-"""Keeping extracts current from a stream, by replacing the rows of the patients in each batch."""
+"""Keeping extracts current from a stream. A batch writes a patch, and reads no stored row."""
 
 from collections.abc import Mapping
 
@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from careloom.extracts.definition import Extract
 from careloom.extracts.visits import VISITS
-from careloom.functions.literals import sql
-from careloom.operators.sizing import measured
-from careloom.operators.skew import HotKeys, rows_with_key
+from careloom.operators.narrowing import in_ranges, key_ranges, prefilter
+from careloom.operators.sizing import stage_if_large
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
+from careloom.sources.schemas import PERSON_COLUMNS
 from careloom.storage.scratch import stage
+from careloom.storage.table import Table
 from careloom.storage.warehouse import Warehouse
 from careloom.streaming.runner import UNTIL_CAUGHT_UP, keep_current
 
@@ -27,19 +28,15 @@ def follow_visits(
 ) -> StreamingQuery:
     """Keep the visit extract current from a stream of summary rows.
 
-    A visit depends on no other summary row, so a patient's earlier visits are taken from the table
-    and the stream's history is never read again. The master table and other sources stand still.
+    A visit depends on no other summary row, so of the affected patients' rows only those of the
+    arriving visits need replacing. The master table and other sources stand still.
     """
     table = VISITS.table(warehouse)
 
     def apply(batch: DataFrame) -> None:
-        affected = measured(batch.selectExpr("person_id AS PatientPK").distinct(), "persons")
-        arrived = measured(batch.select("encounter_id").distinct(), "encounters")
-        nearby = _about_encounters(sources, arrived).replacing(hiv_summary=batch)
-        fresh = VISITS.rows(nearby, settings, rows_with_key(patients, affected, HotKeys()))
-        stored = rows_with_key(table.read(), affected)
-        earlier = stored.join(arrived.toDF("VisitID"), "VisitID", "left_anti")
-        table.replace(affected, fresh.unionByName(earlier))
+        affected = prefilter(patients, batch.selectExpr("person_id AS PatientPK"))
+        nearby = _about_encounters(sources, batch.select("encounter_id"))
+        table.upsert(VISITS.rows(nearby.replacing(hiv_summary=batch), settings, affected))
 
     return keep_current(hiv_summary, table, VISITS.layout, apply, trigger)
 
@@ -51,33 +48,38 @@ def follow_changes(
     warehouse: Warehouse,
     settings: Settings = Settings(),
     trigger: Mapping = UNTIL_CAUGHT_UP,
+    master: Table | None = None,
 ) -> StreamingQuery:
     """Keep any extract current from a stream of notices that a ``person_id`` has changed.
 
-    Each batch rebuilds its persons from the sources as they are then. An extract that has not
-    been published yet is first built for everyone.
+    Each batch rebuilds its persons from the sources as they are then, and reads little of those
+    that are ordered by person. An extract that has not been published is first built for everyone.
+
+    Args:
+        master: The published master table. Without it, each batch derives its patients' part.
     """
-    spark = changes.sparkSession
-    table = extract.table(warehouse)
+    sources, table = Sources(changes.sparkSession, source_dir), extract.table(warehouse)
+    by_person = {name: key for name, key in PERSON_COLUMNS.items() if name not in extract.linked}
     if not table.exists():
-        extract.publish(Sources(spark, source_dir), warehouse, settings)
+        extract.publish(sources, warehouse, settings, master and master.read())
 
     def apply(batch: DataFrame) -> None:
         persons = stage(batch.select("person_id").distinct(), "due")
-        extract.publish(Sources(spark, source_dir), warehouse, settings, persons=persons)
+        ranges = key_ranges(persons)
+        nearby = sources.relisted().where(**{n: in_ranges(k, ranges) for n, k in by_person.items()})
+        extract.publish(nearby, warehouse, settings, master and master.read(), persons)
 
     return keep_current(changes, table, extract.layout, apply, trigger)
 
 
 def _about_encounters(sources: Sources, encounters: DataFrame) -> Sources:
-    """Narrow the observations to some encounters.
+    """Thin the observations to some encounters, without shuffling them.
 
-    New encounters have neighbouring ids, so their range lets Parquet skip most of both tables.
+    Encounters that were entered together have neighbouring ids, so a few ranges let Parquet skip
+    most of both tables even if a batch holds some old visits.
     """
-    first, last = encounters.selectExpr("min(encounter_id)", "max(encounter_id)").first()
-    in_range = f"encounter_id BETWEEN {sql(first)} AND {sql(last)}"
-    narrowed = {
-        name: rows_with_key(sources[name].where(in_range), encounters, HotKeys())
-        for name in ("obs", "flat_obs")
-    }
-    return sources.replacing(**narrowed)
+    encounters = stage_if_large(encounters, "encounters")
+    nearby = in_ranges("encounter_id", key_ranges(encounters))
+    return sources.replacing(
+        **{name: prefilter(sources[name].where(nearby), encounters) for name in ("obs", "flat_obs")}
+    )

@@ -32,10 +32,12 @@ def keep_current(
 
     Progress is recorded beside the table, so a new query resumes where the last one stopped. Spark
     may replay the last batch; ``apply`` must therefore change the table in a single write that is
-    safe to repeat. A table that does not exist yet starts empty, with the given ``columns``.
+    safe to repeat. A table that does not exist yet starts empty, with the given ``columns``. One
+    whose patches have grown large is compacted now, and never while a batch waits.
     """
     if not table.exists():
         table.publish(no_rows(stream.sparkSession, columns))
+    table.compact_if_due()
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (table.folder / "stream_progress").path)

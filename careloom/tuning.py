@@ -21,7 +21,9 @@ class Limit:
 SMALL_TABLE_BYTES = Limit("spark.careloom.smallTableBytes", 10 * 1024 * 1024)
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.careloom.hotKeyRows", 50_000)
-# Every read applies a table's patches, so this many are folded into a whole table again.
-MAX_PATCHES = Limit("spark.careloom.maxPatches", 16)
+# Every read applies a table's patches, so this many of one tier are merged into one of the next.
+MAX_PATCHES = Limit("spark.careloom.maxPatches", 8)
+# A broadcast Bloom filter has at most this many 64-bit words, each good for about a dozen keys.
+FILTER_WORDS = Limit("spark.careloom.filterWords", 1 << 21)
 # A plan publishes this many tables at the same time.
 CONCURRENT_JOBS = Limit("spark.careloom.concurrentJobs", 6)

@@ -133,7 +133,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     infants = [_infant(dice, row) for row in encounters[:200]]
     labs = [_packed_labs(dice) for _ in range(400)]
     identifiers = [_identifier(dice) for _ in range(220)]
-    return {
+    tables = {
         "person": [_person(dice, number) for number in PERSONS if dice.random() < 0.95],
         "patient_identifier": identifiers + identifiers[:20],
         "patient_program": [_enrolment(dice) for _ in range(200)],
@@ -150,6 +150,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"location_id": 5, "mfl_code": 100, "facility": "Hill annexe", "export_batch": 2},
         ],
     }
+    withdrawals = [
+        {**row, "enrolment_created": row["date_created"], "date_voided": dice.maybe(dice.time())}
+        for row in tables["patient_program"][::2]
+    ]
+    return {**tables, "program_voiding": withdrawals + withdrawals[:10]}
 
 
 def _current_visit(person_id: int) -> dict:

@@ -56,6 +56,11 @@ def values(rows: DataFrame, *columns: str, by: str | None = None) -> list:
     return [row[0] if len(columns) == 1 else tuple(row) for row in collected]
 
 
+def everything(rows: DataFrame) -> list:
+    """All of a result, sorted."""
+    return values(rows, *rows.columns)
+
+
 def visit(encounter_id: int, person_id: int, time: str = "2023-04-01", **more) -> dict:
     """A clinical summary row at location 1, entered at once and marked as current."""
     return {
@@ -71,6 +76,11 @@ def visit(encounter_id: int, person_id: int, time: str = "2023-04-01", **more) -
     }
 
 
+def outreach(encounter_id: int, person_id: int, time: str, **more) -> dict:
+    """The summary row of an attempt to reach a patient."""
+    return visit(encounter_id, person_id, time, encounter_type=21, is_clinical_encounter=0, **more)
+
+
 def encounter(encounter_id: int, person_id: int, kind: int, time: str, **more) -> dict:
     """A live raw encounter."""
     own = {"patient_id": person_id, "encounter_type": kind, "voided": 0, "is_clinical": 1}

@@ -6,7 +6,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from careloom.crosscheck import SqlLibrary
 from careloom.session import create_session
@@ -32,6 +32,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A sample of clinic records with about 700 patients."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the samples sf0.01 and sf0.1", 4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -63,6 +65,17 @@ def warehouse(spark, target_dir) -> Warehouse:
     return Warehouse(spark, target_dir)
 
 
+@pytest.fixture
+def plan_of(capsys) -> Callable[[DataFrame], str]:
+    """Gives the physical plan of some rows."""
+
+    def explain(rows: DataFrame, mode: str = "formatted") -> str:
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def tune(spark) -> Iterator[Callable[[Limit, int], None]]:
     """Overrides limits for the length of a test."""

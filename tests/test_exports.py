@@ -1,13 +1,19 @@
 """The options of the exports. Their standard form is compared with SQL elsewhere."""
 
 from hashlib import md5
+from pathlib import Path
 
 import pytest
 
 from careloom.exports import screenings, support, treatment
 from careloom.exports.definition import Upload, Variants
+from careloom.extracts.visits import VISITS, visit_extract
+from careloom.plans.export_pack import write_pack
+from careloom.plans.uploads import EXPORTS, upload_changes
+from careloom.settings import Settings
 from careloom.sources.catalog import SourceError, Sources
-from tests.clinic import at, encounter, form, frame, observation, person, values, visit
+from careloom.storage.table import Table
+from tests.clinic import at, encounter, form, frame, observation, person, values, visit, write_table
 
 
 def test_without_a_batch_every_row_is_exported(spark, clinic):
@@ -20,12 +26,67 @@ def test_without_a_batch_every_row_is_exported(spark, clinic):
 def test_a_switched_off_export_has_its_columns_and_reads_no_records(spark, clinic, warehouse):
     source_dir = clinic(hiv_summary=[visit(1, 1)])
     screenings.export_ipt(spark, source_dir, target_dir=warehouse.folder.path, enabled=False)
-    (version,) = screenings.TB_PREVENTION.table(warehouse, 4).versions()
-    written = spark.read.parquet(version.files.path)
+    written = spark.read.parquet(screenings.TB_PREVENTION.folder(warehouse, 4).path)
     assert tuple(written.columns) == screenings.TB_PREVENTION.columns
     assert written.isEmpty()
 
 
+def test_a_folder_holds_only_the_last_export(spark, clinic, warehouse):
+    source_dir, target_dir = clinic(hiv_summary=[visit(1, 1), visit(2, 2)]), warehouse.folder.path
+    visit_extract(spark, source_dir, target_dir=target_dir)
+    for _ in range(2):
+        treatment.export_visits(spark, source_dir, target_dir=target_dir)
+        write_pack(warehouse, Sources(spark, source_dir)["site_location"], [treatment.VISITS])
+    folder = treatment.VISITS.folder(warehouse, 4).path
+    for recursive in (False, True):
+        written = spark.read.parquet(folder, recursiveFileLookup=recursive)
+        assert values(written, "VisitID") == [1, 2]
+
+
+def test_an_export_is_cut_from_the_published_extract_if_current(spark, clinic, warehouse):
+    source_dir, target_dir = clinic(hiv_summary=[visit(1, 1), visit(2, 2)]), warehouse.folder.path
+    visit_extract(spark, source_dir, target_dir=target_dir)
+    table = VISITS.table(warehouse)
+    table.publish(table.read().where("VisitID = 2"), table.tags())
+
+    def exported() -> list:
+        return values(treatment.export_visits(spark, source_dir, target_dir=target_dir), "VisitID")
+
+    assert exported() == [2]
+    write_table(Path(source_dir) / "hiv_summary.parquet", "hiv_summary", [visit(3, 3)])
+    assert exported() == [3]
+
+
+def test_each_change_is_uploaded_once_even_after_a_stop(spark, clinic, warehouse, monkeypatch):
+    def upload(*seen: dict) -> list:
+        sources = Sources(spark, clinic(hiv_summary=seen))
+        VISITS.publish(sources, warehouse, Settings(run_at=at(f"2023-04-0{len(seen)}")))
+        changes = upload_changes("export_visits", 4, warehouse, sources["site_location"])
+        return values(changes, "VisitID", "Adherence", "Action")
+
+    first = [visit(1, 1), visit(2, 2), visit(3, 3, cur_arv_adherence="poor")]
+    assert [action for *_, action in upload(*first)] == ["inserted"] * 3
+    second = [first[0], visit(2, 2, cur_arv_adherence=""), visit(3, 3, location_id=3), visit(4, 4)]
+    publish = Table.publish
+
+    def stop_before_recording(table, *arguments):
+        if "/uploads/" in table.folder.path:
+            raise RuntimeError("stopped")
+        return publish(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Table, "publish", stop_before_recording)
+        upload(*second)
+    assert upload(*second) == [(2, "", "updated"), (3, "poor", "deleted"), (4, None, "inserted")]
+    assert upload(*second) == []
+
+
+def test_every_export_has_the_key_by_which_its_changes_are_found():
+    for export in EXPORTS.values():
+        key = {name.lower() for name in export.key or export.source.key}
+        assert key <= {name.lower() for name in export.columns}
+
+
 def test_one_lab_result_per_visit_is_the_last_reported(spark, clinic):
     results = [
         observation(number, 1, 856, day, encounter_id=1)
@@ -50,7 +111,7 @@ def test_one_contact_per_visit_is_the_last_listed(spark, clinic):
 def test_hashed_ids_are_exported_on_request(spark, clinic, warehouse):
     options = {"target_dir": warehouse.folder.path, "variants": Variants(with_audit_columns=True)}
     screenings.export_ipt(spark, clinic(hiv_summary=[visit(1, 1)]), **options)
-    written = screenings.TB_PREVENTION.table(warehouse, 4).read()
+    written = spark.read.parquet(screenings.TB_PREVENTION.folder(warehouse, 4).path)
     assert values(written, "PatientPKHash", "PatientIDHash") == [(md5(b"1").hexdigest(), None)]
 
 

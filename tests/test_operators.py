@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 from careloom.operators import timelines
 from careloom.operators.components import connected_components
 from careloom.operators.intervals import events_within, latest_as_of
+from careloom.operators.narrowing import MAX_RANGES, key_ranges, prefilter
 from careloom.operators.observations import IDS_PER_PIECE, pack
+from careloom.operators.shaping import conform, layout
 from careloom.operators.sizing import broadcast_if_small, is_small
 from careloom.operators.skew import HotKeys, find_hot_keys, salted_join
 from careloom.sources.catalog import Sources
-from careloom.tuning import SMALL_TABLE_BYTES
+from careloom.tuning import FILTER_WORDS, SMALL_TABLE_BYTES
 from tests.clinic import frame, observation, values
 
-HOT = HotKeys(frozenset({1, None}), pieces=7)
-with_and_without_hot_keys = pytest.mark.parametrize("hot", [HotKeys(), HOT], ids=["plain", "split"])
+with_and_without_hot_keys = pytest.mark.parametrize("hot", ["plain", "split"], indirect=True)
+
+
+@pytest.fixture
+def hot(spark, request) -> HotKeys:
+    if getattr(request, "param", "split") == "plain":
+        return HotKeys()
+    return HotKeys(frame(spark, [(1, 7), (None, 3)], "key long, pieces int"), pieces=7)
 
 
 def skewed_rows(seed: int, size: int = 300) -> list[tuple]:
@@ -73,9 +81,9 @@ def test_running_values(spark, hot):
     assert values(result.rows(), *columns, by="id") == expected
 
 
-def test_a_hot_timeline_is_sliced_even_if_all_its_times_are_equal(spark):
+def test_a_hot_timeline_is_sliced_even_if_all_its_times_are_equal(spark, hot):
     rows = spark.range(2000).selectExpr("1L AS person_id", "0 AS time", "id")
-    counted = timelines.Timelines.of(rows, HOT).running(
+    counted = timelines.Timelines.of(rows, hot).running(
         ["time", "id"], rank=timelines.running_count(F.lit(True))
     )
     assert max(values(counted.hot.groupBy("_slice").count(), "count")) < 500
@@ -109,21 +117,48 @@ def test_latest_as_of(spark, hot):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, how):
+def test_a_salted_join_equals_a_plain_one(spark, hot, how):
     rows = skewed_frame(spark, skewed_rows(seed=6))
     names = frame(spark, [(1, "hot"), (2, "usual"), (None, "none")], "person_id long, name string")
-    salted = salted_join(rows, names, "person_id", HOT, how)
+    salted = salted_join(rows, names, "person_id", hot, how)
     assert Counter(salted.collect()) == Counter(rows.join(names, "person_id", how).collect())
 
 
-def test_missing_keys_alone_can_be_hot(spark):
-    rows, hot = frame(spark, [(1,), (None,)], "key long"), HotKeys(frozenset({None}))
-    assert values(rows.withColumn("is_hot", hot.holds("key")), "is_hot", by="key") == [True, False]
+def test_a_missing_key_can_be_hot(spark, hot):
+    parts = hot.split(frame(spark, [(1,), (2,), (None,)], "key long"), "key")
+    assert [values(part, "key") for part in parts] == [[2], [None, 1]]
+
+
+def test_hot_keys_are_those_over_the_limit_and_get_pieces_by_their_size(spark, as_if_large):
+    rows = frame(spark, [(1,)] * 30 + [(None,)] * 9 + [(2,)] * 8, "key long")
+    assert dict(find_hot_keys(rows, "key").keys.collect()) == {1: 16, None: 8}
+
+
+def test_thousands_of_hot_keys_are_all_split(spark, as_if_large):
+    rows = spark.range(30_000).selectExpr("id % 3000 AS key")
+    ordinary, split = find_hot_keys(rows, "key").split(rows, "key")
+    assert (ordinary.count(), split.count()) == (0, 30_000)
+
+
+@pytest.mark.parametrize(("words", "most"), [(1 << 20, 110), (1, 10_000)])
+def test_a_bloom_filter_loses_no_wanted_row(spark, as_if_large, tune, words, most):
+    tune(FILTER_WORDS, words)
+    passed = set(values(prefilter(spark.range(10_000), spark.range(0, 10_000, 100)), "id"))
+    assert passed >= set(range(0, 10_000, 100)) and len(passed) <= most
+
+
+def test_ranges_leave_out_the_gap_to_a_far_key(spark):
+    keys = [-7, *range(1_000_000, 1_100_000, 7)]
+    ranges = key_ranges(frame(spark, [(key,) for key in [None, *keys]], "key long"))
+    assert ranges[0] == (-7, -7) and len(ranges) <= MAX_RANGES
+    assert all(any(low <= key <= high for low, high in ranges) for key in keys)
+    assert key_ranges(spark.range(0)) == []
 
 
-def test_hot_keys_are_those_over_the_limit(spark, as_if_large):
-    rows = frame(spark, [(1,)] * 9 + [(None,)] * 9 + [(2,)] * 8, "key long")
-    assert find_hot_keys(rows, "key").values == {1, None}
+def test_only_declared_placeholders_may_be_missing(spark):
+    columns = layout("id int, Village string?, Gender string")
+    with pytest.raises(ValueError, match="computed for Gender$"):
+        conform(spark.range(1).selectExpr("id", "'F' AS Gendre"), columns, columns.placeholders)
 
 
 def test_only_lookups_of_a_known_small_size_are_broadcast(spark, clinic, tune):

@@ -1,21 +1,25 @@
 """The end-to-end jobs: every table that they publish, and how they fail and resume."""
 
+import os
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from careloom.exports import screenings, treatment
 from careloom.extracts.mother_child import INFANTS, MOTHER_BABY_PAIRS
+from careloom.extracts.patients import PATIENTS
 from careloom.plans import dockets
 from careloom.plans.dockets import CARE, MOTHER_AND_CHILD, Docket, build_docket
 from careloom.plans.export_pack import PACK, export_pack, switched, write_pack
 from careloom.plans.period import period_snapshot_build
+from careloom.quality.validation import FAILURES_TABLE, care_docket_validation
 from careloom.settings import Period, Settings
 from careloom.sources.catalog import SourceError, Sources
 from careloom.storage.table import BadKeyError
 from careloom.storage.warehouse import Warehouse
-from tests.clinic import at, values, visit
+from tests.clinic import at, everything, identifier, observation, values, visit, write_table
 from tests.comparing import assert_matches_sql
 
 TWO_TABLES = Docket("infants", INFANTS, (MOTHER_BABY_PAIRS,))
@@ -32,15 +36,18 @@ def built(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def summaries(spark, awkward_dir, built):
-    """Runs the three plans into one warehouse, then adds the exports that the pack leaves empty."""
+    """Runs the four plans into one warehouse, then adds the exports that the pack leaves empty."""
     plans = (dockets.care_docket_build, dockets.mnch_docket_build, export_pack)
+    plans += (care_docket_validation,)
     results = {plan.__name__: plan(spark, awkward_dir, built.folder.path) for plan in plans}
     rest = [replace(export, enabled=True) for export in PACK if not export.enabled]
     write_pack(built, Sources(spark, awkward_dir)["site_location"], rest, batches=[4])
     return results
 
 
-@pytest.mark.parametrize("name", ["care_docket_build", "mnch_docket_build", "export_pack"])
+@pytest.mark.parametrize(
+    "name", ["care_docket_build", "mnch_docket_build", "export_pack", "care_docket_validation"]
+)
 def test_the_summary_of_each_plan(summaries, statements, awkward_dir, name):
     assert_matches_sql(summaries[name], statements.statement(name), awkward_dir)
 
@@ -54,8 +61,8 @@ def test_each_published_extract(summaries, built, statements, awkward_dir, extra
 
 
 @pytest.mark.parametrize("export", PACK, ids=by_name)
-def test_each_written_export(summaries, built, statements, awkward_dir, export):
-    stored = export.table(built, 4).read()
+def test_each_written_export(spark, summaries, built, statements, awkward_dir, export):
+    stored = spark.read.parquet(export.folder(built, 4).path)
     assert tuple(stored.columns) == export.columns
     core = stored.select(*export.core)
     assert assert_matches_sql(core, statements.statement(export.name), awkward_dir) > 0
@@ -117,6 +124,39 @@ def test_a_stopped_build_resumes_and_new_sources_are_built_anew(spark, clinic, w
     assert values(dockets.table_sizes(TWO_TABLES, warehouse), "row_count") == [0, 0]
 
 
+@pytest.mark.parametrize("file", ["part-0.parquet", "delivery=1/part-0.parquet"])
+@pytest.mark.parametrize("keep_current", [False, True])
+def test_a_correction_of_the_same_size_is_built(spark, clinic, warehouse, file, keep_current):
+    folder = Path(clinic()) / "hiv_summary.parquet"
+    folder.unlink()
+    sizes, statuses = set(), []
+    for number, due in enumerate(["2023-05-01", "2023-01-01"], 1):
+        write_table(folder / file, "hiv_summary", [visit(1, 1, "2022-12-01", rtc_date=at(due))])
+        # A plain build must follow even a correction that leaves the file's time as it was.
+        os.utime(folder / file, (0, number * keep_current))
+        sizes.add((folder / file).stat().st_size)
+        sources = Sources(spark, folder.parent)
+        build_docket(Docket("patients", PATIENTS, ()), sources, warehouse, Settings(), keep_current)
+        statuses += values(PATIENTS.table(warehouse).read(), "StatusAtCCC")
+    assert len(sizes) == 1 and statuses == ["active", "ltfu"]
+
+
+def test_the_validation_counts_missing_and_overlong_values(spark, clinic, warehouse):
+    reasons = ["é" * 200, "x" * 201, "x" * 205]
+    source_dir = clinic(
+        hiv_summary=[visit(1, 1)],
+        patient_identifier=[identifier(1, 28, "")],
+        obs=[observation(n, 1, 856, order_urgency=reason) for n, reason in enumerate(reasons)],
+    )
+    assert everything(care_docket_validation(spark, source_dir, warehouse.folder.path)) == [
+        ("lab_extract", 1, "LabReason", "too_long", 2, 205),
+        ("lab_extract", 1, "TestResult", "missing", 3, None),
+        ("patient_extract", 1, "RegistrationDate", "missing", 1, None),
+    ]
+    overlong = warehouse.table(FAILURES_TABLE).read().where("problem = 'too_long'")
+    assert values(overlong, "row_key") == ['{"ObsID":1}', '{"ObsID":2}']
+
+
 def test_a_new_period_leaves_nothing_of_the_old_one(spark, clinic, warehouse):
     seen = [visit(1, 1, "2021-06-01", rtc_date=at("2021-07-01")), visit(2, 2, "2022-06-01")]
     source_dir, target_dir = clinic(hiv_summary=seen), warehouse.folder.path

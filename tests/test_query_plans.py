@@ -4,23 +4,19 @@ import re
 
 import pytest
 
+from careloom.exports.scoping import rows_for_batch
+from careloom.extracts.covid import COVID
 from careloom.extracts.labs import LABS
+from careloom.extracts.support import CONTACTS, VULNERABLE_CHILDREN
+from careloom.extracts.visits import TB_PREVENTION, VISITS
 from careloom.plans.dockets import CARE, MOTHER_AND_CHILD
 from careloom.refresh.changes import TABLE_FEEDS
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
+from careloom.tuning import SMALL_TABLE_BYTES
 from tests.clinic import at
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def run(rows) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return run
-
-
 @pytest.fixture
 def sources(spark, sample_dir):
     return Sources(spark, sample_dir)
@@ -35,7 +31,7 @@ def test_no_python_no_product_and_no_single_task(sources, plan_of, extract):
 
 
 def test_filters_and_column_choice_reach_the_scan_of_observations(sources, plan_of):
-    (scan,) = [part for part in plan_of(LABS.rows(sources)).split("\n\n") if "/obs.parquet" in part]
+    (scan,) = scans_of(plan_of(LABS.rows(sources)), "obs")
     assert "In(concept_id" in scan and "EqualTo(voided,0)" in scan
     assert "value_text" not in scan
 
@@ -43,3 +39,30 @@ def test_filters_and_column_choice_reach_the_scan_of_observations(sources, plan_
 def test_the_mark_reaches_the_scan(sources, plan_of):
     plan = plan_of(TABLE_FEEDS["obs"].changed_since(sources, at("2023-04-24")))
     assert "Or(GreaterThanOrEqual(date_created" in plan
+
+
+def scans_of(plan: str, table: str) -> list[str]:
+    return [part for part in plan.split("\n\n") if f"/{table}.parquet" in part]
+
+
+def test_only_reported_identifiers_are_read(sources, plan_of):
+    (scan,) = scans_of(plan_of(VISITS.rows(sources)), "patient_identifier")
+    assert "In(identifier_type" in scan
+
+
+@pytest.mark.parametrize(("extract", "pushed"), [(VISITS, True), (TB_PREVENTION, False)])
+def test_a_batch_reaches_the_scan_unless_rows_cross_sites(sources, plan_of, extract, pushed):
+    scans = scans_of(plan_of(rows_for_batch(extract, sources, Settings(), 2)), "hiv_summary")
+    (main,) = [scan for scan in scans if re.search("height|on_ipt", scan)]
+    assert ("In(location_id" in main) == pushed
+
+
+@pytest.mark.parametrize(
+    ("extract", "column"), [(COVID, "obs"), (VULNERABLE_CHILDREN, "obs"), (CONTACTS, "value_text")]
+)
+def test_large_tables_are_thinned_before_their_shuffle(sources, plan_of, tune, extract, column):
+    tune(SMALL_TABLE_BYTES, 0)
+    steps = plan_of(extract.rows(sources), "simple").splitlines()
+    (scan,) = [n for n, step in enumerate(steps) if re.search(f"FileScan .*,{column}#", step)]
+    after_scan = (step for step in steps[scan::-1] if re.search("Exchange|Join", step))
+    assert re.search("BroadcastHashJoin .* LeftSemi", next(after_scan))

@@ -7,19 +7,41 @@ from datetime import date
 import pytest
 
 from careloom.extracts.covid import COVID
-from careloom.extracts.labs import LABS
+from careloom.extracts.labs import BASELINES, LABS
 from careloom.extracts.mother_child import INFANTS, MOTHER_BABY_PAIRS
 from careloom.extracts.patients import EXITS, PATIENTS
-from careloom.extracts.visits import PHARMACY
+from careloom.extracts.support import VULNERABLE_CHILDREN
+from careloom.extracts.visits import PHARMACY, VISITS
 from careloom.functions.literals import sql
-from careloom.plans.dockets import CARE, MOTHER_AND_CHILD, Docket, refresh_docket
-from careloom.refresh.cohorts import read_cohort, rebuild_cohorts
+from careloom.plans.dockets import (
+    CARE,
+    MOTHER_AND_CHILD,
+    Docket,
+    changes_per_patient,
+    read_docket,
+    refresh_docket,
+)
+from careloom.refresh.changes import TABLE_FEEDS
+from careloom.refresh.cohorts import read_cohort, rebuild_cohorts, remaining_runbook_cohorts
 from careloom.refresh.corrections import merge_cohort, update_clinic_numbers
 from careloom.refresh.covid_queue import QUEUE_VERSION, drain_queue, fill_queue, queue_table
 from careloom.refresh.incremental import WATCHES, refresh_extract
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
-from tests.clinic import at, encounter, form, frame, identifier, observation, person, values, visit
+from tests.clinic import (
+    SITES,
+    at,
+    encounter,
+    everything,
+    form,
+    frame,
+    identifier,
+    lab,
+    observation,
+    person,
+    values,
+    visit,
+)
 from tests.comparing import assert_matches_sql
 
 FIRST = Settings(run_at=at("2023-04-10"))
@@ -49,7 +71,7 @@ def test_a_refreshed_docket_equals_a_full_build(spark, sample_dir, statements, w
         feed.table: sources[feed.table].where(
             f"(greatest({', '.join(feed.times)}, NULL) >= {mark}) IS NOT TRUE"
         )
-        for feed in CARE.feeds
+        for feed in TABLE_FEEDS.values()
     }
     refresh_docket(CARE, sources.replacing(**unchanged), warehouse, FIRST)
     refresh_docket(CARE, sources, warehouse, SECOND)
@@ -81,6 +103,104 @@ def test_a_source_that_is_delivered_late_loses_no_changes(records, warehouse):
     assert values(INFANTS.table(warehouse).read(), "PatientHEI_ID") == ["a", "b"]
 
 
+def test_a_late_lab_feed_reaches_the_baselines(records, warehouse):
+    def result(day: str, count: int) -> dict:
+        return {**lab(1, day, f"5497={count}"), "date_created": at(day)}
+
+    seen = [visit(1, 1, "2023-01-01", enrollment_date=at("2022-01-01")), visit(2, 2, "2023-04-09")]
+    delivered = [{**result("2023-02-01", 100), "person_id": 2}, result("2023-04-05", 350)]
+    for count, settings in [(1, FIRST), (2, SECOND)]:
+        sources = records(hiv_summary=seen, flat_lab_obs=delivered[:count])
+        rows = refresh_extract(BASELINES, sources, warehouse, settings)
+    assert values(rows, "PatientPK", "lastCD4") == [(1, 350)]
+
+
+def test_results_follow_who_enters_leaves_or_moves_in_the_master_table(records, warehouse):
+    results = [observation(who, who, 856, f"2023-01-0{who}") for who in range(1, 6)]
+    seen = [visit(who, who, "2023-02-01") for who in (2, 3, 4)]
+    refresh_extract(LABS, records(hiv_summary=seen, obs=results), warehouse, FIRST)
+    locations = {1: 1, 2: 4, 3: 3, 4: 1}
+    seen += [visit(10 + who, who, "2023-04-15", location_id=to) for who, to in locations.items()]
+    rows = refresh_extract(LABS, records(hiv_summary=seen, obs=results), warehouse, SECOND)
+    assert values(rows, "PatientPK", "SiteCode", "DateCreated") == [
+        (1, 100, SECOND.stamp),
+        (3, 300, SECOND.stamp),
+        (4, 100, FIRST.stamp),
+    ]
+
+
+@pytest.mark.parametrize("whole_docket", [False, True])
+def test_a_changed_site_code_reaches_every_patient(records, warehouse, whole_docket):
+    seen = [visit(1, 1, "2023-01-01"), visit(2, 2, "2023-04-01")]
+    for code, settings in [(100, FIRST), (999, SECOND)]:
+        sources = records(hiv_summary=seen, site_location=[{**SITES[0], "mfl_code": code}])
+        if whole_docket:
+            refresh_docket(Docket("patients", PATIENTS, ()), sources, warehouse, settings)
+        else:
+            refresh_extract(PATIENTS, sources, warehouse, settings)
+    assert values(PATIENTS.table(warehouse).read(), "SiteCode") == [999, 999]
+
+
+def test_withdrawals_numbers_and_misfiled_answers_reach_a_docket(records, warehouse):
+    docket = Docket("children", PATIENTS, (VULNERABLE_CHILDREN, VISITS))
+    enrolled = at("2023-01-01")
+    enrolment = {"patient_id": 1, "program_id": 2, "date_enrolled": enrolled, "voided": 0}
+    tables = {
+        "hiv_summary": [visit(who, who, f"2023-0{who}-01") for who in (1, 2, 3, 4)],
+        "flat_obs": [form(1, 1, 2, "2023-01-01"), form(4, 4, 2, "2023-04-01")],
+        "concept_name": [{"concept_id": 5, "name": "Flu", "locale_preferred": 1, "voided": 0}],
+        "patient_program": [
+            {**enrolment, "date_created": enrolled},
+            {**enrolment, "patient_id": 4, "program_id": 1, "date_created": at("2023-04-01")},
+        ],
+    }
+    refresh_docket(docket, records(**tables), warehouse, FIRST)
+    before = read_docket(docket, warehouse)
+
+    tables["patient_program"][0]["voided"] = 1
+    sources = records(
+        **tables,
+        program_voiding=[{**enrolment, "enrolment_created": enrolled, "date_voided": FIRST.stamp}],
+        patient_identifier=[identifier(2, 28, "2-2", "2023-04-15")],
+        obs=[observation(1, 4, 6042, "2023-04-15", encounter_id=3, value_coded=5)],
+    )
+    refresh_docket(docket, sources, warehouse, SECOND)
+    changes = changes_per_patient(docket, before, read_docket(docket, warehouse))
+    assert everything(changes.where("inserted + updated + deleted > 0")) == [
+        ("ovc_extract", 1, None, 0, 0, 0, 1),
+        ("patient_extract", 2, "22", 1, 0, 1, 0),
+        ("visit_extract", 2, "22", 1, 0, 1, 0),
+        ("visit_extract", 3, None, 1, 0, 1, 0),
+    ]
+
+
+def test_the_remaining_cohorts(spark, clinic, warehouse):
+    source_dir = clinic(
+        hiv_summary=[visit(1, 1), visit(2, 2, "2022-01-01")],
+        encounter=[
+            encounter(11, 1, 243, "2020-01-01"),
+            encounter(13, 3, 106, "2021-04-01", voided=1),
+            encounter(14, 4, 1, "2021-03-31"),
+            encounter(15, 5, 32, "2022-01-19", program_id=4),
+            encounter(16, 6, 32, "2022-01-20", program_id=4),
+        ],
+        obs=[observation(n, n, 6011, encounter_id=10 + n, obs_group_id=9) for n in (1, 3, 4)],
+        patient_program=[{"patient_id": 6, "program_id": 29, "voided": 0}],
+    )
+    assert everything(remaining_runbook_cohorts(spark, source_dir, warehouse.folder.path)) == [
+        ("adverse_events", 1),
+        ("adverse_events", 2),
+        ("allergies", 3),
+        ("art", 1),
+        ("art", 2),
+        ("gbv", 1),
+        ("mnch_art", 5),
+        ("mnch_patients", 6),
+        ("status", 2),
+    ]
+    assert values(read_cohort(warehouse, "status"), "person_id") == [2]
+
+
 def test_a_docket_last_built_for_another_month_is_not_patched(records, warehouse):
     docket = Docket("patients", PATIENTS, ())
     sources = records(hiv_summary=[visit(1, 1, "2023-02-20"), visit(2, 2, "2023-03-15")])

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from careloom.sources.catalog import SourceError, Sources
 from careloom.storage.scratch import scratch_folder
 from careloom.storage.table import BadKeyError, publish_split
-from careloom.tuning import MAX_PATCHES
+from careloom.tuning import MAX_PATCHES, SMALL_TABLE_BYTES
 from tests.clinic import at, frame, values
 
 
@@ -78,10 +78,33 @@ def test_a_patch_with_other_columns_is_refused(table, visits):
         table.upsert(visits((1, 10, "new")).drop("note"))
 
 
-def test_patches_are_folded_in_and_no_file_is_deleted(table, visits, tune):
+def test_patches_neither_read_nor_rewrite_the_table_under_them(spark, table, visits, tune):
     tune(MAX_PATCHES, 2)
+    base = table.versions()[0]
+    for file in Path(base.files.path).glob("*.parquet"):
+        file.write_text("deliberately corrupted for this test")
+    for _ in range(4):
+        table.replace(frame(spark, [(10,)], "patient long"), visits((1, 10, "new")))
+    assert [(version.follows, version.tier) for version in table.versions()] == [(0, 0), (1, 2)]
+
+
+def test_merged_patches_keep_all_their_removals(spark, table, visits, tune):
+    tune(MAX_PATCHES, 2)
+    table.upsert(visits((3, 40, "moved"), (1, 10, "first")))
+    table.replace(frame(spark, [(40,)], "patient long"), visits())
+    table.replace(frame(spark, [(30,)], "patient long"), visits((5, 30, "new")))
+    table.upsert(visits((1, 10, "second")))
+    assert len(table.versions()) == 2
+    assert contents(table) == [(1, 10, "second"), (2, 10, "old"), (5, 30, "new")]
+
+
+def test_large_patches_are_folded_in_and_no_file_is_deleted(table, visits, tune):
     table.upsert(visits((1, 10, "first")))
     table.upsert(visits((1, 10, "second")))
+    table.compact_if_due()
+    assert len(table.versions()) == 3
+    tune(SMALL_TABLE_BYTES, 0)
+    table.compact_if_due()
     assert len(table.versions()) == 1
     assert contents(table)[0] == (1, 10, "second")
     assert [Path(folder).is_dir() for folder in table.superseded()] == [True] * 3

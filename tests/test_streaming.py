@@ -1,6 +1,7 @@
 """Streams must end with the batch result, whatever the order, after a restart and a replay."""
 
 from collections import Counter
+from datetime import date
 from pathlib import Path
 from random import Random
 
@@ -11,6 +12,7 @@ from careloom.extracts.definition import Inputs
 from careloom.extracts.mother_child import INFANTS
 from careloom.extracts.patients import patient_roster
 from careloom.extracts.visits import VISITS
+from careloom.operators.skew import HotKeys
 from careloom.records.care_status import patient_care_status
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
@@ -20,7 +22,7 @@ from careloom.streaming import aggregates
 from careloom.streaming.extracts import follow_changes, follow_visits
 from careloom.streaming.runner import stream_table
 from tests.awkward import awkward_tables
-from tests.clinic import at, encounter, form, person, values, visit, write_table
+from tests.clinic import at, encounter, form, observation, person, values, visit, write_table
 from tests.comparing import assert_matches_sql
 
 
@@ -42,9 +44,11 @@ def run_with_a_crash(monkeypatch):
     """Stops a query after a batch is published but before Spark records it, then restarts it."""
 
     def crashing(write):
-        def run(*arguments):
-            write(*arguments)
-            raise RuntimeError("crash")
+        def run(table, *arguments):
+            written = write(table, *arguments)
+            if (table.folder / "stream_progress").exists():
+                raise RuntimeError("crash")
+            return written
 
         return run
 
@@ -80,6 +84,32 @@ def test_observation_groups(awkward_dir, statements, warehouse, deliver, run_wit
     assert_matches_sql(stored, statements.statement("pack_observations"), awkward_dir)
 
 
+def test_a_hot_group_is_packed_in_pieces(warehouse, deliver, as_if_large, monkeypatch):
+    split, split_keys = HotKeys.split, []
+
+    def watched_split(hot, rows, key):
+        split_keys.extend(row[0] for row in hot.keys.collect())
+        return split(hot, rows, key)
+
+    monkeypatch.setattr(HotKeys, "split", watched_split)
+    members = [observation(n, 1, n, obs_group_id=500, value_coded=7) for n in range(1, 13)]
+    obs = deliver("obs", members[::2], members[1::2])
+    aggregates.follow_obs_groups(obs, warehouse).awaitTermination()
+    expected = " ## ".join(f"!!{concept}=7!!" for concept in range(1, 13))
+    stored = aggregates.obs_group_table(warehouse).read()
+    assert values(stored, "members", "obs") == [(12, expected)]
+    assert split_keys == [500]
+
+
+def test_a_new_month_judges_everyone_again(spark, clinic, warehouse, deliver):
+    sites = Sources(spark, clinic())["site_location"]
+    for who, month in [(1, 4), (2, 12)]:
+        summary = deliver("hiv_summary", [visit(who, who)])
+        settings = Settings(as_of=date(2023, month, 1))
+        aggregates.follow_care_status(summary, sites, warehouse, settings).awaitTermination()
+    assert values(aggregates.care_status_table(warehouse).read(), "StatusAtCCC") == ["ltfu"] * 2
+
+
 def test_care_status(spark, awkward_dir, warehouse, deliver, run_with_a_crash):
     halves = shuffled_halves("hiv_summary")
     summary, sites = deliver("hiv_summary", *halves), Sources(spark, awkward_dir)["site_location"]
