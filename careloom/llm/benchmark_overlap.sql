@@ -1,14 +1,16 @@
 WITH texts AS (
     SELECT is_item, id,
            regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ), item_windows AS (
     SELECT id AS item_id, size, array_to_string(words[place : place + size - 1], ' ') AS phrase
     FROM (SELECT *, unnest(generate_series(1, len(words) - size + 1)) AS place
-          FROM (SELECT *, least(len(words), 13) AS size FROM texts WHERE is_item AND len(words) > 0))
+          FROM (SELECT *, least(len(words), 13) AS size
+                FROM texts WHERE is_item AND len(words) > 0))
 ), document_words AS (
     SELECT id AS doc_id, unnest(words) AS word, unnest(generate_series(1, len(words))) AS place
     FROM texts WHERE NOT is_item

@@ -217,7 +217,8 @@ class WindowSet:
         self, windows: _Windows, codes: np.ndarray, starts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Those of the places at which a window truly begins, and that window."""
-        found = windows.hashes.get_indexer(hash_windows(codes, starts, windows.length, windows.seed))
+        hashes = hash_windows(codes, starts, windows.length, windows.seed)
+        found = windows.hashes.get_indexer(hashes)
         starts, found = starts[found >= 0], found[found >= 0]
         verified = self._agree(codes, starts, windows.starts[found], windows.length)
         return starts[verified], found[verified]

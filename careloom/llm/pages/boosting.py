@@ -33,13 +33,13 @@ class BoostedTrees:
     trees: list[Tree]
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, n_trees: int = N_TREES) -> "BoostedTrees":
+    def fit(cls, features: np.ndarray, labels: np.ndarray) -> "BoostedTrees":
         """Fit each tree by a Newton step on the logistic loss that the earlier ones leave."""
         shares = np.linspace(0, 1, N_BINS)
         edges = np.quantile(features, shares, axis=1, method="lower").T
         bins = np.array([np.searchsorted(cuts, row) for cuts, row in zip(edges, features)])
         trees, log_odds = [], np.zeros(len(labels))
-        for _ in range(n_trees):
+        for _ in range(N_TREES):
             predicted = sigmoid(log_odds)
             trees.append(_grow(bins, edges, labels - predicted, predicted * (1 - predicted)))
             log_odds += trees[-1].predict(features)

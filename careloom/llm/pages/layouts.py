@@ -57,7 +57,7 @@ class Composer:
             lambda: f"<table><tr>{self._several(lambda: self._kept('td', 1, 5))}</tr></table>",
             lambda: f"<section>{self._several(lambda: self._kept(paragraph, 5, 90))}</section>",
             lambda: self._advert() if self._style != "bare" else "",
-            lambda: self._random.choice([self._sidebar, self._comments, self._form, self._footer])(),
+            self._random.choice([self._sidebar, self._comments, self._form, self._footer]),
         ]
         weights = [12, 4, 2, 1, 1, 0.5, 0.5, 1, 0.7 * (self._style != "bare")]
         chosen = self._random.choices(pieces, weights, k=self._random.randrange(12))
@@ -86,7 +86,8 @@ class Composer:
         return self._part("form", f"{self._block('p', 3, 20)}<label>{self._text(1, 3)}</label>")
 
     def _advert(self) -> str:
-        return self._part("advert", self._random.choice([self._text(2, 25), self._block("p", 2, 40)]))
+        text = self._random.choice([self._text(2, 25), self._block("p", 2, 40)])
+        return self._part("advert", text)
 
     def _notice(self) -> str:
         return self._part("notice", self._block("p", 8, 50))

@@ -71,7 +71,8 @@ MAILBOX = "[A-Za-z0-9._%+-]"
 OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)?"
 NUMBER_START, NUMBER_END = r"(?=[0-9(])(?<![\w+./-])", r"(?![\w/-]|\.[0-9])"
 NAME_WORD = r"\p{Lu}\p{Ll}{1,20}(?:['-]?\p{Lu}\p{Ll}{1,20})?(?![\p{L}\p{N}@])"
-HEXTET = "[0-9A-Fa-f]{1,4}"
+PHONE_GROUPING = r"^(?:\(|\d{3}([.-])\d{3}\1\d{4}$|0\d[ .]\d\d[ .])"
+HEX = "[0-9A-Fa-f]{1,4}"
 SPELLED_AT, SPELLED_DOT = r" ?[(\[]at[)\]] ?", r"(?:\.| ?[(\[]dot[)\]] ?| dot )"
 MONTH = _one_of(lists.MONTHS)
 
@@ -119,7 +120,7 @@ KINDS = (
         rf"{NUMBER_START}(?:0[1-9](?:[ .][0-9]{{2}}){{4}}"
         rf"|(?:\([0-9]{{2,5}}\) ?|[0-9]{{2,5}}[ .-])?[0-9]{{3,4}}[ .-][0-9]{{3,8}}){NUMBER_END}",
         DIGIT,
-        lambda value: F.when(value.rlike(r"^(?:\(|\d{3}([.-])\d{3}\1\d{4}$|0\d[ .]\d\d[ .])"), True),
+        lambda value: F.when(value.rlike(PHONE_GROUPING), True),
         lists.PHONE_CUES,
     ),
     Kind(
@@ -139,7 +140,7 @@ KINDS = (
     ),
     Kind(
         "ipv6",
-        rf"(?<![\w:]){HEXTET}(?:(?::{HEXTET}){{7}}|(?::{HEXTET}){{0,5}}:(?::{HEXTET}){{1,6}})(?!:?\w)",
+        rf"(?<![\w:]){HEX}(?:(?::{HEX}){{7}}|(?::{HEX}){{0,5}}:(?::{HEX}){{1,6}})(?!:?\w)",
         ":",
         lambda value: value.rlike("^[23][0-9A-Fa-f]{3}:"),
         lists.NETWORK_CUES,

@@ -4,7 +4,8 @@ WITH texts AS (
            count(DISTINCT coalesce(text, '')) OVER (PARTITION BY source) AS host_docs
     FROM documents
 ), windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER ahead || ' ' || lead(word, 2) OVER ahead AS phrase
+    SELECT doc_id, place,
+           word || ' ' || lead(word) OVER ahead || ' ' || lead(word, 2) OVER ahead AS phrase
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place)
 ), repeats AS (
@@ -14,11 +15,13 @@ WITH texts AS (
     GROUP BY doc_id
 ), lines AS (
     SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n_words,
-           regexp_replace(regexp_replace(lower(line), '[^\pL\pM\pN]+', '', 'g'), '\pN+', '0', 'g') AS normal
+           regexp_replace(regexp_replace(lower(line), '[^\pL\pM\pN]+', '', 'g'),
+                          '\pN+', '0', 'g') AS normal
     FROM (SELECT doc_id, source, host_docs, md5(text) AS version,
                  unnest(string_split(text, chr(10))) AS line FROM texts)
 ), by_line AS (
-    SELECT doc_id, count(*) FILTER (n_words > 0) - count(DISTINCT line) FILTER (n_words > 0) AS n_dup_lines,
+    SELECT doc_id,
+           count(*) FILTER (n_words > 0) - count(DISTINCT line) FILTER (n_words > 0) AS n_dup_lines,
            count(*) FILTER (frequent) AS n_removed_lines,
            coalesce(sum(n_words) FILTER (frequent), 0)::BIGINT AS n_removed_words
     FROM (SELECT *, normal <> '' AND count(DISTINCT version) OVER (PARTITION BY source, normal)

@@ -31,7 +31,8 @@ FALSE_DISCOVERY_RATE = 0.05
 # A p-value is rounded up to one of this many steps for each power of ten.
 STEPS_PER_DECADE, SMALLEST_P = 10, 1e-15
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+SECRET_NAMES = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = rf"""(?i)({SECRET_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 # The forms that are reported whatever the tests say, each with the check that a match must pass.
 FORMS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "assign": (ASSIGNMENT, lambda value: F.length(F.regexp_extract(value, ASSIGNMENT, 2)) >= 6),

@@ -94,8 +94,8 @@ def training_set(
     graded = labels.select(F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade"))
     chosen = bounded_sample(graded.where("id IS NOT NULL AND grade >= 0"), sample_rows, "id")
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "id").groupBy("text").agg(F.max("grade").alias("grade"))
-    sample = stage(sample, "toxicity-sample")
+    sample = texts.join(F.broadcast(chosen), "id")
+    sample = stage(sample.groupBy("text").agg(F.max("grade").alias("grade")), "toxicity-sample")
     features = _screen(sample, max_features)
 
     def values_by_row(texts: pa.Array) -> dict:

@@ -28,9 +28,10 @@ LAYOUTS = {
         <section id=comments><article><p>{OTHER} {OTHER} {OTHER}</article></section></main>
         <form><p>Sign up for our letter<input></form><footer><p>{OTHER}</footer>""",
     "names": f"""<div class=cookieBanner><p>{OTHER}</div><div id=menu>{LINKS}</div>
-        <div class="layout with-sidebar"><div class=blog-post>{BODY}<div class=ad-slot>Buy</div></div>
+        <div class="layout with-sidebar"><div class=blog-post>{BODY}
+        <div class=ad-slot>Buy</div></div>
         <div class=sidebar-right><p>{OTHER}</div></div><div id=footer>All rights reserved</div>""",
-    "table": f"""<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}</table><div>All rights reserved</div>""",
+    "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}</table><div>All rights reserved</div>",
     "bare": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>All rights reserved</div>",
     "in_a_form": f"<form><nav>{LINKS}</nav><article>{BODY}</article><footer>Bye</footer></form>",
     "in_the_body": f"<body><nav>{LINKS}</nav>{BODY}<footer>All rights reserved</footer>",
@@ -103,9 +104,9 @@ def test_given_texts_teach_the_model(spark):
 def test_odd_deep_and_long_pages(spark, model):
     pages = [None, "", f"<nav>{LINKS}</nav>", "<article><p>😀", "<article><p>😀"]
     pages += [f"{'<div>' * 3000}<article>{BODY}", f"<article>{f'<p>{FIRST}' * 3000}"]
-    rows = frame(spark, [(n, page, 0) for n, page in enumerate(pages)], "n int, html string, TEXT int")
+    rows = [(n, page, 0) for n, page in enumerate(pages)]
     expected = ["", "", "", "😀", "😀", ARTICLE, "\n\n".join([FIRST] * 3000)]
-    result = extract_main_text(rows, model)
+    result = extract_main_text(frame(spark, rows, "n int, html string, TEXT int"), model)
     assert [row[2:] for row in in_order(result)] == [(text, len(text)) for text in expected]
 
 

@@ -80,13 +80,14 @@ def test_votes_add_what_no_pattern_proves_and_spare_lookalikes(documents):
 
 
 def test_redaction_joins_overlaps_and_keeps_all_else(documents, classifier):
-    texts = ["﻿😀 a@b.org﻿é 1.2.3.4", "x 1.2.3.4@b.org y", None, ""]
+    texts = ["\ufeff😀 a@b.org\ufeffé 1.2.3.4", "x 1.2.3.4@b.org y", None, ""]
     rows = in_order(redact_personal_data(documents(texts), classifier))
-    assert [row.text for row in rows] == ["﻿😀 [EMAIL]﻿é [IP]", "x [EMAIL] y", None, ""]
+    assert [row.text for row in rows] == ["\ufeff😀 [EMAIL]\ufeffé [IP]", "x [EMAIL] y", None, ""]
 
 
 def test_very_long_runs_and_very_many_spans(documents, classifier):
-    runs = ["7" * 200_000, "1 " * 100_000, "a" * 200_000 + " @ (", "+1" + "-" * 200_000, "a:" * 9999]
+    runs = ["7" * 200_000, "1 " * 100_000, "a" * 200_000 + " @ (", "+1" + "-" * 200_000]
+    runs += ["a:" * 100_000, "A" * 200_000 + " an Other"]
     texts = [*runs, "a@b" + ".c" * 100_000, "é a@b.org " * 20_000]
     rows = in_order(redact_personal_data(documents(texts), classifier))
     assert [row.text for row in rows] == [*runs, "[EMAIL]", "é [EMAIL] " * 20_000]

@@ -12,7 +12,8 @@ HOSTED = "doc_id long, text string, source string"
 
 def test_the_measures_of_worked_examples(documents):
     texts = ["a b c a b c d", "x x x x", "é#😀\n \né#😀\n \n<b>", None, "A b c a b c"]
-    assert [row[1:] for row in in_order(judge_quality(documents(texts))[["doc_id", *MEASURES]])] == [
+    measured = judge_quality(documents(texts)).select("doc_id", *MEASURES)
+    assert [row[1:] for row in in_order(measured)] == [
         (7, 7, 0, 0, 6),
         (4, 4, 0, 0, 4),
         (3, 9, 4, 1, 0),
@@ -33,7 +34,10 @@ def test_the_limits_on_length_and_repetition(documents):
 def test_a_line_goes_only_on_the_host_that_repeats_it(spark, request, size):
     request.getfixturevalue(size)
     hosts = ["six"] * 6 + ["five"] * 5 + [None] * 12
-    rows = [(n, f"{prose(60, n)}\n---\nPage {n}, ALL rights{'.' * n}", h) for n, h in enumerate(hosts)]
+    rows = [
+        (n, f"{prose(60, n)}\n---\nPage {n}, ALL rights{'.' * n}", host)
+        for n, host in enumerate(hosts)
+    ]
     texts = [row.text for row in in_order(filter_by_quality(frame(spark, rows, HOSTED)))]
     assert texts == [text if host == "five" else f"{prose(60, n)}\n---" for n, text, host in rows]
 

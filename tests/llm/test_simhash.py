@@ -76,4 +76,5 @@ def test_the_groups_of_the_sample(spark, sample_dir):
     texts = column_of(sample_dir, "documents", "text")
     assert [row.fingerprint for row in rows] == [f"{plain_fingerprint(t):016x}" for t in texts]
     codes = np.array([int(row.fingerprint, 16) for row in rows], np.uint64)
-    assert [row.component_id for row in rows] == [rows[n].doc_id for n in plain_components(codes, 2)]
+    expected = [rows[n].doc_id for n in plain_components(codes, 2)]
+    assert [row.component_id for row in rows] == expected

@@ -1,5 +1,7 @@
 """Ordinal regression and the grading of toxicity. The rude words here are made up."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -65,9 +67,8 @@ def test_held_out_accuracy_on_the_sample(spark, larger_sample_dir):
     model = training_set(docs, labels.where(~held_out)).graded_by_markers(3).fit()
     truth = labels.where(held_out).selectExpr("doc_id", "toxic = 1 AS truth")
     scored = score_toxicity(docs.join(truth, "doc_id"), model)
-    counts = {(row[0], row[1]): row[2] for row in scored.groupBy("truth", "toxic").count().collect()}
-    assert counts[True, True] >= 9 * counts.get((True, False), 0)
-    assert counts[True, True] >= 9 * counts.get((False, True), 0)
+    counts = Counter(map(tuple, scored.select("truth", "toxic").collect()))
+    assert counts[True, True] >= 9 * max(counts[True, False], counts[False, True], 1)
 
 
 def test_every_document_of_the_sample_is_graded(spark, sample_dir):
