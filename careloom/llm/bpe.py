@@ -19,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from careloom.llm.arrays import offsets_of, ranges
 from careloom.llm.frames import text_of, with_fields
@@ -32,6 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A worker remembers the ids of this many merged pre-tokens, if they are no longer than this.
 REMEMBERED, REMEMBERED_BYTES = 400_000, 64
 
+ENCODED_FIELDS = "token_ids array<int>, n_tokens long"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -62,67 +65,89 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -
 
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD.
     """
-    spark = docs.sparkSession
-    codec = spark.sparkContext.broadcast(Encoder(vocabulary))
-
-    def encode_batch(texts: pa.Array) -> dict:
-        ids = codec.value.encode(texts)
-        return {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
-
-    function = batch_function(spark, encode_batch, "token_ids array<int>, n_tokens long")
-    return with_fields(docs, function(text_of(text_col).cast("binary")))
+    return _apply(docs, vocabulary, _encoded, ENCODED_FIELDS, text_of(text_col).cast("binary"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids") -> DataFrame:
     """Add the ``decoded`` bytes of each list of ids: null for a null list or an unknown id."""
-    spark = rows.sparkSession
-    tokens = spark.sparkContext.broadcast(_tokens_by_id(vocabulary))
+    return _apply(rows, vocabulary, _decoded, "decoded binary", F.col(ids_col))
 
-    def decode_batch(lists: pa.ListArray) -> dict:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        pieces = tokens.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens.value))))
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        grouped = pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null())
-        return {"decoded": pc.binary_join(grouped, b"")}
 
-    return with_fields(rows, batch_function(spark, decode_batch, "decoded binary")(ids_col))
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -> DataFrame:
+    """Do :func:`encode` and then :func:`decode` in one Python worker instead of two.
+
+    Also adds ``id_bytes``, the ids as little-endian unsigned 32-bit integers.
+    """
+    fields = f"{ENCODED_FIELDS}, decoded binary, id_bytes binary"
+    return _apply(docs, vocabulary, _there_and_back, fields, text_of(text_col).cast("binary"))
+
+
+def _apply(
+    rows: DataFrame, vocabulary: Vocabulary, work: Callable[..., dict], fields: str, column: Column
+) -> DataFrame:
+    codec = rows.sparkSession.sparkContext.broadcast(Codec(vocabulary))
+    function = batch_function(rows.sparkSession, lambda batch: work(codec.value, batch), fields)
+    return with_fields(rows, function(column))
+
 
+def _encoded(codec: "Codec", texts: pa.BinaryArray) -> dict:
+    ids = codec.encode(texts)
+    return {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
 
-class Encoder:
-    """Encodes batches of texts."""
+
+def _decoded(codec: "Codec", ids: pa.ListArray) -> dict:
+    return {"decoded": codec.decode(ids)}
+
+
+def _there_and_back(codec: "Codec", texts: pa.BinaryArray) -> dict:
+    encoded = _encoded(codec, texts)
+    packed = [ids.values.to_numpy().astype("<u4").tobytes() for ids in encoded["token_ids"]]
+    return {**encoded, **_decoded(codec, encoded["token_ids"]), "id_bytes": packed}
+
+
+class Codec:
+    """Encodes and decodes batches."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._ranks = vocabulary.ranks
         self._splitter = regex.compile(vocabulary.pattern)
-        tokens = pa.array(list(self._ranks), pa.binary())
-        self._perfect_hash = PerfectHash(tokens)
-        by_slot = np.argsort(self._perfect_hash.slots(tokens))
-        self._slot_tokens = tokens.take(by_slot)
+        by_id = {rank: token for token, rank in self._ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(vocabulary.size)), pa.binary())
+        keys = pa.array(self._ranks.keys(), pa.binary())
+        self._perfect_hash = PerfectHash(keys)
+        by_slot = np.argsort(self._perfect_hash.slots(keys))
         self._slot_ids = np.fromiter(self._ranks.values(), np.int32)[by_slot]
 
     def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
         """The ids of each text."""
         split = (self._splitter.findall(text.as_py().decode(errors="replace")) for text in texts)
-        pre_tokens = pa.array(split, pa.list_(pa.binary()), size=len(texts))
-        coded = pre_tokens.flatten().dictionary_encode()
+        pre_tokens = [pa.array(pieces, pa.binary()) for pieces in split]
+        coded = pa.concat_arrays(pre_tokens).dictionary_encode()
         ids, starts, lengths = self._resolve(coded.dictionary)
         codes = coded.indices.to_numpy()
-        offsets = offsets_of(lengths[codes])[pre_tokens.offsets.to_numpy()]
+        offsets = offsets_of(lengths[codes])[offsets_of([len(each) for each in pre_tokens])]
         return pa.ListArray.from_arrays(offsets, ids[ranges(starts[codes], lengths[codes])])
 
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
+
     def _resolve(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and the start and length of each pre-token's stretch in it."""
-        slots = self._perfect_hash.slots(pre_tokens)
-        missed = pc.not_equal(self._slot_tokens.take(slots), pre_tokens)
+        whole = self._slot_ids[self._perfect_hash.slots(pre_tokens)]
+        missed = pc.not_equal(self._tokens.take(whole), pre_tokens)
         merged = [
             self._remembered(piece) if len(piece) <= REMEMBERED_BYTES else self._merge(piece)
             for piece in pre_tokens.filter(missed).to_numpy(zero_copy_only=False)
         ]
         missed = missed.to_numpy(zero_copy_only=False)
-        starts, lengths = np.arange(len(slots)), np.ones(len(slots), np.int64)
+        starts, lengths = np.arange(len(whole)), np.ones(len(whole), np.int64)
         lengths[missed] = np.fromiter(map(len, merged), np.int64) // 4
-        starts[missed] = len(slots) + offsets_of(lengths[missed])[:-1]
-        ids = np.concatenate([self._slot_ids[slots], np.frombuffer(b"".join(merged), np.int32)])
+        starts[missed] = len(whole) + offsets_of(lengths[missed])[:-1]
+        ids = np.concatenate([whole, np.frombuffer(b"".join(merged), np.int32)])
         return ids, starts, lengths
 
     @cached_property
@@ -159,8 +184,3 @@ class Encoder:
             ids.append(rank_of(piece[start : after[start]]))
             start = after[start]
         return ids.tobytes()
-
-
-def _tokens_by_id(vocabulary: Vocabulary) -> pa.BinaryArray:
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    return pa.array([tokens.get(rank) for rank in range(vocabulary.size)], pa.binary())

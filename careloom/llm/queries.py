@@ -6,9 +6,7 @@ that two runs can be compared cheaply.
 """
 
 from collections.abc import Iterable
-from hashlib import sha256
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,6 @@ from careloom.llm.quality_rules import MEASURES, judge_quality
 from careloom.llm.secret_scan import FORMS, find_secrets
 from careloom.llm.simhash import near_duplicate_groups
 from careloom.llm.tables import read_table, read_texts
-from careloom.llm.workers import batch_function
 from careloom.storage.scratch import scratch_folder
 
 SEQUENCE_LENGTH = 2048
@@ -53,17 +50,10 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the bytes."""
-
-    def digest_ids(lists: pa.ListArray) -> dict:
-        digests = [sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
-        return {"digest": pa.array(digests, pa.string())}
-
-    vocabulary = bpe.Vocabulary.load()
-    digest = batch_function(spark, digest_ids, "digest string")
-    return bpe.decode(bpe.encode(read_texts(spark, source_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(read_texts(spark, source_dir), bpe.Vocabulary.load()).select(
         "doc_id",
         "n_tokens",
-        digest("token_ids")["digest"].alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from careloom.llm.bpe import SPLIT_PATTERN, Encoder, Vocabulary, decode, encode
+from careloom.llm.bpe import SPLIT_PATTERN, Codec, Vocabulary, decode, encode
 from careloom.llm.perfect_hash import PerfectHash
 from careloom.llm.queries import token_round_trip
 from tests.llm.corpus import ODD_TEXTS, column_of, frame, in_order, prose
@@ -24,7 +24,7 @@ def expected_ids(vocabulary):
 
 @pytest.fixture(scope="module")
 def encoder(vocabulary):
-    return Encoder(vocabulary)
+    return Codec(vocabulary)
 
 
 @settings(deadline=None)
@@ -35,7 +35,7 @@ def test_the_hash_is_minimal_and_perfect(keys):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text("ae1 \n\t'slé. \x1c"), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text("ae1 \n\t'slé.\xa0\x1c"), min_size=1, max_size=5))
 def test_any_text_gets_the_ids_of_the_library(encoder, expected_ids, texts):
     assert encoder.encode(pa.array(texts, pa.binary())).to_pylist() == [*map(expected_ids, texts)]
 
@@ -49,7 +49,7 @@ def test_odd_and_long_texts_come_back(documents, vocabulary, expected_ids):
 
 def test_a_whole_pre_token_needs_no_chain_of_merges():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256, b"aa": 257}
-    ids = Encoder(Vocabulary(ranks)).encode(pa.array([b"abc", b"abcd", b"aaa"]))
+    ids = Codec(Vocabulary(ranks)).encode(pa.array([b"abc", b"abcd", b"aaa"]))
     assert ids.to_pylist() == [[256], [97, 98, 99, 100], [257, 97]]
 
 
