@@ -39,8 +39,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, and whether they decode to its text. A null text has no ids."""
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, bpe.Vocabulary.load())
     round_trip = F.col("decoded") == text_of("text").cast("binary")
     return decoded.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))
 
