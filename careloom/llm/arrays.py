@@ -37,6 +37,28 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct hash, in order of the hashes, and each hash's rank among those.
+
+    Sorting values is several times faster than sorting places by them. So each place rides in the
+    low bits of its hash, and a merge sort puts right the very few that this leaves out of order.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = np.bitwise_and(tagged, low_bits, out=tagged).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    ranks = np.empty(len(hashes), np.int32)
+    ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return order[is_new], ranks
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probability for some log-odds."""
     return 0.5 + 0.5 * np.tanh(log_odds / 2)

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from careloom.llm.arrays import hash_strings, scramble
+from careloom.llm.arrays import MIXERS, distinct_hashes, hash_strings
 from careloom.llm.words import NOT_SPACE, SplitTexts
 
 EMPTY_HISTORY = 0
@@ -23,7 +23,7 @@ class Smoothing:
     """How much probability a history seen ``c`` times leaves to the shorter one.
 
     ``P(w | h) = (c(hw) + m * P(w | shorter h)) / (c(h) + m)``. This is Witten-Bell smoothing with
-    the number ``m`` of distinct successors estimated by Heaps' law, as ``scale * c(h) ** exponent``.
+    the number ``m`` of distinct successors estimated by Heaps' law: ``scale * c(h) ** exponent``.
     It sums to one for any ``m``, and needs no grouping by history, which common words would skew.
     """
 
@@ -38,7 +38,8 @@ class Smoothing:
 class NGrams:
     """The tokens of some texts on one tape, and the distinct n-grams in them, shortest first.
 
-    N-gram 0 is the empty one, and n-gram ``1 + t`` is the token ``t`` alone.
+    N-gram 0 is the empty one, and n-gram ``1 + t`` is the token ``t`` alone. The ``keys`` are
+    hashes, of which exactly those of single tokens are odd.
     """
 
     def __init__(self, texts: pa.Array, order: int) -> None:
@@ -50,7 +51,7 @@ class NGrams:
         places = np.arange(len(self.tape)) - np.repeat(self.text_starts, self.lengths)
 
         # No word is empty, so the hash of the empty string is free for the end token.
-        token_keys = np.append(hash_strings(words.vocabulary), hash_strings(pa.array([b""])))
+        token_keys = np.append(hash_strings(words.vocabulary), hash_strings(pa.array([b""]))) | 1
         self.keys = np.insert(token_keys, 0, 0)
         self.last_token = np.arange(-1, self.end_token + 1, dtype=np.int32)
         self.history = self.shorter = np.full(len(self.keys), EMPTY_HISTORY, np.int32)
@@ -59,6 +60,10 @@ class NGrams:
         for length in range(2, order + 1):
             self._add_level(np.flatnonzero(places >= length - 2), token_keys)
 
+    def by_key(self) -> np.ndarray:
+        """The n-grams in the order of their keys. Those of each length above one are so already."""
+        return np.argsort(self.keys, kind="stable")
+
     def counts(self, chosen_texts: np.ndarray) -> np.ndarray:
         """How often each n-gram occurs in the chosen texts. The empty one counts the tokens."""
         chosen = np.repeat(chosen_texts, self.lengths)
@@ -72,14 +77,19 @@ class NGrams:
 
     def _add_level(self, ends: np.ndarray, token_keys: np.ndarray) -> None:
         previous, first = self._ending_at[-1], len(self.keys)
-        labels, inverse = np.unique(_label(previous[ends - 1], self.tape[ends]), return_inverse=True)
-        history, token = (labels >> 32).astype(np.int32), labels.astype(np.int32)
-        shorter, ending_at = np.empty_like(history), np.zeros_like(previous)
-        shorter[inverse], ending_at[ends] = previous[ends], first + inverse
-        self.keys = np.append(self.keys, scramble(scramble(self.keys[history]) + token_keys[token]))
-        self.last_token = np.append(self.last_token, token)
-        self.history = np.append(self.history, history)
-        self.shorter = np.append(self.shorter, shorter)
+        histories, tokens = previous[ends - 1], self.tape[ends]
+        keys = self.keys[histories]
+        keys ^= keys >> 29
+        keys *= MIXERS[0]
+        keys += token_keys[tokens]
+        keys &= ~np.uint64(1)
+        chosen, ranks = distinct_hashes(keys)
+        ending_at = np.zeros_like(previous)
+        ending_at[ends] = first + ranks
+        self.keys = np.append(self.keys, keys[chosen])
+        self.last_token = np.append(self.last_token, tokens[chosen])
+        self.history = np.append(self.history, histories[chosen])
+        self.shorter = np.append(self.shorter, previous[ends[chosen]])
         self.levels.append(slice(first, len(self.keys)))
         self._ending_at.append(ending_at)
 
@@ -144,4 +154,5 @@ class BackoffAutomaton:
 
 
 def _label(states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return states.astype(np.int64) << 32 | tokens
+    """A different number for each pair, spread out so that a hash table has few collisions."""
+    return (states.astype(np.int64) << 32 | tokens).view(np.uint64) * MIXERS[0]

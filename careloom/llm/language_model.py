@@ -4,7 +4,7 @@ The model has every n-gram of the training texts, unpruned, and so is never in o
 Brants et al., "Large language models in machine translation" (2007), texts are scored in blocks.
 Each block sends out its distinct n-grams with its own training counts, and gets back their counts
 in the whole corpus. From these it builds the states and arcs that its texts can reach, and
-traverses them. N-grams are known across blocks by 64-bit hashes.
+traverses them. N-grams are known across blocks by 63-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -16,16 +16,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.arrays import hash_strings, scramble
+from careloom.llm.arrays import scramble
 from careloom.llm.backoff import EMPTY_HISTORY, BackoffAutomaton, NGrams, Smoothing
 from careloom.llm.tallies import BITS_PER_ROUND, SLICE_FIELDS, Exchange, totals_in
-from careloom.llm.words import NOT_SPACE, SplitTexts
 from careloom.llm.workers import gathered, prepare_workers
 
 ORDER = 3
 BLOCK_BYTES = 7 << 20
-# A meeting of the exchange adds up the n-grams of about this many tokens.
-MEETING_TOKENS = 1_500_000
 
 SCORE_FIELDS = (
     "held_out boolean, n_tokens long, n_known long, train_tokens long,"
@@ -69,8 +66,9 @@ def score_texts(
         F.ifnull(held_out, F.lit(False)).alias("held_out"),
         F.col(text_col).alias("text"),
     )
-    n_tokens, n_distinct = _corpus_size(rows)
-    n_meetings = max(n_tokens / MEETING_TOKENS, spark.sparkContext.defaultParallelism, 2)
+    # With as many meetings as blocks, each adds up about as many n-grams as a block has.
+    n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_meetings = max(n_bytes / block_bytes, spark.sparkContext.defaultParallelism, 2)
     exchange = Exchange(ceil(log2(n_meetings)), bits_per_round)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +76,7 @@ def score_texts(
             texts = _unpacked(block["content"])
             ngrams = NGrams(texts["text"], order)
             counts = ngrams.counts(~texts["held_out"].to_numpy(zero_copy_only=False))
-            by_key = np.argsort(ngrams.keys)
+            by_key = ngrams.by_key()
             slices = exchange.slices(block["block"], ngrams.keys[by_key], counts[by_key])
             yield from slices.to_batches()
 
@@ -86,7 +84,7 @@ def score_texts(
         texts = _unpacked(block["content"][0].as_py())
         ngrams = NGrams(texts["text"], order)
         counts = np.empty(len(ngrams.keys), np.int64)
-        counts[np.argsort(ngrams.keys)] = totals_in(answers)
+        counts[ngrams.by_key()], n_distinct = totals_in(answers)
         automaton = BackoffAutomaton(ngrams, counts, n_distinct, smoothing)
         return pa.table(
             {
@@ -108,25 +106,6 @@ def score_texts(
     return scores.select(F.col("id").alias(id_col), *scores.columns[1:], perplexity)
 
 
-def _corpus_size(rows: DataFrame) -> tuple[int, int]:
-    """The number of words in all texts, and of distinct tokens in the training texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            training = ~batch["held_out"].to_numpy(zero_copy_only=False)
-            words = SplitTexts(batch["text"], NOT_SPACE).words()
-            seen = np.zeros(len(words.vocabulary), bool)
-            seen[words.codes[np.repeat(training, words.counts)]] = True
-            end = pa.array([b""] * int(training.any()), words.vocabulary.type)
-            keys = hash_strings(pa.concat_arrays([words.vocabulary.filter(seen), end]))
-            yield pa.record_batch({"n": [len(words.codes)], "keys": [keys.view(np.int64)]})
-
-    counted = rows.mapInArrow(count, "n long, keys array<long>")
-    tokens = counted.select("n", F.posexplode_outer("keys").alias("place", "key"))
-    n_words = F.expr("zeroifnull(sum(n) FILTER (WHERE zeroifnull(place) = 0))")
-    return tuple(tokens.agg(n_words, F.count_distinct("key")).first())
-
-
 def _blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
     """The rows in compressed blocks, shuffled once for both of their readers.
 

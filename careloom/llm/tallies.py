@@ -18,10 +18,10 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from careloom.llm.arrays import offsets_of
+from careloom.llm.arrays import distinct_hashes, offsets_of
 
-SLICE_FIELDS = "meeting long, sender long, keys binary, counts binary"
-ANSWER_FIELDS = "meeting long, sender long, totals binary"
+SLICE_FIELDS = "meeting long, sender long, first_key long, gaps binary, counts binary"
+ANSWER_FIELDS = "meeting long, sender long, totals binary, n_odd long"
 # A sender makes at most 2 ** 13 slices.
 BITS_PER_ROUND = 13
 
@@ -37,16 +37,19 @@ class Exchange:
     def slices(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """Cut a sender's sorted keys for this round. Senders must be spread over their low bits."""
         n_rounds = ceil(self.total_bits / self.bits_per_round)
-        key_bits = self.total_bits * self.round // n_rounds
-        sender_bits = self.total_bits - key_bits
-        prefixes = (keys >> (64 - key_bits)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(prefixes, prepend=-1))
-        gaps = (np.diff(part, prepend=np.uint64(0)) for part in np.split(keys, starts[1:]))
+        settled, key_bits = (self.total_bits * r // n_rounds for r in (self.round - 1, self.round))
+        sender_bits, n_slices = self.total_bits - key_bits, 1 << key_bits - settled
+        # After the first round a sender is a meeting, whose name begins with its keys' prefix.
+        first = (sender >> self.total_bits - settled) * n_slices if settled else 0
+        prefixes = first + np.arange(n_slices)
+        starts = np.searchsorted(keys, prefixes.view(np.uint64) << 64 - key_bits)
+        parts = np.split(keys, starts[1:])
         return pa.table(
             {
-                "meeting": prefixes[starts] << sender_bits | sender % (1 << sender_bits),
-                "sender": np.full(len(starts), sender),
-                "keys": _compress(gaps),
+                "meeting": prefixes << sender_bits | sender % (1 << sender_bits),
+                "sender": np.full(n_slices, sender),
+                "first_key": np.array([part[:1].sum() for part in parts]).view(np.int64),
+                "gaps": _compress(np.diff(part, prepend=part[:1]) for part in parts),
                 "counts": _compress(np.split(counts, starts[1:])),
             }
         )
@@ -55,7 +58,7 @@ class Exchange:
         """For each slice, the totals of its keys over all senders. See :func:`totals_in`."""
         meetings = slices.groupBy("meeting")
         if self.round * self.bits_per_round >= self.total_bits:
-            return meetings.applyInArrow(lambda met: _Meeting(met).answer(), ANSWER_FIELDS)
+            return meetings.applyInArrow(_add_up, ANSWER_FIELDS)
 
         onward = Exchange(self.total_bits, self.bits_per_round, self.round + 1)
 
@@ -64,49 +67,69 @@ class Exchange:
             return onward.slices(met["meeting"][0].as_py(), meeting.keys, meeting.counts())
 
         def relay(met: pa.Table, answers: pa.Table) -> pa.Table:
-            return _Meeting(met).answer(totals_in(answers))
+            return _Meeting(met).answer(*totals_in(answers))
 
         answers = onward.answers(meetings.applyInArrow(forward, SLICE_FIELDS))
         return meetings.cogroup(answers.groupBy("sender")).applyInArrow(relay, ANSWER_FIELDS)
 
 
-def totals_in(answers: pa.Table) -> np.ndarray:
-    """The totals in all answers to one sender, in the order of its sorted keys."""
-    return np.concatenate(_expand(answers.sort_by("meeting")["totals"])).view(np.int64)
+def totals_in(answers: pa.Table) -> tuple[np.ndarray, int]:
+    """The totals in all answers to one sender, in the order of its sorted keys.
+
+    With them comes the number of distinct odd keys that any sender has counted. A caller can thus
+    learn how many keys of one sort there are by making just those odd.
+    """
+    totals = np.concatenate(_expand(answers.sort_by("meeting")["totals"]))
+    return totals.view(np.int64), answers["n_odd"].to_numpy().sum()
+
+
+def _add_up(slices: pa.Table) -> pa.Table:
+    meeting = _Meeting(slices)
+    totals = meeting.counts()
+    return meeting.answer(totals, np.count_nonzero(meeting.keys[totals > 0] & 1))
 
 
 class _Meeting:
     """The slices that meet in one group."""
 
     def __init__(self, slices: pa.Table) -> None:
-        parts = [np.cumsum(gaps) for gaps in _expand(slices["keys"])]
+        first_keys = slices["first_key"].to_numpy().view(np.uint64)
+        parts = [first + gaps.cumsum() for first, gaps in zip(first_keys, _expand(slices["gaps"]))]
         self._slices, self._offsets = slices, offsets_of([len(part) for part in parts])
-        self.keys, self._places = np.unique(np.concatenate(parts), return_inverse=True)
+        keys = np.concatenate(parts)
+        chosen, self._places = distinct_hashes(keys)
+        self.keys = keys[chosen]
 
     def counts(self) -> np.ndarray:
         totals = np.zeros(len(self.keys), np.uint64)
         np.add.at(totals, self._places, np.concatenate(_expand(self._slices["counts"])))
         return totals
 
-    def answer(self, totals: np.ndarray | None = None) -> pa.Table:
-        totals = self.counts() if totals is None else totals
+    def answer(self, totals: np.ndarray, n_odd: int) -> pa.Table:
         parts = np.split(totals[self._places], self._offsets[1:-1])
-        return self._slices.select(["meeting", "sender"]).append_column("totals", _compress(parts))
+        addresses = {name: self._slices[name] for name in ("meeting", "sender")}
+        return pa.table({**addresses, "totals": _compress(parts), "n_odd": [n_odd] * len(parts)})
 
 
 def _compress(parts: Iterable[np.ndarray]) -> pa.BinaryArray:
-    """Compress arrays of 64-bit integers by byte plane, so that their zero bytes cost nothing."""
+    """Compress arrays of 64-bit integers byte plane by byte plane, leaving out the empty planes."""
     compressor, compressed = zstandard.ZstdCompressor(level=1), []
     for part in parts:
-        stream, pieces = compressor.compressobj(size=part.nbytes), []
-        for plane in part.view(np.uint8).reshape(-1, 8).T:
-            pieces.append(stream.compress(plane.tobytes()))
+        n_planes = int(part.max(initial=0)).bit_length() // 8 + 1
+        planes = part.view(np.uint8).reshape(-1, 8).T[:n_planes]
+        stream, pieces = compressor.compressobj(size=planes.size), [bytes([len(planes)])]
+        for plane in planes:
+            pieces.append(stream.compress(np.ascontiguousarray(plane)))
             pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         compressed.append(b"".join([*pieces, stream.flush()]))
     return pa.array(compressed, pa.binary())
 
 
 def _expand(compressed: pa.ChunkedArray) -> list[np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(decompress(part), np.uint8) for part in compressed.to_pylist())
-    return [each.reshape(8, -1).T.flatten().view(np.uint64) for each in planes]
+    decompressor, parts = zstandard.ZstdDecompressor(), []
+    for content in compressed.to_pylist():
+        planes = np.frombuffer(decompressor.decompress(content[1:]), np.uint8)
+        parts.append(np.zeros(len(planes) // content[0], np.uint64))
+        for place, plane in enumerate(planes.reshape(content[0], -1)):
+            parts[-1].view(np.uint8)[place::8] = plane
+    return parts
