@@ -106,6 +106,10 @@ def describe(forest: Forest) -> dict[str, np.ndarray]:
         "content": named_content & ~in_furniture,
     }
 
+    # A header within the article holds its headline. Any other is the site's.
+    header = tags["header"] & ~is_text | forest.each(lambda node: "header" in node.tokens, bool)
+    within_content = forest.above(sum(marks.values()))[parent] > 0
+
     n_siblings = forest.among_children(np.ones(len(parent)))[parent]
     chars_before = np.cumsum(chars * is_text) - chars * is_text
     return {
@@ -117,7 +121,8 @@ def describe(forest: Forest) -> dict[str, np.ndarray]:
         "named_furniture": named_furniture,
         "named_content": named_content,
         "in_furniture": in_furniture,
-        "in_header": forest.above(tags["header"] & ~is_text),
+        "in_header": forest.above(header),
+        "in_site_header": forest.above(header & ~within_content & ~named_content),
         "chars": chars,
         "n_blocks": n_blocks,
         "density": prose / forest.below(np.ones(len(parent))),

@@ -34,6 +34,7 @@ class Composer:
 
     def _page(self) -> str:
         column = self._article() + self._maybe(self._comments) + self._maybe(self._form, 0.2)
+        column += self._maybe(self._teasers, 0.2)
         if self._random.random() < 0.5:
             column = self._part("column", self._maybe(self._menu, 0.3) + column)
         middle = [column, self._maybe(self._sidebar), self._maybe(self._advert)]
@@ -46,8 +47,11 @@ class Composer:
     def _article(self) -> str:
         paragraph = self._random.choice(["p", "p", "p", "div"])
         headline = self._maybe(lambda: self._kept("h1", 2, 12), 0.85)
-        if self._style == "tags" and self._random.random() < 0.3:
-            headline = f"<header>{headline}</header>"
+        headline = headline or self._maybe(lambda: self._kept("h2", 2, 12))
+        if self._style != "bare" and self._random.random() < 0.3:
+            tag = "header" if self._style == "tags" else "div"
+            name = self._random.choice(["", "post-header"])
+            headline = f'<{tag} class="{name}">{headline}</{tag}>'
         pieces = [
             lambda: self._kept(paragraph, 15, 150),
             lambda: self._kept(paragraph, 1, 15),
@@ -61,15 +65,19 @@ class Composer:
         ]
         weights = [12, 4, 2, 1, 1, 0.5, 0.5, 1, 0.7 * (self._style != "bare")]
         chosen = self._random.choices(pieces, weights, k=self._random.randrange(12))
-        body = self._kept(paragraph, 3, 150) + "".join(piece() for piece in chosen)
+        opening = self._kept(paragraph, 1, self._random.choice([12, 150]))
+        body = opening + "".join(piece() for piece in chosen)
         if self._random.random() < 0.3:
             name = self._random.choice(["", "text", "post-body"]) * (self._style != "bare")
             body = f'<div class="{name}">{body}</div>'
+        if self._style != "bare" and self._random.random() < 0.1:
+            return headline + body
         return self._part("article", headline + body)
 
     def _header(self) -> str:
         title = self._block(self._random.choice(["h1", "div", "p"]), 1, 6)
-        return self._part("header", title + self._maybe(self._menu))
+        motto = self._maybe(lambda: self._block("p", 3, 40))
+        return self._part("header", title + motto + self._maybe(self._menu))
 
     def _menu(self) -> str:
         return self._part("menu", self._links(2))
@@ -78,6 +86,15 @@ class Composer:
         teaser = self._maybe(lambda: self._block("p", 5, 60))
         return self._part("sidebar", self._block("h3", 1, 3) + teaser + self._links(9))
 
+    def _teasers(self) -> str:
+        tag = "article" if self._style == "tags" else "div"
+
+        def teaser() -> str:
+            title = f'<h3><a href="/">{self._text(2, 9)}</a></h3>'
+            return f"<{tag}>{title}{self._block('p', 5, 25)}</{tag}>"
+
+        return f"<div>{self._block('h3', 1, 3)}{self._several(teaser)}</div>"
+
     def _footer(self) -> str:
         text = self._random.choice([self._text(3, 30), self._block("p", 3, 30)])
         return self._part("footer", text + self._maybe(lambda: self._links(2)))

@@ -37,6 +37,7 @@ LAYOUTS = {
     "in_the_body": f"<body><nav>{LINKS}</nav>{BODY}<footer>All rights reserved</footer>",
     "with_teasers": f"""<main><article>{BODY}</article><div><h3>More</h3>
         <article><h3><a href=/c>Next</a></h3><p>{prose(12, 4)}</article></div></main>""",
+    "long_header": f"<div id=header><h1>Site</h1><p>{OTHER * 4}</div><div class=post>{BODY}</div>",
     "alone": BODY,
 }
 
