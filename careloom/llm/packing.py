@@ -7,7 +7,7 @@ size, so nothing is shuffled. A pool of a few thousand sequences leaves almost n
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from careloom.llm.arrays import offsets_of, ranges
 from careloom.llm.bpe import Vocabulary
-from careloom.llm.frames import text_of, with_fields
-from careloom.llm.workers import batch_function, gathered, prepare_workers
+from careloom.llm.frames import text_of
+from careloom.llm.workers import gathered, prepare_workers
 
 POOL_TOKENS = 4 << 20
 
@@ -37,6 +37,11 @@ class Layout:
         if self.length < 1 or not 0 <= self.pad_id < self.n_ids:
             raise ValueError("A layout needs a positive length and a padding id below n_ids")
 
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, length: int) -> "Layout":
+        """The layout that pads with the end-of-text id, the first after the vocabulary's own."""
+        return cls(length, pad_id=vocabulary.size, n_ids=vocabulary.size + 1)
+
     @property
     def dtype(self) -> np.dtype:
         """Ids and positions are little-endian and unsigned: 16 bits if they fit, otherwise 32."""
@@ -47,28 +52,6 @@ class Layout:
         return np.frombuffer(b"".join(column.to_pylist()), self.dtype).reshape(-1, self.length)
 
 
-def tokenize(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -> DataFrame:
-    """Add each text's ``token_ids``, closed by the end-of-text id ``vocabulary.size``.
-
-    The ids are those of :func:`careloom.llm.bpe.encode`, from the compiled ``tiktoken`` library.
-    """
-    spark, end = docs.sparkSession, np.array([vocabulary.size], np.uint32)
-    encoding = spark.sparkContext.broadcast(
-        tiktoken.Encoding(
-            "corpus", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
-        )
-    )
-
-    def tokenize_batch(texts: pa.Array) -> dict:
-        encode = encoding.value.encode_to_numpy
-        ids = [np.append(encode(text.as_py(), disallowed_special=()), end) for text in texts]
-        offsets = offsets_of([len(row) for row in ids])
-        return {"token_ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids).view(np.int32))}
-
-    function = batch_function(spark, tokenize_batch, "token_ids array<int>")
-    return with_fields(docs, function(F.make_valid_utf8(text_of(text_col))))
-
-
 def pack(
     docs: DataFrame,
     layout: Layout,
@@ -87,30 +70,68 @@ def pack(
     A null or empty list gives no segment. Repeated rows are each packed, a null document id stays
     null, and other columns are left out. An id that the layout cannot hold is an error.
     """
+    rows = docs.select(F.col(id_col), F.col(ids_col).cast("array<int>"))
+    return _pack(rows, lambda ids: ids, layout, pool_tokens)
+
+
+def pack_texts(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    length: int,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    pool_tokens: int = POOL_TOKENS,
+) -> DataFrame:
+    """Tokenize and :func:`pack` in one pass, in the :meth:`Layout.of` the vocabulary.
+
+    The ids are those of :func:`careloom.llm.bpe.encode`, from the compiled ``tiktoken`` library.
+    Each text is closed by the end-of-text id, so a null or empty one is that token alone.
+    """
+    layout = Layout.of(vocabulary, length)
+    end = np.array([layout.pad_id], np.uint32)
+    encoding = tiktoken.Encoding(
+        "corpus", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
+    shared = docs.sparkSession.sparkContext.broadcast(encoding)
+
+    def tokenize(texts: pa.Array) -> pa.ListArray:
+        encode = shared.value.encode_to_numpy
+        ids = [np.append(encode(text.as_py(), disallowed_special=()), end) for text in texts]
+        offsets = offsets_of([len(row) for row in ids])
+        return pa.ListArray.from_arrays(offsets, np.concatenate(ids).view(np.int32))
+
+    rows = docs.select(F.col(id_col), F.make_valid_utf8(text_of(text_col)))
+    return _pack(rows, tokenize, layout, pool_tokens)
+
+
+def write_packed(sequences: DataFrame, path: str) -> DataFrame:
+    """Write packed sequences to a new Parquet folder, and return what was written."""
+    sequences.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return sequences.sparkSession.read.schema(sequences.schema).parquet(path)
+
+
+def _pack(
+    rows: DataFrame, to_ids: Callable[[pa.Array], pa.ListArray], layout: Layout, pool_tokens: int
+) -> DataFrame:
+    """Pack rows of a document's id and whatever ``to_ids`` turns into its tokens."""
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << 32
-        for pool in gathered(batches, 4 * pool_tokens):
+        tokenized = (pa.record_batch({"id": b["id"], "tokens": to_ids(b["body"])}) for b in batches)
+        for pool in gathered(tokenized, 4 * pool_tokens):
             sequences = _pack_pool(pool, layout, next_id)
             next_id += len(sequences)
             yield sequences
 
-    prepare_workers(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(ids_col).cast("array<int>").alias("tokens"))
-    return rows.mapInArrow(
+    prepare_workers(rows.sparkSession)
+    return rows.toDF("id", "body").mapInArrow(
         pack_partition,
         "sequence_id long, n_tokens int, input_ids binary, position_ids binary,"
         f" cu_seqlens array<int>, doc_ids array<{rows.dtypes[0][1]}>, doc_offsets array<long>",
     )
 
 
-def write_packed(docs: DataFrame, layout: Layout, path: str, **options: str | int) -> DataFrame:
-    """Write the result of :func:`pack` to a new Parquet folder, and return what was written."""
-    sequences = pack(docs, layout, **options)
-    sequences.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return docs.sparkSession.read.schema(sequences.schema).parquet(path)
-
-
 class CapacityTree:
     """The open sequences by the room left in them.
 

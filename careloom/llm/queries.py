@@ -29,10 +29,9 @@ N_FOLDS, HELD_OUT_FOLD = 7, 2
 
 def packed_sequences(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
     """Write all documents as packed training sequences to ``path``, or else to scratch space."""
-    vocabulary = bpe.Vocabulary.load()
-    layout = packing.Layout(SEQUENCE_LENGTH, pad_id=vocabulary.size, n_ids=vocabulary.size + 1)
-    tokenized = packing.tokenize(read_texts(spark, source_dir), vocabulary)
-    return packing.write_packed(tokenized, layout, path or scratch_folder(spark, "packed").path)
+    docs = read_texts(spark, source_dir)
+    sequences = packing.pack_texts(docs, bpe.Vocabulary.load(), SEQUENCE_LENGTH)
+    return packing.write_packed(sequences, path or scratch_folder(spark, "packed").path)
 
 
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:

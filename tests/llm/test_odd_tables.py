@@ -30,8 +30,7 @@ def round_trip(docs):
 
 
 def packed_segments(docs):
-    tokenized = packing.tokenize(docs, bpe.Vocabulary.load())
-    return packing.pack(tokenized, packing.Layout(512, 0, 60_000)).select(F.explode("doc_ids"))
+    return packing.pack_texts(docs, bpe.Vocabulary.load(), 512).select(F.explode("doc_ids"))
 
 
 def scored(docs):

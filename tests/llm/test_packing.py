@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from careloom.llm import bpe
-from careloom.llm.packing import Layout, best_fit_decreasing, pack, tokenize
+from careloom.llm.packing import Layout, best_fit_decreasing, pack, pack_texts
 from careloom.llm.queries import SEQUENCE_LENGTH, packed_sequences
 from tests.llm.corpus import ODD_TEXTS, column_of, frame, in_order
 
@@ -86,13 +86,14 @@ def test_an_id_beyond_the_layout_is_refused(spark):
 def test_tokenizing_agrees_with_the_encoder(documents, vocabulary):
     docs = documents([*ODD_TEXTS, "<|endoftext|>"])
     expected = [[*row.token_ids, vocabulary.size] for row in in_order(bpe.encode(docs, vocabulary))]
-    assert [row.token_ids for row in in_order(tokenize(docs, vocabulary))] == expected
+    unpacked = unpack(pack_texts(docs, vocabulary, 32), Layout.of(vocabulary, 32))
+    assert unpacked == dict(enumerate(expected))
 
 
 def test_the_written_sample_decodes_to_its_texts(spark, sample_dir, vocabulary, tmp_path):
     packed_sequences(spark, sample_dir, path := str(tmp_path / "packed"))
     written = spark.read.parquet(path)
-    docs = unpack(written, Layout(SEQUENCE_LENGTH, vocabulary.size, vocabulary.size + 1))
+    docs = unpack(written, Layout.of(vocabulary, SEQUENCE_LENGTH))
     tokens = {rank: token for token, rank in vocabulary.ranks.items()}
     texts = [b"".join(map(tokens.get, docs[doc][:-1])).decode() for doc in sorted(docs)]
     assert texts == column_of(sample_dir, "documents", "text")
