@@ -1,4 +1,4 @@
-"""NumPy helpers for ragged arrays, hashes and probabilities."""
+"""NumPy helpers for ragged arrays and hashes."""
 
 import numpy as np
 import pyarrow as pa
@@ -57,13 +57,3 @@ def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ranks = np.empty(len(hashes), np.int32)
     ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
     return order[is_new], ranks
-
-
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    """The probability for some log-odds."""
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
-def logit(probability: np.ndarray) -> np.ndarray:
-    """The log-odds of a probability."""
-    return np.log(probability / (1 - probability))

@@ -30,7 +30,8 @@ from careloom.storage.scratch import stage
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
-PART_BYTES = 8 << 20
+# The index of a part takes about ten times this much memory in each worker.
+PART_BYTES = 32 << 20
 
 RESULTS = ("n_words", "n_hit", "item_ids", "hit_spans", "contaminated")
 SCAN_FIELDS = (

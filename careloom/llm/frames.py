@@ -65,10 +65,11 @@ def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -
 
 
 def bounded_sample(rows: DataFrame, size: int, key: str) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash of ``key``, so the same ones in every run."""
+    """At most ``size`` distinct rows, chosen by a hash of ``key``, so the same in every run."""
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 53)) / (1 << 53)
     # Thinning first keeps each task from contributing ``size`` rows of its own.
-    return rows.where(draw < 2 * size / max(rows.count(), 1)).orderBy(draw).limit(size)
+    thinned = rows.where(draw < 2 * size / max(rows.count(), 1))
+    return thinned.distinct().orderBy(draw).limit(size)
 
 
 def _neutral_names(rows: DataFrame) -> list[str]:

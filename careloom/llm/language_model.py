@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from careloom.llm.arrays import scramble
 from careloom.llm.backoff import EMPTY_HISTORY, BackoffAutomaton, NGrams, Smoothing
-from careloom.llm.tallies import BITS_PER_ROUND, SLICE_FIELDS, Exchange, totals_in
+from careloom.llm.tallies import BITS_PER_HOP, SLICE_FIELDS, Exchange, totals_in
 from careloom.llm.workers import gathered, prepare_workers
 
 ORDER = 3
@@ -39,7 +39,7 @@ def score_texts(
     order: int = ORDER,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
-    bits_per_round: int = BITS_PER_ROUND,
+    bits_per_hop: int = BITS_PER_HOP,
 ) -> DataFrame:
     """Learn from the documents that are not ``held_out``, and score all of them.
 
@@ -55,7 +55,7 @@ def score_texts(
 
     Args:
         block_bytes: How much text a task scores at a time. It changes no result.
-        bits_per_round: See :class:`careloom.llm.tallies.Exchange`. It changes no result.
+        bits_per_hop: See :class:`careloom.llm.tallies.Exchange`. It changes no result.
     """
     if order < 1:
         raise ValueError("The order must be at least 1")
@@ -69,7 +69,7 @@ def score_texts(
     # With as many meetings as blocks, each adds up about as many n-grams as a block has.
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_meetings = max(n_bytes / block_bytes, spark.sparkContext.defaultParallelism, 2)
-    exchange = Exchange(ceil(log2(n_meetings)), bits_per_round)
+    exchange = Exchange(ceil(log2(n_meetings)), bits_per_hop)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_pylist()):
@@ -98,7 +98,7 @@ def score_texts(
             }
         )
 
-    blocks = _blocks(rows, block_bytes)
+    blocks = text_blocks(rows, block_bytes)
     answers = exchange.answers(blocks.mapInArrow(ask, SLICE_FIELDS))
     paired = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
     scores = paired.applyInArrow(score, f"id {rows.dtypes[0][1]}, {SCORE_FIELDS}")
@@ -106,7 +106,7 @@ def score_texts(
     return scores.select(F.col("id").alias(id_col), *scores.columns[1:], perplexity)
 
 
-def _blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
+def text_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
     """The rows in compressed blocks, shuffled once for both of their readers.
 
     Sorting makes a task that is run again, after the loss of an executor, cut the same blocks.

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from careloom.llm.arrays import sigmoid
+from careloom.llm.odds import sigmoid
 
 STEPS, STEP_SIZE = 600, 1.0
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from careloom.llm.arrays import sigmoid
+from careloom.llm.odds import sigmoid
 
 N_TREES, DEPTH, N_BINS = 40, 5, 32
 LEARNING_RATE, RIDGE = 0.4, 1.0

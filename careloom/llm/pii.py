@@ -16,8 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.arrays import logit, sigmoid
 from careloom.llm.frames import bring_back, set_aside, text_of, with_fields
+from careloom.llm.odds import logit, sigmoid
 from careloom.llm.pii_kinds import KINDS, LABELERS, SHAPES, Kind
 from careloom.llm.spans import find_matches, finding, kind_in_brackets, replace_spans, tidy_findings
 from careloom.llm.weak_supervision import estimate_reliabilities, fit_logistic
@@ -86,13 +86,13 @@ def find_personal_data(
     """
     classifier = classifier or fit_classifier(docs, text_col=text_col)
 
-    def judge(kind: Kind, match: Column) -> Column:
+    def assess(kind: Kind, match: Column) -> Column:
         base = kind.well_formed(match["value"]) if kind.base else F.lit(False)
         score = classifier.probability(kind, match)
         return finding(match, KINDS.index(kind), F.lit(kind.name), base, score)
 
     accepted = F.filter(
-        _candidates(text_of(text_col), judge),
+        _candidates(text_of(text_col), assess),
         lambda span: span["base"] | (span["score"] >= min_probability),
     )
     return with_fields(docs, F.struct(tidy_findings(accepted).alias("pii_spans")))

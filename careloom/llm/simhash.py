@@ -29,6 +29,8 @@ from careloom.storage.scratch import stage
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
+# So many bits can be counted in 16-bit sums.
+HASHES_AT_ONCE = 65_535
 CELL_SIZE = 500_000
 # This bounds the broadcast upper levels, at about 40 bytes a cell. Beyond it the cells grow.
 MAX_CELLS = 1 << 20
@@ -43,7 +45,10 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     shingles = zip(*(words[step:] for step in range(min(shingle_words, len(words)))))
     hashes = np.fromiter((xxh64_intdigest(b" ".join(each), SEED) for each in shingles), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+    votes = np.zeros(64, np.int64)
+    for first in range(0, len(hashes), HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 

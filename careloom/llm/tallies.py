@@ -23,26 +23,26 @@ from careloom.llm.arrays import distinct_hashes, offsets_of
 SLICE_FIELDS = "meeting long, sender long, first_key long, gaps binary, counts binary"
 ANSWER_FIELDS = "meeting long, sender long, totals binary, n_odd long"
 # A sender makes at most 2 ** 13 slices.
-BITS_PER_ROUND = 13
+BITS_PER_HOP = 13
 
 
 @dataclass(frozen=True)
 class Exchange:
-    """Routes slices to ``2 ** total_bits`` meetings, each round by more of their keys' bits."""
+    """Routes slices to ``2 ** total_bits`` meetings, each hop by more of their keys' bits."""
 
     total_bits: int
-    bits_per_round: int = BITS_PER_ROUND
-    round: int = 1
+    bits_per_hop: int = BITS_PER_HOP
+    hop: int = 1
 
     def slices(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """Cut a sender's sorted keys for this round. Senders must be spread over their low bits."""
-        n_rounds = ceil(self.total_bits / self.bits_per_round)
-        settled, key_bits = (self.total_bits * r // n_rounds for r in (self.round - 1, self.round))
-        sender_bits, n_slices = self.total_bits - key_bits, 1 << key_bits - settled
-        # After the first round a sender is a meeting, whose name begins with its keys' prefix.
-        first = (sender >> self.total_bits - settled) * n_slices if settled else 0
+        """Cut a sender's sorted keys for this hop. Senders must be spread over their low bits."""
+        n_hops = ceil(self.total_bits / self.bits_per_hop)
+        settled, key_bits = (self.total_bits * h // n_hops for h in (self.hop - 1, self.hop))
+        sender_bits, n_slices = self.total_bits - key_bits, 1 << (key_bits - settled)
+        # After the first hop a sender is a meeting, whose name begins with its keys' prefix.
+        first = (sender >> (self.total_bits - settled)) * n_slices if settled else 0
         prefixes = first + np.arange(n_slices)
-        starts = np.searchsorted(keys, prefixes.view(np.uint64) << 64 - key_bits)
+        starts = np.searchsorted(keys, prefixes.view(np.uint64) << (64 - key_bits))
         parts = np.split(keys, starts[1:])
         return pa.table(
             {
@@ -57,10 +57,10 @@ class Exchange:
     def answers(self, slices: DataFrame) -> DataFrame:
         """For each slice, the totals of its keys over all senders. See :func:`totals_in`."""
         meetings = slices.groupBy("meeting")
-        if self.round * self.bits_per_round >= self.total_bits:
+        if self.hop * self.bits_per_hop >= self.total_bits:
             return meetings.applyInArrow(_add_up, ANSWER_FIELDS)
 
-        onward = Exchange(self.total_bits, self.bits_per_round, self.round + 1)
+        onward = Exchange(self.total_bits, self.bits_per_hop, self.hop + 1)
 
         def forward(met: pa.Table) -> pa.Table:
             meeting = _Meeting(met)

@@ -6,7 +6,7 @@ that of the corpus. A vote is 1 for, -1 against, and 0 where the labeler abstain
 
 import numpy as np
 
-from careloom.llm.arrays import logit, sigmoid
+from careloom.llm.odds import logit, sigmoid
 
 # Before any evidence, a labeler is taken to have been right this often in this many votes.
 PRIOR_RELIABILITY, PRIOR_VOTES = 0.9, 20

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careloom.llm.backoff import BackoffAutomaton, NGrams, Smoothing
-from careloom.llm.language_model import score_texts
+from careloom.llm.language_model import score_texts, text_blocks
 from careloom.llm.queries import language_model_scores
 from tests.llm.corpus import ODD_TEXTS, column_of, frame, in_order, prose
 
@@ -49,13 +49,13 @@ def plain_scores(texts: list, held_out: list[bool], order: int) -> list:
     ]
 
 
-@pytest.mark.parametrize(("order", "bits_per_round"), [(1, 13), (2, 13), (3, 1), (5, 2)])
-def test_scores_of_odd_texts_in_any_number_of_rounds(documents, order, bits_per_round):
+@pytest.mark.parametrize(("order", "bits_per_hop"), [(1, 13), (2, 13), (3, 1), (5, 2)])
+def test_scores_of_odd_texts_in_any_number_of_hops(documents, order, bits_per_hop):
     draw = random.Random(order)
     texts = ODD_TEXTS + [" ".join(draw.choices("abcdE", k=n * n)) for n in range(30)]
     texts.append(prose(30_000, 1))
     scores = score_texts(
-        documents(texts), F.col("doc_id") % 3 == 1, order=order, bits_per_round=bits_per_round
+        documents(texts), F.col("doc_id") % 3 == 1, order=order, bits_per_hop=bits_per_hop
     )
     expected = plain_scores(texts, [n % 3 == 1 for n in range(len(texts))], order)
     assert [row[1:7] for row in in_order(scores)] == expected
@@ -90,6 +90,12 @@ def test_repeated_rows_and_null_ids_each_count(spark):
     assert [(row.held_out, row.train_tokens) for row in rows] == [(False, 6)] * 3
 
 
+def test_a_task_that_is_run_again_cuts_the_same_blocks(spark):
+    rows, schema = [(n, prose(20, n)) for n in range(50)], "id long, text string"
+    first, again = (frame(spark, each, schema).coalesce(1) for each in (rows, rows[::-1]))
+    assert text_blocks(first, 1).collect() == text_blocks(again, 1).collect()
+
+
 def test_the_scores_of_the_sample(spark, sample_dir):
     rows = in_order(language_model_scores(spark, sample_dir))
     held_out = [zlib.crc32(str(row.doc_id).encode()) % 7 == 2 for row in rows]

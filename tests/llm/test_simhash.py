@@ -48,6 +48,10 @@ def test_the_fingerprint_is_the_majority_of_each_bit(text):
     assert fingerprint(text.encode()) % (1 << 64) == plain_fingerprint(text)
 
 
+def test_no_count_overflows_in_a_very_long_text():
+    assert fingerprint(b"again " * 200_000) == fingerprint(b"again again again")
+
+
 @pytest.mark.parametrize("max_distance", [0, 2, 5])
 def test_the_index_finds_exactly_the_near_codes(max_distance):
     codes = np.sort(clustered_codes(1))
