@@ -172,25 +172,25 @@ def write_export(
     is_extract = isinstance(source, Extract)
     provenance = Provenance(sources, settings, source.all_reads if is_extract else ())
 
-    def published(extract: Extract) -> DataFrame | None:
-        table = extract.table(warehouse)
-        return table.read() if provenance.is_current(extract, table) else None
+    def is_published(extract: Extract) -> bool:
+        return provenance.is_current(extract, extract.table(warehouse))
 
-    def whole_or_batch() -> DataFrame:
-        if not is_extract or batch is None:
-            return source.rows(sources, settings)
-        return rows_for_batch(source, sources, settings, batch, by_patient=bool(export.place))
+    def patients() -> DataFrame:
+        if is_published(PATIENTS):
+            return PATIENTS.table(warehouse).read()
+        return patient_roster(Inputs(sources, settings))
 
-    upload = Upload(
-        sources["site_location"],
-        lambda: published(PATIENTS) or patient_roster(Inputs(sources, settings)),
-        None if batch is None else [batch],
-        variants,
-        lambda: sources.hot(source.sited_by),
-    )
     if not enabled:
         extract = no_rows(sources.spark, source.layout)
+    elif is_extract and is_published(source):
+        extract = source.table(warehouse).read()
+    elif is_extract and batch is not None:
+        extract = rows_for_batch(source, sources, settings, batch, by_patient=bool(export.place))
     else:
-        extract = is_extract and published(source) or whole_or_batch()
+        extract = source.rows(sources, settings)
+    batches = None if batch is None else [batch]
+    upload = Upload(
+        sources["site_location"], patients, batches, variants, lambda: sources.hot(source.sited_by)
+    )
     rows = export.rows(extract, upload).drop(BATCH)
     return warehouse.deliver(rows, export.folder(warehouse, batch)).select(*export.core)

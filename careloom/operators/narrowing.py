@@ -3,11 +3,13 @@
 Both ways may let other rows through, so the join that follows still decides the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careloom.functions.literals import sql
 from careloom.operators.sizing import is_small, stage_if_large
 from careloom.tuning import FILTER_WORDS
 
@@ -35,20 +37,22 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bloom), is_set, "left_semi")
 
 
-def key_ranges(keys: DataFrame) -> list[tuple[int, int]]:
-    """A few ranges that cover one column of integers and leave out the widest gaps between them."""
-    (key,) = keys.columns
-    bounds = (F.min(key).alias("low"), F.max(key).alias("high"))
-    first, last = keys.agg(*bounds).first()
-    if first is None:
+def key_ranges(keys: DataFrame) -> list[tuple]:
+    """A few ranges that cover one column of integers or days, leaving out the widest gaps."""
+    ((key, kind),) = keys.dtypes
+    number = f"unix_date({key})" if kind == "date" else key
+    width = keys.selectExpr(f"(max({number}) - min({number})) DIV {RANGE_BUCKETS} + 1").first()[0]
+    if width is None:
         return []
-    bucket = F.expr(f"{key} DIV {(last - first) // RANGE_BUCKETS + 1}")
-    filled = sorted(keys.dropna().groupBy(bucket).agg(*bounds).select("low", "high").collect())
+    buckets = keys.dropna().groupBy(F.expr(f"{number} DIV {width}"))
+    filled = sorted(buckets.agg(F.min(key).alias("low"), F.max(key).alias("high")).collect())
     gaps = [(before.high, after.low) for before, after in zip(filled, filled[1:])]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
-    return list(zip([first, *(end for _, end in widest)], [*(start for start, _ in widest), last]))
+    edges = [filled[0].low, *chain(*widest), filled[-1].high]
+    return list(zip(edges[::2], edges[1::2]))
 
 
-def in_ranges(column: str, ranges: Sequence[tuple[int, int]]) -> str:
+def in_ranges(column: str, ranges: Iterable[tuple]) -> str:
     """A condition in SQL by which Parquet skips most of a table that is ordered by the column."""
-    return " OR ".join(f"{column} BETWEEN {low} AND {high}" for low, high in ranges) or "false"
+    tests = (f"{column} BETWEEN {sql(low)} AND {sql(high)}" for low, high in ranges)
+    return " OR ".join(tests) or "false"

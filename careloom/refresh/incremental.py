@@ -110,8 +110,8 @@ def refresh_extract(
     watch, table = WATCHES[extract.name], extract.table(warehouse)
     feeds = extract_feeds(extract, sources)
     tags = {"lookups": Provenance(sources, settings, extract.all_reads).lookups(extract)}
-    last = {}
-    if table.exists() and table.tags().get("lookups") in (None, tags["lookups"]):
+    last, built_with = {}, {version.tags.get("lookups") for version in table.versions()}
+    if built_with and built_with <= {None, tags["lookups"]}:
         tables = [feed.table for feed in feeds]
         last = warehouse.run_log.last_source_marks(extract.table_version, tables)
 

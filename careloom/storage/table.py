@@ -137,9 +137,9 @@ class Table:
         version = self._next_version(schema)
         replace(version, location=posixpath.relpath(files.path, version.folder.path)).commit()
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, tags: Tags | None = None) -> DataFrame:
         """Merge rows in by key, each replacing a stored row whole, and return them as written."""
-        return self._patch(rows)
+        return self._patch(rows, tags=tags)
 
     def replace(self, groups: DataFrame, rows: DataFrame, tags: Tags | None = None) -> None:
         """Remove all stored rows that match the one-column ``groups``, and add ``rows``.

@@ -1,8 +1,8 @@
 """Tables that follow from a running aggregate of a stream.
 
-Where a key's aggregate has a fixed size, Spark combines each batch before the shuffle and keeps one
-state row per key. It passes on only the keys that a batch has touched, and those are patched into
-the table. A packed group has no fixed size, so its members are kept in a table instead.
+The care status keeps one row of Spark state for each patient. Observation groups and daily counts
+would make that state grow for good, as no row is ever too late. They are kept in sorted tables
+instead, of which a batch reads only the stretches that it touches.
 """
 
 from collections.abc import Mapping
@@ -41,7 +41,7 @@ def obs_group_table(warehouse: Warehouse) -> Table:
 
 def daily_queue_table(warehouse: Warehouse) -> Table:
     """The table that ``follow_covid_changes`` keeps."""
-    return warehouse.table("daily_covid_changes", ["person_id", "change_date"])
+    return warehouse.table("daily_covid_changes", ["person_id", "change_date"], ["change_date"])
 
 
 def follow_care_status(
@@ -73,7 +73,7 @@ def follow_care_status(
     def statuses(rows: DataFrame) -> DataFrame:
         return classify(rows, site_location, settings).select(*STATUS_COLUMNS, "FirstVisit")
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         touched = visits.upsert(batch)
         table.replace(touched.selectExpr("person_id AS PatientPK"), statuses(touched), judged_by)
 
@@ -96,7 +96,7 @@ def follow_obs_groups(
     table, arriving = obs_group_table(warehouse), group_members(obs)
     members = warehouse.table("obs_group_members", ["obs_id"], order=["obs_group_id"])
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         touched = members.upsert(batch).select("obs_group_id").distinct()
         nearby = members.read().where(in_ranges("obs_group_id", key_ranges(touched)))
         table.upsert(pack_members(stage_if_large(rows_with_key(nearby, touched), "members")))
@@ -120,14 +120,26 @@ def follow_covid_changes(
     """
     table = daily_queue_table(warehouse)
     arriving = sources.replacing(**streams)
-    daily = (
-        union_all(*(feed.changes(arriving) for feed in REASONS.values()))
-        .groupBy("person_id", F.expr("CAST(changed_at AS DATE) AS change_date"))
-        .agg(F.count("*").alias("changes"), F.max("changed_at").alias("last_change_at"))
+    changes = union_all(*(feed.changes(arriving) for feed in REASONS.values())).selectExpr(
+        "person_id",
+        "CAST(changed_at AS DATE) AS change_date",
+        "1L AS changes",
+        "changed_at AS last_change_at",
     )
     made_up = broadcast_if_small(stage(made_up_persons(sources["person"]), "test-patients"))
 
-    def apply(batch: DataFrame) -> None:
-        table.upsert(batch.join(made_up, "person_id", "left_anti"))
-
-    return keep_current(daily, table, dict(daily.dtypes), apply, trigger)
+    def per_day(rows: DataFrame) -> DataFrame:
+        totals = F.sum("changes").alias("changes"), F.max("last_change_at").alias("last_change_at")
+        return rows.groupBy(*table.key).agg(*totals)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        # Adding is not safe to repeat, so the write carries the number of its batch.
+        applied = {"batch": str(number)}
+        if table.tags() == applied:
+            return
+        new = stage(per_day(batch).join(made_up, "person_id", "left_anti"), "changes")
+        nearby = table.read().where(in_ranges("change_date", key_ranges(new.select("change_date"))))
+        earlier = nearby.join(broadcast_if_small(new), table.key, "left_semi")
+        table.upsert(per_day(new.unionByName(earlier)), applied)
+
+    return keep_current(changes, table, dict(changes.dtypes), apply, trigger)

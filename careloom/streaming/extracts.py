@@ -33,7 +33,7 @@ def follow_visits(
     """
     table = VISITS.table(warehouse)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         affected = prefilter(patients, batch.selectExpr("person_id AS PatientPK"))
         nearby = _about_encounters(sources, batch.select("encounter_id"))
         table.upsert(VISITS.rows(nearby.replacing(hiv_summary=batch), settings, affected))
@@ -63,7 +63,7 @@ def follow_changes(
     if not table.exists():
         extract.publish(sources, warehouse, settings, master and master.read())
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         persons = stage(batch.select("person_id").distinct(), "due")
         ranges = key_ranges(persons)
         nearby = sources.relisted().where(**{n: in_ranges(k, ranges) for n, k in by_person.items()})

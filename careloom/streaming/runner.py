@@ -25,10 +25,10 @@ def keep_current(
     stream: DataFrame,
     table: Table,
     columns: Mapping[str, str],
-    apply: Callable[[DataFrame], object],
+    apply: Callable[[DataFrame, int], None],
     trigger: Mapping = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Start a query that hands each batch of new or updated rows to ``apply``.
+    """Start a query that hands each batch of new or updated rows, and its number, to ``apply``.
 
     Progress is recorded beside the table, so a new query resumes where the last one stopped. Spark
     may replay the last batch; ``apply`` must therefore change the table in a single write that is
@@ -42,6 +42,6 @@ def keep_current(
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (table.folder / "stream_progress").path)
         .trigger(**trigger)
-        .foreachBatch(lambda batch, number: apply(batch))
+        .foreachBatch(apply)
         .start()
     )
