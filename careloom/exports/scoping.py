@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from careloom.extracts.definition import Extract, Inputs
 from careloom.functions.literals import sql_list
 from careloom.operators.sites import scope_to_sites
-from careloom.operators.sizing import is_small, stage_if_large
+from careloom.operators.sizing import is_small
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
 from careloom.sources.schemas import PERSON_COLUMNS
+from careloom.storage.scratch import stage
 
 
 def rows_for_batch(
@@ -17,8 +18,8 @@ def rows_for_batch(
     """The extract's rows at the sites of an upload batch, and perhaps some others.
 
     The sites' locations are filtered in the scan of the table that gives the rows their site,
-    unless a row depends on visits elsewhere. If the patients seen at those locations prove few
-    enough to broadcast, every other table is narrowed to them too, before any shuffle.
+    unless a row depends on visits elsewhere. If that table is large, and the patients seen at those
+    locations prove few enough to broadcast, all tables are narrowed to them before any shuffle.
 
     Args:
         by_patient: Whether rows are wanted by their patient's site, whatever their own.
@@ -39,8 +40,7 @@ def rows_for_batch(
         narrowed = sources.where(**{table: seen_there})
 
     seen = sources[table].where(seen_there).selectExpr(f"{PERSON_COLUMNS[table]} AS person_id")
-    persons = stage_if_large(seen.distinct(), "exported-persons")
-    if is_small(persons):
+    if not is_small(seen) and is_small(persons := stage(seen.distinct(), "exported-persons")):
         sources = sources.for_persons(persons, extract.linked)
         narrowed = narrowed.for_persons(persons, extract.linked)
     # A patient's current visit can be anywhere, so the master table is not narrowed by location.
