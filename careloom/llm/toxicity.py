@@ -27,8 +27,8 @@ MIN_G = 6.63
 PENALTY = 1.0
 # Besides itself, a word counts as its first four and first six bytes, which its inflections share.
 STEM_BYTES = (4, 6)
-# A feature is a marker of abuse if at least this share of the texts that have it is toxic.
-MARKER_PURITY = 0.9
+# A feature is a marker of abuse if a toxic text is this many times likelier to have it.
+MARKER_RATIO = 30
 
 SCORE_FIELDS = (
     "severity double, grade int, grade_probabilities array<double>,"
@@ -54,7 +54,8 @@ class TrainingSet:
         if not toxic.any():
             return self
         present = replace(self.matrix, values=np.ones(len(self.matrix.rows))).transposed()
-        markers = present.times(toxic) >= MARKER_PURITY * present.times(np.ones(len(toxic)))
+        among_harmless = (present.times(~toxic) + 0.5) / ((~toxic).sum() + 1)
+        markers = present.times(toxic) / toxic.sum() >= MARKER_RATIO * among_harmless
         load = self.matrix.times(markers)[toxic]
         bands = np.searchsorted(np.quantile(load, np.arange(1, levels) / levels), load)
         grades = np.zeros_like(self.grades)
