@@ -71,10 +71,11 @@ MAILBOX = "[A-Za-z0-9._%+-]"
 OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)?"
 NUMBER_START, NUMBER_END = r"(?=[0-9(])(?<![\w+./-])", r"(?![\w/-]|\.[0-9])"
 NAME_WORD = r"\p{Lu}\p{Ll}{1,20}(?:['-]?\p{Lu}\p{Ll}{1,20})?(?![\p{L}\p{N}@])"
+FULL_NAME = rf"{NAME_WORD}(?: {CAPITAL}\.)?(?: {NAME_WORD}){{1,2}}"
 PHONE_GROUPING = r"^(?:\(|\d{3}([.-])\d{3}\1\d{4}$|0\d[ .]\d\d[ .])"
 HEX = "[0-9A-Fa-f]{1,4}"
 SPELLED_AT, SPELLED_DOT = r" ?[(\[]at[)\]] ?", r"(?:\.| ?[(\[]dot[)\]] ?| dot )"
-MONTH = _one_of(lists.MONTHS)
+MONTH, TITLE = _one_of(lists.MONTHS), _one_of(lists.TITLES)
 
 KINDS = (
     Kind(
@@ -171,10 +172,9 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"(?={NAME_WORD} {CAPITAL})(?<![\p{{L}}\p{{N}}])"
-        rf"(?!{_one_of([*lists.OPENERS, *lists.TITLES])} )"
-        rf"{NAME_WORD}(?: {CAPITAL}\.)?(?: {NAME_WORD}){{1,2}}",
-        rf" {CAPITAL}(?<=\p{{Ll}} .)",
+        rf"(?={CAPITAL})(?<![\p{{L}}\p{{N}}])(?!{_any_word([*lists.OPENERS, *lists.TITLES])})"
+        rf"(?:{FULL_NAME}|(?<=\b{TITLE}\.? ){NAME_WORD})",
+        rf" {CAPITAL}(?<=(?:\p{{Ll}}|{TITLE}\.) .)",
         lambda value: F.lit(None).cast("boolean"),
         [*lists.NAME_CUES, *lists.TITLES],
         listed_start=f"^{_one_of(lists.GIVEN_NAMES)}[ -]",

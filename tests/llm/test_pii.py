@@ -60,6 +60,7 @@ def test_votes_add_what_no_pattern_proves_and_spare_lookalikes(documents):
     cases = {
         "Contact Maria Schneider today": "Contact [NAME] today",
         "We met Dr. Qorvan Telisk there": "We met Dr. [NAME] there",
+        "Mrs. Qorvan left": "Mrs. [NAME] left",
         "Call me on 0171 5550 123": "Call me on [LOCAL_PHONE]",
         "It is (555) 010-4477.": "It is [LOCAL_PHONE].",
         "SSN: 078-05-1120": "SSN: [NATIONAL_ID]",
