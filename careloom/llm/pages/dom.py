@@ -16,6 +16,8 @@ UNSEEN = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template
     textarea title video""".split()
 )
+# Inline elements whose misplaced end tag ends no block.
+FORMATTING = frozenset("b big code em font i s small span strong tt u".split())
 # The open elements that a start tag closes. Any block also closes a paragraph or a heading.
 ALWAYS_CLOSED = frozenset("p h1 h2 h3 h4 h5 h6".split())
 CLOSED_BY = {
@@ -29,6 +31,7 @@ CLOSED_BY = {
 }
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+ABSURD_CHARACTER = re.compile("&#[0-9]{100,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -47,8 +50,8 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes in page order. The first is the root, and is its own parent."""
     builder = _TreeBuilder()
-    # The standard parser gives up on "<![" with an unknown keyword, which browsers skip.
-    builder.feed(html.replace("<![", "<! ["))
+    # The standard parser gives up on "<![" with an unknown keyword and on absurd character numbers.
+    builder.feed(ABSURD_CHARACTER.sub("\ufffd", html).replace("<![", "<! ["))
     builder.close()
     builder.end_block()
     return builder.nodes
@@ -96,9 +99,13 @@ class _TreeBuilder(HTMLParser):
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._n_open[tag]:
-            while self._close_innermost() != tag:
-                continue
+        if tag == "p" and not self._n_open[tag] and not self._open[-1].unseen:
+            self.end_block()
+        n_left = max(self._n_open[tag] - 1, 0)
+        while self._n_open[tag] > n_left:
+            if tag in FORMATTING and self._open[-1].tag in BLOCKS:
+                return
+            self._close_innermost()
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
@@ -126,9 +133,8 @@ class _TreeBuilder(HTMLParser):
         if not innermost.unseen:
             self.end_block()
 
-    def _close_innermost(self) -> str:
+    def _close_innermost(self) -> None:
         element = self._open.pop()
         self._n_open[element.tag] -= 1
         if element.tag in BLOCKS and not element.unseen:
             self.end_block()
-        return element.tag

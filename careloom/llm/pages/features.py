@@ -85,14 +85,8 @@ def describe(forest: Forest) -> dict[str, np.ndarray]:
     link_chars = forest.below(forest.each(lambda node: node.link_chars))
     prose, n_blocks = chars - link_chars, forest.below(is_text)
     link_density, page_share = _ratio(link_chars, chars), _ratio(prose, prose[root])
-    # An article is usually the element whose own children hold the most running text.
-    held = forest.among_children(prose * (n_blocks == 1))
-    held_share = _ratio(held, forest.best_of_page(held))
     headlines = forest.below(tags["headline"] & is_text & (link_density < 1))
     headlines_before = np.cumsum(tags["headline"] & is_text)
-    # The smallest element that holds a headline together with most of the running text.
-    titled = (headlines > 0) & (forest.below(held_share == 1) > 0)
-    titled &= forest.among_children(titled) == 0
 
     named_furniture = forest.each(lambda node: not FURNITURE_TOKENS.isdisjoint(node.tokens), bool)
     named_content = forest.each(lambda node: not CONTENT_TOKENS.isdisjoint(node.tokens), bool)
@@ -109,6 +103,14 @@ def describe(forest: Forest) -> dict[str, np.ndarray]:
     # A header within the article holds its headline. Any other is the site's.
     header = tags["header"] & ~is_text | forest.each(lambda node: "header" in node.tokens, bool)
     within_content = forest.above(sum(marks.values()))[parent] > 0
+    in_site_header = forest.above(header & ~within_content & ~named_content) > 0
+
+    # Of the rest, the article is usually the element whose children hold the most running text.
+    held = forest.among_children(prose * ((n_blocks == 1) & ~in_furniture & ~in_site_header))
+    held_share = _ratio(held, forest.best_of_page(held))
+    # The smallest element that holds that one together with a headline.
+    titled = (headlines > 0) & (forest.below(held_share == 1) > 0)
+    titled &= forest.among_children(titled) == 0
 
     n_siblings = forest.among_children(np.ones(len(parent)))[parent]
     chars_before = np.cumsum(chars * is_text) - chars * is_text
@@ -122,7 +124,7 @@ def describe(forest: Forest) -> dict[str, np.ndarray]:
         "named_content": named_content,
         "in_furniture": in_furniture,
         "in_header": forest.above(header),
-        "in_site_header": forest.above(header & ~within_content & ~named_content),
+        "in_site_header": in_site_header,
         "chars": chars,
         "n_blocks": n_blocks,
         "density": prose / forest.below(np.ones(len(parent))),

@@ -33,7 +33,13 @@ class Composer:
         self.html = self._page()
 
     def _page(self) -> str:
-        column = self._article() + self._maybe(self._comments) + self._maybe(self._form, 0.2)
+        article = self._article()
+        if self._random.random() < 0.06:
+            alone = self._random.choice([article, self._part("article", article)])
+            return self._random.choice(["", "<body>"]) + alone
+        if self._style == "bare" or self._random.random() < 0.88:
+            article = self._part("article", article)
+        column = article + self._maybe(self._comments) + self._maybe(self._form, 0.2)
         column += self._maybe(self._teasers, 0.2)
         if self._random.random() < 0.5:
             column = self._part("column", self._maybe(self._menu, 0.3) + column)
@@ -70,9 +76,7 @@ class Composer:
         if self._random.random() < 0.3:
             name = self._random.choice(["", "text", "post-body"]) * (self._style != "bare")
             body = f'<div class="{name}">{body}</div>'
-        if self._style != "bare" and self._random.random() < 0.1:
-            return headline + body
-        return self._part("article", headline + body)
+        return headline + body
 
     def _header(self) -> str:
         title = self._block(self._random.choice(["h1", "div", "p"]), 1, 6)

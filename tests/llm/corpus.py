@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two WORDS",
-    "\ufeffÉté İstanbul ΣΟΦΟΣ 漢字 😀 a\xa0b c\x00d\x1fe\x85f",
+    "\ufeffÉté İstanbul ΣΟΦΟΣ 漢字 😀 a\xa0b\u2028c\x00d\x1fe\x85f",
     "again " * 70,
     "again " * 70,
     "line\n\nline\r\nline\n",

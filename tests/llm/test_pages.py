@@ -58,6 +58,11 @@ def test_blocks_hold_only_visible_text():
     assert blocks(page) == ["ab c d é<", "e", "f", "g", "h", "i"]
 
 
+def test_misnested_markup_is_read_as_browsers_read_it():
+    assert blocks("<b><p>one</b> line</p><p>a<div>b</div>c</p>d") == ["one line", *"abcd"]
+    assert blocks(f"<p>&#{'9' * 5000};") == ["\ufffd"]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <li> <b> </b> <td> <svg> <p hidden> <![ < & x".split())))
 def test_any_markup_gives_a_tree(pieces):
