@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.operators.narrowing import prefilter
 from careloom.operators.observations import live, pack, packed_value, unpack
 from careloom.operators.skew import rows_with_key
 from careloom.sources.catalog import Sources
@@ -59,7 +60,14 @@ def repack_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
     faulty = stage(problems.select("encounter_id", "person_id", "problem"), "faulty-encounters")
     answers = rows_with_key(sources["obs"], faulty.select("encounter_id"))
     repacked = faulty.join(pack(answers, by="encounter_id"), "encounter_id", "left")
-    return repacked.select(*faulty.columns, "obs", "max_date_created")
+    # Free text that holds the entry marker unpacks to other values even from a right row.
+    stored = prefilter(sources["flat_obs"], faulty.select("encounter_id")).selectExpr(
+        "encounter_id AS stored_id", "obs AS stored_obs"
+    )
+    is_right = F.expr("encounter_id = stored_id AND obs <=> stored_obs")
+    return repacked.join(stored, is_right, "left_anti").select(
+        *faulty.columns, "obs", "max_date_created"
+    )
 
 
 def _problems(sources: Sources, by: Sequence[str]) -> DataFrame:

@@ -104,6 +104,15 @@ def test_a_stale_value_is_repacked(spark, badly_packed):
     assert values(result, "encounter_id", "obs") == [(n, "!!5088=35.9!!") for n in (1, 3, 4)]
 
 
+def test_a_right_row_with_the_entry_marker_in_its_text_is_not_repacked(spark, clinic):
+    source_dir = clinic(
+        encounter=[encounter(1, 7, 2, "2023-04-01")],
+        obs=[observation(1, 7, 7222, encounter_id=1, value_text="urgent!! call")],
+        flat_obs=[form(1, 7, 2, "2023-04-01", "7222=urgent!! call")],
+    )
+    assert reconciliation.repack_encounters(spark, source_dir).isEmpty()
+
+
 def test_each_fault_of_the_visit_pointer(spark, clinic):
     pointers = [at("2023-02-01"), None, at("2023-04-02"), at("2023-05-01")]
     seen = [
