@@ -30,9 +30,10 @@ def test_the_limits_on_length_and_repetition(documents):
     assert kept == [False, True, True, False, True, False]
 
 
-@pytest.mark.parametrize("size", ["documents", "as_if_large"])
-def test_a_line_goes_only_on_the_host_that_repeats_it(spark, request, size):
-    request.getfixturevalue(size)
+@pytest.mark.parametrize("large", [False, True])
+def test_a_line_goes_only_on_the_host_that_repeats_it(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     hosts = ["six"] * 6 + ["five"] * 5 + [None] * 12
     rows = [
         (n, f"{prose(60, n)}\n---\nPage {n}, ALL rights{'.' * n}", host)
