@@ -82,9 +82,9 @@ ENCOUNTER_TABLES = ("encounter", "flat_obs", "hiv_summary")
 
 def feeds_of(sources: Sources, tables: Collection[str]) -> list[Feed]:
     """Every timed change of some tables. Withdrawn enrolments count where they are delivered."""
-    withdrawals = "patient_program" in tables and "program_voiding" in sources
-    names = [*tables, *["program_voiding"] * withdrawals]
-    return [TABLE_FEEDS[name] for name in names if name in TABLE_FEEDS]
+    if "patient_program" in tables and "program_voiding" in sources:
+        tables = [*tables, "program_voiding"]
+    return [TABLE_FEEDS[name] for name in tables if name in TABLE_FEEDS]
 
 
 class Marks:

@@ -157,9 +157,9 @@ class Table:
         """Compact if the patches have grown large, so that the cost follows what has changed."""
         base, *patches = self.versions()
         patched = sum(patch.folder.size() for patch in patches)
-        if patched > SMALL_TABLE_BYTES.of(self.folder.spark):
-            if patched > COMPACT_SHARE * base.files.size():
-                self.compact()
+        is_large = patched > SMALL_TABLE_BYTES.of(self.folder.spark)
+        if is_large and patched > COMPACT_SHARE * base.files.size():
+            self.compact()
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs. Deleting them is left to the table's owner."""
@@ -168,7 +168,9 @@ class Table:
         paths = []
         for folder in map(self._version_folder, numbers):
             location = (folder.read_note(NOTE) or {}).get("location", Version.location)
-            paths += [(folder / location).path] * (location != Version.location) + [folder.path]
+            if location != Version.location:
+                paths.append((folder / location).path)
+            paths.append(folder.path)
         return paths
 
     def _patch(

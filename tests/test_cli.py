@@ -28,6 +28,18 @@ def test_settings_reach_a_refresh(run, warehouse):
     assert values(warehouse.table("infant_extract").read(), "Emr") == ["Records"]
 
 
+def test_a_second_upload_has_no_changes(run, capsys):
+    run("run", "visit_extract", "--as-of", "2023-04-30")
+    for _ in range(2):
+        run("upload", "export_visits", "--batch", "4")
+    assert capsys.readouterr().out == "1 rows\n1 rows\n0 rows\n"
+
+
+def test_the_validation_builds_nothing(run):
+    with pytest.raises(FileNotFoundError, match="patient_extract"):
+        run("validate")
+
+
 def test_an_option_that_the_job_would_ignore_is_refused(run):
     with pytest.raises(SystemExit, match="takes no batch"):
         run("run", "infant_extract", "--batch", "2")
