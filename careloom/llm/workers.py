@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -14,16 +15,19 @@ from careloom.storage.scratch import scratch_folder
 ARCHIVE = "careloom-tasks.zip"
 # Spark's default of 10,000 rows a batch suits short records, not whole documents.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+# Spark refuses a second file of one name, so jobs that start together take turns.
+_SENDING = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors once, and bound their batches unless the session does."""
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    if not any(path.endswith(ARCHIVE) for path in spark.sparkContext.listFiles):
-        folder = scratch_folder(spark, "code")
-        folder.write_file(ARCHIVE, _zipped_library())
-        spark.sparkContext.addPyFile((folder / ARCHIVE).path)
+    with _SENDING:
+        if not any(path.endswith(ARCHIVE) for path in spark.sparkContext.listFiles):
+            folder = scratch_folder(spark, "code")
+            folder.write_file(ARCHIVE, _zipped_library())
+            spark.sparkContext.addPyFile((folder / ARCHIVE).path)
 
 
 def batch_function(
