@@ -18,13 +18,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.llm.arrays import offsets_of, ranges
 from careloom.llm.frames import text_of, with_fields
 from careloom.llm.perfect_hash import PerfectHash
+from careloom.llm.pre_tokens import Splitter
 from careloom.llm.workers import batch_function
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -110,7 +110,7 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._ranks = vocabulary.ranks
-        self._splitter = regex.compile(vocabulary.pattern)
+        self._splitter = Splitter(vocabulary.pattern)
         by_id = {rank: token for token, rank in self._ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(vocabulary.size)), pa.binary())
         keys = pa.array(self._ranks.keys(), pa.binary())
@@ -120,8 +120,7 @@ class Codec:
 
     def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
         """The ids of each text."""
-        split = (self._splitter.findall(text.as_py().decode(errors="replace")) for text in texts)
-        pre_tokens = [pa.array(pieces, pa.binary()) for pieces in split]
+        pre_tokens = self._splitter.split(texts)
         coded = pa.concat_arrays(pre_tokens).dictionary_encode()
         ids, starts, lengths = self._resolve(coded.dictionary)
         codes = coded.indices.to_numpy()

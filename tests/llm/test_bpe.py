@@ -1,6 +1,7 @@
 """Byte-pair encoding against the tiktoken library."""
 
 import struct
+import sys
 from hashlib import sha256
 
 import pyarrow as pa
@@ -40,6 +41,20 @@ def test_any_text_gets_the_ids_of_the_library(encoder, expected_ids, texts):
     assert encoder.encode(pa.array(texts, pa.binary())).to_pylist() == [*map(expected_ids, texts)]
 
 
+def test_every_character_is_split_off_as_in_the_library(encoder, expected_ids):
+    # A letter or a digit leaves the apostrophe to the "s", and any other character takes it along.
+    code_points = [*range(0xD800), *range(0xE000, 0x40000), sys.maxunicode]
+    texts = ["'s".join(map(chr, code_points[first::256])) for first in range(256)]
+    assert encoder.encode(pa.array(texts, pa.binary())).to_pylist() == [*map(expected_ids, texts)]
+
+
+def test_bytes_that_are_no_text_are_replaced(encoder, expected_ids):
+    # Corrupted on purpose for this test.
+    texts = [b"a\xff\xc3", b"\xe0 \xd5\x98's"]
+    expected = [expected_ids(text.decode(errors="replace")) for text in texts]
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_odd_and_long_texts_come_back(documents, vocabulary, expected_ids):
     texts = [*ODD_TEXTS, "<|endoftext|>", "a" * 20_000, " " * 5_000 + "x", prose(100_000, 1)]
     rows = in_order(decode(encode(documents(texts), vocabulary), vocabulary))
