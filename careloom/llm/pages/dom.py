@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from careloom.llm.pages.names import ADVERT_TOKENS, tokens_of
+
 # The elements of HTML that break the flow of text, that have no content, and that show no prose.
 BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -13,13 +15,14 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
-    """audio button canvas datalist iframe noscript object script select style svg template
-    textarea title video""".split()
+    """audio button canvas datalist iframe noembed noframes noscript object script select style svg
+    template textarea title video""".split()
 )
 # Inline elements whose misplaced end tag ends no block.
 FORMATTING = frozenset("b big code em font i s small span strong tt u".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag closes. Any block also closes a paragraph or a heading.
-ALWAYS_CLOSED = frozenset("p h1 h2 h3 h4 h5 h6".split())
+ALWAYS_CLOSED = HEADINGS | {"p"}
 CLOSED_BY = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -30,7 +33,8 @@ CLOSED_BY = {
     "tbody": {"td", "th", "tr", "thead"},
 }
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
-TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A longer label for screen readers is a sentence, and no name.
+LABEL_WORDS = 2
 ABSURD_CHARACTER = re.compile("&#[0-9]{100,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -42,7 +46,7 @@ class Node:
     tag: str
     parent: int
     tokens: frozenset[str] = frozenset()
-    """The words in its class, id and role; for text, those of the inline elements around it all."""
+    """The words in its names, and in those of the inline elements that lie around all of it."""
     text: str = ""
     link_chars: int = 0
 
@@ -57,6 +61,17 @@ def parse(html: str) -> list[Node]:
     return builder.nodes
 
 
+def _tokens(tag: str, values: dict[str, str | None]) -> frozenset[str]:
+    """The words that name an element. A custom tag is a name; a heading's id is only its text."""
+    names = [tag] if "-" in tag else []
+    for name, value in values.items():
+        if value and name in NAMING_ATTRIBUTES and not (name == "id" and tag in HEADINGS):
+            names.append(value)
+        elif value and name == "aria-label" and len(value.split()) <= LABEL_WORDS:
+            names.append(value)
+    return tokens_of(" ".join(names)) if names else frozenset()
+
+
 @dataclass(slots=True)
 class _Open:
     """An open element, and what holds for text directly inside it."""
@@ -66,6 +81,8 @@ class _Open:
     unseen: bool = False
     in_link: bool = False
     inline_tokens: frozenset[str] = frozenset()
+    in_advert: bool = False
+    """An advert within a line is no node of its own, so it is left out of the line's text."""
 
 
 class _TreeBuilder(HTMLParser):
@@ -75,30 +92,33 @@ class _TreeBuilder(HTMLParser):
         self._open = [_Open("", 0)]
         self._n_open = Counter()
         self._pieces: list[tuple[str, _Open]] = []
+        self._line_is_empty = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._close_implied(tag)
         if tag in VOID:
             if tag == "br":
-                self.handle_data(" ")
+                self._break_line()
             return
         outer, values = self._open[-1], dict(attrs)
-        names = " ".join(values.get(name) or "" for name in NAMING_ATTRIBUTES) if attrs else ""
-        tokens = frozenset(map(str.lower, TOKEN.findall(names)))
+        tokens = _tokens(tag, values)
         hidden = "hidden" in values or HIDING_STYLE.search(values.get("style") or "")
         if outer.unseen or hidden or tag in UNSEEN:
             element = _Open(tag, outer.block, unseen=True)
         elif tag in BLOCKS:
             element = _Open(tag, len(self.nodes), in_link=outer.in_link)
-            self.nodes.append(Node(tag, outer.block, tokens))
+            self.nodes.append(Node(tag, outer.block, tokens | outer.inline_tokens))
         else:
             in_link = outer.in_link or tag == "a" and "href" in values
             element = _Open(tag, outer.block, False, in_link, tokens or outer.inline_tokens)
+            element.in_advert = outer.in_advert or not ADVERT_TOKENS.isdisjoint(tokens)
         self._open.append(element)
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "br":
+            self.handle_data(" ")
         if tag == "p" and not self._n_open[tag] and not self._open[-1].unseen:
             self.end_block()
         n_left = max(self._n_open[tag] - 1, 0)
@@ -108,8 +128,9 @@ class _TreeBuilder(HTMLParser):
             self._close_innermost()
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
+        if not (self._open[-1].unseen or self._open[-1].in_advert):
             self._pieces.append((data, self._open[-1]))
+            self._line_is_empty &= data.isspace()
 
     def end_block(self) -> None:
         """Make a leaf of the text since the last block began or ended, if there is any."""
@@ -122,6 +143,14 @@ class _TreeBuilder(HTMLParser):
             leaf = Node(self.nodes[block].tag, block, tokens, text, min(link_chars, len(text)))
             self.nodes.append(leaf)
 
+    def _break_line(self) -> None:
+        """One break is a space. A second leaves an empty line, which ends the block."""
+        if not self._open[-1].unseen:
+            if self._line_is_empty:
+                self.end_block()
+            self.handle_data(" ")
+            self._line_is_empty = True
+
     def _close_implied(self, tag: str) -> None:
         """End the elements that a new block cannot lie in, and with them the text so far."""
         while True:

@@ -6,8 +6,9 @@ import numpy as np
 
 from careloom.llm.arrays import offsets_of
 from careloom.llm.pages.dom import Node
+from careloom.llm.pages.names import CONTENT_TOKENS, FURNITURE_TITLE, names_furniture, tokens_of
 
-# Tags and attribute tokens, grouped by what they usually mark. Furniture is all but the article.
+# Tags, grouped by what they usually mark. Furniture is all but the article.
 TAGS = {
     "article": {"article"},
     "main": {"main"},
@@ -19,14 +20,6 @@ TAGS = {
     "list": {"ul", "ol", "li", "dl", "dt", "dd"},
     "table": {"table", "thead", "tbody", "tr", "td", "th"},
 }
-CONTENT_TOKENS = frozenset("article body content entry main post prose story text".split())
-FURNITURE_TOKENS = frozenset(
-    """ad ads advert advertisement alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer
-    gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply search share side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
-)
 
 
 class Forest:
@@ -88,10 +81,12 @@ def describe(forest: Forest) -> dict[str, np.ndarray]:
     headlines = forest.below(tags["headline"] & is_text & (link_density < 1))
     headlines_before = np.cumsum(tags["headline"] & is_text)
 
-    named_furniture = forest.each(lambda node: not FURNITURE_TOKENS.isdisjoint(node.tokens), bool)
+    named_furniture = _named_furniture(forest, tags["heading"] & is_text)
     named_content = forest.each(lambda node: not CONTENT_TOKENS.isdisjoint(node.tokens), bool)
-    # A mark on a wrapper of the article itself, such as "has-sidebar", marks nothing.
+    # A mark on a wrapper of the article itself, such as a form around the page, marks nothing.
     wrapper = (headlines > 0) & (page_share > 0.3) | (forest.below(tags["main"]) > 0)
+    holds_content = forest.below((named_content | tags["article"]) & ~named_furniture) > 0
+    wrapper |= holds_content & (page_share > 0.95) & (headlines == headlines[root])
     furniture = (tags["furniture"] & ~is_text | named_furniture) & ~wrapper
     in_furniture = forest.above(furniture) > 0
     marks = {
@@ -144,10 +139,27 @@ def describe(forest: Forest) -> dict[str, np.ndarray]:
         "sibling_paragraphs": _ratio(forest.among_children(tags["paragraph"])[parent], n_siblings),
         "parent_link_density": link_density[parent],
         "parent_page_share": page_share[parent],
+        "parent_held_share": held_share[parent],
         "grandparent_link_density": link_density[parent[parent]],
         "grandparent_page_share": page_share[parent[parent]],
+        "grandparent_held_share": held_share[parent[parent]],
     }
 
 
+def _named_furniture(forest: Forest, headings: np.ndarray) -> np.ndarray:
+    """Whether a node's names, or the heading that it opens with, call it furniture."""
+    named = forest.each(lambda node: names_furniture(node.tokens), bool)
+    for leaf in np.flatnonzero(headings):
+        part, title = forest.parent[forest.parent[leaf]], forest.nodes[leaf].text
+        if part != leaf - 2 or forest.depth[part] == 0:
+            continue
+        if FURNITURE_TITLE.fullmatch(title):
+            named[part] = True
+        elif forest.nodes[part].tag == "section":
+            # A section is often named after its subject, such as "side-effects".
+            named[part] = names_furniture(forest.nodes[part].tokens - tokens_of(title))
+    return named
+
+
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)

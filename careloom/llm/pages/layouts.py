@@ -33,11 +33,15 @@ class Composer:
         self.html = self._page()
 
     def _page(self) -> str:
-        article = self._article()
-        if self._random.random() < 0.06:
+        headline, body = self._article()
+        article = headline + body
+        if self._random.random() < 0.12:
             alone = self._random.choice([article, self._part("article", article)])
             return self._random.choice(["", "<body>"]) + alone
-        if self._style == "bare" or self._random.random() < 0.88:
+        if self._style != "bare" and self._random.random() < 0.12:
+            below = self._part("article", body) + self._maybe(self._sidebar)
+            article = self._part("column", f"{headline}<div>{below}</div>")
+        elif self._style == "bare" or self._random.random() < 0.88:
             article = self._part("article", article)
         column = article + self._maybe(self._comments) + self._maybe(self._form, 0.2)
         column += self._maybe(self._teasers, 0.2)
@@ -50,9 +54,10 @@ class Composer:
         wrappers = self._random.randrange(3)
         return f"<body>{top}{'<div>' * wrappers}{''.join(middle)}{'</div>' * wrappers}{bottom}"
 
-    def _article(self) -> str:
+    def _article(self) -> tuple[str, str]:
+        """The headline and the body."""
         paragraph = self._random.choice(["p", "p", "p", "div"])
-        headline = self._maybe(lambda: self._kept("h1", 2, 12), 0.85)
+        headline = self._maybe(self._headline, 0.85)
         headline = headline or self._maybe(lambda: self._kept("h2", 2, 12))
         if self._style != "bare" and self._random.random() < 0.3:
             tag = "header" if self._style == "tags" else "div"
@@ -72,15 +77,25 @@ class Composer:
         weights = [12, 4, 2, 1, 1, 0.5, 0.5, 1, 0.7 * (self._style != "bare")]
         chosen = self._random.choices(pieces, weights, k=self._random.randrange(12))
         opening = self._kept(paragraph, 1, self._random.choice([12, 150]))
-        body = opening + "".join(piece() for piece in chosen)
-        if self._random.random() < 0.3:
+        body = [opening, *(piece() for piece in chosen)]
+        if self._random.random() < 0.4:
             name = self._random.choice(["", "text", "post-body"]) * (self._style != "bare")
-            body = f'<div class="{name}">{body}</div>'
-        return headline + body
+            size = self._random.choice([2, 3, len(body), len(body)])
+            parts = ("".join(body[first : first + size]) for first in range(0, len(body), size))
+            body = [f'<div class="{name}">{part}</div>' for part in parts]
+        return headline, "".join(body)
+
+    def _headline(self) -> str:
+        if self._style == "bare" or self._random.random() < 0.85:
+            return self._kept("h1", 2, 12)
+        text = self._text(1, 12)
+        self.article_blocks.append(unescape(text))
+        return f'<h1><a href="/">{text}</a></h1>'
 
     def _header(self) -> str:
         title = self._block(self._random.choice(["h1", "div", "p"]), 1, 6)
-        motto = self._maybe(lambda: self._block("p", 3, 40))
+        longest = 40 if self._style == "bare" else 400
+        motto = self._maybe(lambda: self._block("p", 3, self._random.choice([40, longest])))
         return self._part("header", title + motto + self._maybe(self._menu))
 
     def _menu(self) -> str:

@@ -19,7 +19,8 @@ from careloom.llm.tables import read_table
 from tests.llm.corpus import column_of, frame, in_order, prose
 
 FIRST, SECOND, OTHER = prose(70, 1), prose(45, 2), prose(40, 3)
-BODY = f"<h1>Tides &amp; times</h1><p>{FIRST}<p>Yes.<h2>Later</h2><p>{SECOND}</p>"
+TITLE, OPENING, ENDING = "Tides &amp; times", f"<p>{FIRST}<p>Yes.", f"<h2>Later</h2><p>{SECOND}</p>"
+BODY = f"<h1>{TITLE}</h1>{OPENING}{ENDING}"
 ARTICLE = f"Tides & times\n\n{FIRST}\n\nYes.\n\nLater\n\n{SECOND}"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/a>About us</a><li><a href=/b>Shop</a></ul>"
 LAYOUTS = {
@@ -39,6 +40,25 @@ LAYOUTS = {
         <article><h3><a href=/c>Next</a></h3><p>{prose(12, 4)}</article></div></main>""",
     "long_header": f"<div id=header><h1>Site</h1><p>{OTHER * 4}</div><div class=post>{BODY}</div>",
     "alone": BODY,
+    "blog": f"""<body class="single has-sidebar"><main><article class="post tag-social">
+        <header class=entry-header><h1>{TITLE}</h1></header><div class=entry-content>
+        {OPENING}{ENDING}<div><h3>Share this:</h3>{LINKS}</div></div></article></main>""",
+    "headline_apart": f"""<main><h1>{TITLE}</h1><div class="content with-sidebar">
+        <div class=article-body>{OPENING}{ENDING}</div><div class=sidebar>{LINKS}</div></div>""",
+    "linked_headline": f"""<nav>{LINKS}</nav><article><h1><a href=/t>{TITLE}</a></h1>
+        {OPENING}{ENDING}</article><footer>Bye</footer>""",
+    "no_headline_in_a_form": f"""<form><div id=nav>{LINKS}</div><div id=content><h2>{TITLE}</h2>
+        {OPENING}{ENDING}</div><div id=footer>Bye</div></form>""",
+    "in_parts": f"""<nav>{LINKS}</nav><div class=story><h1>{TITLE}</h1><div>{OPENING}</div>
+        <div class=ad>Buy</div><div>{ENDING}</div></div>""",
+    "names_run_together": f"""<div id=topnav>{LINKS}</div><div id=maincontent>{BODY}
+        <div class=cookiebar>{OTHER}</div><div class=commentlist><p>{OTHER}</div></div>""",
+    "labels_and_custom_tags": f"""<article>{BODY}<div aria-label=Advertisement><p>{OTHER}</div>
+        <cookie-banner>{OTHER}</cookie-banner><span class=promo><div>{OTHER}</div></span>""",
+    "advert_in_a_line": f"""<article><h1>{TITLE}</h1>{OPENING}<span class=ad>Buy <b>now</b></span>
+        {ENDING}</article>""",
+    "titled_comments": f"""<article>{BODY}<section><h2>2 Comments</h2>
+        <article><p>{OTHER}</article><article><p>{OTHER}</article></section></article>""",
 }
 
 
@@ -63,6 +83,10 @@ def test_misnested_markup_is_read_as_browsers_read_it():
     assert blocks(f"<p>&#{'9' * 5000};") == ["\ufffd"]
 
 
+def test_an_empty_line_ends_a_block():
+    assert blocks("a<br>b</br>c<br>\n<br>d<noframes>no</noframes>") == ["a b c", "d"]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <li> <b> </b> <td> <svg> <p hidden> <![ < & x".split())))
 def test_any_markup_gives_a_tree(pieces):
@@ -92,6 +116,12 @@ def test_the_article_is_found_in_layouts_that_the_sample_lacks(model, layout):
     assert main_texts([LAYOUTS[layout]], model) == [ARTICLE]
 
 
+def test_an_anchor_named_after_its_subject_marks_nothing(model):
+    page = f"""<article>{BODY}<h2 id=search>Search</h2>
+        <section id=side-effects><h3>Side effects</h3><p>{OTHER}</section></article>"""
+    assert main_texts([page], model) == [f"{ARTICLE}\n\nSearch\n\nSide effects\n\n{OTHER}"]
+
+
 def test_held_out_accuracy_on_composed_pages(model):
     pages = [Composer(prose(3000, 9).split(), seed) for seed in range(10_000, 10_200)]
     texts = main_texts([page.html for page in pages], model)
