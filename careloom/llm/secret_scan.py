@@ -1,10 +1,11 @@
 """Finding credentials in texts: by their form, and by their randomness.
 
-Every long run of symbols is a candidate, and is tested against the hypothesis that it was drawn at
-random from its encoding's alphabet. The Benjamini-Hochberg procedure then dismisses the candidates
-that are discovered to have structure, and the rest are reported. So of the dismissed strings at
-most the chosen share is expected to be a random key, however many are tested. The tests gain power
-with length, so each encoding and each doubling of length gets a cut-off of its own.
+Every long run of symbols is a candidate, and so is each long part between its separators, since a
+key often follows a readable prefix or path. A candidate is tested against the hypothesis that it
+was drawn at random from its encoding's alphabet. The Benjamini-Hochberg procedure then dismisses
+those that are discovered to have structure, and the rest are reported. So of the dismissed strings
+at most the chosen share is expected to be a random key, however many are tested. The tests gain
+power with length, so each encoding and each doubling of length gets a cut-off of its own.
 
 A first scan counts the p-values of the whole corpus into a histogram of fixed size, and a second
 applies the cut-offs. Both run on built-in functions within the row, and no text is shuffled.
@@ -40,6 +41,7 @@ FORMS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "hex": ("[0-9a-f]{24,}", F.isnotnull),
 }
 CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+PART = "(?<![A-Za-z0-9])(?!^[A-Za-z0-9]++$)[A-Za-z0-9]{20,}"
 # Numbers, and words in one case, are in no encoding.
 PLAIN = "^[^A-Za-z]++$|^[A-Z]?[^A-Z0-9]++$|^[^a-z0-9]++$"
 
@@ -91,10 +93,12 @@ def find_secrets(
     def passes_for_random(tested: Column) -> Column:
         return tested["p"] > F.ifnull(cutoff_of[tested["stratum"]], F.lit(rate))
 
-    random = F.transform(
-        F.filter(_tested(text), passes_for_random),
-        lambda tested: finding(tested, len(FORMS), tested["kind"], F.lit(False), tested["p"]),
-    )
+    def report(tested: Column) -> Column:
+        # A whole run sorts before its first part, which is then left out.
+        rank = len(FORMS) + tested["is_part"].cast("int")
+        return finding(tested, rank, tested["kind"], F.lit(False), tested["p"])
+
+    random = F.transform(F.filter(_tested(text), passes_for_random), report)
     findings = F.concat(*(of_form(rank, kind) for rank, kind in enumerate(FORMS)), random)
     return with_fields(docs, F.struct(tidy_findings(findings).alias("secret_spans")))
 
@@ -124,6 +128,7 @@ def _tested(text: Column) -> Column:
         result = F.struct(
             match["start"].alias("start"),
             match["end"].alias("end"),
+            match["is_part"].alias("is_part"),
             F.concat(F.lit("random_"), encoding["name"]).alias("kind"),
             F.concat_ws(":", encoding["name"], length_class).alias("stratum"),
             F.pow(10, F.ceil(STEPS_PER_DECADE * F.log10(p)) / STEPS_PER_DECADE).alias("p"),
@@ -134,4 +139,23 @@ def _tested(text: Column) -> Column:
         encoding = F.when(~match["value"].rlike(PLAIN), infer_encoding(match["value"]))
         return let(encoding, lambda encoding: test(match, encoding))
 
-    return F.array_compact(F.transform(find_matches(text, CANDIDATE), test_if_encoded))
+    return F.array_compact(F.transform(_candidates(text), test_if_encoded))
+
+
+def _candidates(text: Column) -> Column:
+    """The span and ``value`` of each long run of symbols, and of each long part of one."""
+
+    def placed(match: Column, origin: Column, is_part: bool) -> Column:
+        return F.struct(
+            (origin + match["start"]).alias("start"),
+            (origin + match["end"]).alias("end"),
+            match["value"].alias("value"),
+            F.lit(is_part).alias("is_part"),
+        )
+
+    def with_parts(run: Column) -> Column:
+        parts = find_matches(run["value"], PART)
+        parts = F.transform(parts, lambda part: placed(part, run["start"], True))
+        return F.concat(F.array(placed(run, F.lit(0), False)), parts)
+
+    return F.flatten(F.transform(find_matches(text, CANDIDATE), with_parts))

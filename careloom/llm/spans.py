@@ -62,7 +62,7 @@ def find_matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
 
 
-def finding(match: Column, rank: int, kind: Column, base: Column, score: Column) -> Column:
+def finding(match: Column, rank: Column | int, kind: Column, base: Column, score: Column) -> Column:
     """A span as the scanners report it. Findings sort by start, then by their kind's ``rank``."""
     return F.struct(
         match["start"].alias("start"),

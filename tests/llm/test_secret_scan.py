@@ -91,6 +91,18 @@ def test_random_keys_are_found_and_ordinary_strings_are_not(documents):
     assert sum(whole) >= 0.95 * len(planted)
 
 
+def test_a_key_is_found_once_beside_readable_text(documents):
+    settings = ["service_account_live_{}", "https://example.com/services/hooks/incoming/{}/send"]
+    settings += ["bot-123456789012-1234567890123-{}", "{}_a"]
+    planted = [(each.format(key), key) for each in settings for key in keys("base62", 32, 25)]
+    ordinary = [each.format(name) for each in settings[:3] for name in ORDINARY]
+    rows = in_order(find_secrets(documents([*(text for text, _ in planted), *ordinary])))
+    assert [row.text for row in rows[len(planted) :] if row.secret_spans] == []
+    found = [[row.text[span.start : span.end] for span in row.secret_spans] for row in rows]
+    assert max(map(len, found)) == 1
+    assert sum(key in "".join(values) for (_, key), values in zip(planted, found)) >= 95
+
+
 def test_each_length_gets_the_cutoff_of_benjamini_and_hochberg(documents):
     short = keys("hex", 24, 40) + [key[:14] + "0" * 10 for key in keys("hex", 25, 60)]
     docs = documents(short + keys("hex", 70, 5))
