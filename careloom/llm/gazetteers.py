@@ -38,9 +38,18 @@ NOT_PERSONS = """
     Wednesday Thursday Friday Saturday Sunday
 """.split()
 
+# Words for a street in English, French and Spanish, and the endings of German street names.
 STREET_WORDS = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Ln Drive Court Way Place".split()
+FRENCH_STREETS = "rue avenue boulevard allée chemin impasse place quai".split()
+SPANISH_STREETS = "Calle calle Avenida avenida Paseo Plaza Camino Carretera".split()
+GERMAN_STREETS = "straße strasse str. allee gasse platz weg".split()
+
+# The months in English, French, German and Spanish.
 MONTHS = """
     January February March April May June July August September October November December
+    janvier février mars avril mai juin juillet août septembre octobre novembre décembre
+    Januar Februar März April Mai Juni Juli August September Oktober November Dezember
+    enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre
 """.split()
 
 # Mail providers, the commonest top-level domains, and mailboxes that belong to no person.
@@ -62,9 +71,12 @@ PHONE_CUES = "phone tel telephone telefon téléphone teléfono call mobile cell
 CARD_CUES = "card visa mastercard amex carte karte kreditkarte tarjeta".split()
 NETWORK_CUES = "ip ipv4 ipv6 host client login address".split()
 ID_CUES = "ssn social taxpayer".split()
+PASSPORT_CUES = "passport passeport reisepass passnummer pasaporte".split()
 BANK_CUES = "iban account bank transfer konto compte cuenta".split()
 BIRTH_CUES = "born birth birthday birthdate dob geboren né née nacido nacida".split()
-ADDRESS_CUES = "address lives live living resides ship deliver home adresse dirección".split()
+ADDRESS_CUES = """
+    address lives live living resides ship deliver home adresse habite wohnt dirección vive
+""".split()
 NAME_CUES = "name named dear contact signed sincerely regards patient author".split()
 COUNTER_CUES = """
     version release build order invoice isbn serial sku tracking item model part section

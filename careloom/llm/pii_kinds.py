@@ -42,6 +42,10 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _proves_nothing(value: Column) -> Column:
+    return F.lit(None).cast("boolean")
+
+
 def _is_card(value: Column) -> Column:
     """Whether a value has 12 to 19 digits that pass Luhn's check."""
 
@@ -76,6 +80,9 @@ PHONE_GROUPING = r"^(?:\(|\d{3}([.-])\d{3}\1\d{4}$|0\d[ .]\d\d[ .])"
 HEX = "[0-9A-Fa-f]{1,4}"
 SPELLED_AT, SPELLED_DOT = r" ?[(\[]at[)\]] ?", r"(?:\.| ?[(\[]dot[)\]] ?| dot )"
 MONTH, TITLE = _one_of(lists.MONTHS), _one_of(lists.TITLES)
+ANY_MAILBOX, ANY_DOMAIN = r"[\p{L}\p{M}\p{N}._%+-]", r"[\p{L}\p{M}\p{N}-]"
+STREET_NAME = rf"(?:(?: (?:d[eu]|de[ls]|l[ae]s?|los)){{0,2}} (?:[dl]')?{NAME_WORD}){{1,3}}"
+HOUSE_NUMBER = f"[0-9]{{1,4}}[a-z]?{NUMBER_END}"
 
 KINDS = (
     Kind(
@@ -118,7 +125,7 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        rf"{NUMBER_START}(?:0[1-9](?:[ .][0-9]{{2}}){{4}}"
+        rf"{NUMBER_START}(?:0[1-9](?:[ .][0-9]{{2}}){{4}}|[0-9]{{9,11}}"
         rf"|(?:\([0-9]{{2,5}}\) ?|[0-9]{{2,5}}[ .-])?[0-9]{{3,4}}[ .-][0-9]{{3,8}}){NUMBER_END}",
         DIGIT,
         lambda value: F.when(value.rlike(PHONE_GROUPING), True),
@@ -131,6 +138,13 @@ KINDS = (
         lambda value: ~value.rlike("^(?:000|666|9)|-00-|0000$"),
         lists.ID_CUES,
     ),
+    Kind(
+        "passport",
+        rf"[A-Z](?<![\w/-][A-Z])[A-Z]{{0,2}}[0-9]{{6,8}}{NUMBER_END}",
+        DIGIT,
+        _proves_nothing,
+        lists.PASSPORT_CUES,
+    ),
     Kind(
         "iban",
         r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)",
@@ -146,6 +160,15 @@ KINDS = (
         lambda value: value.rlike("^[23][0-9A-Fa-f]{3}:"),
         lists.NETWORK_CUES,
     ),
+    Kind(
+        "international_email",
+        rf"(?<!{ANY_MAILBOX})(?={MAILBOX}*+(?:@[A-Za-z0-9.-]*+)?[\p{{L}}\p{{M}}])"
+        rf"{ANY_MAILBOX}++@{ANY_DOMAIN}++(?:\.{ANY_DOMAIN}++)++",
+        "@",
+        # Where a script has no spaces, the words around an address would seem part of it.
+        lambda value: F.when(~value.rlike(r"[\p{L}&&\P{IsLatin}]"), True),
+        lists.MAIL_CUES,
+    ),
     Kind(
         "spelled_email",
         rf"(?<!{MAILBOX}){MAILBOX}++{SPELLED_AT}[A-Za-z0-9-]++(?:{SPELLED_DOT}[A-Za-z0-9-]++)++",
@@ -157,15 +180,19 @@ KINDS = (
     ),
     Kind(
         "birth_date",
-        rf"{NUMBER_START}(?:\d{{4}}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{{4}}|\d\d? {MONTH} \d{{4}})"
-        rf"{NUMBER_END}|(?=[A-S]){MONTH} \d\d?, \d{{4}}{NUMBER_END}",
+        rf"{NUMBER_START}(?:\d{{4}}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{{4}}"
+        rf"|\d\d?(?:\.|er| de)? {MONTH}(?: de)? \d{{4}}){NUMBER_END}"
+        rf"|(?=[A-S]){MONTH} \d\d?, \d{{4}}{NUMBER_END}",
         DIGIT,
-        lambda value: F.lit(None).cast("boolean"),
+        _proves_nothing,
         lists.BIRTH_CUES,
     ),
     Kind(
         "address",
-        rf"{NUMBER_START}[0-9]{{1,5}}(?: {NAME_WORD}){{1,3}} {_any_word(lists.STREET_WORDS)}",
+        rf"{NUMBER_START}[0-9]{{1,5}}(?:(?: {NAME_WORD}){{1,3}} {_any_word(lists.STREET_WORDS)}"
+        rf"|,? {_one_of(lists.FRENCH_STREETS)}{STREET_NAME})"
+        rf"|(?<!\p{{L}})(?:{CAPITAL}\p{{Ll}}{{2,30}}{_one_of(lists.GERMAN_STREETS)}"
+        rf"|{_one_of(lists.SPANISH_STREETS)}{STREET_NAME},?) {HOUSE_NUMBER}",
         DIGIT,
         lambda value: F.lit(True),
         lists.ADDRESS_CUES,
@@ -175,7 +202,7 @@ KINDS = (
         rf"(?={CAPITAL})(?<![\p{{L}}\p{{N}}])(?!{_any_word([*lists.OPENERS, *lists.TITLES])})"
         rf"(?:{FULL_NAME}|(?<=\b{TITLE}\.? ){NAME_WORD})",
         rf" {CAPITAL}(?<=(?:\p{{Ll}}|{TITLE}\.) .)",
-        lambda value: F.lit(None).cast("boolean"),
+        _proves_nothing,
         [*lists.NAME_CUES, *lists.TITLES],
         listed_start=f"^{_one_of(lists.GIVEN_NAMES)}[ -]",
         listed_end=f"[ -]{_one_of(lists.SURNAMES)}$",

@@ -80,6 +80,28 @@ def test_votes_add_what_no_pattern_proves_and_spare_lookalikes(documents):
     assert [row.text for row in rows] == [*cases.values(), *harmless]
 
 
+def test_addresses_dates_and_numbers_as_other_countries_write_them(documents):
+    cases = {
+        "Sie wohnt in der Erlenstraße 12a in Bonn.": "Sie wohnt in der [ADDRESS] in Bonn.",
+        "Il habite 12, rue de l'Aulne à Paris.": "Il habite [ADDRESS] à Paris.",
+        "Vive en la calle de los Alisos 5, Madrid.": "Vive en la [ADDRESS], Madrid.",
+        "geboren am 3. März 1980": "geboren am [BIRTH_DATE]",
+        "née le 1er août 1980": "née le [BIRTH_DATE]",
+        "nacido el 3 de marzo de 1980": "nacido el [BIRTH_DATE]",
+        "phone: 5550104477": "phone: [LOCAL_PHONE]",
+        "passport number X1234567.": "passport number [PASSPORT].",
+        "an jürgen@example.org, josé@exämple.de": "an [INTERNATIONAL_EMAIL], [INTERNATIONAL_EMAIL]",
+        "请写信给kim@example.org谢谢": "请写信给[EMAIL]谢谢",
+    }
+    harmless = [
+        "Am 3. März 1980 kamen 12 Gäste, und el 3 de marzo de 1980 llovió.",
+        "Il y a 12 places et la calle tiene 5 casas.",
+        "Model X1234567 was made 1700000000 seconds after the epoch.",
+    ]
+    rows = in_order(redact_personal_data(documents([*cases, *harmless])))
+    assert [row.text for row in rows] == [*cases.values(), *harmless]
+
+
 def test_redaction_joins_overlaps_and_keeps_all_else(documents, classifier):
     texts = ["\ufeff😀 a@b.org\ufeffé 1.2.3.4", "x 1.2.3.4@b.org y", None, ""]
     rows = in_order(redact_personal_data(documents(texts), classifier))
