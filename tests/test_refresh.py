@@ -10,6 +10,7 @@ from careloom.extracts.covid import COVID
 from careloom.extracts.labs import BASELINES, LABS
 from careloom.extracts.mother_child import INFANTS, MOTHER_BABY_PAIRS
 from careloom.extracts.patients import EXITS, PATIENTS
+from careloom.extracts.screenings import VIOLENCE
 from careloom.extracts.support import VULNERABLE_CHILDREN
 from careloom.extracts.visits import PHARMACY, VISITS
 from careloom.functions.literals import sql
@@ -28,6 +29,7 @@ from careloom.refresh.covid_queue import QUEUE_VERSION, drain_queue, fill_queue,
 from careloom.refresh.incremental import WATCHES, refresh_extract
 from careloom.settings import Settings
 from careloom.sources.catalog import Sources
+from careloom.tuning import SMALL_TABLE_BYTES
 from tests.clinic import (
     SITES,
     at,
@@ -174,6 +176,52 @@ def test_withdrawals_numbers_and_misfiled_answers_reach_a_docket(records, wareho
     ]
 
 
+def test_comparing_only_the_refreshed_persons_finds_every_change(records, warehouse, tune):
+    docket = Docket("pharmacy", PATIENTS, (PHARMACY,))
+    seen = [dispensing(who, who, f"2023-0{who}-01") for who in (1, 2, 3, 4)]
+    assert refresh_docket(docket, records(hiv_summary=seen), warehouse, FIRST) == {}
+    before = read_docket(docket, warehouse)
+
+    tune(SMALL_TABLE_BYTES, 0)
+    refiled = dispensing(1, 5, "2023-01-01", date_created=at("2023-04-15"))
+    issued = [identifier(3, 28, "3-3", "2023-04-15")]
+    sources = records(hiv_summary=[refiled, *seen[1:]], patient_identifier=issued)
+    refreshed = refresh_docket(docket, sources, warehouse, SECOND)
+    assert values(refreshed[PHARMACY.name], "person_id") == [3, 4, 5]
+    for known in (refreshed, None):
+        changes = changes_per_patient(docket, before, read_docket(docket, warehouse), known)
+        assert everything(changes.where("extract_name = 'pharmacy_extract'")) == [
+            ("pharmacy_extract", 1, None, 0, 0, 0, 1),
+            ("pharmacy_extract", 2, None, 1, 0, 0, 0),
+            ("pharmacy_extract", 3, "33", 1, 0, 1, 0),
+            ("pharmacy_extract", 4, None, 1, 0, 0, 0),
+            ("pharmacy_extract", 5, None, 1, 1, 0, 0),
+        ]
+
+
+def test_the_tables_of_a_refresh_share_one_copy_of_the_changed_forms(records, warehouse, tune):
+    read = []
+
+    def noting_files(inputs):
+        paths = inputs.sources["flat_obs"].inputFiles()
+        read.append({path for path in paths if "flat_obs" in path})
+        return VIOLENCE.build(inputs)
+
+    others = (replace(VIOLENCE, name=e.name, build=noting_files) for e in CARE.others[:3])
+    docket = Docket("screenings", PATIENTS, tuple(others))
+    seen = [visit(1, 1, "2023-01-01"), visit(2, 2, "2023-02-01")]
+    forms = [form(1, 1, 2, "2023-01-01"), form(2, 2, 2, "2023-02-01"), form(3, 2, 2, "2023-04-15")]
+    refresh_docket(docket, records(hiv_summary=seen, flat_obs=forms[:2]), warehouse, FIRST)
+
+    read.clear()
+    tune(SMALL_TABLE_BYTES, 0)
+    sources = records(hiv_summary=seen, flat_obs=forms)
+    refresh_docket(docket, sources, warehouse, SECOND)
+    assert read == [read[0]] * 3
+    assert values(sources.spark.read.parquet(*read[0]), "encounter_id") == [2, 3]
+    assert values(docket.others[0].table(warehouse).read(), "VisitID") == [1, 2, 3]
+
+
 def test_the_remaining_cohorts(spark, clinic, warehouse):
     source_dir = clinic(
         hiv_summary=[visit(1, 1), visit(2, 2, "2022-01-01")],

@@ -98,6 +98,14 @@ def test_merged_patches_keep_all_their_removals(spark, table, visits, tune):
     assert contents(table) == [(1, 10, "second"), (2, 10, "old"), (5, 30, "new")]
 
 
+def test_the_newest_patch_is_read_without_a_join(spark, table, visits, plan_of):
+    table.replace(frame(spark, [(10,)], "patient long"), visits((3, 10, "moved")))
+    plan = plan_of(table.read(), "simple")
+    assert plan.index("Union") < plan.index("Join")
+    assert plan.count("LeftAnti") == 2
+    assert contents(table) == [(3, 10, "moved"), (4, 30, "old")]
+
+
 def test_large_patches_are_folded_in_and_no_file_is_deleted(table, visits, tune):
     table.upsert(visits((1, 10, "first")))
     table.upsert(visits((1, 10, "second")))
